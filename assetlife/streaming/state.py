@@ -1,0 +1,28 @@
+"""Using a stored table as the state of a stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assetlife.functions.values import column
+from assetlife.sources.stored import KeyedTable
+
+
+def with_previous(rows: DataFrame, table: KeyedTable, number: int) -> DataFrame:
+    """Add as ``previous`` the row that had the same key before batch ``number``, or null.
+
+    ``rows`` has the table's columns and one row per key.
+    """
+    if not table.versions(before=number):
+        return rows.withColumn("previous", F.lit(None).cast(rows.schema))
+    stored = table.read(before=number).select(F.struct("*").alias("previous"))
+    same_key = [column(name).eqNullSafe(F.col("previous")[name]) for name in table.key]
+    return rows.join(stored, same_key, "left")
+
+
+def add_to_totals(table: KeyedTable, gains: DataFrame, number: int) -> None:
+    """Add one batch's ``gains`` to the running totals that fill the table's other columns."""
+    counters = [name for name in gains.columns if name not in table.key]
+    totals = {name: column(name) + F.zeroifnull(F.col("previous")[name]) for name in counters}
+    table.upsert(with_previous(gains, table, number).withColumns(totals).drop("previous"), number)
