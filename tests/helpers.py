@@ -11,9 +11,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from assetlife.operators.frames import small_table
+
 NAN, INF = math.nan, math.inf
 
 
+def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of the given rows. Whole numbers are accepted for columns of doubles."""
+    return small_table(spark, rows, schema)
+
+
 def rows_of(table: DataFrame, *names: str) -> list[tuple]:
     """The rows of a table, or of its named columns, in the order in which Spark returns them."""
     return [tuple(row) for row in (table.select(*names) if names else table).collect()]
