@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
@@ -24,9 +25,24 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def finite_sql(value: str) -> str:
+    """``finite`` as SQL text, which is far quicker to build for the columns of a wide table."""
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+
+
+def reading_sql(name: str) -> str:
+    """``reading`` as SQL text."""
+    return finite_sql(f"double({quoted(name)})")
+
+
 def reading(name: str) -> Column:
     """A numeric or boolean column as a double that is null wherever it is missing."""
-    return finite(column(name).cast("double"))
+    return F.expr(reading_sql(name))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A nested list of any length as one constant, which Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def rows_of(entries: Iterable[Sequence], fields: str) -> Column:
@@ -38,8 +54,8 @@ def rows_of(entries: Iterable[Sequence], fields: str) -> Column:
 
 def sort_key(*names: str) -> Column:
     """One value that compares as the named columns do in ascending order, nulls last."""
-    fields = []
-    for index, name in enumerate(names):
-        fields.append(column(name).isNull().alias(f"missing_{index}"))
-        fields.append(column(name).alias(f"value_{index}"))
-    return F.struct(*fields)
+    fields = [
+        f"{name} IS NULL AS missing_{index}, {name} AS value_{index}"
+        for index, name in enumerate(map(quoted, names))
+    ]
+    return F.expr(f"struct({', '.join(fields)})")

@@ -18,7 +18,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetlife.functions.values import reading
+from assetlife.functions.values import reading, reading_sql
 from assetlife.learning.params import Persistable, declare
 from assetlife.operators.frames import require_columns
 from assetlife.operators.quantiles import (
@@ -45,10 +45,10 @@ class NumericStatistics(NamedTuple):
 
     def prepared(self) -> Column:
         """The column filled and, if quantiles were fitted, scaled. A zero range counts as 1."""
-        filled = F.coalesce(reading(self.column), F.lit(self.fill))
+        filled = f"coalesce({reading_sql(self.column)}, {self.fill!r}D)"
         if self.median is None:
-            return filled
-        return (filled - self.median) / (self.upper - self.lower or 1.0)
+            return F.expr(filled)
+        return F.expr(f"({filled} - {self.median!r}D) / {self.upper - self.lower or 1.0!r}D")
 
 
 class NumericParams(HasInputCols):

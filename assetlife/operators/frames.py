@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from assetlife.functions.values import quoted
+from assetlife.functions.values import finite_sql, quoted
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -28,8 +28,7 @@ def mask_missing(rows: DataFrame) -> DataFrame:
     for field in rows.schema:
         name = quoted(field.name)
         floating = isinstance(field.dataType, (DoubleType, FloatType))
-        masked = f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}"
-        expressions.append(masked if floating else name)
+        expressions.append(f"{finite_sql(name)} AS {name}" if floating else name)
     return rows.selectExpr(*expressions)
 
 

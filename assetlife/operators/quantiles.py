@@ -13,18 +13,17 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
-from assetlife.functions.values import column, reading
+from assetlife.functions.values import column, constant, reading, reading_sql
 from assetlife.operators.frames import small_table
 from assetlife.settings import QUANTILE_BINS
 
 MAX_GROUPS = 10_000
 
 # Added to the natural logarithm of any positive double, this gives a positive number.
-_LOG_OFFSET = 746.0
+_LOG_OFFSET = 746
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,11 @@ class _Range(NamedTuple):
     size: int
     ranks: list[int]
 
+    def part(self, low: float, high: float, passed: int, size: int, offsets: list[int]) -> _Range:
+        """A part that starts ``passed`` values in, with ranks given as offsets into this range."""
+        ranks = [self.below + offset for offset in offsets]
+        return _Range(self.series, low, high, self.below + passed, size, ranks)
+
 
 def summarize(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> list[Series]:
     """Summarize in one pass each column that has a present value, per group of ``by``.
@@ -59,12 +63,11 @@ def summarize(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     """
     if not columns:
         return []
-    values = rows.select(*map(column, by), *(reading(name).alias(name) for name in columns))
     summaries = [
-        F.struct(F.count(value), F.avg(value), F.min(value), F.max(value))
-        for value in map(column, columns)
+        F.expr(f"struct(count({value}), avg({value}), min({value}), max({value}))")
+        for value in map(reading_sql, columns)
     ]
-    grouped = values.groupBy(*map(column, by)).agg(F.count("*"), *summaries)
+    grouped = rows.groupBy(*map(column, by)).agg(F.count("*"), *summaries)
     groups = grouped.limit(MAX_GROUPS + 1).collect()
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"{list(by)} form more than {MAX_GROUPS} groups")
@@ -156,37 +159,28 @@ def _search(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[
 def _narrow(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[_Range]:
     """One pass: divide every range into bins and return those that hold a wanted rank."""
     spark = values.sparkSession
-    *key_fields, value_field = values.schema.fields
-    schema = (
-        StructType(list(key_fields))
-        .add("series", "integer")
-        .add("low", value_field.dataType)
-        .add("high", value_field.dataType)
-        .add("below", LongType())
-        .add("size", LongType())
-        .add("ranks", ArrayType(LongType()))
-    )
+    *key_types, (_, value_type) = values.dtypes
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in key_types)
+    schema += f", span int, low {value_type}, high {value_type}, size long"
     # At most one row per wanted rank.
-    spans = F.broadcast(small_table(spark, [(*keys[r.series], *r) for r in ranges], schema))
-    inside = [F.col(f"v.{key.name}").eqNullSafe(F.col(f"r.{key.name}")) for key in key_fields]
-    inside.append(F.col("value").between(F.col("low"), F.col("high")))
+    spans = [(*keys[r.series], index, r.low, r.high, r.size) for index, r in enumerate(ranges)]
+    inside = [F.expr(f"v.{name} <=> r.{name}") for name, _ in key_types]
+    inside.append(F.expr("value >= low AND value <= high"))
     bins = (
         values.alias("v")
-        .join(spans.alias("r"), inside)
-        .groupBy("series", "below", _bin(QUANTILE_BINS.get(spark)).alias("bin"))
+        .join(F.broadcast(small_table(spark, spans, schema)).alias("r"), inside)
+        .groupBy("span", _bin(QUANTILE_BINS.get(spark)).alias("bin"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
     )
-    ascending = Window.partitionBy("series", "below").orderBy("bin")
-    end = F.col("below") + F.sum("size").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
-    held = F.filter("ranks", lambda rank: (rank >= F.col("below")) & (rank < F.col("end")))
+    passed = F.expr("sum(size) OVER (PARTITION BY span ORDER BY bin ROWS UNBOUNDED PRECEDING) - size")
+    offsets = constant([[rank - r.below for rank in r.ranks] for r in ranges], "array<array<long>>")
+    held = F.expr("filter(offsets, offset -> offset >= passed AND offset < passed + size)")
     narrowed = (
-        bins.withColumn("end", end)
-        .join(spans.select("series", "below", "ranks"), ["series", "below"])
-        .withColumn("below", F.col("end") - F.col("size"))
-        .withColumn("ranks", held)
-        .where(F.size("ranks") > 0)
+        bins.withColumns({"passed": passed, "offsets": F.get(offsets, F.col("span"))})
+        .select("span", "low", "high", "passed", "size", held.alias("held"))
+        .where(F.size("held") > 0)
     )
-    return [_Range(*row) for row in narrowed.select(*_Range._fields).collect()]
+    return [ranges[span].part(*figures) for span, *figures in narrowed.collect()]
 
 
 def _bin(bins: int) -> Column:
@@ -195,14 +189,13 @@ def _bin(bins: int) -> Column:
     A range of few values gets a bin per value, and a narrow one gets bins of equal width. A wide
     one is divided by magnitude, so that a huge spike cannot push all other values into one bin.
     """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    narrow = F.try_divide(high.cast("double"), low.cast("double")).between(0.5, 2.0)
-    few = F.col("size") <= bins
-    number = value.cast("double")
-    magnitude = F.ceil((F.log(F.abs(number)) + _LOG_OFFSET) * max(bins // 64, 2))
-    return (
-        F.when(narrow & few, (value - low).cast("double"))
-        .when(few, number)
-        .when(narrow, F.floor((value - low) / (high - low) * bins))
-        .otherwise(F.coalesce(F.signum(number) * magnitude, F.lit(0.0)))
+    narrow = "try_divide(double(high), double(low)) BETWEEN 0.5D AND 2.0D"
+    magnitude = f"ceil((ln(abs(double(value))) + {_LOG_OFFSET}) * {max(bins // 64, 2)})"
+    return F.expr(
+        f"""CASE
+            WHEN size <= {bins} THEN double(IF({narrow}, value - low, value))
+            WHEN {narrow} THEN floor((value - low) / (high - low) * {bins})
+            WHEN value = 0 THEN 0.0D
+            ELSE signum(value) * {magnitude}
+        END"""
     )

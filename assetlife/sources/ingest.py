@@ -18,6 +18,7 @@ from assetlife.sources.uploads import (
     LOADED,
     QUARANTINED,
     FileLayout,
+    leaves_cores_idle,
     parse_uploads,
     select_uploads,
 )
@@ -45,7 +46,8 @@ class UploadStore(VersionedFolder):
         if earlier:
             seen = self._part(HEADER, _ORIGIN, earlier).select("upload_id")
             fresh = fresh.join(seen, "upload_id", "left_anti")
-        return self._write(parse_uploads(fresh, self.layout), number, "added", ["fate"])
+        lines = parse_uploads(fresh, self.layout, spread=leaves_cores_idle(uploads))
+        return self._write(lines, number, "added", ["fate"])
 
     def rows(self) -> DataFrame:
         """The accepted lines, typed, each with its ``upload_id``, ``line_no`` and ``split``."""

@@ -7,6 +7,7 @@ exact name. A line end always ends a record, empty lines are ignored and fields
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -23,6 +24,10 @@ from assetlife.sources import schemas
 # What became of a line: it stands for its file, was loaded, or was set aside with a reason.
 HEADER, LOADED, QUARANTINED = "header", "loaded", "quarantined"
 
+_LINES_KEPT_TOGETHER = 1_024
+
+Reader = Callable[[Column, DataType], Column]
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -45,7 +50,7 @@ class FileLayout:
     required: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     or_last: str | None = None
-    readers: Mapping[str, Callable[[Column, DataType], Column]] = field(default_factory=dict)
+    readers: Mapping[str, Reader] = field(default_factory=dict)
 
 
 def _read_truncated(text: Column, data_type: DataType) -> Column:
@@ -100,6 +105,14 @@ def select_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     return uploads.where((F.col("kind") == layout.kind) & (upload_fleet() == layout.fleet.name))
 
 
+def leaves_cores_idle(uploads: DataFrame) -> bool:
+    """Whether the uploads lie in too few files to keep every core parsing.
+
+    Text compresses so well that one row group, which only one task can read, may hold them all.
+    """
+    return len(uploads.inputFiles()) < uploads.sparkSession.sparkContext.defaultParallelism
+
+
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Per upload: its ``fleet``, the first defect as ``status`` or ``ok``, and ``data_lines``."""
     header, kind, lines = F.col("header"), F.col("kind"), F.col("lines")
@@ -131,7 +144,7 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     Every value of every file counts, but for lines with more fields than their header.
     """
     files = _open(uploads).where(F.col("fleet").isNotNull() & ~F.col("is_empty"))
-    lines = _lines(files, "fleet", "kind", "header").where(F.size("fields") <= F.size("header"))
+    lines = _lines(files, leaves_cores_idle(uploads)).where(F.size("fields") <= F.size("header"))
     is_header = F.col("line_no") == 1
     cells = lines.select("*", F.posexplode("fields").alias("place", "field")).select(
         "fleet",
@@ -147,7 +160,7 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
+def parse_uploads(uploads: DataFrame, layout: FileLayout, spread: bool = False) -> DataFrame:
     """Turn the uploads of a layout into typed lines.
 
     A row has ``upload_id``, ``line_no`` from 1, ``split``, the layout's columns and a ``fate``:
@@ -155,24 +168,33 @@ def parse_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     * ``HEADER``: one row per file, with a ``reason`` if the file is rejected whole;
     * ``LOADED``: an accepted line;
     * ``QUARANTINED``: a rejected line of an accepted file, with its ``reason`` and ``line`` text.
+
+    With ``spread``, the lines are shuffled over all tasks before they are parsed.
     """
-    files = _bind_headers(_open(select_uploads(uploads, layout)), layout)
-    per_file = [name for name in files.columns if name != "lines"]
+    groups = _column_groups(layout)
+    files = _bind_headers(_open(select_uploads(uploads, layout)), layout, list(groups.values()))
     is_header = F.col("line_no") == 1
 
-    raw, texts, values, problems = {}, {}, {}, []
-    for index, (name, data_type) in enumerate(layout.columns.items()):
-        text = F.col(f"text_{index}")
-        raw[f"raw_{index}"] = F.when(~is_header, F.get("fields", F.col(f"place_{index}")))
-        texts[f"text_{index}"] = csv_text.null_if_token(csv_text.unquote(F.col(f"raw_{index}")))
-        values[name] = layout.readers.get(name, csv_text.read_as)(text, data_type)
-        absent = f"no value for {name}" if name in layout.not_null else None
-        problem = F.when(text.isNotNull(), f"unreadable {name}").otherwise(absent)
-        problems.append(F.when(column(name).isNull(), problem))
-
-    surplus = F.when(F.size("fields") > F.col("width"), "more fields than the header")
-    reason = F.when(is_header, F.col("defect")).otherwise(F.coalesce(surplus, *problems))
-    typed = _lines(files, *per_file).withColumns(raw).withColumns(texts).withColumns(values)
+    def text_at(place: Column) -> Column:
+        return csv_text.unquote(F.get("fields", place))
+
+    texts, values, columns, unreadable = {}, {}, {}, []
+    for index, ((read, data_type), names) in enumerate(groups.items()):
+        text, value = f"texts_{index}", f"values_{index}"
+        picked = F.transform(F.when(~is_header, F.col(f"places_{index}")), text_at)
+        texts[text] = F.transform(picked, csv_text.null_if_token)
+        values[value] = F.transform(text, lambda field: read(field, data_type))
+        columns.update({name: F.get(value, place) for place, name in enumerate(names)})
+        failed = F.zip_with(text, value, lambda field, parsed: field.isNotNull() & parsed.isNull())
+        unreadable.append(F.get(F.lit(names), F.array_position(failed, True).cast("int") - 1))
+
+    problem = F.coalesce(
+        F.when(F.size("fields") > F.col("width"), "more fields than the header"),
+        F.concat(F.lit("unreadable "), F.coalesce(*unreadable)),
+        *(F.when(column(name).isNull(), f"no value for {name}") for name in layout.not_null),
+    )
+    reason = F.when(is_header, F.col("defect")).otherwise(problem)
+    typed = _lines(files, spread).withColumns(texts).withColumns(values).withColumns(columns)
     rejected = F.col("reason").isNotNull()
     return typed.withColumn("reason", reason).select(
         "upload_id",
@@ -199,19 +221,28 @@ def _open(uploads: DataFrame) -> DataFrame:
     ).withColumn("header", csv_text.header_names(F.col("lines")[0]))
 
 
-def _bind_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
+def _column_groups(layout: FileLayout) -> dict[tuple[Reader, DataType], list[str]]:
+    """The columns that are read alike. Each group is parsed as one array, whatever its width."""
+    groups = defaultdict(list)
+    for name, data_type in layout.columns.items():
+        groups[layout.readers.get(name, csv_text.read_as), data_type].append(name)
+    return groups
+
+
+def _bind_headers(files: DataFrame, layout: FileLayout, groups: list[list[str]]) -> DataFrame:
     """Find once per file where each column stands. A file with a ``defect`` keeps only line 1."""
     header = F.col("header")
-    names = {name: F.lit(name) for name in layout.columns}
-    found_as = []
+    stand_ins, found_as = {}, []
     if layout.or_last:
-        named = F.array_contains(header, layout.or_last)
-        names[layout.or_last] = F.when(named, layout.or_last).otherwise(F.element_at(header, -1))
-        found_as.append(names[layout.or_last].alias("source_column"))
-    places = [
-        (F.array_position(header, name) - 1).cast("int").alias(f"place_{index}")
-        for index, name in enumerate(names.values())
-    ]
+        named = F.when(F.array_contains(header, layout.or_last), layout.or_last)
+        stand_ins[layout.or_last] = named.otherwise(F.element_at(header, -1))
+        found_as.append(stand_ins[layout.or_last].alias("source_column"))
+
+    places = []
+    for index, names in enumerate(groups):
+        sought = F.array(*(F.lit(stand_ins.get(name, name)) for name in names))
+        found = F.transform(sought, lambda name: F.array_position(header, name).cast("int") - 1)
+        places.append(found.alias(f"places_{index}"))
     defect = F.coalesce(
         F.when(F.col("is_empty"), "empty file"),
         *(F.when(~F.array_contains(header, name), f"no column {name}") for name in layout.required),
@@ -228,12 +259,15 @@ def _bind_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame, *kept: str) -> DataFrame:
+def _lines(files: DataFrame, spread: bool) -> DataFrame:
     """One row per header and non-empty line, with its ``line_no``, ``line`` and ``fields``."""
     line, index = F.col("line"), F.col("index")
-    return (
-        files.select(*kept, F.posexplode_outer("lines").alias("index", "line"))
+    lines = (
+        files.select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where((index == 0) | (line != ""))
-        .select(*kept, (index + 1).alias("line_no"), line)
-        .withColumn("fields", csv_text.split_fields(line))
+        .withColumn("line_no", index + 1)
+        .drop("lines", "index")
     )
+    if spread:
+        lines = lines.repartition("upload_id", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
+    return lines.withColumn("fields", csv_text.split_fields(line))
