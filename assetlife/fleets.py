@@ -64,6 +64,7 @@ class Fleet:
         outcome: Where the end of an asset's life is recorded.
         class_bounds: Inclusive upper bounds of remaining life, most urgent class first.
         costs: The cost of a prediction, as ``costs[true class][predicted class]``.
+        static_columns: Numbers in the readouts that describe the asset and are not measured.
         trend_columns: Sensors that get trends. Empty means the first five numeric features.
         histograms: Sensors that come as bucket columns.
         imputer_strategy: How missing numbers are filled before a model sees them.
@@ -77,6 +78,7 @@ class Fleet:
     outcome: StudyOutcome | FailureFlag | None = None
     class_bounds: tuple[float, ...] = ()
     costs: tuple[tuple[int, ...], ...] = ()
+    static_columns: tuple[str, ...] = ()
     trend_columns: tuple[str, ...] = ()
     histograms: tuple[Histogram, ...] = ()
     imputer_strategy: str = "median"
@@ -142,6 +144,7 @@ DRIVE = Fleet(
         (4, 0, 2),
         (15, 5, 0),
     ),
+    static_columns=("capacity_bytes",),
 )
 
 FLEETS = (VEHICLE, DRIVE)

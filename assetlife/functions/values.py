@@ -17,7 +17,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column of exactly this name. ``F.col`` would take a dot for a nested field."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def finite(value: Column) -> Column:

@@ -27,7 +27,7 @@ class OrdinalBoostedTrees(Estimator, HasMaxIter, HasStepSize, HasSeed, HasWeight
 
     def __init__(self, **settings) -> None:
         super().__init__()
-        self._setDefault(maxIter=20, stepSize=0.2, maxDepth=4, seed=0)
+        self._setDefault(maxIter=10, stepSize=0.3, maxDepth=4, seed=0)
         self._set(**settings)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:

@@ -17,7 +17,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlife.functions.values import column, rows_of
+from assetlife.functions.values import column, quoted, rows_of
 from assetlife.learning.params import Persistable, declare
 from assetlife.operators.frames import require_columns
 from assetlife.operators.statistics import most_frequent, value_counts
@@ -116,18 +116,19 @@ class CategoryEncoderModel(Model, HasInputCols, Persistable):
         """
         if not names:
             return rows
-        texts, codes = {}, []
+        texts, places, codes = {}, [], []
         for name, entry in zip(names, self.statistics, strict=True):
             text = column(entry.column).cast("string")
             texts[f"{name}_text"] = F.coalesce(text, F.lit(entry.fill))
-            # The indexer pads all its lists to the longest, which moves the code of unseen text.
+            places.append(f"{name}_place")
+            # The indexer pads all its lists to the longest, which moves the place of unseen text.
             unseen = len(entry.categories)
-            code = F.least(F.col(name).cast("int"), F.lit(unseen))
+            code = F.expr(f"least(int({quoted(places[-1])}), {unseen})")
             codes.append(code.alias(name, metadata=_nominal(unseen + 1)))
         indexer = StringIndexerModel.from_arrays_of_labels(
-            [entry.categories for entry in self.statistics], list(texts), list(names), "keep"
+            [entry.categories for entry in self.statistics], list(texts), places, "keep"
         )
-        return indexer.transform(rows.withColumns(texts)).select(*map(column, rows.columns), *codes)
+        return indexer.transform(rows.withColumns(texts)).select("*", *codes).drop(*texts, *places)
 
     def add_vectors(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add, under ``names``, the indicator vector of each fitted column."""

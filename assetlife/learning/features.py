@@ -89,7 +89,7 @@ class FeatureEncoderModel(Model, Persistable):
 
         Indicators that are 0 are left out.
         """
-        cells = [(place, entry.column, entry.prepared()) for place, entry in enumerate(self.numeric)]
+        cells = [(i, entry.column, entry.prepared()) for i, entry in enumerate(self.numeric)]
         texts = self.categories.statistics
         codes, start = [f"_code_{index}" for index in range(len(texts))], len(cells)
         for code, entry in zip(map(F.col, codes), texts):

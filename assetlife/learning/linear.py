@@ -14,7 +14,6 @@ from assetlife.operators.frames import small_table
 from assetlife.operators.labels import occurring_classes
 
 _MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-7
 
 
 def logistic_coefficients(
@@ -23,7 +22,7 @@ def logistic_coefficients(
     """Fit on filled and scaled ``features``; return a ``coefficient`` per class and feature.
 
     The fit minimises the mean negative log-likelihood plus ``penalty`` times the sum of squared
-    coefficients. Each class that occurs also gets the feature ``intercept``, which is not penalised.
+    coefficients. Each class that occurs also gets the unpenalised feature ``intercept``.
     """
     encoder = FeatureEncoder.for_fleet(fleet, FeatureColumns(features, [])).fit(samples)
     # A class without samples would pull its intercept towards minus infinity, so only those that
@@ -40,7 +39,6 @@ def logistic_coefficients(
         regParam=2 * penalty,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
     ).fit(encoded)
 
     weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,19 @@ _SMALL_TASKS = 8
 _LARGE_TASK_ROWS = 200_000
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """PySpark wraps every tree as soon as a forest is fitted, which takes seconds. This waits."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def random_forest(
     trees: int, max_depth: int = DEFAULT_DEPTH, min_leaf: int = 1, seed: int = 0
 ) -> RandomForestClassifier:
@@ -34,7 +47,7 @@ def random_forest(
 
     Each level of depth costs at least one more pass over the samples. MLlib allows up to 30.
     """
-    return RandomForestClassifier(
+    return _Forest(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
@@ -95,8 +108,7 @@ def train(
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the predicted class as ``prediction``. The rows may be a stream."""
-    predicted = F.col("prediction").cast("int").alias("prediction")
-    return model.transform(rows).select(*map(column, rows.columns), predicted)
+    return _apply(model, rows, "prediction").withColumn("prediction", F.expr("int(prediction)"))
 
 
 def decide(model: PipelineModel, rows: DataFrame, fleet: Fleet) -> DataFrame:
@@ -108,11 +120,9 @@ def decide(model: PipelineModel, rows: DataFrame, fleet: Fleet) -> DataFrame:
     names = [f"p{value}" for value in fleet.classes]
     vector = vector_to_array(F.col("probability"))
     chances = [F.coalesce(F.get(vector, value), F.lit(0.0)) for value in fleet.classes]
-    scored = model.transform(rows).select(
-        *map(column, rows.columns), *(chance.alias(name) for chance, name in zip(chances, names))
-    )
+    scored = _apply(model, rows, "probability").withColumns(dict(zip(names, chances)))
     probabilities = [F.col(name) for name in names]
-    return scored.select(
+    return scored.drop("probability").select(
         "*",
         likeliest_class(probabilities).alias("likeliest"),
         least_cost_class(probabilities, fleet.costs).alias("decision"),
@@ -150,3 +160,9 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
         importance[source] += float(share)
     rows = [(name, observed[name], importance[name]) for name in observed]
     return small_table(spark, rows, "feature string, observed bigint, importance double")
+
+
+def _apply(model: PipelineModel, rows: DataFrame, wanted: str) -> DataFrame:
+    """Run the model, and keep only ``wanted`` of the columns that it adds."""
+    scored = model.transform(rows)
+    return scored.drop(*(set(scored.columns) - {*rows.columns, wanted}))

@@ -110,7 +110,8 @@ def cross_validate(
     """
     spark = samples.sparkSession
     samples = samples.where(F.col("fold").between(0, folds - 1))
-    baselines = {row.fold: row for row in score(predict_constant(samples), fleet, ["fold"]).collect()}
+    per_fold = score(predict_constant(samples), fleet, ["fold"])
+    baselines = {row.fold: row for row in per_fold.collect()}
     encoder = FeatureEncoder.for_fleet(fleet, feature_columns(samples, fleet))
 
     def encode(fold: int) -> DataFrame:

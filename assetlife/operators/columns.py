@@ -5,6 +5,7 @@ The schema is open: any column that is not a key, an outcome or bookkeeping is a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,13 +62,19 @@ def feature_columns(rows: DataFrame, fleet: Fleet) -> FeatureColumns:
     return features
 
 
-def trend_columns(rows: DataFrame, fleet: Fleet) -> list[str]:
-    """The sensors that get trends: those the fleet names, else its first five numeric features."""
-    if fleet.trend_columns:
-        return list(fleet.trend_columns)
-    fields = _feature_fields(rows, fleet)
-    numeric = [field.name for field in fields if isinstance(field.dataType, NumericType)]
-    return numeric[:DEFAULT_TREND_COUNT]
+def sensor_columns(rows: DataFrame, fleet: Fleet) -> list[str]:
+    """The numeric features that are measurements, in table order."""
+    return [name for name in _number_features(rows, fleet) if name not in fleet.static_columns]
+
+
+def trend_columns(rows: DataFrame, fleet: Fleet, wanted: Sequence[str] | None = None) -> list[str]:
+    """The columns that get trends, leaving out any that the table lacks.
+
+    They are the ``wanted`` ones, else those the fleet names, else the first five numeric features.
+    """
+    if wanted is None:
+        wanted = fleet.trend_columns or _number_features(rows, fleet)[:DEFAULT_TREND_COUNT]
+    return [name for name in wanted if name in rows.columns]
 
 
 def empty_columns(rows: DataFrame) -> list[str]:
@@ -92,3 +99,8 @@ def supplied_labels(labels: DataFrame, key: str, preferred: str = SUPPLIED_CLASS
 def _feature_fields(rows: DataFrame, fleet: Fleet) -> list[StructField]:
     excluded = {fleet.asset, *fleet.order, *fleet.outcome_columns, *BOOKKEEPING}
     return [field for field in rows.schema if field.name not in excluded]
+
+
+def _number_features(rows: DataFrame, fleet: Fleet) -> list[str]:
+    fields = _feature_fields(rows, fleet)
+    return [field.name for field in fields if isinstance(field.dataType, NumericType)]

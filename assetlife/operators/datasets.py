@@ -17,9 +17,10 @@ from assetlife.operators.frames import mask_missing
 from assetlife.operators.histograms import add_histogram_centers
 from assetlife.operators.history import latest_readouts
 from assetlife.operators.joins import attach, look_up
-from assetlife.operators.labels import add_label, failure_dates, label_by_failure
+from assetlife.operators.labels import add_label, failure_dates
 from assetlife.operators.sequences import last_row
 from assetlife.operators.trends import DEFAULT_WINDOW, add_trends, latest_trends
+from assetlife.workspace import materialize
 
 
 def snapshot(
@@ -70,6 +71,13 @@ def bridge_labels(ids: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(ids, labels, "id")
 
 
+def case_snapshot(
+    readouts: DataFrame, fleet: Fleet, cases: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Give each evaluation case the latest readout of its asset. Many cases may share an asset."""
+    return look_up(cases, materialize(latest_readouts(readouts, fleet, within)), fleet.asset)
+
+
 def weekly_snapshots(readouts: DataFrame, fleet: Fleet, sensors: Sequence[str]) -> DataFrame:
     """The last readout of each asset in each week in which it still worked, with trends and class.
 
@@ -77,10 +85,12 @@ def weekly_snapshots(readouts: DataFrame, fleet: Fleet, sensors: Sequence[str])
     never shows the classes in between. Looking at every week does.
     """
     keyed = readouts.where(column(fleet.asset).isNotNull() & column(fleet.time).isNotNull())
+    dates = materialize(failure_dates(keyed, fleet))
+    # Trends look only backwards, so cutting a history off at its failure leaves them as they are.
+    dated = look_up(add_trends(keyed, fleet, sensors), dates, fleet.asset, "left")
     days_left = F.col("days_to_failure")
-    working = label_by_failure(keyed, fleet).where(days_left.isNull() | (days_left > 0))
-    with_trends = add_trends(working, fleet, sensors)
-    weeks = with_trends.withColumn("week_start", week_start(column(fleet.time)))
+    working = add_label(dated, fleet).where(days_left.isNull() | (days_left > 0))
+    weeks = working.withColumn("week_start", week_start(column(fleet.time)))
     return last_row(weeks, [fleet.asset, "week_start"], fleet.order)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from assetlife.functions.values import finite_sql, quoted
+from assetlife.settings import SHUFFLE_PARTITIONS
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -32,6 +33,22 @@ def mask_missing(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*expressions)
 
 
+def move_to_front(rows: DataFrame, *names: str) -> DataFrame:
+    """Put the named columns first. The others follow in their order."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.selectExpr(*map(quoted, [*names, *others]))
+
+
+def limit_tasks(rows: DataFrame) -> DataFrame:
+    """Read the rows in no more tasks than it takes to keep the cluster busy, without a shuffle.
+
+    Every task of a sketching aggregate sends a sizeable sketch to the one that merges them, so
+    their number should follow the size of the cluster and not that of the table.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(SHUFFLE_PARTITIONS.get(spark), spark.sparkContext.defaultParallelism))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, tables)

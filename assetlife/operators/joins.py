@@ -1,7 +1,9 @@
-"""Joins to side tables, which hold at most one row per key. A null key matches nothing."""
+"""Joins to side tables, which hold one row, or very few, per key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
@@ -20,7 +22,7 @@ _SLOT_BYTES = 8
 
 
 def attach(snapshot: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a side table to a table that itself has only a few rows per key."""
+    """Join a side table to a table that itself has few rows per key. Null matches nothing."""
     _check_columns(snapshot, side, key, how)
     return snapshot.join(side, key, how)
 
@@ -37,7 +39,7 @@ def look_up(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> D
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     _check_columns(rows, side, key, how)
-    if _size_in_bytes(side) <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
+    if _fits_broadcast(side):
         return rows.join(F.broadcast(side), key, how)
     heavy = heavy_keys(rows, key)
     if heavy is None:
@@ -51,6 +53,20 @@ def look_up(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> D
     return spread.join(repeated, [key, _SALT], how).drop(_SALT, _SHARES)
 
 
+def rows_with_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is also among the changes. Both have one row per key.
+
+    Here null matches null. Keys that measure at most ``MAX_BROADCAST_BYTES`` are broadcast, so a
+    small change never shuffles a large table.
+    """
+    aliases = [f"_key_{index}" for index in range(len(key))]
+    wanted = changes.select(*map(column, key)).toDF(*aliases)
+    if _fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    same_key = [column(name).eqNullSafe(F.col(alias)) for name, alias in zip(key, aliases)]
+    return stored.join(wanted, same_key, "left_semi")
+
+
 def _with_shares(rows: DataFrame, heavy: DataFrame, key: str) -> DataFrame:
     """Add the number of tasks over which each row's key is spread."""
     known = F.broadcast(heavy.toDF("_heavy_key", _SHARES))
@@ -58,12 +74,12 @@ def _with_shares(rows: DataFrame, heavy: DataFrame, key: str) -> DataFrame:
     return joined.withColumn(_SHARES, F.coalesce(_SHARES, F.lit(1))).drop("_heavy_key")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _fits_broadcast(rows: DataFrame) -> bool:
     size = F.lit(_ROW_BYTES + _SLOT_BYTES * len(rows.columns)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, (NumericType, DateType, BooleanType)):
             size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def _check_columns(rows: DataFrame, side: DataFrame, key: str, how: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assetlife.fleets import FailureFlag, Fleet, StudyOutcome
 from assetlife.functions.life import censored_life, days_between, urgency_class
 from assetlife.functions.values import column
-from assetlife.operators.frames import mask_missing, require_columns
+from assetlife.operators.frames import mask_missing, move_to_front, require_columns
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
 
@@ -49,7 +49,8 @@ def failure_dates(readouts: DataFrame, fleet: Fleet) -> DataFrame:
 def failed_assets_only(readouts: DataFrame, fleet: Fleet) -> DataFrame:
     """All readouts of the assets that ever failed."""
     failed = failure_events(readouts, fleet).select(column(fleet.asset)).distinct()
-    return look_up(readouts, materialize(failed), fleet.asset, "left_semi")
+    kept = look_up(readouts, materialize(failed), fleet.asset, "left_semi")
+    return move_to_front(kept, *readouts.columns)
 
 
 def add_label(rows: DataFrame, fleet: Fleet, life_column: str | None = None) -> DataFrame:

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assetlife.operators.joins import rows_with_keys
 from assetlife.operators.sequences import last_row
+from assetlife.workspace import materialize
 
 ORIGIN = ("upload_id", "line_no")
 
@@ -33,12 +35,13 @@ def delivered_changes(current: DataFrame, lines: DataFrame, key: Sequence[str])
     ``action`` is ``updated`` or ``inserted``. Of ``current``, only key and origin are read.
     """
     origin = F.struct(*ORIGIN)
-    stored = current.select(*key, origin.alias("_origin"), F.col("action").alias("_action"))
+    winners = materialize(last_row(lines, key, ORIGIN))
+    replaced = rows_with_keys(current, winners, key)
+    stored = replaced.select(*key, origin.alias("_origin"), F.col("action").alias("_action"))
     is_new = F.col("_action").isNull()
     action = F.when(is_new, "inserted").otherwise("updated")
     return (
-        last_row(lines, key, ORIGIN)
-        .join(stored, list(key), "left")
+        winners.join(stored, list(key), "left")
         .where(is_new | (origin > F.col("_origin")))
         .withColumn("action", action)
         .select(*current.columns)

@@ -17,6 +17,8 @@ from assetlife.fleets import Fleet, get_fleet
 from assetlife.functions.costs import CostMatrix, matrix_cell, prediction_cost
 from assetlife.functions.values import column
 from assetlife.operators.joins import look_up
+from assetlife.operators.sequences import add_sum_before
+from assetlife.workspace import materialize
 
 # Takes the true class, the prediction and the fleet's name; returns aggregates by metric name.
 MetricFunction = Callable[[Column, Column, str], Mapping[str, Column]]
@@ -120,6 +122,15 @@ def compare_to_baseline(pairs: DataFrame, fleet: Fleet, by: Sequence[str] = ())
     )
 
 
+def add_place(scores: DataFrame, merit: str) -> DataFrame:
+    """Add a ``place``: 1 plus the number of rows of greater ``merit``, so ties share a place."""
+    scores = materialize(scores.withColumn("_level", -column(merit)))
+    levels = scores.groupBy("_level").agg(F.count("*").alias("tied"))
+    ranked = add_sum_before(levels, ["_level"], "tied", "better")
+    places = ranked.select("_level", (F.col("better") + 1).cast("int").alias("place"))
+    return look_up(scores, places, "_level").drop("_level")
+
+
 def rejected_pairs(pairs: DataFrame, fleet: Fleet, by: Sequence[str] = ()) -> DataFrame:
     """The ``cases`` of each pairing that is not scored because a class is null or out of range."""
     invalid = pairs.where(~_is_valid(fleet))

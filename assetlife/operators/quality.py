@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 from assetlife.fleets import Fleet
 from assetlife.functions.values import column
 from assetlife.operators.columns import BOOKKEEPING, trend_columns
-from assetlife.operators.frames import mask_missing, require_columns
+from assetlife.operators.frames import limit_tasks, mask_missing, require_columns
 
 # Sketches of 2^14 registers estimate distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -41,7 +41,8 @@ def estimate_distinct(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         estimate = F.least(F.hll_sketch_estimate(sketch), F.count(value))
         return [F.count(value).alias("observed"), estimate.alias("distinct_values")]
 
-    return _per_column(rows, by, figures).where(~F.col("column_name").isin(*by)).drop("position")
+    estimates = _per_column(limit_tasks(rows), by, figures)
+    return estimates.where(~F.col("column_name").isin(*by)).drop("position")
 
 
 def column_roles(readouts: DataFrame, fleet: Fleet, is_train: Column) -> DataFrame:

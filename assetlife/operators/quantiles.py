@@ -172,7 +172,8 @@ def _narrow(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[
         .groupBy("span", _bin(QUANTILE_BINS.get(spark)).alias("bin"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
     )
-    passed = F.expr("sum(size) OVER (PARTITION BY span ORDER BY bin ROWS UNBOUNDED PRECEDING) - size")
+    # A range has a bounded number of bins, however many values it holds.
+    passed = F.expr("sum(size) OVER (PARTITION BY span ORDER BY bin) - size")
     offsets = constant([[rank - r.below for rank in r.ranks] for r in ranges], "array<array<long>>")
     held = F.expr("filter(offsets, offset -> offset >= passed AND offset < passed + size)")
     narrowed = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from assetlife.functions.values import column, sort_key
 from assetlife.operators.skew import find_cuts
 from assetlife.settings import Setting
+from assetlife.workspace import materialize
 
 _SEGMENT = "_segment"
 _PLACE = "_place"
@@ -166,6 +167,13 @@ def accumulate(
     )
 
 
+def add_sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add as ``name`` the sum of ``value`` over all rows of the table that come earlier."""
+    one_group = materialize(rows.withColumn("_table", F.lit(0)))
+    summed = accumulate(one_group, "_table", order, SUM, {name: column(value)})
+    return summed.withColumn(name, column(name) - column(value)).drop("_table")
+
+
 def _earlier_totals(
     segmented: DataFrame,
     key: str,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlife.functions.values import reading
+from assetlife.operators.frames import limit_tasks
 
 DEFAULT_RANK_ERROR = 0.0002
 
@@ -55,5 +56,5 @@ def estimate_quantiles(
         )
         for name, value in zip(columns, map(reading, columns))
     ]
-    wide = rows.agg(F.array(*entries).alias("entries"))
+    wide = limit_tasks(rows).agg(F.array(*entries).alias("entries"))
     return wide.select(F.inline("entries")).where(F.col("observed") > 0)

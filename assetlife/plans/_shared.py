@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +10,16 @@ from pyspark.sql import functions as F
 from assetlife.concurrency import map_concurrently
 from assetlife.fleets import FLEETS, Fleet
 from assetlife.functions.values import column
-from assetlife.operators.datasets import snapshot
+from assetlife.operators.datasets import case_snapshot, snapshot
 from assetlife.operators.frames import union_tagged
 from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, add_label, horizon_samples
-from assetlife.sources.schemas import SMART_COLUMNS, TEST, TRAIN, VALIDATION
+from assetlife.sources.schemas import TEST, TRAIN, VALIDATION
 from assetlife.sources.tables import FleetTables
 
 # Numbers of trees: for quick or repeated fits, and for a model that is put to use.
 SMALL_FOREST = 50
 LARGE_FOREST = 200
 
-DRIVE_NUMBERS = ("capacity_bytes", *SMART_COLUMNS)
-_DRIVE_REPORT = ("model", "capacity_bytes", "failure", *SMART_COLUMNS)
-DRIVE_BY_ARRIVAL = ("seq", "split", "date", "serial_number", *_DRIVE_REPORT)
-DRIVE_BY_ASSET = ("serial_number", "date", "seq", "split", *_DRIVE_REPORT)
-
 
 def asset_and_time(fleet: Fleet) -> list[Column]:
     """The fleet's keys under the names that results of any fleet share."""
@@ -39,10 +34,10 @@ def for_both_fleets(
     return union_tagged("fleet", {fleet.name: rows for fleet, rows in zip(FLEETS, results)})
 
 
-def dropped_as_null(rows: DataFrame, names: tuple[str, ...], data_type: str) -> list[Column]:
+def dropped_as_null(rows: DataFrame, names: Sequence[str], data_type: str) -> list[Column]:
     """The named columns, with a column of nulls in place of each that preprocessing dropped."""
-    kept = rows.columns
-    return [F.col(n) if n in kept else F.lit(None).cast(data_type).alias(n) for n in names]
+    kept, null = rows.columns, F.lit(None).cast(data_type)
+    return [column(name) if name in kept else null.alias(name) for name in names]
 
 
 def vehicle_samples(tables: FleetTables) -> DataFrame:
@@ -71,4 +66,4 @@ def drive_samples(tables: FleetTables, horizon_days: int = DEFAULT_HORIZON_DAYS)
 def drive_cases(tables: FleetTables) -> DataFrame:
     """Each validation and test case: its drive's last report in the split, ``id`` and class."""
     held_out = tables.readouts(VALIDATION, TEST)
-    return snapshot(held_out, tables.fleet, tables.asset_labels(), within=["split"])
+    return case_snapshot(held_out, tables.fleet, tables.asset_labels(), within=["split"])

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from assetlife import plans
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> dict[str, Job]:
     """Every function in this package that takes a session and a folder of tables, by its name."""
     jobs = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):

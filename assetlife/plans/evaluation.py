@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, VEHICLE, Fleet
@@ -17,7 +17,6 @@ from assetlife.operators import metrics
 from assetlife.operators.joins import look_up
 from assetlife.plans._shared import for_both_fleets
 from assetlife.sources.reports import write_reports
-from assetlife.sources.schemas import SPEC_COLUMNS
 from assetlife.sources.tables import FleetTables, read_table
 from assetlife.workspace import output_folder
 
@@ -46,6 +45,15 @@ def vehicle_confusion_matrix(
     return metrics.confusion_matrix(pairs, VEHICLE, _MODEL)
 
 
+def drive_confusion_matrix(
+    spark: SparkSession, sf_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """True against predicted classes for each drive model and split, with each cell's cost."""
+    pairs = _pairs(FleetTables(spark, sf_dir, DRIVE))
+    _report_rejected(pairs, DRIVE, _MODEL_AND_SPLIT, output)
+    return metrics.confusion_matrix(pairs, DRIVE, _MODEL_AND_SPLIT)
+
+
 def drive_class_report(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Precision, recall, F1 and support per class, with averages, per drive model and split."""
     pairs = _pairs(FleetTables(spark, sf_dir, DRIVE))
@@ -59,8 +67,7 @@ def vehicle_baseline_comparison(
     """The vehicle models, ranked by the cost that they save over always predicting class 0."""
     pairs = _pairs(FleetTables(spark, sf_dir, VEHICLE))
     _report_rejected(pairs, VEHICLE, _MODEL, output)
-    per_model = metrics.compare_to_baseline(pairs, VEHICLE, _MODEL)
-    return per_model.withColumn("place", F.rank().over(Window.orderBy(F.desc("saving"))))
+    return metrics.add_place(metrics.compare_to_baseline(pairs, VEHICLE, _MODEL), "saving")
 
 
 def vehicle_cost_by_specification(
@@ -71,7 +78,8 @@ def vehicle_cost_by_specification(
     pairs = _pairs(tables)
     _report_rejected(pairs, VEHICLE, _MODEL, output)
     described = look_up(pairs, tables.specifications().withColumnRenamed(VEHICLE.asset, "id"), "id")
-    long = described.unpivot([*_MODEL, "label", "prediction"], SPEC_COLUMNS, "feature", "category")
+    kept = [*_MODEL, "label", "prediction"]
+    long = described.unpivot(kept, tables.attributes(), "feature", "category")
     return metrics.cost_breakdown(long, VEHICLE, [*_MODEL, "feature", "category"])
 
 

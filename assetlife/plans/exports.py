@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from assetlife.fleets import CANONICAL_ASSET, CANONICAL_TIME, DRIVE, VEHICLE
-from assetlife.operators.frames import mask_missing
+from assetlife.functions.values import column
+from assetlife.operators.frames import mask_missing, move_to_front
 from assetlife.operators.history import first_rows, latest_readouts
 from assetlife.operators.joins import attach
 from assetlife.operators.metrics import predict_constant
 from assetlife.operators.naming import from_canonical, to_canonical
 from assetlife.operators.quality import require_unique
-from assetlife.plans._shared import DRIVE_BY_ARRIVAL, DRIVE_BY_ASSET, for_both_fleets
+from assetlife.plans._shared import for_both_fleets
 from assetlife.sources.csv_files import read_written_csv, write_csv
 from assetlife.sources.exports import write_sorted_history, write_submission
-from assetlife.sources.schemas import SMART_COLUMNS, TEST, VEHICLE_SENSORS
+from assetlife.sources.schemas import TEST
 from assetlife.sources.tables import FleetTables
 from assetlife.workspace import materialize, output_folder
 
-_SENSORS = {VEHICLE: VEHICLE_SENSORS, DRIVE: SMART_COLUMNS}
-
 
 def canonical_readout_store(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
@@ -40,7 +39,7 @@ def canonical_readout_store(
         stored = mask_missing(spark.read.schema(canonical.schema).parquet(path))
         is_dated = stored.schema[CANONICAL_TIME].dataType == DateType()
         time = F.unix_date(CANONICAL_TIME) if is_dated else F.col(CANONICAL_TIME)
-        readings = sum(F.col(name).isNotNull().cast("int") for name in _SENSORS[tables.fleet])
+        readings = sum(column(name).isNotNull().cast("int") for name in tables.sensors())
         return stored.select(
             "seq",
             "split",
@@ -60,7 +59,7 @@ def drive_latest_native_export(
     canonical = to_canonical(FleetTables(spark, sf_dir, DRIVE).raw("readouts"), DRIVE)
     latest = materialize(latest_readouts(canonical, DRIVE.canonical()))
     require_unique(latest, [CANONICAL_ASSET])
-    native = from_canonical(latest, DRIVE).select(*DRIVE_BY_ASSET)
+    native = move_to_front(from_canonical(latest, DRIVE), DRIVE.asset, DRIVE.time)
     write_csv(native, path)
     return read_written_csv(spark, path, native.schema)
 
@@ -88,4 +87,4 @@ def vehicle_baseline_submission(
 def drive_first_rows(spark: SparkSession, sf_dir: str, *, count: int = 10_000) -> DataFrame:
     """The first 10,000 drive reports in order of arrival, as a repeatable trial extract."""
     readouts = FleetTables(spark, sf_dir, DRIVE).readouts()
-    return mask_missing(first_rows(readouts, count)).select(*DRIVE_BY_ARRIVAL)
+    return mask_missing(first_rows(readouts, count))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, LOAD_HISTOGRAM, VEHICLE, Fleet
+from assetlife.operators.columns import trend_columns
 from assetlife.operators.filling import fill_calendar, forward_fill, sensor_means
 from assetlife.operators.frames import mask_missing
 from assetlife.operators.histograms import add_histogram_centers, add_histogram_drift
 from assetlife.operators.history import split_newest
 from assetlife.operators.trends import DEFAULT_WINDOW, add_trends, trend_changes, trend_names
 from assetlife.plans._shared import asset_and_time
-from assetlife.sources.schemas import SMART_COLUMNS, TRAIN, VEHICLE_SENSORS
+from assetlife.sources.schemas import TRAIN
 from assetlife.sources.stored import KeyedTable
 from assetlife.sources.tables import FleetTables
 from assetlife.workspace import materialize, output_folder
@@ -60,14 +61,16 @@ def vehicle_histogram_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vehicle_forward_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vehicle readouts with gaps filled by the last known value, or else by the training mean."""
     tables = FleetTables(spark, sf_dir, VEHICLE)
-    means = sensor_means(tables.readouts(TRAIN), VEHICLE_SENSORS)
-    filled = forward_fill(tables.readouts(), VEHICLE, VEHICLE_SENSORS, means)
-    return filled.select("seq", VEHICLE.asset, VEHICLE.time, *VEHICLE_SENSORS)
+    sensors = tables.sensors()
+    means = sensor_means(tables.readouts(TRAIN), sensors)
+    filled = forward_fill(tables.readouts(), VEHICLE, sensors, means)
+    return filled.select("seq", VEHICLE.asset, VEHICLE.time, *sensors)
 
 
 def drive_calendar_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A state for every drive and day, where a day without a report repeats the day before."""
-    return fill_calendar(FleetTables(spark, sf_dir, DRIVE).readouts(), DRIVE, SMART_COLUMNS)
+    tables = FleetTables(spark, sf_dir, DRIVE)
+    return fill_calendar(tables.readouts(), DRIVE, tables.sensors())
 
 
 def vehicle_trend_refresh(
@@ -94,6 +97,6 @@ def vehicle_trend_refresh(
 def _rolling_trends(
     readouts: DataFrame, fleet: Fleet, sensors: Sequence[str], window: int
 ) -> DataFrame:
-    present = [name for name in sensors if name in readouts.columns]
+    present = trend_columns(readouts, fleet, sensors)
     trends = add_trends(readouts, fleet, present, window)
     return trends.select("seq", *asset_and_time(fleet), *trend_names(present))

@@ -16,6 +16,7 @@ from assetlife.concurrency import map_concurrently
 from assetlife.fleets import DRIVE, VEHICLE
 from assetlife.operators.columns import SUPPLIED_CLASS
 from assetlife.operators.history import one_readout_per_time
+from assetlife.operators.joins import look_up
 from assetlife.operators.labels import label_changes
 from assetlife.operators.merging import ORIGIN
 from assetlife.plans._shared import asset_and_time
@@ -71,11 +72,12 @@ def ingest_drive_label_bridge(
     delivered, folder = _delivered(spark, sf_dir), output_folder(spark, output)
 
     def distinct_lines(layout: uploads.FileLayout) -> DataFrame:
-        return load_uploads(delivered, layout, folder).drop(*ORIGIN).distinct()
+        lines = load_uploads(delivered, layout, folder).drop(*ORIGIN).distinct()
+        return lines.withColumn("case", F.struct("split", "id")).drop("split", "id")
 
     layouts = [uploads.DRIVE_ID_FILES, uploads.DRIVE_LABEL_FILES]
     ids, labels = map_concurrently(spark, distinct_lines, layouts)
-    return ids.join(labels, ["split", "id"])
+    return look_up(ids, labels, "case").select("case.*", DRIVE.asset, "label")
 
 
 def drive_history_upsert(

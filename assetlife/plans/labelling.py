@@ -11,7 +11,7 @@ from assetlife.fleets import DRIVE, FLEETS, VEHICLE, StudyOutcome
 from assetlife.functions.values import reading
 from assetlife.operators import labels
 from assetlife.operators.frames import mask_missing
-from assetlife.plans._shared import DRIVE_BY_ARRIVAL, drive_samples, for_both_fleets
+from assetlife.plans._shared import drive_samples, for_both_fleets
 from assetlife.sources.schemas import TRAIN
 from assetlife.sources.tables import FleetTables
 
@@ -51,7 +51,7 @@ def drive_failure_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def failed_drive_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report of every drive that ever failed."""
     failed = labels.failed_assets_only(FleetTables(spark, sf_dir, DRIVE).readouts(), DRIVE)
-    return mask_missing(failed).select(*DRIVE_BY_ARRIVAL)
+    return mask_missing(failed)
 
 
 def label_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:

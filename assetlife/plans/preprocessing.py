@@ -17,13 +17,13 @@ from assetlife.functions.values import reading, rows_of
 from assetlife.learning.categorical import CategoryEncoder, CategoryImputer
 from assetlife.learning.features import FeatureEncoder
 from assetlife.learning.numeric import NumericPreprocessor
-from assetlife.operators.columns import feature_columns
-from assetlife.operators.frames import small_table
+from assetlife.operators.columns import drop_empty_columns, feature_columns
+from assetlife.operators.frames import mask_missing, small_table
 from assetlife.operators.history import latest_readouts
 from assetlife.operators.quantiles import exact_quantiles
 from assetlife.operators.statistics import DEFAULT_RANK_ERROR, estimate_quantiles, most_frequent
-from assetlife.plans._shared import DRIVE_NUMBERS, drive_samples, dropped_as_null, vehicles_by_split
-from assetlife.sources.schemas import SPEC_COLUMNS, TEST, TRAIN, VALIDATION, VEHICLE_SENSORS
+from assetlife.plans._shared import drive_samples, dropped_as_null, vehicles_by_split
+from assetlife.sources.schemas import TEST, TRAIN, VALIDATION
 from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
 from assetlife.workspace import materialize, output_folder
@@ -33,11 +33,12 @@ _QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 def vehicle_imputer_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fill value of every sensor under the median, mean and most-frequent strategies."""
-    train = FleetTables(spark, sf_dir, VEHICLE).readouts(TRAIN)
-    modes = most_frequent(train, {name: reading(name) for name in VEHICLE_SENSORS})
+    tables = FleetTables(spark, sf_dir, VEHICLE)
+    train, sensors = tables.readouts(TRAIN), tables.sensors()
+    modes = most_frequent(train, {name: reading(name) for name in sensors})
     rows = [
         (series.column, series.observed, median, series.mean, modes[series.column])
-        for series, (median,) in exact_quantiles(train, VEHICLE_SENSORS, [0.5]).items()
+        for series, (median,) in exact_quantiles(train, sensors, [0.5]).items()
     ]
     schema = "feature string, observed bigint, median double, mean double, most_frequent double"
     return small_table(spark, rows, schema)
@@ -45,20 +46,29 @@ def vehicle_imputer_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_sensor_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quartiles of every vehicle sensor, estimated in a single pass."""
-    train = FleetTables(spark, sf_dir, VEHICLE).readouts(TRAIN)
-    estimates = estimate_quantiles(train, VEHICLE_SENSORS, list(_QUARTILES.values()))
+    tables = FleetTables(spark, sf_dir, VEHICLE)
+    train, sensors = tables.readouts(TRAIN), tables.sensors()
+    estimates = estimate_quantiles(train, sensors, list(_QUARTILES.values()))
     quartiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUARTILES)]
     return estimates.select("feature", "observed", *quartiles)
 
 
+def drive_usable_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every drive report, without the columns for which training has no value to learn from."""
+    tables = FleetTables(spark, sf_dir, DRIVE)
+    _, usable = drop_empty_columns(tables.readouts(TRAIN), tables.readouts())
+    return mask_missing(usable)
+
+
 def drive_median_imputation(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Every drive report with its missing numbers filled by the training medians."""
     readouts = FleetTables(spark, sf_dir, DRIVE).readouts()
-    imputer = NumericPreprocessor(inputCols=list(DRIVE_NUMBERS), scale=False)
+    numbers = feature_columns(readouts, DRIVE).numeric
+    imputer = NumericPreprocessor(inputCols=numbers, scale=False)
     filled = _fit_and_save(imputer, readouts, output).transform(readouts)
-    return filled.select("seq", "split", *dropped_as_null(filled, DRIVE_NUMBERS, "double"))
+    return filled.select("seq", "split", *dropped_as_null(filled, numbers, "double"))
 
 
 def vehicle_robust_scaling(
@@ -69,10 +79,11 @@ def vehicle_robust_scaling(
     output: str | None = None,
 ) -> DataFrame:
     """Every sensor scaled by training median and interquartile range, so that spikes survive."""
-    readouts = FleetTables(spark, sf_dir, VEHICLE).readouts()
-    scaler = NumericPreprocessor(inputCols=list(VEHICLE_SENSORS), quantileRange=[*quantile_range])
+    tables = FleetTables(spark, sf_dir, VEHICLE)
+    readouts, sensors = tables.readouts(), tables.sensors()
+    scaler = NumericPreprocessor(inputCols=sensors, quantileRange=[*quantile_range])
     scaled = _fit_and_save(scaler, readouts, output).transform(readouts)
-    return scaled.select("seq", "split", *dropped_as_null(scaled, VEHICLE_SENSORS, "double"))
+    return scaled.select("seq", "split", *dropped_as_null(scaled, sensors, "double"))
 
 
 def approx_drive_robust_scaling(
@@ -98,16 +109,18 @@ def vehicle_category_imputation(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Every vehicle's attributes, with gaps filled by the commonest training category."""
-    vehicles = FleetTables(spark, sf_dir, VEHICLE).specifications(with_split=True)
-    imputer = CategoryImputer(inputCols=list(SPEC_COLUMNS))
+    tables = FleetTables(spark, sf_dir, VEHICLE)
+    vehicles, attributes = tables.specifications(with_split=True), tables.attributes()
+    imputer = CategoryImputer(inputCols=attributes)
     filled = _fit_and_save(imputer, vehicles, output).transform(vehicles)
-    return filled.select(VEHICLE.asset, "split", *dropped_as_null(filled, SPEC_COLUMNS, "string"))
+    return filled.select(VEHICLE.asset, "split", *dropped_as_null(filled, attributes, "string"))
 
 
 def vehicle_one_hot(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Every vehicle's attributes as one indicator per training category, in long form."""
-    vehicles = FleetTables(spark, sf_dir, VEHICLE).specifications(with_split=True)
-    encoder = _fit_and_save(CategoryEncoder(inputCols=list(SPEC_COLUMNS)), vehicles, output)
+    tables = FleetTables(spark, sf_dir, VEHICLE)
+    vehicles, attributes = tables.specifications(with_split=True), tables.attributes()
+    encoder = _fit_and_save(CategoryEncoder(inputCols=attributes), vehicles, output)
     return encoder.indicator_rows(vehicles, [VEHICLE.asset])
 
 

@@ -6,39 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assetlife.fleets import DRIVE, LOAD_HISTOGRAM, VEHICLE, Fleet
+from assetlife.fleets import DRIVE, VEHICLE, Fleet
 from assetlife.functions.values import column
-from assetlife.operators.columns import trend_columns
 from assetlife.operators.datasets import labelled_trend_snapshot, weekly_snapshots
 from assetlife.operators.filling import forward_fill, sensor_means
+from assetlife.operators.frames import move_to_front
 from assetlife.operators.history import latest_readouts
 from assetlife.operators.trends import latest_trends, trend_names
 from assetlife.plans._shared import asset_and_time
-from assetlife.sources.schemas import SMART_COLUMNS, SPEC_COLUMNS, TRAIN, VEHICLE_SENSORS
+from assetlife.sources.schemas import TRAIN
 from assetlife.sources.tables import FleetTables, read_table
 
 
 def vehicle_latest_readout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest whole readout of every vehicle, gaps included."""
     latest = latest_readouts(FleetTables(spark, sf_dir, VEHICLE).readouts(), VEHICLE)
-    return latest.select(*asset_and_time(VEHICLE), "seq", "split", *VEHICLE_SENSORS)
+    return _keys_first(latest, VEHICLE)
 
 
 def vehicle_trend_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each training vehicle's latest state with trends, attributes, outcome and urgency class."""
     tables = FleetTables(spark, sf_dir, VEHICLE)
     labelled = labelled_trend_snapshot(tables.readouts(TRAIN), VEHICLE, *tables.training_sides())
-    return labelled.select(
-        *asset_and_time(VEHICLE),
-        "seq",
-        *VEHICLE_SENSORS,
-        *trend_names(VEHICLE.trend_columns),
-        LOAD_HISTOGRAM.center,
-        *SPEC_COLUMNS,
-        *VEHICLE.outcome_columns,
-        "rul",
-        "label",
-    )
+    return _keys_first(labelled.drop("split"), VEHICLE)
 
 
 def drive_trend_snapshot(
@@ -49,27 +39,20 @@ def drive_trend_snapshot(
     Without ``sensors``, the first five numeric features get trends.
     """
     readouts = FleetTables(spark, sf_dir, DRIVE).readouts(TRAIN)
-    wanted = sensors or trend_columns(readouts, DRIVE)
-    present = [name for name in wanted if name in readouts.columns]
-    own = [name for name in readouts.columns if name not in (DRIVE.asset, DRIVE.time, "split")]
-    return labelled_trend_snapshot(readouts, DRIVE, sensors=present).select(
-        *asset_and_time(DRIVE),
-        *map(column, own),
-        "failure_date",
-        "days_to_failure",
-        *map(column, trend_names(present)),
-        "label",
-    )
+    labelled = labelled_trend_snapshot(readouts, DRIVE, sensors=sensors)
+    arranged = move_to_front(labelled, *readouts.columns, "failure_date", "days_to_failure")
+    return _keys_first(arranged.drop("split"), DRIVE)
 
 
 def vehicle_all_sensor_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vehicle's latest trends of all 16 sensors, after its gaps have been filled forward."""
     tables = FleetTables(spark, sf_dir, VEHICLE)
-    means = sensor_means(tables.readouts(TRAIN), VEHICLE_SENSORS)
+    sensors = tables.sensors()
+    means = sensor_means(tables.readouts(TRAIN), sensors)
     identified = tables.readouts().where(column(VEHICLE.asset).isNotNull())
-    filled = forward_fill(identified, VEHICLE, VEHICLE_SENSORS, means)
-    latest = latest_trends(filled, VEHICLE, VEHICLE_SENSORS)
-    return latest.select(*asset_and_time(VEHICLE), "seq", *trend_names(VEHICLE_SENSORS))
+    filled = forward_fill(identified, VEHICLE, sensors, means)
+    latest = latest_trends(filled, VEHICLE, sensors)
+    return latest.select(*asset_and_time(VEHICLE), "seq", *trend_names(sensors))
 
 
 def custom_fleet_trend_snapshot(
@@ -100,3 +83,7 @@ def drive_point_in_time_snapshots(
     return weekly.select(
         DRIVE.asset, "week_start", *DRIVE.order, "days_to_failure", "label", *trend_names(sensors)
     )
+
+
+def _keys_first(rows: DataFrame, fleet: Fleet) -> DataFrame:
+    return rows.select(*asset_and_time(fleet), "*").drop(fleet.asset, fleet.time)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, LOAD_HISTOGRAM, VEHICLE
 from assetlife.learning.training import random_forest, settle, train
-from assetlife.operators.datasets import snapshot
+from assetlife.operators.datasets import case_snapshot
+from assetlife.operators.frames import move_to_front
 from assetlife.operators.metrics import score
 from assetlife.operators.trends import trend_names
-from assetlife.plans._shared import DRIVE_BY_ASSET, SMALL_FOREST, asset_and_time, drive_samples
+from assetlife.plans._shared import SMALL_FOREST, asset_and_time, drive_samples
 from assetlife.sources.reports import write_reports
 from assetlife.sources.schemas import TRAIN
 from assetlife.sources.stored import SavedModels
@@ -42,7 +43,7 @@ def stream_drive_latest_readout(
     """Keep each drive's latest report current. A late report never replaces a newer one."""
     readouts = stream_table(spark, sf_dir, "drive_readouts")
     latest = live_latest_readouts(readouts, DRIVE, output_folder(spark, output))
-    return latest.catch_up().select(*DRIVE_BY_ASSET)
+    return move_to_front(latest.catch_up(), DRIVE.asset, DRIVE.time)
 
 
 def stream_vehicle_trend_snapshot(
@@ -103,6 +104,6 @@ def stream_drive_scoring(
 
     incoming = stream_table(spark, sf_dir, "drive_readouts").where(F.col("split") != TRAIN)
     predictions = live_predictions(incoming, DRIVE, models.load(), folder).catch_up()
-    latest = snapshot(predictions, DRIVE, tables.asset_labels())
+    latest = case_snapshot(predictions, DRIVE, tables.asset_labels())
     write_reports(spark, folder, scores=score(latest, DRIVE))
     return predictions

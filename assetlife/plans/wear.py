@@ -14,7 +14,7 @@ from assetlife.operators.quantiles import exact_quantiles
 from assetlife.operators.sequences import top_rows
 from assetlife.operators.survival import survival_curve
 from assetlife.plans._shared import drive_samples, dropped_as_null
-from assetlife.sources.schemas import SMART_COLUMNS, TRAIN, VEHICLE_SENSORS
+from assetlife.sources.schemas import TRAIN
 from assetlife.sources.tables import FleetTables
 from assetlife.workspace import materialize
 
@@ -23,17 +23,17 @@ _BODY_TYPE = "spec_0"
 
 def drive_degradation_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each health reading develops, day by day, over the last 60 days before a failure."""
-    day = "days_to_failure"
-    samples = drive_samples(FleetTables(spark, sf_dir, DRIVE))
-    readings = materialize(samples.select(day, *SMART_COLUMNS))
-    found = exact_quantiles(readings, SMART_COLUMNS, [0.5], by=[day])
+    tables = FleetTables(spark, sf_dir, DRIVE)
+    day, sensors = "days_to_failure", tables.sensors()
+    readings = materialize(drive_samples(tables).select(day, *sensors))
+    found = exact_quantiles(readings, sensors, [0.5], by=[day])
     medians = small_table(
         spark,
         [(series.column, *series.group, median) for series, (median,) in found.items()],
         f"feature string, {day} int, median double",
     )
     per_day = (
-        readings.unpivot(day, SMART_COLUMNS, "feature", "value")
+        readings.unpivot(day, sensors, "feature", "value")
         .groupBy("feature", day)
         .agg(
             F.count("value").alias("observed"),
@@ -48,12 +48,13 @@ def drive_degradation_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vehicle_sensor_spikes(spark: SparkSession, sf_dir: str, *, threshold: float = 10) -> DataFrame:
     """The vehicles and sensors with readings over ten interquartile ranges from the median."""
     tables = FleetTables(spark, sf_dir, VEHICLE)
-    scaler = NumericPreprocessor(inputCols=list(VEHICLE_SENSORS)).fit(tables.readouts(TRAIN))
+    sensors = tables.sensors()
+    scaler = NumericPreprocessor(inputCols=sensors).fit(tables.readouts(TRAIN))
     scaled = scaler.transform(tables.readouts().where(F.col(VEHICLE.asset).isNotNull()))
     keys, score = [VEHICLE.asset, "seq"], F.abs("scaled")
     return (
-        scaled.select(*keys, *dropped_as_null(scaled, VEHICLE_SENSORS, "double"))
-        .unpivot(keys, VEHICLE_SENSORS, "feature", "scaled")
+        scaled.select(*keys, *dropped_as_null(scaled, sensors, "double"))
+        .unpivot(keys, sensors, "feature", "scaled")
         .where(score > threshold)
         .groupBy(VEHICLE.asset, "feature")
         .agg(

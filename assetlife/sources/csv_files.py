@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from assetlife.functions.csv_text import narrowest_type, null_if_token
 from assetlife.functions.values import column
-from assetlife.sources.files import number_rows
+from assetlife.sources.files import number_text_rows
 
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {
@@ -38,18 +38,25 @@ def read_csv(
         arrival: A column to add, unless the files have it, that numbers the rows in file order.
         multiline: Allow line ends inside quotes. Each file is then read by a single task.
     """
-    text = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
-    fields = {name: null_if_token(column(name)) for name in text.columns}
-    known = dict(types or {})
-    unknown = [name for name in fields if name not in known]
-    if unknown:
-        inferred = text.agg(*(narrowest_type(fields[name], _try_read) for name in unknown)).first()
-        known.update(zip(unknown, map(DataType.fromDDL, inferred)))
+    text = read_csv_text(spark, path, multiline)
+    if arrival and arrival not in text.columns:
+        text = number_text_rows(text, arrival)
+    return apply_types(text, types or {})
+
+
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The first step of ``read_csv``, which leaves every column as text."""
+    return spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
 
-    values = [_read(name, field, known[name]).alias(name) for name, field in fields.items()]
-    if arrival is None or arrival in fields:
-        return text.select(*values)
-    return number_rows(text, arrival).select(column(arrival), *values)
+
+def apply_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """The second step of ``read_csv``, which gives each text column its known or inferred type."""
+    texts = {name: null_if_token(column(name)) for name, kind in rows.dtypes if kind == "string"}
+    unknown = [name for name in texts if name not in types]
+    if unknown:
+        inferred = rows.agg(*(narrowest_type(texts[name], _try_read) for name in unknown)).first()
+        types = {**types, **dict(zip(unknown, map(DataType.fromDDL, inferred)))}
+    return rows.withColumns({name: _read(name, text, types[name]) for name, text in texts.items()})
 
 
 def write_csv(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.operators.joins import look_up
-from assetlife.operators.sequences import SUM, accumulate
+from assetlife.operators.sequences import add_sum_before
 from assetlife.workspace import materialize
 
 
@@ -34,22 +34,34 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def number_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Add a first column that numbers the rows of a file scan from 1, taking files in name order.
+def number_parquet_rows(scan: DataFrame, name: str) -> DataFrame:
+    """Add a first column that numbers the rows of Parquet files from 1, in file name order."""
+    marked = scan.selectExpr("*", "_metadata.file_path AS _block", "_metadata.row_index AS _row")
+    return _number_blocks(marked, name, 1)
 
-    A task numbers the rows of each block that it reads consecutively, so one offset per block
-    gives the overall position without sorting or shuffling the rows.
+
+def number_text_rows(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add a first column that numbers the rows of text files from ``start``, in file name order.
+
+    Text has no row index, and how it is split into blocks can change with the number of executors.
+    The files are therefore read only once, into a checkpoint.
     """
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    marked = scan.select("*", block.alias("_block"), F.monotonically_increasing_id().alias("_row"))
-    blocks = marked.groupBy("_block").agg(
-        F.min("_row").alias("first"), F.count("*").alias("size"), F.lit(0).alias("table")
+    marked = scan.selectExpr(
+        "*",
+        "struct(_metadata.file_path, _metadata.file_block_start) AS _block",
+        "monotonically_increasing_id() AS _row",
     )
-    ends = accumulate(materialize(blocks), "table", ["_block"], SUM, {"end": F.col("size")})
-    offset = F.col("end") - F.col("size") - F.col("first") + 1
-    numbered = look_up(marked, ends.select("_block", offset.alias("_offset")), "_block", "left")
+    return _number_blocks(materialize(marked), name, start)
+
+
+def _number_blocks(marked: DataFrame, name: str, start: int) -> DataFrame:
+    """As ``_row`` is consecutive within a ``_block``, an offset per block replaces a sort."""
+    blocks = marked.groupBy("_block").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
+    offset = (F.col("before") - F.col("first") + start).alias("_offset")
+    offsets = add_sum_before(blocks, ["_block"], "size", "before").select("_block", offset)
     position = (F.col("_row") + F.col("_offset")).alias(name)
-    return numbered.select(position, "*").drop("_block", "_row", "_offset")
+    placed = look_up(marked, offsets, "_block")
+    return placed.select(position, "*").drop("_block", "_row", "_offset")
 
 
 def _resolve(spark: SparkSession, location: str):

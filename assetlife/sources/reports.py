@@ -26,5 +26,6 @@ def write_reports(spark: SparkSession, folder: str, **reports: DataFrame) -> Non
 
 def read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The reports in the output folder of a job, by name."""
-    tables = [ReplacedTable(spark, path) for path in glob(spark, f"{escape_glob(folder)}/reports/*")]
+    paths = glob(spark, f"{escape_glob(folder)}/reports/*")
+    tables = [ReplacedTable(spark, path) for path in paths]
     return {table.path.rsplit("/", 1)[1]: table.read() for table in tables if table.versions()}

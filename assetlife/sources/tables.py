@@ -1,6 +1,7 @@
 """Reading the input tables from a folder.
 
 A table is ``<name>.parquet`` or else ``<name>.csv``, each either one file or a folder of files.
+Failing both, it is put together from one CSV file per split, as ``split_files`` describes.
 """
 
 from __future__ import annotations
@@ -10,32 +11,37 @@ from pyspark.sql import functions as F
 
 from assetlife.fleets import Fleet, StudyOutcome, get_fleet
 from assetlife.functions.values import column
-from assetlife.operators.columns import supplied_labels
+from assetlife.operators.columns import feature_columns, sensor_columns, supplied_labels
 from assetlife.operators.datasets import bridge_labels
 from assetlife.operators.frames import require_columns
 from assetlife.operators.naming import ensure_native
 from assetlife.sources.csv_files import read_csv
 from assetlife.sources.files import escape_glob, exists
 from assetlife.sources.schemas import TABLE_TYPES
+from assetlife.sources.split_files import read_split_files
 
 
 def read_table(
     spark: SparkSession, folder: str, name: str, arrival: str | None = None
 ) -> DataFrame:
     """Read a table. CSV that lacks the column ``arrival`` gets it from the order of its lines."""
-    stem = f"{folder.rstrip('/')}/{name}"
+    folder = str(folder).rstrip("/")
+    stem = f"{folder}/{name}"
     if exists(spark, f"{stem}.parquet"):
         return spark.read.parquet(f"{stem}.parquet")
     if exists(spark, f"{stem}.csv"):
         return read_csv(spark, f"{stem}.csv", TABLE_TYPES.get(name), arrival=arrival)
-    raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+    joined = read_split_files(spark, folder, name, arrival)
+    if joined is None:
+        raise FileNotFoundError(f"found neither {stem}.parquet nor CSV files for that table")
+    return joined
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet table as a stream, which picks up the files that are added to it later."""
-    folder = folder.rstrip("/")
+    folder = str(folder).rstrip("/")
     reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{name}.parquet").schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -68,6 +74,14 @@ class FleetTables:
         require_columns(rows, ["split"])
         return rows.where(F.col("split").isin(*splits))
 
+    def sensors(self) -> list[str]:
+        """The names of the sensor columns of the readouts."""
+        return sensor_columns(self.readouts(), self.fleet)
+
+    def attributes(self) -> list[str]:
+        """The names of the text attributes in the specifications."""
+        return feature_columns(self.raw("specs"), self.fleet).categorical
+
     def specifications(self, *, with_split: bool = False) -> DataFrame:
         """The fixed attributes of each asset. Rows of the same asset must be copies."""
         rows = self.raw("specs")

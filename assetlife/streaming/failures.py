@@ -40,19 +40,20 @@ def live_horizon_samples(
     def update(batch: DataFrame, number: int) -> None:
         arrivals = history.append(batch, number)
         known = F.col("previous.failure_date")
-        moved = materialize(
-            with_previous(failure_dates(arrivals, fleet), failures, number).where(
-                known.isNull() | (F.col("failure_date") > known)
-            )
-        )
-        failures.upsert(moved.drop("previous"), number)
+        reported = with_previous(failure_dates(arrivals, fleet), failures, number)
+        is_later = known.isNull() | (F.col("failure_date") > known)
+        moved = materialize(reported.where(is_later).drop("previous"))
+        failures.upsert(moved, number)
 
         changed, withdrawn = samples_of(arrivals, failures.read(before=number + 1)), None
         if history.versions(before=number) and not moved.isEmpty():
-            dates = moved.drop("previous")
-            changed = changed.unionByName(samples_of(history.read(before=number), dates))
+            # The range of dates lets the scan skip most files of a long history.
+            opening = F.date_sub(F.min("failure_date"), horizon_days + 1)
+            first, last = moved.agg(opening, F.max("failure_date")).first()
+            past = history.read(before=number).where(column(fleet.time).between(first, last))
+            changed = changed.unionByName(samples_of(past, moved))
             labelled = samples.read(before=number).drop("failure_date")
-            redated = add_label(look_up(labelled, dates, fleet.asset), fleet)
+            redated = add_label(look_up(labelled, moved, fleet.asset), fleet)
             withdrawn = redated.where(F.col("days_to_failure") > horizon_days)
         samples.upsert(changed, number, deletes=withdrawn)
 

@@ -9,6 +9,7 @@ from assetlife.fleets import Fleet
 from assetlife.functions.values import column, sort_key
 from assetlife.operators.datasets import trend_snapshot
 from assetlife.operators.history import clean_history, recent_readouts
+from assetlife.operators.joins import rows_with_keys
 from assetlife.operators.trends import DEFAULT_WINDOW, trend_depth
 from assetlife.sources.stored import KeyedTable
 from assetlife.streaming.live import LiveTable, resumable
@@ -45,7 +46,7 @@ def live_trend_snapshot(
         candidates = arrivals
         if windows.versions(before=number):
             touched = arrivals.select(column(fleet.asset)).distinct()
-            remembered = windows.read(before=number).join(touched, fleet.asset, "left_semi")
+            remembered = rows_with_keys(windows.read(before=number), touched, windows.key)
             candidates = arrivals.unionByName(remembered.select(F.inline("readouts")))
         recent = materialize(
             recent_readouts(candidates, fleet, trend_depth(window) + 1)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlife.functions.values import column
+from assetlife.operators.joins import rows_with_keys
 from assetlife.sources.stored import KeyedTable
+from assetlife.workspace import materialize
 
 
 def with_previous(rows: DataFrame, table: KeyedTable, number: int) -> DataFrame:
@@ -16,7 +18,9 @@ def with_previous(rows: DataFrame, table: KeyedTable, number: int) -> DataFrame:
     """
     if not table.versions(before=number):
         return rows.withColumn("previous", F.lit(None).cast(rows.schema))
-    stored = table.read(before=number).select(F.struct("*").alias("previous"))
+    rows = materialize(rows)
+    replaced = rows_with_keys(table.read(before=number), rows, table.key)
+    stored = replaced.select(F.struct("*").alias("previous"))
     same_key = [column(name).eqNullSafe(F.col("previous")[name]) for name in table.key]
     return rows.join(stored, same_key, "left")
 

@@ -189,7 +189,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     )
     start = datetime.datetime(2024, 1, 1)
     moments = [None, *(start + datetime.timedelta(microseconds=n) for n in range(60))]
-    events = [(chance.randrange(9), pick(moments), asset(1, range(9)), number()) for _ in range(300)]
+    events = [(pick(range(9)), pick(moments), asset(1, range(9)), number()) for _ in range(300)]
     write(
         "events",
         {"event_id": _LONG, "ts": pa.timestamp("us"), "user_id": _LONG, "value": _DOUBLE},

@@ -73,6 +73,29 @@ def test_jobs_take_csv_as_they_take_parquet(spark, tiny_tables, csv_tables, job)
     assert_same_rows(job(spark, csv_tables), job(spark, tiny_tables).replace("", None).collect())
 
 
+def test_jobs_take_one_file_per_split_with_columns_of_their_own(spark, tmp_path):
+    files = {
+        "train_operational_readouts": "vehicle_id,time_step,171_0,9_9\n1,2,5,\n1,2,7,\n1,1,0,\n",
+        "validation_operational_readouts": "time_step,vehicle_id,9_9\n3,2,4\n",
+        "train_specifications": "vehicle_id,Cab\n1,low\n",
+        "validation_specifications": "vehicle_id,Cab\n2,\n",
+        "train_tte": "vehicle_id,length_of_study_time_step,in_study_repair\n1,12,1\n",
+        "validation_labels": "vehicle_id,target\n2,3\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    latest = snapshots.vehicle_trend_snapshot(spark, str(tmp_path))
+    shown = ["sensor_171_0", "sensor_171_0_rolling_mean", "sensor_9_9", "Cab", "label"]
+    assert rows_of(latest, *shown) == [(7, 4, None, "low", 3)]
+    cases = training_sets.vehicle_validation_set(spark, str(tmp_path))
+    assert rows_of(cases) == [(2, 3, None, 4, None, 3)]
+
+
+def test_an_absent_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="drive_readouts"):
+        snapshots.drive_trend_snapshot(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("absent", ["serial_number", "date", "failure"])
 def test_input_without_its_keys_or_outcome_is_refused(spark, tiny_tables, tmp_path, absent):
     readouts = pq.read_table(f"{tiny_tables}/drive_readouts.parquet")

@@ -40,7 +40,8 @@ def test_a_table_without_a_source_of_remaining_life_is_refused(spark, fleet, lif
 def test_a_censored_or_unknown_life_is_never_urgent(spark):
     cases = [(94, 100, 1), (105, 100, 1), (99, 100, 0), (99, 100, None), (5, None, 1), (INF, 9, 1)]
     rows = [(seq, *case) for seq, case in enumerate(cases)]
-    labelled = labels.add_label(table(spark, rows, f"seq long, time_step double, {OUTCOME}"), VEHICLE)
+    readouts = table(spark, rows, f"seq long, time_step double, {OUTCOME}")
+    labelled = labels.add_label(readouts, VEHICLE)
     assert values_of(labelled, "rul") == [6, 0, None, None, None, None]
     assert values_of(labelled, "label") == [4, 4, 0, 0, 0, 0]
 

@@ -40,7 +40,9 @@ def samples(spark):
     return settle(rows, DRIVE)
 
 
-@pytest.mark.parametrize("make", [lambda: random_forest(20), lambda: OrdinalBoostedTrees(maxIter=2)])
+@pytest.mark.parametrize(
+    "make", [lambda: random_forest(20), lambda: OrdinalBoostedTrees(maxIter=2)]
+)
 @pytest.mark.parametrize("classes", [(0, 1, 2), (0, 2), (0,), (2,)])
 def test_separable_classes_are_learnt_whichever_occur(samples, make, classes):
     occurring = samples.where(F.col("label").isin(*classes))

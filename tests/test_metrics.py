@@ -72,7 +72,7 @@ def test_the_baseline_is_scored_on_the_same_pairs(spark):
 
 @pytest.mark.parametrize(
     ("chances", "likeliest", "cheapest"),
-    [((1.0, 0.0, 0.0), 0, 0), ((0.5, 0.0, 0.5), 0, 2), ((0.8, 0.2, 0.0), 0, 0), ((0.7, 0.3, 0), 0, 1)],
+    [((1, 0, 0), 0, 0), ((0.5, 0, 0.5), 0, 2), ((0.8, 0.2, 0), 0, 0), ((0.7, 0.3, 0), 0, 1)],
 )
 def test_least_cost_leans_towards_urgency_and_ties_go_down(spark, chances, likeliest, cheapest):
     columns = [F.lit(chance) for chance in chances]

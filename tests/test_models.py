@@ -64,7 +64,8 @@ def test_any_classifier_can_be_plugged_in(spark, awkward_tables):
     rows = modelling.plugin_classifier_fit(spark, awkward_tables, classifier=classifier).collect()
     for fleet in ("vehicle", "drive"):
         own = [row for row in rows if row.fleet == fleet]
-        expected = stated(awkward_tables, f"{fleet}_trend_snapshot", "asset_id::VARCHAR, seq, label")
+        exact = "asset_id::VARCHAR, seq, label"
+        expected = stated(awkward_tables, f"{fleet}_trend_snapshot", exact)
         assert_same_rows([row[1:4] for row in own], expected)
         assert {row.prediction for row in own} <= {row.label for row in own}
 
@@ -131,7 +132,8 @@ def test_the_logistic_model_reaches_the_minimum_that_newtons_method_finds(spark,
     buckets = [f"sensor_167_{bucket}" for bucket in range(10)]
     _, rows = run_sql(
         small_tables,
-        f"SELECT label, {', '.join(buckets)} FROM ({STATEMENTS['vehicle_readout_labels']}) AS known "
+        f"SELECT label, {', '.join(buckets)} "
+        f"FROM ({STATEMENTS['vehicle_readout_labels']}) AS known "
         "JOIN vehicle_readouts USING (seq) QUALIFY row_number() OVER ("
         "PARTITION BY known.vehicle_id ORDER BY known.time_step DESC NULLS FIRST, seq DESC) = 1",
     )
@@ -209,8 +211,9 @@ def test_random_search(spark, small_tables):
 def test_the_backtest_trains_only_on_what_was_known(spark, small_tables):
     rows = drive_models.drive_rolling_backtest(spark, small_tables).collect()
     figures = "date_trunc('month', date)::DATE, count(*), sum([0, 4, 15][label + 1])"
+    months = stated(small_tables, "drive_horizon_training_set", figures, "GROUP BY ALL")
     expected = []
-    for cutoff, *test in stated(small_tables, "drive_horizon_training_set", figures, "GROUP BY ALL"):
+    for cutoff, *test in months:
         _, [(known,)] = run_sql(
             small_tables,
             "SELECT count(*) FROM (SELECT 1 FROM drive_readouts "

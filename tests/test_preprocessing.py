@@ -10,10 +10,11 @@ from assetlife.learning.categorical import CategoryEncoder, CategoryImputer
 from assetlife.learning.features import FeatureEncoder
 from assetlife.learning.numeric import NumericPreprocessor, NumericPreprocessorModel
 from assetlife.operators.columns import FeatureColumns
-from assetlife.plans.preprocessing import vehicle_robust_scaling
+from assetlife.plans import sql
+from assetlife.plans.preprocessing import drive_usable_columns, vehicle_robust_scaling
 from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
-from tests.helpers import INF, NAN, assert_same_rows, table, values_of
+from tests.helpers import INF, NAN, assert_same_rows, run_sql, table, values_of
 
 
 def numbers(spark, values):
@@ -25,7 +26,8 @@ def texts(spark, values):
 
 
 def prepared(rows, **settings):
-    return values_of(NumericPreprocessor(inputCols=["x"], **settings).fit(rows).transform(rows), "x")
+    fitted = NumericPreprocessor(inputCols=["x"], **settings).fit(rows)
+    return values_of(fitted.transform(rows), "x")
 
 
 def test_quartiles_are_taken_after_filling(spark):
@@ -88,7 +90,11 @@ def test_identifiers_are_refused_as_categories(spark):
 
 def test_the_vector_has_numbers_first_and_agrees_with_its_long_form(spark, tmp_path):
     schema = "seq long, c string, a double, b boolean, d string, empty double"
-    train = [(0, "x", 1, False, "p", None), (1, "y", 2, True, "q", None), (2, "x", 3, False, "r", NAN)]
+    train = [
+        (0, "x", 1, False, "p", None),
+        (1, "y", 2, True, "q", None),
+        (2, "x", 3, False, "r", NAN),
+    ]
     columns = FeatureColumns(["a", "b", "empty"], ["c", "d"])
     fitted = FeatureEncoder.for_fleet(VEHICLE, columns).fit(table(spark, train * 20, schema))
     fitted.save(str(tmp_path / "encoder"))
@@ -114,8 +120,16 @@ def test_the_vector_has_numbers_first_and_agrees_with_its_long_form(spark, tmp_p
 
 
 def test_a_job_keeps_its_statistics_for_reuse(spark, tiny_tables, tmp_path):
-    scaled = vehicle_robust_scaling(spark, tiny_tables, quantile_range=(5, 95), output=str(tmp_path))
-    scaler = SavedModels(spark, str(tmp_path)).load(NumericPreprocessorModel)
+    output = str(tmp_path)
+    scaled = vehicle_robust_scaling(spark, tiny_tables, quantile_range=(5, 95), output=output)
+    scaler = SavedModels(spark, output).load(NumericPreprocessorModel)
     again = scaler.transform(FleetTables(spark, tiny_tables, VEHICLE).readouts())
     shown = ["seq", "sensor_171_0", "sensor_520_0"]
     assert_same_rows(again.select(shown), scaled.select(shown).collect())
+
+
+def test_drive_columns_empty_in_training_leave_every_split(spark, awkward_tables):
+    every_report = sql.statements()["drive_first_rows"]
+    usable = f"SELECT * EXCLUDE (smart_2_raw, smart_22_raw) FROM ({every_report})"
+    _, expected = run_sql(awkward_tables, usable)
+    assert_same_rows(drive_usable_columns(spark, awkward_tables), expected)

@@ -36,7 +36,8 @@ def rows(spark):
 
 
 def lagged(window):
-    return {"lag": F.lag("seq", 4).over(window), "sum": F.sum("seq").over(window.rowsBetween(-4, 0))}
+    frame = window.rowsBetween(-4, 0)
+    return {"lag": F.lag("seq", 4).over(window), "sum": F.sum("seq").over(frame)}
 
 
 def test_no_segment_is_much_larger_than_a_share(rows, as_if_large):
@@ -81,7 +82,8 @@ def test_accumulate_equals_a_plain_window(rows, as_if_large, accumulation):
 
 
 def test_last_rows_are_picked_before_the_shuffle(rows):
-    after_shuffle, before_shuffle = plan_of(last_rows(rows, ["key"], ORDER, 5, "n")).split("Exchange")
+    plan = plan_of(last_rows(rows, ["key"], ORDER, 5, "n"))
+    after_shuffle, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle
 
 

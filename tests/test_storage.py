@@ -45,7 +45,8 @@ def test_upserts_and_deletes_across_whole_rewrites(spark, tmp_path):
     keys = [None, "a", "b", "c"]
     for step in range(8):
         written, removed = keys[step % 4], keys[(step + 2) % 4]
-        expected = {key: value for key, value in expected.items() if key != removed} | {written: step}
+        expected[written] = step
+        expected.pop(removed, None)
         rows = table(spark, [(written, step)], "key string, value int")
         keyed.upsert(rows, deletes=table(spark, [(removed,)], "key string"))
         assert_same_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(), expected.items())

@@ -84,7 +84,9 @@ def test_sorting_puts_missing_keys_last(spark):
     assert [row.seq for row in ordered.collect()] == [4, 2, 3, 1, 0]
 
 
-@pytest.mark.parametrize(("size", "first", "newest"), [(0, 0, 0), (1, 1, 1), (30, 7, 3), (31, 7, 4)])
+@pytest.mark.parametrize(
+    ("size", "first", "newest"), [(0, 0, 0), (1, 1, 1), (30, 7, 3), (31, 7, 4)]
+)
 def test_first_and_newest_rows(spark, size, first, newest):
     rows = spark.range(size).toDF("seq")
     assert values_of(first_rows(rows, 7), "seq") == list(range(first))
@@ -94,7 +96,8 @@ def test_first_and_newest_rows(spark, size, first, newest):
 
 
 def test_histogram_centres(spark):
-    buckets = [(1, 0, 1), (None, 2, 2), (NAN, INF, 5), (0, 0, 0), (None,) * 3, (1, -3, 1), (3, 0, -1)]
+    buckets = [(1, 0, 1), (None, 2, 2), (NAN, INF, 5), (0, 0, 0), (None, None, None)]
+    buckets += [(1, -3, 1), (3, 0, -1)]
     schema = "seq long, h_0 double, h_1 double, h_2 double"
     readouts = table(spark, [(i, *weights) for i, weights in enumerate(buckets)], schema)
     centered = add_histogram_centers(readouts, Histogram("h", 3))
