@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from assetlife.operators.datasets import case_snapshot, snapshot
 from assetlife.operators.frames import union_tagged
 from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, add_label, horizon_samples
 from assetlife.sources.schemas import TEST, TRAIN, VALIDATION
+from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
 
 # Numbers of trees: for quick or repeated fits, and for a model that is put to use.
@@ -40,6 +42,12 @@ def dropped_as_null(rows: DataFrame, names: Sequence[str], data_type: str) -> li
     return [column(name) if name in kept else null.alias(name) for name in names]
 
 
+def keep_model(spark: SparkSession, model: PipelineModel, output: str | None) -> None:
+    """Save the model for later use if the caller named a folder in which to find it."""
+    if output:
+        SavedModels(spark, output).save(model)
+
+
 def vehicle_samples(tables: FleetTables) -> DataFrame:
     """Each training vehicle at its last readout, with attributes, outcome and class."""
     latest = snapshot(tables.readouts(TRAIN), tables.fleet, *tables.training_sides())

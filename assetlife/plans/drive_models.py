@@ -2,6 +2,8 @@
 
 They learn from the daily reports shortly before a failure, because only those show all three
 classes: a drive's latest report is either its failure or that of a survivor.
+
+A job that is given an ``output`` folder leaves its model there, for ``SavedModels`` to load.
 """
 
 from __future__ import annotations
@@ -25,7 +27,13 @@ from assetlife.operators import metrics
 from assetlife.operators.folds import add_asset_folds
 from assetlife.operators.frames import small_table
 from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, class_counts
-from assetlife.plans._shared import LARGE_FOREST, SMALL_FOREST, drive_cases, drive_samples
+from assetlife.plans._shared import (
+    LARGE_FOREST,
+    SMALL_FOREST,
+    drive_cases,
+    drive_samples,
+    keep_model,
+)
 from assetlife.sources.reports import write_reports
 from assetlife.sources.schemas import TRAIN
 from assetlife.sources.stored import SavedModels
@@ -110,6 +118,7 @@ def _evaluate(
     model: PipelineModel, samples: DataFrame, cases: DataFrame, output: str | None
 ) -> DataFrame:
     spark = samples.sparkSession
+    keep_model(spark, model, output)
     priced = metrics.add_cost(predict(model, cases), DRIVE)
     scored = materialize(priced.select("split", "id", DRIVE.asset, "label", "prediction", "cost"))
     labelled = samples.select("split", "label").unionByName(scored.select("split", "label"))

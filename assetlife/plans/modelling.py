@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, VEHICLE, Fleet
 from assetlife.functions.values import column
-from assetlife.learning.training import describe_fit, predict, random_forest, settle, train
+from assetlife.learning.training import (
+    DEFAULT_DEPTH,
+    describe_fit,
+    predict,
+    random_forest,
+    settle,
+    train,
+)
 from assetlife.operators.datasets import labelled_trend_snapshot
 from assetlife.plans._shared import SMALL_FOREST, for_both_fleets
 from assetlife.sources.reports import write_reports
@@ -60,17 +67,19 @@ def train_and_predict(
 
 
 def vehicle_train_and_predict(
-    spark: SparkSession, sf_dir: str, *, output: str | None = None
+    spark: SparkSession, sf_dir: str, *, max_depth: int = DEFAULT_DEPTH, output: str | None = None
 ) -> DataFrame:
     """Train a forest on the vehicles' trend snapshot, and predict the class of each of them."""
-    return train_and_predict(spark, sf_dir, VEHICLE, output=output).predictions
+    forest = random_forest(SMALL_FOREST, max_depth)
+    return train_and_predict(spark, sf_dir, VEHICLE, classifier=forest, output=output).predictions
 
 
 def drive_train_and_predict(
-    spark: SparkSession, sf_dir: str, *, output: str | None = None
+    spark: SparkSession, sf_dir: str, *, max_depth: int = DEFAULT_DEPTH, output: str | None = None
 ) -> DataFrame:
     """Train a forest on the drives' trend snapshot, and predict the class of each of them."""
-    return train_and_predict(spark, sf_dir, DRIVE, output=output).predictions
+    forest = random_forest(SMALL_FOREST, max_depth)
+    return train_and_predict(spark, sf_dir, DRIVE, classifier=forest, output=output).predictions
 
 
 def plugin_classifier_fit(

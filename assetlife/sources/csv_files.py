@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
-from assetlife.functions.csv_text import narrowest_type, null_if_token
-from assetlife.functions.values import column
-from assetlife.sources.files import number_text_rows
+from assetlife.functions.csv_text import NULL_TOKENS, narrowest_type, null_if_token
+from assetlife.functions.values import column, quoted
+from assetlife.sources.files import mark_text_rows, number_rows
+from assetlife.workspace import materialize
 
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {
@@ -21,6 +23,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *$"
+_ANY_NUMBER = r"(?i)^ *[+-]?([0-9.]+(e[+-]?[0-9]+)?|inf|infinity|nan) *$"
+
 
 def read_csv(
     spark: SparkSession,
@@ -38,25 +43,23 @@ def read_csv(
         arrival: A column to add, unless the files have it, that numbers the rows in file order.
         multiline: Allow line ends inside quotes. Each file is then read by a single task.
     """
-    text = read_csv_text(spark, path, multiline)
-    if arrival and arrival not in text.columns:
-        text = number_text_rows(text, arrival)
-    return apply_types(text, types or {})
+    return typed_table([scan_csv(spark, path, multiline)], types or {}, arrival)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The first step of ``read_csv``, which leaves every column as text."""
     return spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
 
 
-def apply_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """The second step of ``read_csv``, which gives each text column its known or inferred type."""
-    texts = {name: null_if_token(column(name)) for name, kind in rows.dtypes if kind == "string"}
-    unknown = [name for name in texts if name not in types]
-    if unknown:
-        inferred = rows.agg(*(narrowest_type(texts[name], _try_read) for name in unknown)).first()
-        types = {**types, **dict(zip(unknown, map(DataType.fromDDL, inferred)))}
-    return rows.withColumns({name: _read(name, text, types[name]) for name, text in texts.items()})
+def typed_table(
+    scans: Sequence[DataFrame], types: Mapping[str, DataType], arrival: str | None = None
+) -> DataFrame:
+    """The second step of ``read_csv``. A column that some scans lack is null in their rows."""
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    if arrival is None or all(arrival in scan.columns for scan in scans):
+        return _apply_types(reduce(union, scans), types)
+    marked = reduce(union, (mark_text_rows(scan).drop(arrival) for scan in scans))
+    return number_rows(materialize(_apply_types(marked, types)), arrival)
 
 
 def write_csv(
@@ -88,14 +91,32 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     )
 
 
-def _try_read(text: Column, data_type: DataType) -> Column:
-    return text.try_cast(data_type)
+def _apply_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    known = {**_infer_types(rows, [name for name in texts if name not in types]), **types}
+    return rows.withColumns({name: _read(name, known[name]) for name in texts})
 
 
-def _read(name: str, text: Column, data_type: DataType) -> Column:
-    if data_type == StringType():
-        return text
-    # Tools without nullable integers write a whole number as 1.0 once its column has a gap.
-    plain = F.regexp_replace(text, r"\.0*$", "") if isinstance(data_type, IntegralType) else text
-    complaint = F.concat(F.lit(f"column {name} cannot be read as {data_type.typeName()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(plain.try_cast(data_type), F.raise_error(complaint)))
+def _infer_types(rows: DataFrame, names: list[str]) -> dict[str, DataType]:
+    if not names:
+        return {}
+    fields = rows.select(F.posexplode(F.array(*map(column, names))).alias("index", "field"))
+    found = fields.groupBy("index").agg(narrowest_type(null_if_token(F.col("field")), _try_read))
+    return {names[index]: DataType.fromDDL(data_type) for index, data_type in found.collect()}
+
+
+def _try_read(text: Column, data_type: DataType) -> Column:
+    """The value or null. A cast that fails is slow, so text that is no number is not tried."""
+    pattern = _WHOLE_NUMBER if isinstance(data_type, IntegralType) else _ANY_NUMBER
+    return F.when(text.rlike(pattern), text.try_cast(data_type))
+
+
+def _read(name: str, data_type: DataType) -> Column:
+    text, wanted = quoted(name), data_type.simpleString()
+    is_present = F.expr(f"{text} NOT IN {NULL_TOKENS}")
+    if isinstance(data_type, IntegralType):
+        # Tools without nullable integers write a whole number as 1.0 once its column has a gap.
+        text = f"regexp_replace({text}, '[.]0*$', '')"
+    complaint = F.concat(F.lit(f"column {name} cannot be read as {wanted}: "), column(name))
+    value = F.coalesce(F.expr(f"try_cast({text} AS {wanted})"), F.raise_error(complaint))
+    return F.when(is_present, value)

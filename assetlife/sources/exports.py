@@ -12,7 +12,7 @@ from assetlife.functions.values import column
 from assetlife.operators.history import sort_history
 from assetlife.settings import SHUFFLE_PARTITIONS
 from assetlife.sources.csv_files import read_written_csv, write_csv
-from assetlife.sources.files import number_parquet_rows
+from assetlife.sources.files import mark_parquet_rows, number_rows
 
 # Spark pads the number in a file name to five digits; beyond that, name order is not file order.
 _MAX_ORDERED_FILES = 100_000
@@ -43,4 +43,5 @@ def write_sorted_history(readouts: DataFrame, fleet: Fleet, path: str) -> DataFr
     partitions = min(SHUFFLE_PARTITIONS.get(spark), _MAX_ORDERED_FILES)
     ordered = sort_history(readouts, fleet, partitions)
     ordered.write.option("maxRecordsPerFile", 0).parquet(path)
-    return number_parquet_rows(spark.read.schema(ordered.schema).parquet(path), "position")
+    written = spark.read.schema(ordered.schema).parquet(path)
+    return number_rows(mark_parquet_rows(written), "position")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from assetlife.operators.joins import look_up
 from assetlife.operators.sequences import add_sum_before
-from assetlife.workspace import materialize
 
 
 def escape_glob(path: str) -> str:
@@ -34,30 +33,28 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def number_parquet_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Add a first column that numbers the rows of Parquet files from 1, in file name order."""
-    marked = scan.selectExpr("*", "_metadata.file_path AS _block", "_metadata.row_index AS _row")
-    return _number_blocks(marked, name, 1)
+def mark_parquet_rows(scan: DataFrame) -> DataFrame:
+    """Note where each row stands in its Parquet file, for ``number_rows``."""
+    return scan.selectExpr("*", "_metadata.file_path AS _block", "_metadata.row_index AS _row")
 
 
-def number_text_rows(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Add a first column that numbers the rows of text files from ``start``, in file name order.
+def mark_text_rows(scan: DataFrame) -> DataFrame:
+    """Note where each row stands in its text file, for ``number_rows``.
 
-    Text has no row index, and how it is split into blocks can change with the number of executors.
-    The files are therefore read only once, into a checkpoint.
+    How text is split into blocks can change with the number of executors, so the marks hold for
+    one reading only. Checkpoint the rows before numbering them.
     """
-    marked = scan.selectExpr(
-        "*",
-        "struct(_metadata.file_path, _metadata.file_block_start) AS _block",
-        "monotonically_increasing_id() AS _row",
-    )
-    return _number_blocks(materialize(marked), name, start)
+    block = "struct(_metadata.file_path, _metadata.file_block_start) AS _block"
+    return scan.selectExpr("*", block, "monotonically_increasing_id() AS _row")
 
 
-def _number_blocks(marked: DataFrame, name: str, start: int) -> DataFrame:
-    """As ``_row`` is consecutive within a ``_block``, an offset per block replaces a sort."""
+def number_rows(marked: DataFrame, name: str) -> DataFrame:
+    """Replace the marks by a first column that numbers the rows from 1, taking files by name.
+
+    Marks are consecutive within a block, so one offset per block does the work of a sort.
+    """
     blocks = marked.groupBy("_block").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
-    offset = (F.col("before") - F.col("first") + start).alias("_offset")
+    offset = (F.col("before") - F.col("first") + 1).alias("_offset")
     offsets = add_sum_before(blocks, ["_block"], "size", "before").select("_block", offset)
     position = (F.col("_row") + F.col("_offset")).alias(name)
     placed = look_up(marked, offsets, "_block")

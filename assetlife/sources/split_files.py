@@ -6,13 +6,13 @@ Such files have no ``split`` or ``seq`` column, and name vehicle sensors by numb
 from __future__ import annotations
 
 import re
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from assetlife.sources.csv_files import apply_types, read_csv_text
-from assetlife.sources.files import exists, number_text_rows
+from assetlife.sources.csv_files import scan_csv, typed_table
+from assetlife.sources.files import exists
 from assetlife.sources.schemas import TABLE_TYPES, TEST, TRAIN, VALIDATION
 
 # The files that make up each table, by split.
@@ -34,32 +34,21 @@ FILE_NAMES = {
     "drive_labels": {VALIDATION: "val_label.csv", TEST: "test_label.csv"},
 }
 
-_BARE_SENSOR = re.compile(r"[0-9]+_[0-9]+")
-
-# Each split numbers its rows in a range of its own, which keeps the numbers unique.
-_ARRIVALS_PER_SPLIT = 10**15
+_BARE_SENSOR = re.compile(r"[0-9]+_[0-9]+$")
 
 
 def read_split_files(
     spark: SparkSession, folder: str, name: str, arrival: str | None = None
 ) -> DataFrame | None:
-    """Read as one table those of its files that the folder has; None if it has none.
-
-    A column that some of the files lack is null in their rows.
-    """
-    parts = []
-    for index, (split, file_name) in enumerate(FILE_NAMES.get(name, {}).items()):
-        if not exists(spark, f"{folder}/{file_name}"):
-            continue
-        part = read_csv_text(spark, f"{folder}/{file_name}")
-        if arrival and arrival not in part.columns:
-            part = number_text_rows(part, arrival, start=index * _ARRIVALS_PER_SPLIT + 1)
-        parts.append(part.withColumn("split", F.lit(split)))
-    if not parts:
+    """Read as one table those of its files that the folder has; None if it has none."""
+    scans = []
+    for split, file_name in FILE_NAMES.get(name, {}).items():
+        if exists(spark, f"{folder}/{file_name}"):
+            scan = scan_csv(spark, f"{folder}/{file_name}")
+            sensors = {bare: f"sensor_{bare}" for bare in scan.columns if _BARE_SENSOR.match(bare)}
+            scans.append(scan.withColumnsRenamed(sensors).withColumn("split", F.lit(split)))
+    if not scans:
         return None
-
-    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    sensors = {bare: f"sensor_{bare}" for bare in text.columns if _BARE_SENSOR.fullmatch(bare)}
     types = TABLE_TYPES[name]
-    named = text.withColumnsRenamed(sensors)
-    return apply_types(named if "split" in types else named.drop("split"), types)
+    rows = typed_table(scans, {"split": StringType(), **types}, arrival)
+    return rows if "split" in types else rows.drop("split")

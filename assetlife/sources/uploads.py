@@ -96,8 +96,9 @@ DRIVE_LABEL_FILES = FileLayout(
 
 def upload_fleet() -> Column:
     """The fleet that ``dataset`` names, ignoring case and outer white space; else null."""
-    name = F.lower(F.btrim("dataset", F.lit(" \t\r\n")))
-    return F.when(name.isin([fleet.name for fleet in FLEETS]), name)
+    names = [fleet.name for fleet in FLEETS]
+    spellings = {name: rf"(?i)\A[ \t\r\n]*{name}[ \t\r\n]*\z" for name in names}
+    return F.coalesce(*(F.when(F.col("dataset").rlike(spellings[name]), name) for name in names))
 
 
 def select_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
