@@ -102,6 +102,9 @@ class FeatureEncoderModel(Model, Persistable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers = {f"_number_{index}": entry.prepared() for index, entry in enumerate(self.numeric)}
         vectors = [f"_vector_{index}" for index in range(len(self.categories.statistics))]
+        if not numbers and not vectors:
+            # MLlib refuses an empty vector. From a constant, a model learns the class shares.
+            numbers = {"_constant": F.lit(0.0)}
         parts = self.categories.add_vectors(dataset, vectors).withColumns(numbers)
         assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol=FEATURES)
         return assembler.transform(parts).drop(*numbers, *vectors)

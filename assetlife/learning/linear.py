@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +25,10 @@ def logistic_coefficients(
     """
     encoder = FeatureEncoder.for_fleet(fleet, FeatureColumns(features, [])).fit(samples)
     # A class without samples would pull its intercept towards minus infinity, so only those that
-    # occur are numbered. A constant 0 keeps the vector from being empty and changes nothing.
+    # occur are numbered.
     classes = occurring_classes(samples)
-    values = [entry.prepared() for entry in encoder.numeric] or [F.lit(0.0)]
-    encoded = samples.select(
-        array_to_vector(F.array(*values)).alias(FEATURES),
-        (F.array_position(F.lit(classes), F.col("label")) - 1).alias("label"),
-    )
+    number = F.array_position(F.lit(classes), F.col("label")) - 1
+    encoded = encoder.transform(samples).select(FEATURES, number.alias("label"))
     model = LogisticRegression(
         family="multinomial",
         # MLlib halves its penalty, and would apply it to features that it has scaled again.

@@ -25,6 +25,7 @@ DEFAULT_DEPTH = 8
 _SMALL_TASK_ROWS = 1_000
 _SMALL_TASKS = 8
 _LARGE_TASK_ROWS = 200_000
+_LARGE_TASKS = 50_000
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -76,7 +77,7 @@ def settle(samples: DataFrame, fleet: Fleet) -> DataFrame:
     if size == 0:
         raise ValueError(f"there are no {fleet.name} samples to learn from")
     small = min(_SMALL_TASKS, math.ceil(size / _SMALL_TASK_ROWS))
-    tasks = max(small, math.ceil(size / _LARGE_TASK_ROWS))
+    tasks = max(small, min(_LARGE_TASKS, math.ceil(size / _LARGE_TASK_ROWS)))
     keys = (fleet.asset, *fleet.order)
     identity = list(map(column, keys if set(keys) <= set(stored.columns) else stored.columns))
     return materialize(stored.repartition(tasks, *identity).sortWithinPartitions(*identity))

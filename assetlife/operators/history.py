@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assetlife.fleets import Fleet
-from assetlife.functions.values import column
-from assetlife.operators.frames import mask_missing, require_columns
+from assetlife.functions.values import column, sort_key
+from assetlife.operators.frames import mask_missing, move_to_front, require_columns
 from assetlife.operators.quantiles import integer_at_rank
 from assetlife.operators.sequences import last_row, last_rows
 
@@ -26,8 +27,15 @@ def clean_history(readouts: DataFrame, fleet: Fleet) -> DataFrame:
 
 
 def latest_readouts(readouts: DataFrame, fleet: Fleet, within: Sequence[str] = ()) -> DataFrame:
-    """The last readout of each asset, as a whole row with its gaps, per group of ``within``."""
-    return last_row(clean_history(readouts, fleet), [fleet.asset, *within], fleet.order)
+    """The last readout of each asset, as a whole row with its gaps, per group of ``within``.
+
+    This is an aggregation, so tasks reduce their rows before the shuffle and a stream works too.
+    """
+    keys = [fleet.asset, *within]
+    rest = F.struct(*(column(name) for name in readouts.columns if name not in keys))
+    histories = clean_history(readouts, fleet).groupBy(*map(column, keys))
+    latest = histories.agg(F.max_by(rest, sort_key(*fleet.order)).alias("_rest"))
+    return move_to_front(latest.select(*map(column, keys), "_rest.*"), *readouts.columns)
 
 
 def recent_readouts(readouts: DataFrame, fleet: Fleet, count: int) -> DataFrame:

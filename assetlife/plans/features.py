@@ -76,20 +76,26 @@ def drive_calendar_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vehicle_trend_refresh(
     spark: SparkSession, sf_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge the newest tenth of the vehicle readouts into a stored table of trends.
+    """Bring the table ``<output>/trends`` up to date, and return the rows that changed.
 
-    A first run builds ``<output>/trends`` from the older readouts. The result holds the rows that
-    the merge inserted or updated, so it is empty when the same readouts are merged again.
+    The first run builds it from the older nine tenths of the vehicle readouts and merges in the
+    newest tenth. A later run merges in whatever has arrived since, which may be nothing.
     """
     sensors = VEHICLE.trend_columns
-    readouts = FleetTables(spark, sf_dir, VEHICLE).readouts()
-    identified = readouts.where(F.col(VEHICLE.asset).isNotNull())
-    older, newest = split_newest(identified.select(VEHICLE.asset, *VEHICLE.order, *sensors), 10)
-
+    readouts = (
+        FleetTables(spark, sf_dir, VEHICLE)
+        .readouts()
+        .where(F.col(VEHICLE.asset).isNotNull())
+        .select(VEHICLE.asset, *VEHICLE.order, *sensors)
+    )
     table = KeyedTable(spark, f"{output_folder(spark, output)}/trends", ["seq"])
-    if not table.versions():
+    if table.versions():
+        last = table.read().agg(F.max("seq")).first()[0]
+        arrivals = readouts if last is None else readouts.where(F.col("seq") > last)
+    else:
+        older, arrivals = split_newest(readouts, 10)
         table.upsert(add_trends(older, VEHICLE))
-    changes = materialize(trend_changes(table.read(), newest, VEHICLE))
+    changes = materialize(trend_changes(table.read(), arrivals, VEHICLE))
     table.upsert(changes.drop("action"))
     return changes.select("seq", VEHICLE.asset, "action", *trend_names(sensors))
 

@@ -86,7 +86,7 @@ def drive_history_upsert(
     """Merge delivered daily files into ``<output>/merged``, which has a row per drive and day."""
     key = (DRIVE.asset, DRIVE.time)
     history = one_readout_per_time(FleetTables(spark, sf_dir, DRIVE).readouts(), DRIVE)
-    layout = replace(uploads.DRIVE_READOUT_FILES, not_null=key)
+    layout = replace(uploads.DRIVE_READOUT_FILES, not_null=key, canonical=False)
     return _merge_uploads(history, _delivered(spark, sf_dir), layout, key, output)
 
 
@@ -121,7 +121,7 @@ def _ingest_readouts(
     fleet = layout.fleet
     lines = load_uploads(_delivered(spark, folder), layout, output_folder(spark, output))
     values = [name for name in layout.columns if name not in (fleet.asset, fleet.time)]
-    return lines.select(*ORIGIN, "split", *asset_and_time(fleet), *values)
+    return lines.select(*ORIGIN, "split", *asset_and_time(fleet.canonical()), *values)
 
 
 def _merge_uploads(

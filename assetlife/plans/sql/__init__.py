@@ -12,11 +12,15 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 
-def statements() -> dict[str, str]:
-    """Every statement by job name, each complete with the shared expressions that it uses."""
+def statement(job: str) -> str:
+    """The statement of a job, complete with the shared expressions that it uses."""
     folder = resources.files(__name__)
-    shared = _read(folder / "shared")
-    return {name: _complete(text, shared) for name, text in _read(folder).items()}
+    return _complete((folder / f"{job}.sql").read_text(encoding="utf-8"), _read(folder / "shared"))
+
+
+def statements() -> dict[str, str]:
+    """Every statement by job name."""
+    return {job: statement(job) for job in _read(resources.files(__name__))}
 
 
 def _read(folder: Traversable) -> dict[str, str]:

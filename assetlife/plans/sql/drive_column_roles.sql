@@ -3,7 +3,8 @@ WITH counts AS (
         column_name, position, data_type,
         coalesce(sum(observed) FILTER (split = 'train'), 0)::BIGINT AS train_values,
         coalesce(sum(observed) FILTER (split <> 'train'), 0)::BIGINT AS other_values
-    FROM column_counts WHERE fleet = 'drive' GROUP BY ALL
+    FROM readout_columns LEFT JOIN column_counts USING (fleet, column_name, position, data_type)
+    WHERE fleet = 'drive' GROUP BY ALL
 ), roles AS (
     SELECT
         *,

@@ -7,19 +7,10 @@ WITH cells AS (
     SELECT 'drive', *
     FROM (SELECT split AS part, COLUMNS(*) IS NOT NULL FROM drive_rows)
         UNPIVOT (present FOR column_name IN (COLUMNS(* EXCLUDE (part))))
-), layout AS (
-    SELECT 'vehicle' AS fleet, column_name, column_type, row_number() OVER () AS place
-    FROM (DESCRIBE vehicle_readouts)
-    UNION ALL
-    SELECT 'drive', column_name, column_type, row_number() OVER () FROM (DESCRIBE drive_readouts)
 )
 SELECT
-    fleet, part AS split, column_name,
-    place::INT AS position,
-    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
-        ELSE lower(column_type)
-    END AS data_type,
+    fleet, part AS split, column_name, position, data_type,
     count(*) AS row_count,
     count(*) FILTER (present) AS observed
-FROM cells JOIN layout USING (fleet, column_name)
+FROM cells JOIN readout_columns USING (fleet, column_name)
 GROUP BY ALL

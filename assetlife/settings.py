@@ -31,3 +31,6 @@ QUANTILE_BINS = Setting("spark.assetlife.quantileBins", 16_384)
 
 # The number of independent actions, such as the fits of a search, that run at the same time.
 PARALLEL_ACTIONS = Setting("spark.assetlife.parallelActions", 6)
+
+# The most files in one batch of a stream, so that a long backlog is worked off in resumable steps.
+FILES_PER_BATCH = Setting("spark.assetlife.filesPerBatch", 10_000)

@@ -15,6 +15,9 @@ from assetlife.functions.values import column, quoted
 from assetlife.sources.files import mark_text_rows, number_rows
 from assetlife.workspace import materialize
 
+# If true, quoted fields of input files may hold line ends. Each file is then read by one task.
+MULTILINE_SETTING = "spark.assetlife.multilineCsv"
+
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {
     "header": True,
@@ -31,9 +34,7 @@ def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, DataType] | None = None,
-    *,
     arrival: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header, treating ``NA``, ``null`` and the like as missing.
 
@@ -41,13 +42,13 @@ def read_csv(
         types: The types of known columns, by name. A value that does not fit fails the job. Other
             columns are inferred from all of their values, which takes one more pass.
         arrival: A column to add, unless the files have it, that numbers the rows in file order.
-        multiline: Allow line ends inside quotes. Each file is then read by a single task.
     """
-    return typed_table([scan_csv(spark, path, multiline)], types or {}, arrival)
+    return typed_table([scan_csv(spark, path)], types or {}, arrival)
 
 
-def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """The first step of ``read_csv``, which leaves every column as text."""
+    multiline = spark.conf.get(MULTILINE_SETTING, "false")
     return spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
 
 

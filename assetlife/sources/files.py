@@ -27,6 +27,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).isDirectory()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. It is an error if there is one already."""
     system, path = _resolve(spark, location)

@@ -51,7 +51,9 @@ class UploadStore(VersionedFolder):
 
     def rows(self) -> DataFrame:
         """The accepted lines, typed, each with its ``upload_id``, ``line_no`` and ``split``."""
-        types = {**_ORIGIN, "split": StringType(), **self.layout.columns}
+        types = {**_ORIGIN, "split": StringType()}
+        for name, data_type in self.layout.columns.items():
+            types[self.layout.stored_name(name)] = data_type
         if self.layout.or_last:
             types["source_column"] = StringType()
         return self._part(LOADED, types, self.versions())

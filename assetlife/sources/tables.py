@@ -15,8 +15,9 @@ from assetlife.operators.columns import feature_columns, sensor_columns, supplie
 from assetlife.operators.datasets import bridge_labels
 from assetlife.operators.frames import require_columns
 from assetlife.operators.naming import ensure_native
+from assetlife.settings import FILES_PER_BATCH
 from assetlife.sources.csv_files import read_csv
-from assetlife.sources.files import escape_glob, exists
+from assetlife.sources.files import escape_glob, exists, is_folder
 from assetlife.sources.schemas import TABLE_TYPES
 from assetlife.sources.split_files import read_split_files
 
@@ -37,16 +38,15 @@ def read_table(
     return joined
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a Parquet table as a stream, which picks up the files that are added to it later."""
     folder = str(folder).rstrip("/")
-    reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{name}.parquet").schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only if it is named by a pattern.
-    return reader.parquet(f"{escape_glob(folder)}/{{{name}.parquet}}")
+    path = f"{folder}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if not is_folder(spark, path):
+        # The file source takes a single file only if it is named by a pattern.
+        path = f"{escape_glob(folder)}/{{{name}.parquet}}"
+    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark)).parquet(path)
 
 
 class FleetTables:

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
-from assetlife.fleets import DRIVE, FLEETS, VEHICLE, Fleet, StudyOutcome
+from assetlife.fleets import (
+    CANONICAL_ASSET,
+    CANONICAL_TIME,
+    DRIVE,
+    FLEETS,
+    VEHICLE,
+    Fleet,
+    StudyOutcome,
+)
 from assetlife.functions import csv_text
 from assetlife.functions.values import column
 from assetlife.operators.columns import SUPPLIED_CLASS
@@ -42,6 +50,7 @@ class FileLayout:
         or_last: A column that is read from a file's last column if the header does not name it.
             The name under which it was found is loaded too, as ``source_column``.
         readers: For some columns, a more lenient way to read text than ``csv_text.read_as``.
+        canonical: Whether the fleet's keys are stored under the canonical names.
     """
 
     fleet: Fleet
@@ -51,6 +60,12 @@ class FileLayout:
     not_null: tuple[str, ...] = ()
     or_last: str | None = None
     readers: Mapping[str, Reader] = field(default_factory=dict)
+    canonical: bool = False
+
+    def stored_name(self, name: str) -> str:
+        """The name under which a column of the files is stored."""
+        keys = {self.fleet.asset: CANONICAL_ASSET, self.fleet.time: CANONICAL_TIME}
+        return keys.get(name, name) if self.canonical else name
 
 
 def _read_truncated(text: Column, data_type: DataType) -> Column:
@@ -58,7 +73,11 @@ def _read_truncated(text: Column, data_type: DataType) -> Column:
 
 
 VEHICLE_READOUT_FILES = FileLayout(
-    VEHICLE, "readouts", schemas.VEHICLE_READOUT, required=(VEHICLE.asset, VEHICLE.time)
+    VEHICLE,
+    "readouts",
+    schemas.VEHICLE_READOUT,
+    required=(VEHICLE.asset, VEHICLE.time),
+    canonical=True,
 )
 VEHICLE_SPECIFICATION_FILES = FileLayout(
     VEHICLE,
@@ -84,7 +103,7 @@ VEHICLE_LABEL_FILES = FileLayout(
     readers={SUPPLIED_CLASS: _read_truncated},
 )
 DRIVE_READOUT_FILES = FileLayout(
-    DRIVE, "readouts", schemas.DRIVE_READOUT, required=(DRIVE.asset, DRIVE.time)
+    DRIVE, "readouts", schemas.DRIVE_READOUT, required=(DRIVE.asset, DRIVE.time), canonical=True
 )
 DRIVE_ID_FILES = FileLayout(
     DRIVE, "ids", schemas.DRIVE_ID, required=("id", DRIVE.asset), not_null=("id", DRIVE.asset)
@@ -184,9 +203,9 @@ def parse_uploads(uploads: DataFrame, layout: FileLayout, spread: bool = False)
         text, value = f"texts_{index}", f"values_{index}"
         picked = F.transform(F.when(~is_header, F.col(f"places_{index}")), text_at)
         texts[text] = F.transform(picked, csv_text.null_if_token)
-        values[value] = F.transform(text, lambda field: read(field, data_type))
+        values[value] = F.transform(text, lambda cell: read(cell, data_type))
         columns.update({name: F.get(value, place) for place, name in enumerate(names)})
-        failed = F.zip_with(text, value, lambda field, parsed: field.isNotNull() & parsed.isNull())
+        failed = F.zip_with(text, value, lambda cell, parsed: cell.isNotNull() & parsed.isNull())
         unreadable.append(F.get(F.lit(names), F.array_position(failed, True).cast("int") - 1))
 
     problem = F.coalesce(
@@ -201,7 +220,7 @@ def parse_uploads(uploads: DataFrame, layout: FileLayout, spread: bool = False)
         "upload_id",
         "line_no",
         "split",
-        *map(column, layout.columns),
+        *(column(name).alias(layout.stored_name(name)) for name in layout.columns),
         *(["source_column"] if layout.or_last else []),
         "reason",
         F.when(rejected, F.col("line")).alias("line"),

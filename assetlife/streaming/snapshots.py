@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlife.fleets import Fleet
-from assetlife.functions.values import column, sort_key
+from assetlife.functions.values import column
 from assetlife.operators.datasets import trend_snapshot
-from assetlife.operators.history import clean_history, recent_readouts
+from assetlife.operators.history import latest_readouts, recent_readouts
 from assetlife.operators.joins import rows_with_keys
 from assetlife.operators.trends import DEFAULT_WINDOW, trend_depth
 from assetlife.sources.stored import KeyedTable
@@ -18,13 +18,7 @@ from assetlife.workspace import materialize
 
 def live_latest_readouts(readouts: DataFrame, fleet: Fleet, folder: str) -> LiveTable:
     """The latest whole readout of each asset. Spark's state store holds one row per asset."""
-    whole_row = F.struct(*map(column, readouts.columns))
-    latest = (
-        clean_history(readouts, fleet)
-        .groupBy(column(fleet.asset))
-        .agg(F.max_by(whole_row, sort_key(*fleet.order)).alias("_latest"))
-        .select("_latest.*")
-    )
+    latest = latest_readouts(readouts, fleet)
     table = KeyedTable(readouts.sparkSession, f"{folder}/latest", [fleet.asset])
     writer = resumable(latest, folder).outputMode("update").foreachBatch(table.upsert)
     return LiveTable(writer, table.read)

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import DateType, IntegerType
 
 from assetlife.plans import exports, modelling, snapshots, training_sets
-from assetlife.sources.csv_files import read_csv, read_written_csv, write_csv
+from assetlife.sources.csv_files import MULTILINE_SETTING, read_csv, read_written_csv, write_csv
 from assetlife.sources.exports import write_submission
 from tests.helpers import assert_same_rows, configured, rows_of, table, values_of
 
@@ -49,6 +49,12 @@ def test_a_value_that_does_not_fit_its_declared_type_fails_the_job(spark, tmp_pa
         read_csv(spark, str(tmp_path / "bad.csv"), {"day": DateType()}).collect()
 
 
+def test_line_ends_inside_quotes_can_be_allowed(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('note,n\n"two\nlines",7\n')
+    with configured(spark, {MULTILINE_SETTING: "true"}):
+        assert rows_of(read_csv(spark, str(tmp_path), arrival="seq")) == [(1, "two\nlines", 7)]
+
+
 def test_rows_are_numbered_in_file_order_however_the_files_are_split(spark, tmp_path):
     for name, lines in {"a": range(1, 40), "b": range(40, 900), "c": range(900, 1_000)}.items():
         (tmp_path / f"{name}.csv").write_text("line\n" + "".join(f"{n}\n" for n in lines))

@@ -129,7 +129,7 @@ def test_a_job_keeps_its_statistics_for_reuse(spark, tiny_tables, tmp_path):
 
 
 def test_drive_columns_empty_in_training_leave_every_split(spark, awkward_tables):
-    every_report = sql.statements()["drive_first_rows"]
+    every_report = sql.statement("drive_first_rows")
     usable = f"SELECT * EXCLUDE (smart_2_raw, smart_22_raw) FROM ({every_report})"
     _, expected = run_sql(awkward_tables, usable)
     assert_same_rows(drive_usable_columns(spark, awkward_tables), expected)

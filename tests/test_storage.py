@@ -102,7 +102,7 @@ def test_a_job_can_be_stopped_at_every_step_and_repeated(spark, awkward_tables,
                 continue
     assert crashed
     result = job(spark, awkward_tables, output=str(tmp_path))
-    assert_same_rows(result, run_sql(awkward_tables, sql.statements()[name])[1])
+    assert_same_rows(result, run_sql(awkward_tables, sql.statement(name))[1])
 
 
 def test_a_refreshed_trend_table_equals_a_full_recomputation(spark, awkward_tables, tmp_path):

@@ -57,7 +57,7 @@ def test_shuffled_deliveries_with_a_crash_in_between(spark, awkward_tables, tmp_
                     job(spark, str(inbox.parent), output=output)
         result = job(spark, str(inbox.parent), output=output)
 
-    assert_same_rows(result, run_sql(awkward_tables, sql.statements()[name])[1])
+    assert_same_rows(result, run_sql(awkward_tables, sql.statement(name))[1])
 
 
 def test_a_running_stream_labels_relabels_and_withdraws(spark, tmp_path):
@@ -74,7 +74,7 @@ def test_a_running_stream_labels_relabels_and_withdraws(spark, tmp_path):
         draft.rename(inbox / f"{reports[0][0]}.parquet")
 
     deliver((1, 0), (10, 0))
-    reports = stream_table(spark, str(tmp_path), "reports", files_per_batch=1)
+    reports = stream_table(spark, str(tmp_path), "reports")
     samples = live_horizon_samples(reports, DRIVE, str(tmp_path / "output"), horizon_days=20)
     query = samples.start("100 milliseconds")
 
