@@ -26,3 +26,8 @@ def map_concurrently(
     with ThreadPoolExecutor(max_workers=PARALLEL_ACTIONS.get(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

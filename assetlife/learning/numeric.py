@@ -45,10 +45,11 @@ class NumericStatistics(NamedTuple):
 
     def prepared(self) -> Column:
         """The column filled and, if quantiles were fitted, scaled. A zero range counts as 1."""
-        filled = f"coalesce({reading_sql(self.column)}, {self.fill!r}D)"
+        filled = f"coalesce({reading_sql(self.column)}, double('{self.fill!r}'))"
         if self.median is None:
             return F.expr(filled)
-        return F.expr(f"({filled} - {self.median!r}D) / {self.upper - self.lower or 1.0!r}D")
+        spread = self.upper - self.lower or 1.0
+        return F.expr(f"({filled} - double('{self.median!r}')) / double('{spread!r}')")
 
 
 class NumericParams(HasInputCols):

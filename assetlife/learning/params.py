@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
+
+from assetlife.operators.frames import small_table
 
 
 def declare(name: str, doc: str, converter: Callable | None = None) -> Param:
@@ -15,3 +19,22 @@ def declare(name: str, doc: str, converter: Callable | None = None) -> Param:
 
 class Persistable(DefaultParamsReadable, DefaultParamsWritable):
     """A stage whose whole state lies in its parameters, and that is saved and loaded as those."""
+
+    def write(self) -> DefaultParamsWriter:
+        return _ParamsWriter(self)
+
+
+class _ParamsWriter(DefaultParamsWriter):
+    """Writes MLlib's usual metadata file. Its own writer calls a Python worker once per core."""
+
+    def saveImpl(self, path: str) -> None:
+        stage, spark = self.instance, self.sparkSession
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "timestamp": time.time_ns() // 1_000_000,
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": self.extractJsonParams(stage, []),
+            "defaultParamMap": {},
+        }
+        small_table(spark, [(json.dumps(metadata),)], "value string").write.text(f"{path}/metadata")

@@ -181,7 +181,10 @@ def _narrow(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[
         .select("span", "low", "high", "passed", "size", held.alias("held"))
         .where(F.size("held") > 0)
     )
-    return [ranges[span].part(*figures) for span, *figures in narrowed.collect()]
+    parts = [ranges[span].part(*figures) for span, *figures in narrowed.collect()]
+    if sum(len(part.ranks) for part in parts) != sum(len(span.ranks) for span in ranges):
+        raise RuntimeError("the rows changed between two passes; checkpoint them first")
+    return parts
 
 
 def _bin(bins: int) -> Column:

@@ -2,11 +2,12 @@
 
 A prediction is paired with the true class of its id. One without a true class drops out, and
 repeats all count. A pair with a null or unknown class is never scored: a job either counts such
-pairs in its result or writes them to the report ``rejected_pairs``.
+pairs in its result or warns of them and writes them to the report ``rejected_pairs``.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from assetlife.sources.reports import write_reports
 from assetlife.sources.tables import FleetTables, read_table
 from assetlife.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 _MODEL = ["model_name"]
 _MODEL_AND_SPLIT = ["model_name", "split"]
 
@@ -124,5 +127,7 @@ def _pairs(tables: FleetTables) -> DataFrame:
 
 def _report_rejected(pairs: DataFrame, fleet: Fleet, by: Sequence[str], output: str | None) -> None:
     spark = pairs.sparkSession
-    rejected = metrics.rejected_pairs(pairs, fleet, by)
-    write_reports(spark, output_folder(spark, output), rejected_pairs=rejected)
+    folder = output_folder(spark, output)
+    reports = write_reports(spark, folder, rejected_pairs=metrics.rejected_pairs(pairs, fleet, by))
+    if count := reports["rejected_pairs"].agg(F.sum("cases")).first()[0]:
+        log.warning("%d pairs with an invalid class are not scored; see %s/reports", count, folder)

@@ -19,10 +19,11 @@ from assetlife.learning.training import (
     settle,
     train,
 )
-from assetlife.operators.datasets import labelled_trend_snapshot
+from assetlife.operators.datasets import labelled_trend_snapshot, trend_snapshot
 from assetlife.plans._shared import SMALL_FOREST, for_both_fleets
+from assetlife.sources.exports import write_submission
 from assetlife.sources.reports import write_reports
-from assetlife.sources.schemas import TRAIN
+from assetlife.sources.schemas import TEST, TRAIN
 from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
 from assetlife.workspace import output_folder
@@ -82,6 +83,31 @@ def drive_train_and_predict(
     return train_and_predict(spark, sf_dir, DRIVE, classifier=forest, output=output).predictions
 
 
+def score_fleet(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    fleet: str | Fleet = VEHICLE.name,
+    split: str = TEST,
+    trained: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Predict a class for every asset of a split with the main job's model, and export it as CSV.
+
+    ``trained`` is the output folder of an earlier main job, whose model is used without any
+    training data. Without it, the main job runs first. The CSV goes to ``<output>/submission``.
+    """
+    tables, folder = FleetTables(spark, sf_dir, fleet), output_folder(spark, output)
+    fleet = tables.fleet
+    if trained:
+        model = SavedModels(spark, trained).load()
+    else:
+        model = train_and_predict(spark, sf_dir, fleet, output=folder).model
+    identified = tables.readouts(split).where(column(fleet.asset).isNotNull())
+    assets = trend_snapshot(identified, fleet, *tables.feature_sides())
+    return write_submission(predict(model, assets), fleet.asset, f"{folder}/submission")
+
+
 def plugin_classifier_fit(
     spark: SparkSession,
     sf_dir: str,

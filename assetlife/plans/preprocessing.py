@@ -12,6 +12,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlife.concurrency import run_concurrently
 from assetlife.fleets import DRIVE, VEHICLE
 from assetlife.functions.values import reading, rows_of
 from assetlife.learning.categorical import CategoryEncoder, CategoryImputer
@@ -35,10 +36,14 @@ def vehicle_imputer_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fill value of every sensor under the median, mean and most-frequent strategies."""
     tables = FleetTables(spark, sf_dir, VEHICLE)
     train, sensors = tables.readouts(TRAIN), tables.sensors()
-    modes = most_frequent(train, {name: reading(name) for name in sensors})
+    medians, modes = run_concurrently(
+        spark,
+        lambda: exact_quantiles(train, sensors, [0.5]),
+        lambda: most_frequent(train, {name: reading(name) for name in sensors}),
+    )
     rows = [
         (series.column, series.observed, median, series.mean, modes[series.column])
-        for series, (median,) in exact_quantiles(train, sensors, [0.5]).items()
+        for series, (median,) in medians.items()
     ]
     schema = "feature string, observed bigint, median double, mean double, most_frequent double"
     return small_table(spark, rows, schema)

@@ -10,6 +10,7 @@ from assetlife.learning.numeric import NumericPreprocessor
 from assetlife.operators.frames import small_table
 from assetlife.operators.histograms import recent_center_shift
 from assetlife.operators.joins import attach
+from assetlife.operators.labels import DEFAULT_HORIZON_DAYS
 from assetlife.operators.quantiles import exact_quantiles
 from assetlife.operators.sequences import top_rows
 from assetlife.operators.survival import survival_curve
@@ -21,11 +22,13 @@ from assetlife.workspace import materialize
 _BODY_TYPE = "spec_0"
 
 
-def drive_degradation_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def drive_degradation_profile(
+    spark: SparkSession, sf_dir: str, *, horizon_days: int = DEFAULT_HORIZON_DAYS
+) -> DataFrame:
     """How each health reading develops, day by day, over the last 60 days before a failure."""
     tables = FleetTables(spark, sf_dir, DRIVE)
     day, sensors = "days_to_failure", tables.sensors()
-    readings = materialize(drive_samples(tables).select(day, *sensors))
+    readings = materialize(drive_samples(tables, horizon_days).select(day, *sensors))
     found = exact_quantiles(readings, sensors, [0.5], by=[day])
     medians = small_table(
         spark,

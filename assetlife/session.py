@@ -12,6 +12,10 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of a stream has a row per asset, which may be more than the heap holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The JVM only interprets longer methods, which is slower than leaving wide stages unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The library ships no code to the executors, so they need no class loader per session.

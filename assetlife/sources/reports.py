@@ -13,15 +13,19 @@ from assetlife.sources.stored import ReplacedTable
 log = logging.getLogger(__name__)
 
 
-def write_reports(spark: SparkSession, folder: str, **reports: DataFrame) -> None:
-    """Write each report to ``<folder>/reports/<name>``, where it succeeds any earlier one."""
+def write_reports(spark: SparkSession, folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
+    """Write each report to ``<folder>/reports/<name>``, and return them as they are stored.
 
-    def write(name: str) -> None:
+    A report succeeds any earlier one of its name.
+    """
+
+    def write(name: str) -> DataFrame:
         table = ReplacedTable(spark, f"{folder}/reports/{name}")
         table.write(reports[name])
         log.info("report %s is in %s", name, table.path)
+        return table.read()
 
-    map_concurrently(spark, write, reports)
+    return dict(zip(reports, map_concurrently(spark, write, reports)))
 
 
 def read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -94,9 +94,13 @@ class FleetTables:
         require_columns(self.raw("outcomes"), names)
         return self.raw("outcomes").select(*map(column, names))
 
+    def feature_sides(self) -> list[DataFrame]:
+        """The tables with further features. Readouts with a failure flag carry all of theirs."""
+        return [self.specifications()] if self._is_study else []
+
     def training_sides(self) -> list[DataFrame]:
-        """The tables that complete a training sample. Readouts with a failure flag need none."""
-        return [self.specifications(), self.outcomes()] if self._is_study else []
+        """The tables that complete a training sample: further features, and the outcome."""
+        return self.feature_sides() + ([self.outcomes()] if self._is_study else [])
 
     def case_labels(self) -> DataFrame:
         """The supplied true ``label`` of each evaluation case ``id``."""

@@ -164,9 +164,10 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     Every value of every file counts, but for lines with more fields than their header.
     """
     files = _open(uploads).where(F.col("fleet").isNotNull() & ~F.col("is_empty"))
-    lines = _lines(files, leaves_cores_idle(uploads)).where(F.size("fields") <= F.size("header"))
+    lines = _lines(files, leaves_cores_idle(uploads))
     is_header = F.col("line_no") == 1
-    cells = lines.select("*", F.posexplode("fields").alias("place", "field")).select(
+    fitting = F.when(F.size("fields") <= F.size("header"), F.col("fields"))
+    cells = lines.select("*", F.posexplode(fitting).alias("place", "field")).select(
         "fleet",
         "kind",
         F.get("header", F.col("place")).alias("column_name"),
@@ -191,30 +192,15 @@ def parse_uploads(uploads: DataFrame, layout: FileLayout, spread: bool = False)
 
     With ``spread``, the lines are shuffled over all tasks before they are parsed.
     """
-    groups = _column_groups(layout)
-    files = _bind_headers(_open(select_uploads(uploads, layout)), layout, list(groups.values()))
-    is_header = F.col("line_no") == 1
-
-    def text_at(place: Column) -> Column:
-        return csv_text.unquote(F.get("fields", place))
-
-    texts, values, columns, unreadable = {}, {}, {}, []
-    for index, ((read, data_type), names) in enumerate(groups.items()):
-        text, value = f"texts_{index}", f"values_{index}"
-        picked = F.transform(F.when(~is_header, F.col(f"places_{index}")), text_at)
-        texts[text] = F.transform(picked, csv_text.null_if_token)
-        values[value] = F.transform(text, lambda cell: read(cell, data_type))
-        columns.update({name: F.get(value, place) for place, name in enumerate(names)})
-        failed = F.zip_with(text, value, lambda cell, parsed: cell.isNotNull() & parsed.isNull())
-        unreadable.append(F.get(F.lit(names), F.array_position(failed, True).cast("int") - 1))
-
+    files = _bind_headers(_open(select_uploads(uploads, layout)), layout)
+    typed = _read_fields(_lines(files, spread), layout)
     problem = F.coalesce(
         F.when(F.size("fields") > F.col("width"), "more fields than the header"),
-        F.concat(F.lit("unreadable "), F.coalesce(*unreadable)),
+        F.concat(F.lit("unreadable "), F.col("unreadable")),
         *(F.when(column(name).isNull(), f"no value for {name}") for name in layout.not_null),
     )
+    is_header = F.col("line_no") == 1
     reason = F.when(is_header, F.col("defect")).otherwise(problem)
-    typed = _lines(files, spread).withColumns(texts).withColumns(values).withColumns(columns)
     rejected = F.col("reason").isNotNull()
     return typed.withColumn("reason", reason).select(
         "upload_id",
@@ -249,7 +235,7 @@ def _column_groups(layout: FileLayout) -> dict[tuple[Reader, DataType], list[str
     return groups
 
 
-def _bind_headers(files: DataFrame, layout: FileLayout, groups: list[list[str]]) -> DataFrame:
+def _bind_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
     """Find once per file where each column stands. A file with a ``defect`` keeps only line 1."""
     header = F.col("header")
     stand_ins, found_as = {}, []
@@ -259,7 +245,7 @@ def _bind_headers(files: DataFrame, layout: FileLayout, groups: list[list[str]])
         found_as.append(stand_ins[layout.or_last].alias("source_column"))
 
     places = []
-    for index, names in enumerate(groups):
+    for index, names in enumerate(_column_groups(layout).values()):
         sought = F.array(*(F.lit(stand_ins.get(name, name)) for name in names))
         found = F.transform(sought, lambda name: F.array_position(header, name).cast("int") - 1)
         places.append(found.alias(f"places_{index}"))
@@ -291,3 +277,22 @@ def _lines(files: DataFrame, spread: bool) -> DataFrame:
     if spread:
         lines = lines.repartition("upload_id", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
     return lines.withColumn("fields", csv_text.split_fields(line))
+
+
+def _read_fields(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """Add the layout's columns to data lines, and the name of one that is ``unreadable``."""
+
+    def field_at(place: Column) -> Column:
+        return csv_text.unquote(F.get("fields", place))
+
+    texts, values, columns, failures = {}, {}, {}, []
+    for index, ((read, data_type), names) in enumerate(_column_groups(layout).items()):
+        text, value = f"texts_{index}", f"values_{index}"
+        places = F.when(F.col("line_no") > 1, F.col(f"places_{index}"))
+        texts[text] = F.transform(F.transform(places, field_at), csv_text.null_if_token)
+        values[value] = F.transform(text, lambda cell: read(cell, data_type))
+        columns.update({name: F.get(value, place) for place, name in enumerate(names)})
+        failed = F.zip_with(text, value, lambda cell, parsed: cell.isNotNull() & parsed.isNull())
+        failures.append(F.get(F.lit(names), F.array_position(failed, True).cast("int") - 1))
+    columns["unreadable"] = F.coalesce(*failures)
+    return lines.withColumns(texts).withColumns(values).withColumns(columns)

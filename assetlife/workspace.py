@@ -10,6 +10,7 @@ import logging
 import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """The folder that the caller asked for, or else a new one in the shared folder."""
     if requested:
-        return requested.rstrip("/")
+        return str(requested).rstrip("/")
     folder = f"{shared_folder(spark)}/assetlife-{uuid.uuid4().hex}"
     log.info("writing to %s", folder)
     return folder
@@ -41,7 +42,8 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read many times."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    current = context.getCheckpointDir()
+    if current is None or urlsplit(folder).path not in current:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -80,7 +80,7 @@ def test_least_cost_leans_towards_urgency_and_ties_go_down(spark, chances, likel
     assert rows_of(chosen) == [(likeliest, cheapest)]
 
 
-def test_rejected_pairs_are_reported(spark, awkward_tables, tmp_path):
+def test_rejected_pairs_are_reported(spark, awkward_tables, tmp_path, caplog):
     vehicle_confusion_matrix(spark, awkward_tables, output=str(tmp_path))
     _, expected = run_sql(
         awkward_tables,
@@ -89,6 +89,7 @@ def test_rejected_pairs_are_reported(spark, awkward_tables, tmp_path):
         "WHERE (label BETWEEN 0 AND 4 AND class_label BETWEEN 0 AND 4) IS NOT TRUE GROUP BY ALL",
     )
     assert_same_rows(read_reports(spark, str(tmp_path))["rejected_pairs"], expected)
+    assert f"{sum(cases for *_, cases in expected)} pairs with an invalid class" in caplog.text
 
 
 def test_a_callers_evaluator_learns_the_fleet(spark, tiny_tables):

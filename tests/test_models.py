@@ -54,6 +54,19 @@ def test_main_job(spark, small_tables, tmp_path, fleet, numeric, categorical, dr
     assert all(name.startswith(allowed) for name in features)
 
 
+def test_a_trained_model_scores_a_fleet_without_the_training_data(spark, small_tables, tmp_path):
+    trained, held_out = str(tmp_path / "trained"), tmp_path / "held_out"
+    tested = modelling.score_fleet(spark, small_tables, output=trained)
+    assert_same_rows(tested.select("id"), stated(small_tables, "vehicle_baseline_submission", "id"))
+
+    tables = FleetTables(spark, small_tables, VEHICLE)
+    tables.readouts("validation").write.parquet(str(held_out / "vehicle_readouts.parquet"))
+    tables.raw("specs").write.parquet(str(held_out / "vehicle_specs.parquet"))
+    scored = modelling.score_fleet(spark, str(held_out), split="validation", trained=trained)
+    pairs = scored.withColumnRenamed("label", "prediction").join(tables.case_labels(), "id")
+    assert lead_over_constant_guess(pairs.collect()) > 0.1
+
+
 def test_the_main_job_refuses_an_unknown_fleet(spark, tiny_tables):
     with pytest.raises(ValueError, match="unknown fleet"):
         modelling.train_and_predict(spark, tiny_tables, "turbine")
