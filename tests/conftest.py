@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from assetlife import settings
 from assetlife.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import configured
+from tests.helpers import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
@@ -54,12 +54,5 @@ def awkward_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: cut, salted and searched in many passes."""
-    limits = {
-        settings.MIN_SHARE_ROWS.key: "1",
-        settings.MAX_BROADCAST_BYTES.key: "-1",
-        settings.QUANTILE_BINS.key: "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_LARGE):
         yield

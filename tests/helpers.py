@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -11,10 +10,19 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from assetlife import settings
 from assetlife.operators.frames import small_table
 
 NAN, INF = math.nan, math.inf
 
+# Under these, small tables take the paths of large ones: cut, salted and searched in many passes.
+AS_IF_LARGE = {
+    settings.MIN_SHARE_ROWS.key: "1",
+    settings.MAX_BROADCAST_BYTES.key: "-1",
+    settings.QUANTILE_BINS.key: "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of the given rows. Whole numbers are accepted for columns of doubles."""
@@ -53,9 +61,7 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        table.explain()
-    return text.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 @contextlib.contextmanager

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from assetlife.plans import sql
 from assetlife.plans.catalog import all_jobs
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_rows, configured, plan_of, run_sql
 
 JOBS = all_jobs()
 STATEMENTS = sql.statements()
+SETTINGS = {"small_tables": {}, "awkward_tables": AS_IF_LARGE}
 
 
 def check(spark, folder: str, name: str) -> None:
@@ -21,11 +24,15 @@ def check(spark, folder: str, name: str) -> None:
         assert slow_operator not in plan_of(result)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_fleet_tables(spark, small_tables, name):
-    check(spark, small_tables, name)
+@pytest.fixture(scope="module", params=SETTINGS)
+def checks(spark, request):
+    """The check of each job over one set of tables. Tiny jobs mostly wait, so a few run at once."""
+    folder = request.getfixturevalue(request.param)
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, folder, name) for name in STATEMENTS}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_as_if_large(spark, awkward_tables, as_if_large, name):
-    check(spark, awkward_tables, name)
+def test_job_agrees_with_its_statement(checks, name):
+    checks[name].result()
