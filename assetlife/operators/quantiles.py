@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetlife.functions.values import column, constant, reading, reading_sql
+from assetlife.functions.values import column, constant, quoted, reading_sql
 from assetlife.operators.frames import small_table
 from assetlife.settings import QUANTILE_BINS
 
@@ -116,9 +116,11 @@ def values_at_ranks(
     if not wanted:
         return {}
     columns = list(dict.fromkeys(series.column for series in wanted))
+    # Missing numbers need no masking, as they fall into no range.
+    numbers = F.array(*(F.expr(f"double({quoted(name)})") for name in columns))
     values = rows.select(
         *(column(name).alias(f"group_{index}") for index, name in enumerate(by)),
-        F.posexplode(F.array(*map(reading, columns))).alias("column", "value"),
+        F.posexplode(numbers).alias("column", "value"),
     )
     keys = [(*series.group, columns.index(series.column)) for series in wanted]
     ranges = [
@@ -144,7 +146,8 @@ def integer_at_rank(rows: DataFrame, name: str, rank_among: Callable[[int], int]
 def _search(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[dict[int, float]]:
     """Narrow the ranges until each holds one value.
 
-    ``values`` has key columns and then ``value``. ``keys[i]`` picks the rows of series ``i``.
+    ``values`` has the group columns, ``column`` and ``value``. ``keys[i]`` holds all but the last
+    of these for series ``i``.
     """
     found: list[dict[int, float]] = [{} for _ in keys]
     while True:
@@ -164,8 +167,8 @@ def _narrow(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[
     schema += f", span int, low {value_type}, high {value_type}, size long"
     # At most one row per wanted rank.
     spans = [(*keys[r.series], index, r.low, r.high, r.size) for index, r in enumerate(ranges)]
-    inside = [F.expr(f"v.{name} <=> r.{name}") for name, _ in key_types]
-    inside.append(F.expr("value >= low AND value <= high"))
+    inside = [F.expr(f"v.{name} <=> r.{name}") for name, _ in key_types[:-1]]
+    inside.append(F.expr("v.column = r.column AND value >= low AND value <= high"))
     bins = (
         values.alias("v")
         .join(F.broadcast(small_table(spark, spans, schema)).alias("r"), inside)
