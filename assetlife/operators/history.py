@@ -48,7 +48,8 @@ def one_readout_per_time(readouts: DataFrame, fleet: Fleet) -> DataFrame:
     keyed = clean_history(readouts, fleet).where(
         column(fleet.asset).isNotNull() & column(fleet.time).isNotNull()
     )
-    return last_row(keyed, [fleet.asset, fleet.time], fleet.order)
+    # With time first, files written from the result are in time order and can be read by range.
+    return last_row(keyed, [fleet.time, fleet.asset], fleet.order)
 
 
 def sort_history(readouts: DataFrame, fleet: Fleet, partitions: int | None = None) -> DataFrame:

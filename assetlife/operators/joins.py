@@ -57,8 +57,13 @@ def rows_with_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     """The stored rows whose key is also among the changes. Both have one row per key.
 
     Here null matches null. Keys that measure at most ``MAX_BROADCAST_BYTES`` are broadcast, so a
-    small change never shuffles a large table.
+    small change never shuffles a large table. Where the key has a date, the scan skips the parts
+    of the table outside the changed dates.
     """
+    for name in key:
+        if changes.schema[name].dataType == DateType():
+            first, last = changes.agg(F.min(column(name)), F.max(column(name))).first()
+            stored = stored.where(column(name).between(first, last) | column(name).isNull())
     aliases = [f"_key_{index}" for index in range(len(key))]
     wanted = changes.select(*map(column, key)).toDF(*aliases)
     if _fits_broadcast(wanted):

@@ -113,10 +113,12 @@ def history_length_counts(readouts: DataFrame, fleet: Fleet, by: Sequence[str])
     return lengths.withColumn("longest", F.col("history_length") == longest)
 
 
-def unmatched_assets(assets: DataFrame, side: DataFrame, key: str, problem: str) -> DataFrame:
-    """The assets that an inner join to ``side`` would lose, marked with ``problem``."""
-    lost = assets.join(side.select(column(key)).distinct(), key, "left_anti")
-    return lost.withColumn("problem", F.lit(problem))
+def mark_matches(assets: DataFrame, key: str, **sides: DataFrame) -> DataFrame:
+    """Add for each named side table a column that tells whether a join to it keeps the asset."""
+    for name, side in sides.items():
+        keys = side.select(column(key)).distinct().withColumn(name, F.lit(True))
+        assets = assets.join(keys, key, "left").withColumn(name, F.col(name).isNotNull())
+    return assets
 
 
 def check_submissions(submissions: DataFrame, labels: DataFrame, fleet: Fleet) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlife.concurrency import run_concurrently
 from assetlife.fleets import DRIVE, VEHICLE, Fleet
 from assetlife.functions.values import column
 from assetlife.learning.training import (
@@ -59,8 +60,11 @@ def train_and_predict(
     model = train(samples, fleet, classifier or random_forest(SMALL_FOREST))
 
     output = output_folder(spark, output)
-    SavedModels(spark, output).save(model)
-    write_reports(spark, output, fit=describe_fit(model, samples))
+    run_concurrently(
+        spark,
+        lambda: SavedModels(spark, output).save(model),
+        lambda: write_reports(spark, output, fit=describe_fit(model, samples)),
+    )
     predictions = predict(model, samples).select(
         column(fleet.asset).alias("asset_id"), *map(column, fleet.tiebreak), "label", "prediction"
     )

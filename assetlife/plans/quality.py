@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, VEHICLE
+from assetlife.functions.values import rows_of
 from assetlife.operators import quality
-from assetlife.operators.frames import union_all, union_tagged
+from assetlife.operators.frames import union_tagged
 from assetlife.plans._shared import for_both_fleets
 from assetlife.sources.schemas import TEST, TRAIN, VALIDATION
 from assetlife.sources.tables import FleetTables, read_table
@@ -60,21 +61,27 @@ def join_coverage_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     def losses(tables: FleetTables) -> DataFrame:
         key, split = tables.fleet.asset, F.col("split")
         assets = tables.readouts().select("split", key).where(F.col(key).isNotNull()).distinct()
+        sides = {"labelled": tables.asset_labels()}
         if tables.fleet == VEHICLE:
-            needs = {
-                "no_specification": (assets, tables.raw("specs")),
-                "no_outcome": (assets.where(split == TRAIN), tables.outcomes()),
-                "no_label": (assets.where(split == VALIDATION), tables.asset_labels()),
+            sides.update(specified=tables.raw("specs"), concluded=tables.outcomes())
+            problems = {
+                "no_specification": ~F.col("specified"),
+                "no_outcome": (split == TRAIN) & ~F.col("concluded"),
+                "no_label": (split == VALIDATION) & ~F.col("labelled"),
             }
         else:
-            evaluated, ids = assets.where(split.isin(VALIDATION, TEST)), tables.raw("ids")
-            bridged = evaluated.join(ids.select(key).distinct(), key, "left_semi")
-            needs = {"no_id": (evaluated, ids), "no_label": (bridged, tables.asset_labels())}
-        lost = union_all(
-            quality.unmatched_assets(rows, side, key, problem)
-            for problem, (rows, side) in needs.items()
+            assets = assets.where(split.isin(VALIDATION, TEST))
+            sides.update(bridged=tables.raw("ids"))
+            problems = {
+                "no_id": ~F.col("bridged"),
+                "no_label": F.col("bridged") & ~F.col("labelled"),
+            }
+        checked = quality.mark_matches(assets, key, **sides).select(
+            "split",
+            F.col(key).cast("string").alias("asset_id"),
+            rows_of(problems.items(), "problem string, applies boolean"),
         )
-        return lost.select("split", F.col(key).cast("string").alias("asset_id"), "problem")
+        return checked.where("applies").drop("applies")
 
     return for_both_fleets(spark, sf_dir, losses)
 

@@ -18,7 +18,7 @@ from assetlife.sources.uploads import (
     LOADED,
     QUARANTINED,
     FileLayout,
-    leaves_cores_idle,
+    needs_spreading,
     parse_uploads,
     select_uploads,
 )
@@ -46,7 +46,7 @@ class UploadStore(VersionedFolder):
         if earlier:
             seen = self._part(HEADER, _ORIGIN, earlier).select("upload_id")
             fresh = fresh.join(seen, "upload_id", "left_anti")
-        lines = parse_uploads(fresh, self.layout, spread=leaves_cores_idle(uploads))
+        lines = parse_uploads(fresh, self.layout, spread=needs_spreading(uploads))
         return self._write(lines, number, "added", ["fate"])
 
     def rows(self) -> DataFrame:

@@ -32,6 +32,7 @@ from assetlife.sources import schemas
 # What became of a line: it stands for its file, was loaded, or was set aside with a reason.
 HEADER, LOADED, QUARANTINED = "header", "loaded", "quarantined"
 
+_HUGE_BODY_BYTES = 8 * 1024 * 1024
 _LINES_KEPT_TOGETHER = 1_024
 
 Reader = Callable[[Column, DataType], Column]
@@ -125,12 +126,14 @@ def select_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     return uploads.where((F.col("kind") == layout.kind) & (upload_fleet() == layout.fleet.name))
 
 
-def leaves_cores_idle(uploads: DataFrame) -> bool:
-    """Whether the uploads lie in too few files to keep every core parsing.
+def needs_spreading(uploads: DataFrame) -> bool:
+    """Whether parsing the uploads where they are read would leave much of the work to one task.
 
-    Text compresses so well that one row group, which only one task can read, may hold them all.
+    That happens if they lie in few files, since text compresses well, or if one of them is huge.
     """
-    return len(uploads.inputFiles()) < uploads.sparkSession.sparkContext.defaultParallelism
+    if len(uploads.inputFiles()) < uploads.sparkSession.sparkContext.defaultParallelism:
+        return True
+    return (uploads.agg(F.max(F.octet_length("body"))).first()[0] or 0) > _HUGE_BODY_BYTES
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -164,7 +167,7 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     Every value of every file counts, but for lines with more fields than their header.
     """
     files = _open(uploads).where(F.col("fleet").isNotNull() & ~F.col("is_empty"))
-    lines = _lines(files, leaves_cores_idle(uploads))
+    lines = _lines(files, needs_spreading(uploads))
     is_header = F.col("line_no") == 1
     fitting = F.when(F.size("fields") <= F.size("header"), F.col("fields"))
     cells = lines.select("*", F.posexplode(fitting).alias("place", "field")).select(

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from assetlife.operators import sequences
-from assetlife.operators.joins import attach, look_up
+from assetlife.operators.joins import attach, look_up, rows_with_keys
 from assetlife.operators.sequences import (
     LAST_PRESENT,
     PRODUCT,
@@ -116,6 +116,14 @@ def test_a_small_side_table_is_broadcast(spark, rows):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_small_change_finds_its_stored_rows_without_shuffling_them(spark):
+    day = "date_add(DATE'2024-01-01', nullif(int(id / 10), 0)) AS day"
+    stored = spark.range(100).selectExpr("id", "nullif(id % 10, 0) AS key", day)
+    found = rows_with_keys(stored, stored.where("id IN (0, 3, 40, 57)"), ["key", "day"])
+    assert "hashpartitioning" not in plan_of(found)
+    assert_same_rows(found.select("id"), [(0,), (3,), (40,), (57,)])
+
+
 def test_clashing_columns_are_refused(rows):
     with pytest.raises(ValueError, match="rare"):
         attach(rows, rows.select("key", "rare"), "key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from assetlife import VEHICLE
 from assetlife.operators.trends import trend_names
@@ -12,9 +13,9 @@ from assetlife.plans import features, ingestion, sql
 from assetlife.sources import stored
 from assetlife.sources.ingest import UploadStore, load_uploads, merge_lines
 from assetlife.sources.stored import AppendTable, KeyedTable
-from assetlife.sources.uploads import DRIVE_ID_FILES
+from assetlife.sources.uploads import DRIVE_ID_FILES, needs_spreading, parse_uploads
 from assetlife.workspace import output_folder, shared_folder
-from tests.helpers import assert_same_rows, rows_of, run_sql, table
+from tests.helpers import assert_same_rows, configured, rows_of, run_sql, table
 
 UPLOADS = "upload_id long, dataset string, kind string, split string, body string"
 
@@ -72,6 +73,25 @@ def test_rejected_files_and_lines_are_kept_with_a_reason(spark, tmp_path):
     assert_same_rows(store.ledger(), [(1, True, 1, 3), (2, False, 0, 0), (3, False, 0, 0)])
 
 
+def test_a_huge_upload_is_parsed_whole_by_several_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    lines = "concat('id,serial_number', repeat(concat('\\n7,', repeat('x', 200)), {}))"
+
+    def deliver(name: str, length: str):
+        fields = ["id", "'drive'", "'ids'", "'test'", lines.format(length)]
+        files = spark.range(0, cores, numPartitions=cores).selectExpr(*fields)
+        files.toDF("upload_id", "dataset", "kind", "split", "body").write.parquet(name)
+        return spark.read.parquet(name)
+
+    assert not needs_spreading(deliver(str(tmp_path / "even"), "1"))
+    uneven = deliver(str(tmp_path / "uneven"), "IF(id = 0, 50000, 1)")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parsed = parse_uploads(uneven, DRIVE_ID_FILES, needs_spreading(uneven))
+        per_task = parsed.groupBy(F.spark_partition_id()).agg(F.count("id").alias("lines"))
+        counts = [count for (count,) in rows_of(per_task, "lines")]
+    assert sum(counts) == 50_000 + cores - 1 and max(counts) < 50_000 / 3
+
+
 def test_an_older_upload_that_arrives_late_does_not_win(spark, tmp_path):
     initial = table(spark, [(1, "old"), (2, "old")], "id long, serial_number string")
     merged = KeyedTable(spark, str(tmp_path / "merged"), ["id"])
