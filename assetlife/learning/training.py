@@ -21,11 +21,10 @@ from assetlife.workspace import materialize
 
 DEFAULT_DEPTH = 8
 
-# Every task of a tree learner sends statistics for all open nodes, so few samples get few tasks.
-_SMALL_TASK_ROWS = 1_000
-_SMALL_TASKS = 8
-_LARGE_TASK_ROWS = 200_000
-_LARGE_TASKS = 50_000
+_MIN_TASK_SAMPLES = 1_000
+_MAX_TASK_SAMPLES = 100_000
+_TASKS_PER_STEP = 8
+_MAX_TASKS = 50_000
 
 
 class _ForestModel(RandomForestClassificationModel):
@@ -76,8 +75,7 @@ def settle(samples: DataFrame, fleet: Fleet) -> DataFrame:
     size = stored.count()
     if size == 0:
         raise ValueError(f"there are no {fleet.name} samples to learn from")
-    small = min(_SMALL_TASKS, math.ceil(size / _SMALL_TASK_ROWS))
-    tasks = max(small, min(_LARGE_TASKS, math.ceil(size / _LARGE_TASK_ROWS)))
+    tasks = _learning_tasks(size)
     keys = (fleet.asset, *fleet.order)
     identity = list(map(column, keys if set(keys) <= set(stored.columns) else stored.columns))
     return materialize(stored.repartition(tasks, *identity).sortWithinPartitions(*identity))
@@ -163,6 +161,12 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, rows, "feature string, observed bigint, importance double")
 
 
+def _learning_tasks(samples: int) -> int:
+    """Each task of a tree learner sends statistics for all open nodes, so none should be tiny."""
+    steps = math.ceil(samples / (_TASKS_PER_STEP * _MAX_TASK_SAMPLES))
+    return min(math.ceil(samples / _MIN_TASK_SAMPLES), steps * _TASKS_PER_STEP, _MAX_TASKS)
+
+
 def _apply(model: PipelineModel, rows: DataFrame, wanted: str) -> DataFrame:
     """Run the model, and keep only ``wanted`` of the columns that it adds."""
     scored = model.transform(rows)
