@@ -1,4 +1,4 @@
-"""Column lists and inputs that several jobs have in common."""
+"""Inputs and steps that several jobs have in common."""
 
 from __future__ import annotations
 

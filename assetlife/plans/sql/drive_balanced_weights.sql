@@ -1,4 +1,5 @@
 SELECT
     seq, serial_number, label,
-    count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label)) AS weight
+    count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label))
+        AS weight
 FROM horizon_samples

@@ -4,10 +4,7 @@ WITH files AS (
         upload_id, kind, split,
         lower(trim(dataset, ' ' || chr(9) || chr(10) || chr(13))) AS fleet,
         coalesce(body, '') = '' AS is_empty,
-        string_split(
-            replace(regexp_replace(coalesce(body, ''), '^\x{FEFF}', ''), chr(13) || chr(10), chr(10)),
-            chr(10)
-        ) AS lines
+        regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{FEFF}', ''), '\r?\n') AS lines
     FROM csv_uploads
 ), numbered AS (
     SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no

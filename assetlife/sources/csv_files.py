@@ -22,6 +22,7 @@ MULTILINE_SETTING = "spark.assetlife.multilineCsv"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

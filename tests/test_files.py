@@ -18,6 +18,8 @@ from assetlife.sources.csv_files import MULTILINE_SETTING, read_csv, read_writte
 from assetlife.sources.exports import write_submission
 from tests.helpers import assert_same_rows, configured, rows_of, table, values_of
 
+TRICKY = ["NA", '""', '"\0']
+
 
 @pytest.fixture(scope="module")
 def csv_tables(tiny_tables, tmp_path_factory) -> str:
@@ -114,7 +116,7 @@ def test_input_without_its_keys_or_outcome_is_refused(spark, tiny_tables, tmp_pa
 @given(
     st.lists(
         st.tuples(
-            st.none() | st.text(' \t\r\n,"\\#aé\N{DELIVERY TRUCK}') | st.sampled_from(["NA", '""']),
+            st.none() | st.text(' \0\t\r\n,"\\#aé\N{DELIVERY TRUCK}') | st.sampled_from(TRICKY),
             st.none() | st.floats(allow_nan=False, allow_infinity=False),
             st.none() | st.dates(date(1600, 1, 1)),
         ),
