@@ -36,3 +36,17 @@ def first_per_group(rows: DataFrame, group: str, count: int, *order: Column | st
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         rows = rows.withColumn("_place", place).where(F.col("_place") <= count)
     return rows.drop("_merger", "_place")
+
+
+def draw_rows(rows: DataFrame, key: str, total: int, count: int, seed: int) -> DataFrame:
+    """A seeded draw of at most ``count`` of ``total`` rows, in an order that only ``key`` decides.
+
+    All but about twice as many are filtered out first, so the tasks send few rows to be merged.
+    """
+    lot = uniform(seed, F.col(key))
+    return rows.where(lot * total < 2 * count + 100).orderBy(lot, key).limit(count)
+
+
+def uniform(seed: int, value: Column) -> Column:
+    """A number from 0 up to 1 that depends only on the seed and the value."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)

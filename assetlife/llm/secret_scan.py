@@ -87,10 +87,14 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents with ``mask`` in place of each stretch that ``scan_secrets`` would report.
 
-    All rows and columns stay. A text without secrets, even a null one, is unchanged.
+    All rows and columns stay, and a column ``n_chars`` follows the text. A row without secrets,
+    even one with a null text, is unchanged.
     """
-    found = _findings(documents, min_log10_guesses, dictionary_words, mask)
-    return documents.withColumn("text", F.coalesce(found["redacted"], "text"))
+    redacted = _findings(documents, min_log10_guesses, dictionary_words, mask)["redacted"]
+    changes = {"text": redacted, "n_chars": F.length(redacted)}
+    return documents.withColumns(
+        {name: F.coalesce(new, name) for name, new in changes.items() if name in documents.columns}
+    )
 
 
 def rank_words(documents: DataFrame, size: int) -> dict[str, int]:

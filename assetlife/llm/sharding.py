@@ -7,11 +7,11 @@ that fraction interleaves the sources, and any stretch of the order has the mixt
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlife.functions.values import column
-from assetlife.llm.ranking import add_rank
+from assetlife.llm.ranking import add_rank, uniform
 from assetlife.operators.frames import require_columns
 from assetlife.settings import SHUFFLE_PARTITIONS
 
@@ -38,12 +38,12 @@ def assign_shards(
         F.struct("*").alias("row"),
         column(stratum).alias("stratum"),
         "doc_id",
-        _uniform(seed, F.col("doc_id")).alias("draw"),
+        uniform(seed, F.col("doc_id")).alias("draw"),
     )
     shuffled = add_rank(rows, F.col("stratum"), F.floor(F.col("draw") * blocks), "draw", "doc_id")
 
     # With one phase for all, the sources of a single row would all meet in the middle shard.
-    fraction = (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("group_rows")
+    fraction = (F.col("rank") + uniform(seed, F.col("stratum"))) / F.col("group_rows")
     spread = shuffled.select("row", "stratum", fraction.alias("fraction"))
     mixed = add_rank(spread, F.lit(0), F.floor(F.col("fraction") * blocks), "fraction", "stratum")
 
@@ -59,8 +59,3 @@ def write_shards(sharded: DataFrame, location: str) -> None:
     """Write a new Parquet folder per shard, whose files in name order hold its slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(location)
-
-
-def _uniform(seed: int, value: Column) -> Column:
-    """A number from 0 up to 1 that depends only on the seed and the value."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from assetlife.operators.frames import require_columns
 from assetlife.operators.joins import look_up
@@ -15,6 +18,8 @@ from assetlife.workspace import materialize, output_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_ROWS_AT_ONCE = 512
+
 
 def whole_text() -> Column:
     """The column ``text``: empty where it is null, with U+FFFD for bytes that are not UTF-8."""
@@ -41,6 +46,27 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return look_up(rows, repeated, key, "left_anti").unionByName(chosen)
 
 
+def flat_map_rows(rows: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
+    """The tuples that ``function`` yields for the values of each row, moved in Arrow batches.
+
+    An array of numbers is given to it as a NumPy array.
+    """
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def values(column: pa.Array) -> Iterable:
+        numbers = pa.types.is_list(column.type) and not pa.types.is_struct(column.type.value_type)
+        return column.to_numpy(zero_copy_only=False) if numbers else column.to_pylist()
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                given = zip(*map(values, batch.slice(first, _ROWS_AT_ONCE).columns))
+                made = [result for row in given for result in function(*row)]
+                yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
+
+    return rows.mapInArrow(apply, schema)
+
+
 @contextlib.contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that writes a table to the shared folder and returns it as read from there.
