@@ -73,7 +73,8 @@ def find_contamination(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no window of a benchmark item occurs, with all their columns."""
+    """The documents in which no window of an item occurs, once and with all their columns."""
+    documents = one_per_id(documents, "doc_id")
     found = find_contamination(documents, benchmark, window).where("contaminated")
     return look_up(documents, materialize(found.select("doc_id")), "doc_id", "left_anti")
 

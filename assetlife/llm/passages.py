@@ -45,7 +45,7 @@ class PassageSearch:
         min_identity: One less the edits per word, at the least.
         seed_words: The words of a k-mer.
         seed_window: Of so many consecutive k-mers, at least one is a seed.
-        max_gap: The most words between two seeds of one passage.
+        max_gap: The most words that a passage may go on beyond a seed without another one.
     """
 
     min_words: int = 50
@@ -183,7 +183,8 @@ def _chain_document(
 ) -> Iterator[tuple[int, list[Fragment]]]:
     """The source and fragments of each chain of a document that is worth aligning.
 
-    Lone matches are dropped, and so is a chain that lies within one of a certain passage.
+    Lone matches are dropped, and so is a chain that lies within one of a certain passage. A chain
+    is cut where the alignments from both sides of a gap could not meet.
     """
     places = matches[:, 0]
     bounds = run_bounds(np.cumsum(np.diff(places, prepend=0) > search.max_gap))
@@ -203,7 +204,7 @@ def _chain_document(
     for source, found in fragments.items():
         for chain in best_chains(found, search.seed_words):
             for last, (here, there, size) in zip([None, *chain], chain):
-                if not last or max(here - last[0], there - last[1]) - last[2] >= search.max_gap:
+                if not last or max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
                     chains.append((source, []))
                 chains[-1][1].append((here, there, size))
 
