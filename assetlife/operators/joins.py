@@ -31,7 +31,8 @@ def look_up(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> D
     """Join a side table to a table in which one key may hold any share of the rows.
 
     A side table that measures at most ``MAX_BROADCAST_BYTES`` is broadcast, which leaves ``rows``
-    unshuffled. Otherwise both are shuffled, with every heavy key salted over several tasks.
+    unshuffled. Otherwise both are shuffled, with every heavy key salted over several tasks. A
+    stream cannot be sampled for heavy keys, and is not salted.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -41,7 +42,7 @@ def look_up(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> D
     _check_columns(rows, side, key, how)
     if _fits_broadcast(side):
         return rows.join(F.broadcast(side), key, how)
-    heavy = heavy_keys(rows, key)
+    heavy = None if rows.isStreaming else heavy_keys(rows, key)
     if heavy is None:
         return rows.join(side, key, how)
 

@@ -21,6 +21,9 @@ from assetlife.sources.files import escape_glob, exists, is_folder
 from assetlife.sources.schemas import TABLE_TYPES
 from assetlife.sources.split_files import read_split_files
 
+# Spark skips files that are this much older than the newest, by default a week.
+_ANY_FILE_AGE = "365000d"
+
 
 def read_table(
     spark: SparkSession, folder: str, name: str, arrival: str | None = None
@@ -39,14 +42,18 @@ def read_table(
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a Parquet table as a stream, which picks up the files that are added to it later."""
+    """Read a Parquet table as a stream, which picks up the files that are added to it later.
+
+    No file is too old, so the stream remembers the name of every file that it has read.
+    """
     folder = str(folder).rstrip("/")
     path = f"{folder}/{name}.parquet"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if not is_folder(spark, path):
         # The file source takes a single file only if it is named by a pattern.
         path = f"{escape_glob(folder)}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark)).parquet(path)
+    limits = {"maxFilesPerTrigger": FILES_PER_BATCH.get(spark), "maxFileAge": _ANY_FILE_AGE}
+    return reader.options(**limits).parquet(path)
 
 
 class FleetTables:

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType
 
 from assetlife.fleets import Fleet
-from assetlife.functions.life import week_start
+from assetlife.functions.life import days_between, week_start
 from assetlife.functions.values import column
-from assetlife.operators.joins import look_up
 from assetlife.operators.labels import (
     DEFAULT_HORIZON_DAYS,
     add_label,
-    failure_dates,
+    failure_events,
     within_horizon,
 )
-from assetlife.sources.stored import AppendTable, KeyedTable
-from assetlife.streaming.live import LiveTable, resumable
-from assetlife.streaming.state import add_to_totals, with_previous
+from assetlife.operators.sequences import last_row
+from assetlife.sources.stored import KeyedTable
+from assetlife.streaming.live import LiveTable, resumable, upserting
 from assetlife.workspace import materialize
 
+# The readouts of one asset and period are spread over so many keys of the state.
+_SALTS = 8
+
 
 def live_horizon_samples(
     readouts: DataFrame, fleet: Fleet, folder: str, horizon_days: int = DEFAULT_HORIZON_DAYS
@@ -27,71 +34,93 @@ def live_horizon_samples(
     """The labelled readouts within the horizon before each asset's latest failure.
 
     A failure labels readouts that came long before it, and a second one relabels or withdraws
-    them. The history is therefore kept in a table, and read only for assets whose failure moved.
+    them. The readouts are therefore joined to the stream of moves of their asset's failure date.
+    The join is keyed by periods of one horizon, so a move touches only the readouts near it.
     """
-    spark = readouts.sparkSession
-    history = AppendTable(spark, f"{folder}/history")
-    failures = KeyedTable(spark, f"{folder}/failures", [fleet.asset])
-    samples = KeyedTable(spark, f"{folder}/samples", [fleet.asset, *fleet.order])
+    samples = KeyedTable(readouts.sparkSession, f"{folder}/samples", [fleet.asset, *fleet.order])
+    time, time_type = column(fleet.time), readouts.schema[fleet.time].dataType
+    keyed = readouts.where(column(fleet.asset).isNotNull() & time.isNotNull())
+
+    def period(moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / (horizon_days + 1))
 
-    def samples_of(rows: DataFrame, dates: DataFrame) -> DataFrame:
-        return within_horizon(add_label(look_up(rows, dates, fleet.asset), fleet), horizon_days)
+    dates = [F.col("failure_date"), F.col("_former")]
+    periods = F.array(*(period(date) - back for date in dates for back in (0, 1)))
+    moves = (
+        _failure_moves(keyed, fleet)
+        .withColumn("_period", F.explode(F.array_distinct(periods)))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    )
+    enters, leaves = (days_between(time, date, time_type).between(0, horizon_days) for date in dates)
+    concerned = [
+        column(fleet.asset) == F.col("_asset"),
+        period(time) == F.col("_period"),
+        F.pmod(F.hash(*map(column, fleet.order)), F.lit(_SALTS)) == F.col("_salt"),
+        enters | leaves,
+    ]
+    pairs = keyed.join(moves, concerned).drop("_asset", "_former", "_period", "_salt")
 
     def update(batch: DataFrame, number: int) -> None:
-        arrivals = history.append(batch, number)
-        known = F.col("previous.failure_date")
-        reported = with_previous(failure_dates(arrivals, fleet), failures, number)
-        is_later = known.isNull() | (F.col("failure_date") > known)
-        moved = materialize(reported.where(is_later).drop("previous"))
-        failures.upsert(moved, number)
-
-        changed, withdrawn = samples_of(arrivals, failures.read(before=number + 1)), None
-        if history.versions(before=number) and not moved.isEmpty():
-            # The range of dates lets the scan skip most files of a long history.
-            opening = F.date_sub(F.min("failure_date"), horizon_days + 1)
-            first, last = moved.agg(opening, F.max("failure_date")).first()
-            past = history.read(before=number).where(column(fleet.time).between(first, last))
-            changed = changed.unionByName(samples_of(past, moved))
-            labelled = samples.read(before=number).drop("failure_date")
-            redated = add_label(look_up(labelled, moved, fleet.asset), fleet)
-            withdrawn = redated.where(F.col("days_to_failure") > horizon_days)
-        samples.upsert(changed, number, deletes=withdrawn)
-
-    keyed = readouts.where(column(fleet.asset).isNotNull() & column(fleet.time).isNotNull())
-    return LiveTable(resumable(keyed, folder).foreachBatch(update), samples.read)
+        labelled = materialize(add_label(last_row(batch, samples.key, ["failure_date"]), fleet))
+        withdrawn = labelled.where(F.col("days_to_failure") > horizon_days)
+        samples.upsert(within_horizon(labelled, horizon_days), number, deletes=withdrawn)
+
+    return LiveTable(resumable(pairs, folder).foreachBatch(update), samples.read)
 
 
 def live_weekly_failures(readouts: DataFrame, fleet: Fleet, group: str, folder: str) -> LiveTable:
     """Per ``group`` and week, the distinct ``asset_days`` reported and the ``failed_assets``.
 
-    To recognise a repeat however late it comes, a table remembers for each asset and week which
-    of the seven days it has reported, as bits, and whether it failed.
+    A readout states that its asset reported on that weekday, and perhaps that it failed in that
+    week. The state has each such fact once, so a repeat is recognised however late it comes.
     """
-    spark = readouts.sparkSession
-    seen = KeyedTable(spark, f"{folder}/asset_weeks", [group, "week_start", fleet.asset])
-    totals = KeyedTable(spark, f"{folder}/weeks", [group, "week_start"])
-    day = column(fleet.time)
+    totals = KeyedTable(readouts.sparkSession, f"{folder}/weeks", [group, "week_start"])
+    day, failed = column(fleet.time), F.lit(-1)
+    stated = F.array(F.weekday(day), F.when(column(fleet.outcome.flag) == 1, failed))
+    facts = readouts.where(column(fleet.asset).isNotNull() & day.isNotNull()).select(
+        column(group),
+        week_start(day).alias("week_start"),
+        column(fleet.asset).alias("_asset"),
+        F.explode(F.array_compact(stated)).alias("_fact"),
+    )
+    weeks = facts.dropDuplicates().groupBy(column(group), "week_start")
+    counts = weeks.agg(
+        F.count_if(F.col("_fact") != failed).alias("asset_days"),
+        F.count_if(F.col("_fact") == failed).alias("failed_assets"),
+    )
+    return upserting(counts, totals, folder)
 
-    def update(batch: DataFrame, number: int) -> None:
-        arrived = batch.groupBy(
-            column(group), week_start(day).alias("week_start"), column(fleet.asset)
-        ).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1), F.weekday(day))).alias("days"),
-            F.max(column(fleet.outcome.flag).eqNullSafe(1).cast("int")).alias("failed"),
-        )
-        days_before, failed_before = F.zeroifnull("previous.days"), F.zeroifnull("previous.failed")
-        merged = materialize(
-            with_previous(arrived, seen, number)
-            .withColumn("days", F.col("days").bitwiseOR(days_before))
-            .withColumn("failed", F.col("failed").bitwiseOR(failed_before))
-        )
-        seen.upsert(merged.drop("previous"), number)
-        gains = merged.groupBy(column(group), "week_start").agg(
-            F.sum(F.bit_count("days") - F.bit_count(days_before)).alias("asset_days"),
-            F.sum(F.col("failed") - failed_before).alias("failed_assets"),
-        )
-        add_to_totals(totals, gains, number)
-
-    keyed = readouts.where(column(fleet.asset).isNotNull() & day.isNotNull())
-    needed = keyed.select(*map(column, (group, fleet.asset, fleet.time, *fleet.outcome_columns)))
-    return LiveTable(resumable(needed, folder).foreachBatch(update), totals.read)
+
+def _failure_moves(readouts: DataFrame, fleet: Fleet) -> DataFrame:
+    """A row whenever an ``_asset`` gets a later ``failure_date``, with the ``_former`` one.
+
+    For a first failure, the two are the same.
+    """
+    time_type = readouts.schema[fleet.time].dataType
+    if time_type == DateType():
+        tick, from_tick = F.unix_date(column(fleet.time)), F.date_from_unix_date
+    else:
+        tick, from_tick = F.unix_micros(column(fleet.time).cast("timestamp")), F.timestamp_micros
+
+    def advance(
+        key: tuple, failures: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        latest = pd.concat(frame.nlargest(1, "tick") for frame in failures).nlargest(1, "tick")
+        newest = int(latest["tick"].iloc[0])
+        if not state.exists or newest > state.get[0]:
+            move = latest.assign(former=state.get[0] if state.exists else newest)
+            state.update((newest,))
+            yield move
+
+    failures = failure_events(readouts, fleet).select(
+        column(fleet.asset).alias("_asset"), tick.cast("long").alias("tick")
+    )
+    schema = failures.withColumn("former", F.col("tick")).schema
+    moves = failures.groupBy("_asset").applyInPandasWithState(
+        advance, schema, "latest long", "append", GroupStateTimeout.NoTimeout
+    )
+    return moves.select(
+        "_asset",
+        from_tick("tick").cast(time_type).alias("failure_date"),
+        from_tick("former").cast(time_type).alias("_former"),
+    )

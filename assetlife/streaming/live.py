@@ -1,8 +1,8 @@
 """What every streaming job returns.
 
-Spark repeats a batch under the same number after a failure. Each job here computes a batch's
-changes from its tables as they were before that number, and writes them under that number. A
-repeat therefore writes the same version again, and no row is lost or doubled.
+What a job must remember is in Spark's state store, so a batch costs what it brings and touches,
+however much is stored. After a failure, Spark repeats a batch from the same state under the same
+number. Its changes are written under that number again, and no row is lost or doubled.
 
 No job has a watermark: a row is never too late.
 """
@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from assetlife.sources.stored import KeyedTable
+from assetlife.workspace import materialize
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -36,3 +39,18 @@ class LiveTable:
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that records its progress in ``folder`` and resumes from there."""
     return stream.writeStream.option("checkpointLocation", f"{folder}/progress")
+
+
+def upserting(
+    updates: DataFrame,
+    table: KeyedTable,
+    folder: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> LiveTable:
+    """Keep ``table`` current with a stream of updated rows, after ``finish`` has shaped them."""
+
+    def update(batch: DataFrame, number: int) -> None:
+        # An upsert may read its rows twice, and the state must advance only once.
+        table.upsert(finish(materialize(batch)), number)
+
+    return LiveTable(resumable(updates, folder).outputMode("update").foreachBatch(update), table.read)

@@ -11,8 +11,7 @@ from assetlife.functions.values import column
 from assetlife.learning.training import predict
 from assetlife.operators.metrics import add_cost, pair_with_truth
 from assetlife.sources.stored import KeyedTable
-from assetlife.streaming.live import LiveTable, resumable
-from assetlife.streaming.state import add_to_totals
+from assetlife.streaming.live import LiveTable, resumable, upserting
 
 
 def live_predictions(
@@ -34,20 +33,13 @@ def live_costs(
 ) -> LiveTable:
     """Per group of predictions: the pairs ``scored`` and ``rejected``, cost and accuracy so far."""
     totals = KeyedTable(predictions.sparkSession, f"{folder}/scores", by)
-
-    def update(batch: DataFrame, number: int) -> None:
-        valid = F.col("cost").isNotNull()
-        priced = add_cost(pair_with_truth(batch, labels), fleet)
-        gains = priced.groupBy(*by).agg(
-            F.count_if(valid).alias("scored"),
-            F.count_if(~valid).alias("rejected"),
-            F.zeroifnull(F.sum("cost")).alias("total_cost"),
-            F.count_if(valid & (F.col("label") == F.col("prediction"))).alias("correct"),
-        )
-        add_to_totals(totals, gains, number)
-
-    def read() -> DataFrame:
-        accuracy = F.try_divide("correct", "scored")
-        return totals.read().withColumn("accuracy", accuracy).drop("correct")
-
-    return LiveTable(resumable(predictions, folder).foreachBatch(update), read)
+    valid = F.col("cost").isNotNull()
+    correct = F.count_if(valid & (F.col("label") == F.col("prediction")))
+    groups = add_cost(pair_with_truth(predictions, labels), fleet).groupBy(*by)
+    scores = groups.agg(
+        F.count_if(valid).alias("scored"),
+        F.count_if(~valid).alias("rejected"),
+        F.zeroifnull(F.sum("cost")).alias("total_cost"),
+        F.try_divide(correct, F.count_if(valid)).alias("accuracy"),
+    )
+    return upserting(scores, totals, folder)

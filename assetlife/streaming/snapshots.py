@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from assetlife.fleets import Fleet
 from assetlife.functions.values import column
 from assetlife.operators.datasets import trend_snapshot
-from assetlife.operators.history import latest_readouts, recent_readouts
-from assetlife.operators.joins import rows_with_keys
+from assetlife.operators.history import clean_history, latest_readouts
 from assetlife.operators.trends import DEFAULT_WINDOW, trend_depth
 from assetlife.sources.stored import KeyedTable
-from assetlife.streaming.live import LiveTable, resumable
-from assetlife.workspace import materialize
+from assetlife.streaming.live import LiveTable, upserting
+
+# With these, times in JSON lose nothing and sort as text.
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def live_latest_readouts(readouts: DataFrame, fleet: Fleet, folder: str) -> LiveTable:
-    """The latest whole readout of each asset. Spark's state store holds one row per asset."""
-    latest = latest_readouts(readouts, fleet)
+    """The latest whole readout of each asset. The state is one row per asset."""
     table = KeyedTable(readouts.sparkSession, f"{folder}/latest", [fleet.asset])
-    writer = resumable(latest, folder).outputMode("update").foreachBatch(table.upsert)
-    return LiveTable(writer, table.read)
+    return upserting(latest_readouts(readouts, fleet), table, folder)
 
 
 def live_trend_snapshot(
@@ -29,27 +40,46 @@ def live_trend_snapshot(
 ) -> LiveTable:
     """The latest readout of each asset with its trends and histogram centres.
 
-    Only the last ``window`` readouts of an asset are remembered. One that has dropped out of them
-    can never matter again, and a late one either takes its place among them or is too old to.
+    The state is the last ``window`` readouts of each asset. One that has dropped out of them can
+    never matter again, and a late one either takes its place among them or is too old to.
     """
-    spark = readouts.sparkSession
-    windows = KeyedTable(spark, f"{folder}/recent", [fleet.asset])
-    snapshots = KeyedTable(spark, f"{folder}/snapshot", [fleet.asset])
-
-    def update(arrivals: DataFrame, number: int) -> None:
-        candidates = arrivals
-        if windows.versions(before=number):
-            touched = arrivals.select(column(fleet.asset)).distinct()
-            remembered = rows_with_keys(windows.read(before=number), touched, windows.key)
-            candidates = arrivals.unionByName(remembered.select(F.inline("readouts")))
-        recent = materialize(
-            recent_readouts(candidates, fleet, trend_depth(window) + 1)
-            .groupBy(column(fleet.asset))
-            .agg(F.collect_list(F.struct(*map(column, arrivals.columns))).alias("readouts"))
-        )
-        windows.upsert(recent, number)
-        unpacked = recent.select(F.inline("readouts"))
-        snapshots.upsert(trend_snapshot(unpacked, fleet, window=window), number)
-
-    identified = readouts.where(column(fleet.asset).isNotNull())
-    return LiveTable(resumable(identified, folder).foreachBatch(update), snapshots.read)
+    table = KeyedTable(readouts.sparkSession, f"{folder}/snapshot", [fleet.asset])
+    identified = clean_history(readouts, fleet).where(column(fleet.asset).isNotNull())
+    recent = _recent_readouts(identified, fleet, trend_depth(window) + 1)
+    return upserting(recent, table, folder, lambda rows: trend_snapshot(rows, fleet, window=window))
+
+
+def _recent_readouts(readouts: DataFrame, fleet: Fleet, count: int) -> DataFrame:
+    """In each batch, the last ``count`` readouts so far of every asset that the batch names."""
+    asset, order = fleet.asset, fleet.order
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop before the shuffle what cannot be among the last, so no asset crowds a task."""
+        for batch in batches:
+            batch = batch.sort_by([(name, "ascending") for name in (asset, *order)])
+            keep, assets = np.ones(len(batch), bool), batch[asset]
+            if len(batch) > count:
+                keep[:-count] = pc.not_equal(assets[:-count], assets[count:])
+            yield batch.filter(keep)
+
+    def position(readout: str) -> list[tuple]:
+        fields = json.loads(readout)
+        return [(name not in fields, fields.get(name)) for name in order]
+
+    def remember(
+        key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        recent = state.get[0] if state.exists else []
+        for frame in arrivals:
+            recent = sorted([*recent, *frame["readout"]], key=position)[-count:]
+        state.update((recent,))
+        yield pd.DataFrame({"readout": recent})
+
+    packed = readouts.mapInArrow(thin, readouts.schema).select(
+        column(asset).alias("asset"), F.to_json(F.struct("*"), _EXACT_TIMES).alias("readout")
+    )
+    remembered = packed.groupBy("asset").applyInPandasWithState(
+        remember, "readout string", "recent array<string>", "update", GroupStateTimeout.NoTimeout
+    )
+    unpacked = F.from_json("readout", readouts.schema, _EXACT_TIMES).alias("readout")
+    return remembered.select(unpacked).select("readout.*")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +17,8 @@ from assetlife import DRIVE
 from assetlife.plans import sql, streams
 from assetlife.sources import stored
 from assetlife.sources.tables import stream_table
-from assetlife.streaming.failures import live_horizon_samples
+from assetlife.streaming.failures import live_horizon_samples, live_weekly_failures
+from assetlife.streaming.snapshots import live_trend_snapshot
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
 STREAMED_TABLE = {
@@ -40,7 +43,7 @@ def crash_after_first_commit(patch: pytest.MonkeyPatch) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_shuffled_deliveries_with_a_crash_in_between(spark, awkward_tables, tmp_path, name):
+def test_shuffled_and_backdated_deliveries_with_a_crash(spark, awkward_tables, tmp_path, name):
     job, output = getattr(streams, name), str(tmp_path / "output")
     rows = pq.read_table(f"{awkward_tables}/{STREAMED_TABLE[name]}.parquet")
     inbox = tmp_path / "tables" / f"{STREAMED_TABLE[name]}.parquet"
@@ -50,6 +53,8 @@ def test_shuffled_deliveries_with_a_crash_in_between(spark, awkward_tables, tmp_
     bounds = [0, 0, len(rows) // 2, len(rows) * 4 // 5, len(rows)]
     for delivery, (start, end) in enumerate(zip(bounds, bounds[1:])):
         pq.write_table(rows.slice(start, end - start), inbox / f"{delivery}.parquet")
+        ever_older = time.time() - delivery * 30 * 24 * 3600
+        os.utime(inbox / f"{delivery}.parquet", (ever_older, ever_older))
         if delivery == 2:
             with pytest.MonkeyPatch.context() as patch:
                 crash_after_first_commit(patch)
@@ -60,6 +65,37 @@ def test_shuffled_deliveries_with_a_crash_in_between(spark, awkward_tables, tmp_
     assert_same_rows(result, run_sql(awkward_tables, sql.statement(name))[1])
 
 
+@pytest.mark.parametrize(
+    "keep_current",
+    [
+        live_trend_snapshot,
+        live_horizon_samples,
+        lambda reports, fleet, folder: live_weekly_failures(reports, fleet, "model", folder),
+    ],
+)
+def test_a_small_delivery_touches_little_state_and_no_stored_table(
+    spark, tmp_path, monkeypatch, keep_current
+):
+    def run(first: int, end: int) -> list[int]:
+        spark.range(first, end, numPartitions=1).selectExpr(
+            "id AS seq",
+            "string(id % 100) AS serial_number",
+            "date'2024-01-01' + int(id / 100 % 10) AS date",
+            "int(id BETWEEN 900 AND 999) AS failure",
+            "'m' AS model",
+            "id / 7 AS heat",
+        ).write.parquet(str(tmp_path / "reports.parquet"), mode="append")
+        reports = stream_table(spark, str(tmp_path), "reports")
+        live = keep_current(reports, DRIVE, str(tmp_path / "output"))
+        query = live.writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return [operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators]
+
+    monkeypatch.setattr(stored.VersionedFolder, "_scan", None)
+    assert sum(run(0, 1000)) >= 100
+    assert sum(run(1000, 1001)) <= 1
+
+
 def test_a_running_stream_labels_relabels_and_withdraws(spark, tmp_path):
     inbox = tmp_path / "reports.parquet"
     inbox.mkdir()
