@@ -21,7 +21,7 @@ from assetlife.operators.labels import label_changes
 from assetlife.operators.merging import ORIGIN
 from assetlife.plans._shared import asset_and_time
 from assetlife.sources import uploads
-from assetlife.sources.ingest import load_uploads, merge_lines
+from assetlife.sources.ingest import UploadStore, load_uploads, merge_loads
 from assetlife.sources.schemas import TRAIN
 from assetlife.sources.stored import KeyedTable
 from assetlife.sources.tables import FleetTables, read_table
@@ -133,8 +133,8 @@ def _merge_uploads(
 ) -> DataFrame:
     spark = initial.sparkSession
     folder = output_folder(spark, output)
-    table = KeyedTable(spark, f"{folder}/merged", key)
-    lines = load_uploads(delivered, layout, folder)
-    merged = merge_lines(table, initial.select(*layout.columns), lines)
+    table, store = KeyedTable(spark, f"{folder}/merged", key), UploadStore(spark, folder, layout)
+    store.load(delivered)
+    merged = merge_loads(table, initial.select(*layout.columns), store)
     values = [name for name in layout.columns if name not in key]
     return merged.select(*key, "action", "upload_id", *values)

@@ -49,14 +49,14 @@ class UploadStore(VersionedFolder):
         lines = parse_uploads(fresh, self.layout, spread=needs_spreading(uploads))
         return self._write(lines, number, "added", ["fate"])
 
-    def rows(self) -> DataFrame:
-        """The accepted lines, typed, each with its ``upload_id``, ``line_no`` and ``split``."""
+    def rows(self, since: int = 0) -> DataFrame:
+        """The accepted lines from load ``since`` on, typed, with their origin and ``split``."""
         types = {**_ORIGIN, "split": StringType()}
         for name, data_type in self.layout.columns.items():
             types[self.layout.stored_name(name)] = data_type
         if self.layout.or_last:
             types["source_column"] = StringType()
-        return self._part(LOADED, types, self.versions())
+        return self._part(LOADED, types, [load for load in self.versions() if load.number >= since])
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its ``reason``. A rejected file appears as its line 1."""
@@ -93,13 +93,15 @@ def load_uploads(uploads: DataFrame, layout: FileLayout, folder: str) -> DataFra
     return store.rows()
 
 
-def merge_lines(table: KeyedTable, initial: DataFrame, lines: DataFrame) -> DataFrame:
-    """Merge loaded lines into a stored table, which starts as ``initial``, and return it.
+def merge_loads(table: KeyedTable, initial: DataFrame, store: UploadStore) -> DataFrame:
+    """Merge a store's new loads into a stored table, which starts as ``initial``, and return it.
 
-    Rows carry an ``action`` and the ``upload_id`` and ``line_no`` of the line that last set them.
-    Merging the same lines again changes nothing.
+    Version ``n`` of the table holds the loads before ``n``, so no load is read a second time. Rows
+    carry an ``action`` and the ``upload_id`` and ``line_no`` of the line that last set them.
     """
     if not table.versions():
         table.upsert(as_merge_base(initial))
-    table.upsert(delivered_changes(table.read(), lines, table.key))
+    merged, loaded = table.versions()[-1].number, store.next_number()
+    if merged < loaded:
+        table.upsert(delivered_changes(table.read(), store.rows(since=merged), table.key), loaded)
     return table.read()

@@ -118,8 +118,8 @@ class AppendTable(VersionedFolder):
 class KeyedTable(VersionedFolder):
     """A table with one row per key, where null is a key like any other.
 
-    An upsert writes only the rows that change. After ``max_changes`` of them the next one writes
-    the whole table, which keeps reading cheap.
+    An upsert writes only the rows that change. To keep reading cheap, the one after ``max_changes``
+    of them gathers all changes so far, and rewrites the table once they are half its size.
     """
 
     def __init__(
@@ -146,10 +146,17 @@ class KeyedTable(VersionedFolder):
         if deletes is not None:
             removals = deletes.select(*map(column, self.key), F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(live) > self._max_changes:
-            self._write(self._apply(self.read(number), changes), number, "whole")
+        changes = changes.withColumn(_VERSION, F.lit(number).cast("long"))
+        if len(live) <= self._max_changes:
+            self._write(changes, number, "changes")
+            return
+
+        whole, earlier = self._scan(live[:1]), self._scan(live[1:])
+        gathered = last_row(earlier.unionByName(changes), self.key, [_VERSION])
+        if 2 * earlier.count() < whole.count():
+            self._write(gathered, number, "gathered")
         else:
-            self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")), number, "changes")
+            self._write(self._apply(whole, gathered), number, "whole")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version."""
@@ -160,23 +167,25 @@ class KeyedTable(VersionedFolder):
         changes = self._scan(live[1:])
         if len(live) > 2:
             changes = last_row(changes, self.key, [_VERSION])
-        return self._apply(whole, changes.drop(_VERSION))
+        return self._apply(whole, changes)
 
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a repeat of the last upsert needs any more."""
         versions = self.versions()
         needed = self._live_versions(versions[-1].number) if versions else []
-        return [old.folder for old in versions if needed and old.number < needed[0].number]
+        return [old.folder for old in versions[:-1] if old not in needed]
 
     def _live_versions(self, before: int | None) -> list[Version]:
         """The last whole copy and the changes since."""
-        versions = self.versions(before)
-        starts = [index for index, version in enumerate(versions) if version.kind == "whole"]
-        return versions[starts[-1] :] if starts else []
+        live: list[Version] = []
+        for version in self.versions(before):
+            kept = {"whole": 0, "gathered": 1}.get(version.kind, len(live))
+            live[kept:] = [version]
+        return live
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         aliases = [f"_key_{index}" for index in range(len(self.key))]
         changed = changes.select(*map(column, self.key)).toDF(*aliases)
         same_key = [column(name).eqNullSafe(F.col(alias)) for name, alias in zip(self.key, aliases)]
-        written = changes.where(~F.col(_DELETED)).drop(_DELETED)
+        written = changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
         return rows.join(changed, same_key, "left_anti").unionByName(written)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from assetlife import VEHICLE
 from assetlife.operators.trends import trend_names
 from assetlife.plans import features, ingestion, sql
-from assetlife.sources import stored
-from assetlife.sources.ingest import UploadStore, load_uploads, merge_lines
+from assetlife.sources import ingest, stored
+from assetlife.sources.ingest import UploadStore, merge_loads
 from assetlife.sources.stored import AppendTable, KeyedTable
 from assetlife.sources.uploads import DRIVE_ID_FILES, needs_spreading, parse_uploads
 from assetlife.workspace import output_folder, shared_folder
@@ -54,6 +54,19 @@ def test_upserts_and_deletes_across_whole_rewrites(spark, tmp_path):
     assert keyed.superseded() == [version.folder for version in keyed.versions()[:6]]
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    expected = {str(number): 0 for number in range(100)}
+    keyed.upsert(pairs(spark, **expected))
+    for step in range(1, 7):
+        expected["0"] = step
+        del expected[str(step)]
+        keyed.upsert(pairs(spark, **{"0": step}), deletes=pairs(spark, **{str(step): 0}))
+    assert_same_rows(keyed.read(), expected.items())
+    assert [version.kind for version in keyed.versions()].count("whole") == 1
+    assert keyed.superseded() == [version.folder for version in keyed.versions()[1:5]]
+
+
 def test_rejected_files_and_lines_are_kept_with_a_reason(spark, tmp_path):
     # Made-up files with deliberate defects.
     bodies = {1: "id,serial_number\n1,a\n\n2,b,c\nx,d\n3\n", 2: "id\n1\n", 3: None}
@@ -95,13 +108,33 @@ def test_a_huge_upload_is_parsed_whole_by_several_tasks(spark, tmp_path):
 def test_an_older_upload_that_arrives_late_does_not_win(spark, tmp_path):
     initial = table(spark, [(1, "old"), (2, "old")], "id long, serial_number string")
     merged = KeyedTable(spark, str(tmp_path / "merged"), ["id"])
+    store = UploadStore(spark, str(tmp_path), DRIVE_ID_FILES)
     for bodies in ({9: "id,serial_number\n1,new\n3,new"}, {5: "id,serial_number\n1,late\n4,late"}):
-        lines = load_uploads(id_files(spark, bodies), DRIVE_ID_FILES, str(tmp_path))
-        result = merge_lines(merged, initial, lines).select("id", "serial_number", "action")
+        store.load(id_files(spark, bodies))
+        result = merge_loads(merged, initial, store).select("id", "serial_number", "action")
     expected = [(1, "new", "updated"), (2, "old", "kept"), (3, "new", "inserted")]
     assert_same_rows(result, [*expected, (4, "late", "inserted")])
 
 
+def test_a_merge_reads_and_writes_only_what_is_new(spark, tmp_path, monkeypatch):
+    initial = table(spark, [(n, "old") for n in range(100)], "id long, serial_number string")
+    merged = KeyedTable(spark, str(tmp_path / "merged"), ["id"])
+    store, offered = UploadStore(spark, str(tmp_path), DRIVE_ID_FILES), []
+    delivered_changes = ingest.delivered_changes
+
+    def watched(current, lines, key):
+        offered.append(sorted(row.id for row in lines.collect()))
+        return delivered_changes(current, lines, key)
+
+    monkeypatch.setattr(ingest, "delivered_changes", watched)
+    for uploads in ([1, 2], [3], []):
+        for upload in uploads:
+            store.load(id_files(spark, {upload: f"id,serial_number\n{upload},new"}))
+        result = merge_loads(merged, initial, store)
+    assert offered == [[1, 2], [3]] and result.where("action = 'updated'").count() == 3
+    assert spark.read.parquet(merged.versions()[-1].folder).count() == 1
+
+
 @pytest.mark.parametrize("name", ["ingest_vehicle_readouts", "drive_history_upsert"])
 def test_a_job_can_be_stopped_at_every_step_and_repeated(spark, awkward_tables, tmp_path, name):
     job, touch, crashed = getattr(ingestion, name), stored.touch, set()
