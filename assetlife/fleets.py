@@ -11,6 +11,9 @@ from dataclasses import dataclass, replace
 CANONICAL_ASSET = "Asset_ID"
 CANONICAL_TIME = "time"
 
+# What the results of the jobs call the asset.
+RESULT_ASSET = "asset_id"
+
 
 @dataclass(frozen=True)
 class Histogram:

@@ -1,6 +1,6 @@
 """Deciding what each column is for.
 
-The schema is open: any column that is not a key, an outcome or bookkeeping is a feature.
+The schema is open: any column that is not a key or an outcome is a feature.
 """
 
 from __future__ import annotations
@@ -12,26 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
-from assetlife.fleets import Fleet
+from assetlife.fleets import Fleet, StudyOutcome
 from assetlife.functions.values import column
 from assetlife.operators.frames import mask_missing, require_columns
 
-# Columns that identify a row or are derived from its outcome. A model must never see them.
-BOOKKEEPING = (
-    "split",
-    "id",
-    "upload_id",
-    "line_no",
-    "action",
-    "week_start",
-    "failure_date",
-    "days_to_failure",
-    "rul",
-    "label",
-    "weight",
-    "fold",
-    "prediction",
-)
+# What training adds to its samples goes by private names, so that any other name can be a feature.
+WEIGHT, FOLD = "_weight", "_fold"
 
 DEFAULT_TREND_COUNT = 5
 SUPPLIED_CLASS = "class_label"
@@ -49,6 +35,17 @@ class FeatureColumns:
         return [column(name) for name in rows.columns if name in self.numeric + self.categorical]
 
 
+def key_columns(fleet: Fleet) -> list[str]:
+    """The columns that identify a readout."""
+    return [fleet.asset, *fleet.order, "split"]
+
+
+def outcome_columns(fleet: Fleet) -> list[str]:
+    """The columns that tell the outcome, given or worked out. A model must never see them."""
+    life = ["rul"] if isinstance(fleet.outcome, StudyOutcome) else ["failure_date", "days_to_failure"]
+    return [*fleet.outcome_columns, *life, "label"]
+
+
 def feature_columns(rows: DataFrame, fleet: Fleet) -> FeatureColumns:
     """Sort the features into numbers and text. One of another type, such as a date, is refused."""
     features = FeatureColumns([], [])
@@ -89,15 +86,17 @@ def drop_empty_columns(train: DataFrame, *others: DataFrame) -> list[DataFrame]:
     return [rows.drop(*empty) for rows in (train, *others)]
 
 
-def supplied_labels(labels: DataFrame, key: str, preferred: str = SUPPLIED_CLASS) -> DataFrame:
-    """Reduce a label table to ``key`` and ``label``: the ``preferred`` column, else the last."""
+def supplied_labels(
+    labels: DataFrame, key: str, preferred: str = SUPPLIED_CLASS, within: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce a label table to its keys and ``label``: the ``preferred`` column, else the last."""
     require_columns(labels, [key])
-    source = preferred if preferred in labels.columns else labels.columns[-1]
-    return labels.select(column(key), column(source).cast("int").alias("label"))
+    source = preferred if preferred in labels.columns else labels.drop(*within).columns[-1]
+    return labels.select(column(key), column(source).cast("int").alias("label"), *within)
 
 
 def _feature_fields(rows: DataFrame, fleet: Fleet) -> list[StructField]:
-    excluded = {fleet.asset, *fleet.order, *fleet.outcome_columns, *BOOKKEEPING}
+    excluded = {*key_columns(fleet), *outcome_columns(fleet), WEIGHT, FOLD}
     return [field for field in rows.schema if field.name not in excluded]
 
 

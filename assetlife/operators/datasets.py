@@ -16,7 +16,7 @@ from assetlife.functions.values import column
 from assetlife.operators.frames import mask_missing
 from assetlife.operators.histograms import add_histogram_centers
 from assetlife.operators.history import latest_readouts
-from assetlife.operators.joins import attach, look_up
+from assetlife.operators.joins import attach, look_up, look_up_in_split
 from assetlife.operators.labels import add_label, failure_dates
 from assetlife.operators.sequences import last_row
 from assetlife.operators.trends import DEFAULT_WINDOW, add_trends, latest_trends
@@ -27,7 +27,7 @@ def snapshot(
     readouts: DataFrame, fleet: Fleet, *sides: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """The latest readout of each asset that all the side tables know, with their columns."""
-    return _attach_all(latest_readouts(readouts, fleet, within), fleet, sides)
+    return attach_all(latest_readouts(readouts, fleet, within), fleet, sides)
 
 
 def trend_snapshot(
@@ -39,7 +39,7 @@ def trend_snapshot(
 ) -> DataFrame:
     """Like ``snapshot``, with the trends of each history and the fleet's histogram centres."""
     latest = latest_trends(readouts, fleet, sensors, window)
-    return _attach_all(add_histogram_centers(latest, *fleet.histograms), fleet, sides)
+    return attach_all(add_histogram_centers(latest, *fleet.histograms), fleet, sides)
 
 
 def labelled_trend_snapshot(
@@ -55,6 +55,11 @@ def labelled_trend_snapshot(
     from its own readouts, and its survivors are kept.
     """
     latest = trend_snapshot(readouts, fleet, *sides, sensors=sensors, window=window)
+    return label_snapshot(latest, readouts, fleet)
+
+
+def label_snapshot(latest: DataFrame, readouts: DataFrame, fleet: Fleet) -> DataFrame:
+    """Add remaining life and class, from the outcome in ``latest`` or the failures in ``readouts``."""
     if isinstance(fleet.outcome, FailureFlag):
         latest = attach(latest, failure_dates(readouts, fleet), fleet.asset, "left")
     return add_label(latest, fleet)
@@ -67,15 +72,16 @@ def trend_history(readouts: DataFrame, fleet: Fleet, side: DataFrame) -> DataFra
 
 
 def bridge_labels(ids: DataFrame, labels: DataFrame) -> DataFrame:
-    """Carry the labels of evaluation cases over to assets: one row per labelled ``id``."""
-    return attach(ids, labels, "id")
+    """Carry the labels of evaluation cases over to assets: a row per labelled ``id`` of a split."""
+    return look_up_in_split(ids, labels, "id")
 
 
 def case_snapshot(
     readouts: DataFrame, fleet: Fleet, cases: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Give each evaluation case the latest readout of its asset. Many cases may share an asset."""
-    return look_up(cases, materialize(latest_readouts(readouts, fleet, within)), fleet.asset)
+    latest = materialize(latest_readouts(readouts, fleet, within))
+    return look_up_in_split(cases, latest, fleet.asset)
 
 
 def weekly_snapshots(readouts: DataFrame, fleet: Fleet, sensors: Sequence[str]) -> DataFrame:
@@ -94,7 +100,8 @@ def weekly_snapshots(readouts: DataFrame, fleet: Fleet, sensors: Sequence[str])
     return last_row(weeks, [fleet.asset, "week_start"], fleet.order)
 
 
-def _attach_all(latest: DataFrame, fleet: Fleet, sides: Sequence[DataFrame]) -> DataFrame:
+def attach_all(latest: DataFrame, fleet: Fleet, sides: Sequence[DataFrame]) -> DataFrame:
+    """Join side tables to one row per asset, keeping the assets that all of them know."""
     for side in sides:
         latest = attach(latest, mask_missing(side), fleet.asset)
     return latest

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from assetlife.fleets import Fleet
 from assetlife.functions.values import column
-from assetlife.operators.history import clean_history, one_readout_per_time
+from assetlife.operators.history import RECENCY, clean_history, one_readout_per_time
 from assetlife.operators.quantiles import summarize
-from assetlife.operators.sequences import LAST_PRESENT, accumulate, ordered_window
+from assetlife.operators.sequences import LAST_PRESENT, accumulate, last_rows, ordered_window
 
 
 def sensor_means(readouts: DataFrame, sensors: Sequence[str]) -> dict[str, float]:
@@ -44,6 +44,20 @@ def forward_fill(
     return history.withColumns(filled).drop(*carried.values())
 
 
+def rows_behind_latest(
+    readouts: DataFrame, fleet: Fleet, sensors: Sequence[str], count: int
+) -> DataFrame:
+    """Few readouts whose ``forward_fill`` ends in the same ``count`` rows per asset as that of all.
+
+    Those rows take their values from the last ``count`` readouts in which a sensor is present. The
+    last ``count`` of each pattern of gaps include them, and tasks pick these before the shuffle.
+    """
+    gaps = F.array(*(column(name).isNull() for name in sensors))
+    marked = clean_history(readouts, fleet).withColumn("_gaps", F.xxhash64(gaps))
+    needed = last_rows(marked, [fleet.asset, "_gaps"], fleet.order, count, RECENCY)
+    return needed.drop("_gaps", RECENCY)
+
+
 def fill_calendar(readouts: DataFrame, fleet: Fleet, sensors: Sequence[str]) -> DataFrame:
     """One row per asset and day from its first date to its last, with the last known values.
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlife.functions.values import column
+from assetlife.operators.columns import FOLD
 from assetlife.operators.joins import look_up
 from assetlife.operators.sequences import SUM, accumulate
 from assetlife.workspace import materialize
 
 
 def deal_folds(assets: DataFrame, asset: str, stratum: str, folds: int) -> DataFrame:
-    """Add a ``fold`` to a table of one row per asset. Within a stratum, sizes differ by at most 1.
+    """Add a ``FOLD`` to a table of one row per asset. Within a stratum, sizes differ by at most 1.
 
     Assets are dealt out like cards, in the order of a hash of their id. The result therefore does
     not depend on the order of the rows or on their layout in files.
@@ -22,11 +23,11 @@ def deal_folds(assets: DataFrame, asset: str, stratum: str, folds: int) -> DataF
     deck = materialize(assets.withColumn("_hash", F.xxhash64(column(asset))))
     dealt = accumulate(deck, stratum, ["_hash", asset], SUM, {"_turn": F.lit(1)})
     fold = ((F.col("_turn") - 1) % folds).cast("int")
-    return dealt.withColumn("fold", fold).drop("_hash", "_turn")
+    return dealt.withColumn(FOLD, fold).drop("_hash", "_turn")
 
 
-def add_asset_folds(samples: DataFrame, asset: str, folds: int) -> DataFrame:
-    """Give all labelled samples of an asset one ``fold``, stratified by its most urgent class."""
-    assets = samples.groupBy(column(asset)).agg(F.max("label").alias("_stratum"))
+def add_asset_folds(rows: DataFrame, asset: str, folds: int) -> DataFrame:
+    """Give all rows of an asset one ``FOLD``. The folds differ by at most one asset in size."""
+    assets = rows.select(column(asset)).distinct().withColumn("_stratum", F.lit(0))
     dealt = deal_folds(assets, asset, "_stratum", folds).drop("_stratum")
-    return look_up(samples, materialize(dealt), asset)
+    return look_up(rows, materialize(dealt), asset)

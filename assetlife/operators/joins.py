@@ -54,6 +54,17 @@ def look_up(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> D
     return spread.join(repeated, [key, _SALT], how).drop(_SALT, _SHARES)
 
 
+def look_up_in_split(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """An inner ``look_up`` in which, if both tables have a ``split``, that must match too."""
+    if "split" not in set(rows.columns) & set(side.columns):
+        return look_up(rows, side, key)
+    require_columns(rows, [key])
+    require_columns(side, [key])
+    scoped = F.when(column(key).isNotNull(), F.struct("split", column(key)))
+    side = side.withColumn("_scoped", scoped).drop("split", key)
+    return look_up(rows.withColumn("_scoped", scoped), side, "_scoped").drop("_scoped")
+
+
 def rows_with_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key is also among the changes. Both have one row per key.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from assetlife.fleets import FailureFlag, Fleet, StudyOutcome
 from assetlife.functions.life import censored_life, days_between, urgency_class
 from assetlife.functions.values import column
+from assetlife.operators.columns import WEIGHT
 from assetlife.operators.frames import mask_missing, move_to_front, require_columns
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
@@ -155,9 +156,9 @@ def class_balance(labelled: DataFrame, asset: str, by: Sequence[str]) -> DataFra
 
 
 def add_balanced_weights(samples: DataFrame, fleet: Fleet) -> DataFrame:
-    """Add a ``weight`` under which every class that occurs counts equally. The mean weight is 1."""
+    """Add a ``WEIGHT`` under which every class that occurs counts equally. The mean weight is 1."""
     label = F.col("label")
     counts = samples.agg(*(F.count_if(label == value) for value in fleet.classes)).first()
     occurring = sum(count > 0 for count in counts)
     weights = [sum(counts) / (occurring * count) if count else 0.0 for count in counts]
-    return samples.withColumn("weight", F.get(F.lit(weights), label))
+    return samples.withColumn(WEIGHT, F.get(F.lit(weights), label))

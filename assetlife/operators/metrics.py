@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assetlife.fleets import Fleet, get_fleet
 from assetlife.functions.costs import CostMatrix, matrix_cell, prediction_cost
 from assetlife.functions.values import column
-from assetlife.operators.joins import look_up
+from assetlife.operators.joins import look_up, look_up_in_split
 from assetlife.operators.sequences import add_sum_before
 from assetlife.workspace import materialize
 
@@ -28,7 +28,7 @@ BASELINE_CLASS = 0
 
 def pair_with_truth(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each prediction the ``label`` of its ``id``. Those without one drop out."""
-    return look_up(predictions, labels, "id")
+    return look_up_in_split(predictions, labels, "id")
 
 
 def predict_constant(rows: DataFrame, prediction: int = BASELINE_CLASS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from assetlife.fleets import CANONICAL_ASSET, CANONICAL_TIME, Fleet
+from assetlife.fleets import CANONICAL_ASSET, CANONICAL_TIME, RESULT_ASSET, Fleet
 from assetlife.operators.frames import require_columns
 
 
@@ -26,8 +26,9 @@ def from_canonical(rows: DataFrame, fleet: Fleet) -> DataFrame:
 
 
 def ensure_native(rows: DataFrame, fleet: Fleet) -> DataFrame:
-    """Give each key the fleet's own name, whether it arrives under that or the canonical one."""
-    return _rename_where_needed(rows, {CANONICAL_ASSET: fleet.asset, CANONICAL_TIME: fleet.time})
+    """Give each key the fleet's own name, be it under that, the canonical one or a result's."""
+    asset = CANONICAL_ASSET if RESULT_ASSET not in rows.columns else RESULT_ASSET
+    return _rename_where_needed(rows, {asset: fleet.asset, CANONICAL_TIME: fleet.time})
 
 
 def _rename_where_needed(rows: DataFrame, renames: dict[str, str]) -> DataFrame:

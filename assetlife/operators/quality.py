@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from assetlife.fleets import Fleet
 from assetlife.functions.values import column
-from assetlife.operators.columns import BOOKKEEPING, trend_columns
+from assetlife.operators.columns import key_columns, outcome_columns, trend_columns
 from assetlife.operators.frames import limit_tasks, mask_missing, require_columns
 
 # Sketches of 2^14 registers estimate distinct values with a standard error of 0.8%.
@@ -59,8 +59,8 @@ def column_roles(readouts: DataFrame, fleet: Fleet, is_train: Column) -> DataFra
 
     name = F.col("column_name")
     role = (
-        F.when(name.isin(fleet.asset, *fleet.order, *BOOKKEEPING), "key")
-        .when(name.isin(*fleet.outcome_columns), "outcome")
+        F.when(name.isin(key_columns(fleet)), "key")
+        .when(name.isin(outcome_columns(fleet)), "outcome")
         .when(F.col("train_values") == 0, "empty")
         .when(F.col("data_type") == "string", "categorical")
         .otherwise("numeric")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.concurrency import map_concurrently
-from assetlife.fleets import FLEETS, Fleet
+from assetlife.fleets import CANONICAL_TIME, FLEETS, RESULT_ASSET, Fleet
 from assetlife.functions.values import column
 from assetlife.operators.datasets import case_snapshot, snapshot
 from assetlife.operators.frames import union_tagged
@@ -25,7 +25,7 @@ LARGE_FOREST = 200
 
 def asset_and_time(fleet: Fleet) -> list[Column]:
     """The fleet's keys under the names that results of any fleet share."""
-    return [column(fleet.asset).alias("asset_id"), column(fleet.time).alias("time")]
+    return [column(fleet.asset).alias(RESULT_ASSET), column(fleet.time).alias(CANONICAL_TIME)]
 
 
 def for_both_fleets(

@@ -15,6 +15,7 @@ from assetlife.operators.histograms import add_histogram_centers, add_histogram_
 from assetlife.operators.history import split_newest
 from assetlife.operators.trends import DEFAULT_WINDOW, add_trends, trend_changes, trend_names
 from assetlife.plans._shared import asset_and_time
+from assetlife.sources.csv_files import is_numbered_by_reader
 from assetlife.sources.schemas import TRAIN
 from assetlife.sources.stored import KeyedTable
 from assetlife.sources.tables import FleetTables
@@ -79,7 +80,8 @@ def vehicle_trend_refresh(
     """Bring the table ``<output>/trends`` up to date, and return the rows that changed.
 
     The first run builds it from the older nine tenths of the vehicle readouts and merges in the
-    newest tenth. A later run merges in whatever has arrived since, which may be nothing.
+    newest tenth. A later run merges in whatever has arrived since, which may be nothing. It
+    tells that by ``seq``, and so refuses CSV files that bring no such column of their own.
     """
     sensors = VEHICLE.trend_columns
     readouts = (
@@ -90,6 +92,8 @@ def vehicle_trend_refresh(
     )
     table = KeyedTable(spark, f"{output_folder(spark, output)}/trends", ["seq"])
     if table.versions():
+        if is_numbered_by_reader(readouts, "seq"):
+            raise ValueError("new readouts cannot be told from stored ones without their own seq")
         last = table.read().agg(F.max("seq")).first()[0]
         arrivals = readouts if last is None else readouts.where(F.col("seq") > last)
     else:

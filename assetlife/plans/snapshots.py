@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from assetlife.fleets import DRIVE, VEHICLE, Fleet
 from assetlife.functions.values import column
 from assetlife.operators.datasets import labelled_trend_snapshot, weekly_snapshots
-from assetlife.operators.filling import forward_fill, sensor_means
+from assetlife.operators.filling import forward_fill, rows_behind_latest, sensor_means
 from assetlife.operators.frames import move_to_front
 from assetlife.operators.history import latest_readouts
-from assetlife.operators.trends import latest_trends, trend_names
+from assetlife.operators.trends import DEFAULT_WINDOW, latest_trends, trend_names
 from assetlife.plans._shared import asset_and_time
 from assetlife.sources.schemas import TRAIN
 from assetlife.sources.tables import FleetTables, read_table
+from assetlife.workspace import materialize
 
 
 def vehicle_latest_readout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def vehicle_all_sensor_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     sensors = tables.sensors()
     means = sensor_means(tables.readouts(TRAIN), sensors)
     identified = tables.readouts().where(column(VEHICLE.asset).isNotNull())
-    filled = forward_fill(identified, VEHICLE, sensors, means)
-    latest = latest_trends(filled, VEHICLE, sensors)
+    needed = materialize(rows_behind_latest(identified, VEHICLE, sensors, DEFAULT_WINDOW))
+    latest = latest_trends(forward_fill(needed, VEHICLE, sensors, means), VEHICLE, sensors)
     return latest.select(*asset_and_time(VEHICLE), "seq", *trend_names(sensors))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, VEHICLE
-from assetlife.operators.columns import feature_columns
+from assetlife.operators.columns import FOLD, WEIGHT, feature_columns
 from assetlife.operators.folds import deal_folds
 from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, add_balanced_weights, class_counts
 from assetlife.plans._shared import drive_cases, drive_samples, vehicle_cases, vehicle_samples
@@ -54,14 +54,14 @@ def drive_horizon_training_set(
 def drive_evaluation_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest report of each validation and test drive, labelled through its case id."""
     cases = drive_cases(FleetTables(spark, sf_dir, DRIVE))
-    features = feature_columns(cases, DRIVE).in_order_of(cases)
+    features = feature_columns(cases.drop("id"), DRIVE).in_order_of(cases)
     return cases.select("split", "id", DRIVE.asset, DRIVE.time, *features, "label")
 
 
 def drive_balanced_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A weight for each drive training sample under which all urgency classes count equally."""
     weighted = add_balanced_weights(drive_samples(FleetTables(spark, sf_dir, DRIVE)), DRIVE)
-    return weighted.select("seq", DRIVE.asset, "label", "weight")
+    return weighted.select("seq", DRIVE.asset, "label", F.col(WEIGHT).alias("weight"))
 
 
 def drive_asset_folds(spark: SparkSession, sf_dir: str, *, folds: int = 5) -> DataFrame:
@@ -75,4 +75,4 @@ def drive_asset_folds(spark: SparkSession, sf_dir: str, *, folds: int = 5) -> Da
             F.bool_or(F.col(DRIVE.outcome.flag).eqNullSafe(1)).alias("failed"),
         )
     )
-    return deal_folds(drives, DRIVE.asset, "failed", folds)
+    return deal_folds(drives, DRIVE.asset, "failed", folds).withColumnRenamed(FOLD, "fold")

@@ -8,9 +8,10 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
-from assetlife.functions.csv_text import NULL_TOKENS, narrowest_type, null_if_token
+from assetlife.concurrency import map_concurrently
+from assetlife.functions.csv_text import narrowest_type, split_fields
 from assetlife.functions.values import column, quoted
 from assetlife.sources.files import mark_text_rows, number_rows
 from assetlife.workspace import materialize
@@ -18,6 +19,18 @@ from assetlife.workspace import materialize
 # If true, quoted fields of input files may hold line ends. Each file is then read by one task.
 MULTILINE_SETTING = "spark.assetlife.multilineCsv"
 
+# The column in which ``sift_csv_files`` says what is wrong with a line.
+DEFECT = "_defect"
+
+# How spreadsheets, C libraries and data-frame tools write a missing value.
+MISSING_SPELLINGS = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "null", "NULL", "None"),
+    *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+_SURPLUS = "more fields than the header"
+_NUMBERED = "numbered_by_reader"
+
 # Quotes inside a field are doubled, and spaces around a field belong to it.
 _DIALECT = {
     "header": True,
@@ -37,7 +50,10 @@ def read_csv(
     types: Mapping[str, DataType] | None = None,
     arrival: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that share one header, treating ``NA``, ``null`` and the like as missing.
+    """Read CSV files that share one header, treating the ``MISSING_SPELLINGS`` as missing.
+
+    A line with more fields than the header fails the job, since its values may have shifted into
+    the wrong columns. The fields that a short line lacks are missing.
 
     Args:
         types: The types of known columns, by name. A value that does not fit fails the job. Other
@@ -47,10 +63,31 @@ def read_csv(
     return typed_table([scan_csv(spark, path)], types or {}, arrival)
 
 
+def sift_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    types: Mapping[str, DataType],
+    required: Sequence[str] = (),
+    arrival: str | None = None,
+) -> DataFrame:
+    """Like ``read_csv`` for paths that each have their own header, but no line fails the job.
+
+    Column ``DEFECT`` is null for a good line. For any other it gives the first reason to set the
+    line aside: a ``required`` column that its file lacks, surplus fields, or an unreadable value.
+    """
+    scans = []
+    for scan in map_concurrently(spark, partial(_marked_scan, spark), paths):
+        absent = [name for name in required if name not in scan.columns]
+        surplus = F.when(F.col(DEFECT).isNotNull(), _SURPLUS)
+        scans.append(scan.withColumn(DEFECT, F.lit(f"no column {absent[0]}") if absent else surplus))
+    return typed_table(scans, types, arrival)
+
+
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """The first step of ``read_csv``, which leaves every column as text."""
-    multiline = spark.conf.get(MULTILINE_SETTING, "false")
-    return spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
+    marked = _marked_scan(spark, path)
+    complaint = F.raise_error(F.concat(F.lit(f"{_SURPLUS} in {path}, "), DEFECT))
+    return marked.where(F.when(F.col(DEFECT).isNull(), True).otherwise(complaint)).drop(DEFECT)
 
 
 def typed_table(
@@ -61,7 +98,13 @@ def typed_table(
     if arrival is None or all(arrival in scan.columns for scan in scans):
         return _apply_types(reduce(union, scans), types)
     marked = reduce(union, (mark_text_rows(scan).drop(arrival) for scan in scans))
-    return number_rows(materialize(_apply_types(marked, types)), arrival)
+    numbered = number_rows(materialize(_apply_types(marked, types)), arrival)
+    return numbered.withMetadata(arrival, {_NUMBERED: True})
+
+
+def is_numbered_by_reader(rows: DataFrame, arrival: str) -> bool:
+    """Whether ``arrival`` came from the order of the lines, and so changes when a file grows."""
+    return _NUMBERED in rows.schema[arrival].metadata
 
 
 def write_csv(
@@ -93,17 +136,45 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     )
 
 
+def _marked_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text, and in ``DEFECT`` a note on each line with surplus fields."""
+    multiline = spark.conf.get(MULTILINE_SETTING, "false")
+    # A parser that skips the columns that a job does not need would overlook surplus fields.
+    options = {**_DIALECT, "enforceSchema": False, "multiLine": multiline, "columnPruning": False}
+    header = spark.read.options(**options).csv(path).schema.fields
+    schema = StructType([*header, StructField(DEFECT, StringType())])
+    rows = spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord=DEFECT)
+    # Spark refuses to scan for malformed lines alone, so the note has the first column too.
+    note = F.concat(F.format_string("at %s: ", column(header[0].name)), DEFECT)
+    return rows.withColumn(DEFECT, F.when(F.size(split_fields(F.col(DEFECT))) > len(header), note))
+
+
 def _apply_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    known = {**_infer_types(rows, [name for name in texts if name not in types]), **types}
-    return rows.withColumns({name: _read(name, known[name]) for name in texts})
+    """An unreadable value is noted in ``DEFECT`` if there is that column, or else is refused."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name != DEFECT]
+    sound = rows.where(F.col(DEFECT).isNull()) if DEFECT in rows.columns else rows
+    known = {**types, **_infer_types(sound, [name for name in texts if name not in types])}
+    known = {name: data_type for name, data_type in known.items() if name in texts}
+    values = {name: _read(name, data_type) for name, data_type in known.items()}
+    if DEFECT in rows.columns:
+        reasons = [
+            F.when(_is_present(quoted(name)) & value.isNull(), f"unreadable {name}")
+            for name, value in values.items()
+        ]
+        return rows.withColumns({**values, DEFECT: F.coalesce(DEFECT, *reasons)})
+    for name, data_type in known.items():
+        complaint = F.lit(f"column {name} cannot be read as {data_type.simpleString()}: ")
+        refusal = F.raise_error(F.concat(complaint, column(name)))
+        values[name] = F.coalesce(values[name], F.when(_is_present(quoted(name)), refusal))
+    return rows.withColumns(values)
 
 
 def _infer_types(rows: DataFrame, names: list[str]) -> dict[str, DataType]:
     if not names:
         return {}
     fields = rows.select(F.posexplode(F.array(*map(column, names))).alias("index", "field"))
-    found = fields.groupBy("index").agg(narrowest_type(null_if_token(F.col("field")), _try_read))
+    present = F.when(_is_present("field"), F.col("field"))
+    found = fields.groupBy("index").agg(narrowest_type(present, _try_read))
     return {names[index]: DataType.fromDDL(data_type) for index, data_type in found.collect()}
 
 
@@ -113,12 +184,15 @@ def _try_read(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(data_type))
 
 
+def _is_present(text: str) -> Column:
+    return F.expr(f"{text} NOT IN {MISSING_SPELLINGS}")
+
+
 def _read(name: str, data_type: DataType) -> Column:
-    text, wanted = quoted(name), data_type.simpleString()
-    is_present = F.expr(f"{text} NOT IN {NULL_TOKENS}")
+    """The value, or null if it is missing or unreadable."""
+    text = quoted(name)
     if isinstance(data_type, IntegralType):
         # Tools without nullable integers write a whole number as 1.0 once its column has a gap.
         text = f"regexp_replace({text}, '[.]0*$', '')"
-    complaint = F.concat(F.lit(f"column {name} cannot be read as {wanted}: "), column(name))
-    value = F.coalesce(F.expr(f"try_cast({text} AS {wanted})"), F.raise_error(complaint))
-    return F.when(is_present, value)
+    value = F.expr(f"try_cast({text} AS {data_type.simpleString()})")
+    return F.when(_is_present(quoted(name)), value)

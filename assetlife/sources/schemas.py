@@ -68,7 +68,8 @@ TABLE_TYPES: dict[str, ColumnTypes] = {
     "vehicle_labels": {"vehicle_id": LongType(), "class_label": IntegerType()},
     "vehicle_submissions": _SUBMISSION,
     "drive_readouts": {**_ARRIVAL, **DRIVE_READOUT},
-    "drive_ids": DRIVE_ID,
-    "drive_labels": CASE_LABEL,
+    # Case ids may start again in every split. Where these two tables have a split, it counts.
+    "drive_ids": {"split": StringType(), **DRIVE_ID},
+    "drive_labels": {"split": StringType(), **CASE_LABEL},
     "drive_submissions": _SUBMISSION,
 }

@@ -14,12 +14,14 @@ from assetlife.functions.values import column
 from assetlife.operators.columns import feature_columns, sensor_columns, supplied_labels
 from assetlife.operators.datasets import bridge_labels
 from assetlife.operators.frames import require_columns
+from assetlife.operators.joins import look_up_in_split
 from assetlife.operators.naming import ensure_native
 from assetlife.settings import FILES_PER_BATCH
 from assetlife.sources.csv_files import read_csv
 from assetlife.sources.files import escape_glob, exists, is_folder
 from assetlife.sources.schemas import TABLE_TYPES
 from assetlife.sources.split_files import read_split_files
+from assetlife.workspace import materialize
 
 # Spark skips files that are this much older than the newest, by default a week.
 _ANY_FILE_AGE = "365000d"
@@ -109,25 +111,38 @@ class FleetTables:
         """The tables that complete a training sample: further features, and the outcome."""
         return self.feature_sides() + ([self.outcomes()] if self._is_study else [])
 
+    def case_ids(self) -> DataFrame:
+        """The asset of each evaluation case ``id``, with its ``split`` if the table has one."""
+        names = ["id", self.fleet.asset]
+        require_columns(self.raw("ids"), names)
+        return self.raw("ids").select(*map(column, names), *self._split_of("ids"))
+
     def case_labels(self) -> DataFrame:
-        """The supplied true ``label`` of each evaluation case ``id``."""
+        """The supplied true ``label`` of each evaluation case ``id``, likewise with ``split``."""
         if self._is_study:
             return self.asset_labels().withColumnRenamed(self.fleet.asset, "id")
-        return supplied_labels(self.raw("labels"), "id", preferred="label")
+        return supplied_labels(self.raw("labels"), "id", "label", self._split_of("labels"))
 
     def asset_labels(self) -> DataFrame:
         """The supplied true ``label`` by asset. Where cases have ids of their own, with ``id``."""
         if self._is_study:
             return supplied_labels(self.raw("labels"), self.fleet.asset)
-        require_columns(self.raw("ids"), ["id", self.fleet.asset])
-        ids = self.raw("ids").select("id", column(self.fleet.asset))
-        return bridge_labels(ids, self.case_labels())
+        return bridge_labels(self.case_ids(), self.case_labels())
+
+    def as_cases(self, assets: DataFrame) -> DataFrame:
+        """A row for each evaluation case of the assets, with the ``id`` that a submission needs."""
+        if self._is_study:
+            return assets.withColumn("id", column(self.fleet.asset))
+        return look_up_in_split(self.case_ids(), materialize(assets), self.fleet.asset)
 
     def submissions(self) -> DataFrame:
         """The classes that outside models handed in, as ``prediction``."""
         require_columns(self.raw("submissions"), ["model_name", "id", "label"])
         return self.raw("submissions").withColumnRenamed("label", "prediction")
 
+    def _split_of(self, kind: str) -> list[str]:
+        return ["split"] if "split" in self.raw(kind).columns else []
+
     @property
     def _is_study(self) -> bool:
         return isinstance(self.fleet.outcome, StudyOutcome)

@@ -58,9 +58,10 @@ def test_absent_keys_are_refused(spark, tiny_tables):
 
 
 def test_any_further_column_is_a_feature_but_no_key_or_outcome_is(spark):
-    known = ["seq", "serial_number", "date", "failure", "days_to_failure", "id", "label", "weight"]
-    rows = with_columns(spark, *known, "novel").selectExpr("*", "'x' AS rack", "true AS sealed")
-    assert feature_columns(rows, DRIVE) == FeatureColumns(["novel", "sealed"], ["rack"])
+    known = ["seq", "split", "serial_number", "date", "failure", "days_to_failure", "label"]
+    novel = ["weight", "action", "fold", "id"]
+    rows = with_columns(spark, *known, *novel).selectExpr("*", "'x' AS rack", "true AS sealed")
+    assert feature_columns(rows, DRIVE) == FeatureColumns([*novel, "sealed"], ["rack"])
     with pytest.raises(ValueError, match="bought"):
         feature_columns(rows.selectExpr("*", "current_date() AS bought"), DRIVE)
 

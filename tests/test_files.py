@@ -13,9 +13,26 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.types import DateType, IntegerType
 
-from assetlife.plans import exports, modelling, snapshots, training_sets
-from assetlife.sources.csv_files import MULTILINE_SETTING, read_csv, read_written_csv, write_csv
+from assetlife import VEHICLE
+from assetlife.plans import (
+    evaluation,
+    exports,
+    features,
+    labelling,
+    modelling,
+    snapshots,
+    training_sets,
+)
+from assetlife.sources.csv_files import (
+    DEFECT,
+    MULTILINE_SETTING,
+    read_csv,
+    read_written_csv,
+    sift_csv_files,
+    write_csv,
+)
 from assetlife.sources.exports import write_submission
+from assetlife.sources.tables import read_table
 from tests.helpers import assert_same_rows, configured, rows_of, table, values_of
 
 TRICKY = ["NA", '""', '"\0']
@@ -51,6 +68,79 @@ def test_a_value_that_does_not_fit_its_declared_type_fails_the_job(spark, tmp_pa
         read_csv(spark, str(tmp_path / "bad.csv"), {"day": DateType()}).collect()
 
 
+def test_the_usual_spellings_of_a_missing_value_leave_a_column_numeric(spark, tmp_path):
+    spellings = ["None", "#N/A", "n/a", "<NA>", "-nan", "1.#IND", "5"]
+    (tmp_path / "gaps.csv").write_text("a,b\n" + "".join(f"{s},{s}\n" for s in spellings))
+    rows = read_csv(spark, str(tmp_path), {"a": IntegerType()})
+    assert rows_of(rows) == [(None, None)] * 6 + [(5, 5)]
+
+
+@pytest.mark.parametrize("multiline", ["false", "true"])
+@pytest.mark.parametrize("last_field", ["7", ""])
+def test_a_shifted_line_is_refused_whichever_columns_are_read(spark, tmp_path, multiline, last_field):
+    # A made-up file in which a healthy drive's capacity has an unquoted thousands separator.
+    path = tmp_path / "drive_readouts.csv"
+    path.write_text(
+        "seq,split,date,serial_number,capacity_bytes,failure,smart_5_raw\n"
+        f"1,train,2024-01-01,A,4000\n2,train,2024-01-01,B,4,001,0,{last_field}\n"
+    )
+    with configured(spark, {MULTILINE_SETTING: multiline}):
+        readouts = read_table(spark, str(tmp_path), "drive_readouts")
+        failures = labelling.drive_failure_dates(spark, str(tmp_path))
+        for action in (failures.collect, readouts.select("failure").collect, readouts.count):
+            with pytest.raises(PySparkException, match="more fields than the header.*B,4,001"):
+                action()
+
+
+def test_defective_files_and_lines_can_be_set_aside_instead(spark, tmp_path):
+    # Made-up files with deliberate defects.
+    texts = ['id,x\n1,2\n3\n4,5,\n"6,",7\n', "note,id\n8,9\n", "ID,x\n1,text\n", "id,x\n"]
+    paths = [str(tmp_path / f"{number}.csv") for number in range(len(texts))]
+    for path, text in zip(paths, texts):
+        Path(path).write_text(text)
+    lines = sift_csv_files(spark, paths, {"id": IntegerType()}, ["id"], "seq")
+    reasons = [None, None, "more fields than the header", "unreadable id", None, "no column id"]
+    assert values_of(lines, DEFECT) == reasons
+    sound = lines.where(f"{DEFECT} IS NULL").select("id", "x", "note")
+    assert_same_rows(sound, [(1, 2, None), (3, None, None), (9, None, 8)])
+
+
+def test_case_ids_that_start_again_in_each_split_are_kept_apart(spark, tmp_path):
+    files = {
+        "val_set": "date,serial_number,failure\n2024-01-01,A,0\n2024-01-01,B,0\n",
+        "test_set": "date,serial_number,failure\n2024-02-01,B,0\n2024-02-01,C,0\n",
+        "val_serial_number_id": "serial_number,id\nA,0\nB,1\n",
+        "test_serial_number_id": "serial_number,id\nB,0\nC,1\n",
+        "val_label": "id,class\n0,0\n1,1\n",
+        "test_label": "id,class\n0,2\n1,0\n",
+        "drive_submissions": "model_name,split,id,label\nm,test,0,0\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    cases = training_sets.drive_evaluation_set(spark, str(tmp_path)).drop("date")
+    expected = [("validation", 0, "A", 0), ("validation", 1, "B", 1)]
+    assert_same_rows(cases, [*expected, ("test", 0, "B", 2), ("test", 1, "C", 0)])
+    scores = evaluation.drive_split_evaluation(spark, str(tmp_path))
+    assert rows_of(scores, "scored", "total_cost") == [(1, 15)]
+
+
+def test_a_second_refresh_refuses_files_without_their_own_arrival_numbers(spark, tmp_path):
+    header = ",".join(["vehicle_id", "time_step", *VEHICLE.trend_columns])
+    (tmp_path / "train_operational_readouts.csv").write_text(f"{header}\n1,1,5\n1,2,6\n")
+    output = str(tmp_path / "output")
+    assert features.vehicle_trend_refresh(spark, str(tmp_path), output=output).count() == 1
+    with pytest.raises(ValueError, match="their own seq"):
+        features.vehicle_trend_refresh(spark, str(tmp_path), output=output)
+
+
+def test_the_latest_readouts_of_the_latest_readouts_are_the_same(spark, awkward_tables, tmp_path):
+    first = snapshots.vehicle_latest_readout(spark, awkward_tables)
+    first.write.parquet(str(tmp_path / "vehicle_readouts.parquet"))
+    again = snapshots.vehicle_latest_readout(spark, str(tmp_path))
+    assert again.columns == first.columns
+    assert_same_rows(again, first.collect())
+
+
 def test_line_ends_inside_quotes_can_be_allowed(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('note,n\n"two\nlines",7\n')
     with configured(spark, {MULTILINE_SETTING: "true"}):
