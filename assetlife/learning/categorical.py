@@ -22,6 +22,8 @@ from assetlife.learning.params import Persistable, declare
 from assetlife.operators.frames import require_columns
 from assetlife.operators.statistics import most_frequent, value_counts
 
+MAX_CATEGORIES = 100_000
+
 
 class CategoryStatistics(NamedTuple):
     """What was learnt about a column: its commonest value, and all its values in order."""
@@ -74,7 +76,7 @@ class CategoryEncoder(Estimator, HasInputCols, Persistable):
 
     def __init__(self, **settings) -> None:
         super().__init__()
-        self._setDefault(maxCategories=100_000)
+        self._setDefault(maxCategories=MAX_CATEGORIES)
         self._set(**settings)
 
     def _fit(self, dataset: DataFrame) -> CategoryEncoderModel:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assetlife.concurrency import map_concurrently
 from assetlife.fleets import Fleet
 from assetlife.functions.values import rows_of
-from assetlife.learning.categorical import CategoryEncoder, CategoryEncoderModel
+from assetlife.learning.categorical import MAX_CATEGORIES, CategoryEncoder, CategoryEncoderModel
 from assetlife.learning.numeric import NumericParams, NumericPreprocessor, NumericStatistics
 from assetlife.learning.params import Persistable, declare
 from assetlife.operators.columns import FeatureColumns
@@ -25,13 +25,20 @@ class FeatureEncoder(NumericParams, Estimator, Persistable):
     """Learns to prepare the numbers in ``inputCols`` and to encode the ``categoricalCols``."""
 
     categoricalCols = declare("categoricalCols", "the text features", TypeConverters.toListString)
+    maxCategories = declare("maxCategories", "the most categories in all", TypeConverters.toInt)
 
     def __init__(self, **settings) -> None:
         super().__init__(**settings)
-        self._setDefault(categoricalCols=[])
+        self._setDefault(categoricalCols=[], maxCategories=MAX_CATEGORIES)
 
     @classmethod
-    def for_fleet(cls, fleet: Fleet, columns: FeatureColumns, scale: bool = True) -> FeatureEncoder:
+    def for_fleet(
+        cls,
+        fleet: Fleet,
+        columns: FeatureColumns,
+        scale: bool = True,
+        max_categories: int = MAX_CATEGORIES,
+    ) -> FeatureEncoder:
         """An encoder with the fleet's standard settings."""
         return cls(
             inputCols=columns.numeric,
@@ -39,11 +46,14 @@ class FeatureEncoder(NumericParams, Estimator, Persistable):
             strategy=fleet.imputer_strategy,
             quantileRange=list(fleet.quantile_range),
             scale=scale,
+            maxCategories=max_categories,
         )
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         categorical = self.getOrDefault(self.categoricalCols)
-        stages = [self._copyValues(NumericPreprocessor()), CategoryEncoder(inputCols=categorical)]
+        limit = self.getOrDefault(self.maxCategories)
+        encoder = CategoryEncoder(inputCols=categorical, maxCategories=limit)
+        stages = [self._copyValues(NumericPreprocessor()), encoder]
         numbers, texts = map_concurrently(
             dataset.sparkSession, lambda stage: stage.fit(dataset).statistics, stages
         )

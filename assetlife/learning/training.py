@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,43 +11,34 @@ from pyspark.sql import functions as F
 from assetlife.fleets import Fleet, get_fleet
 from assetlife.functions.costs import least_cost_class, likeliest_class
 from assetlife.functions.values import column
+from assetlife.learning.categorical import MAX_CATEGORIES
 from assetlife.learning.features import FeatureEncoder, FeatureEncoderModel
-from assetlife.operators.columns import FeatureColumns, feature_columns
+from assetlife.operators.columns import WEIGHT, FeatureColumns, feature_columns
 from assetlife.operators.frames import require_columns, small_table
 from assetlife.operators.labels import add_balanced_weights
+from assetlife.settings import LEARNING_PARTITIONS
 from assetlife.workspace import materialize
 
-DEFAULT_DEPTH = 8
-
-_MIN_TASK_SAMPLES = 1_000
-_MAX_TASK_SAMPLES = 100_000
-_TASKS_PER_STEP = 8
-_MAX_TASKS = 50_000
-
-
-class _ForestModel(RandomForestClassificationModel):
-    """PySpark wraps every tree as soon as a forest is fitted, which takes seconds. This waits."""
-
-    @property
-    def trees(self) -> list:
-        return super().trees
-
-
-class _Forest(RandomForestClassifier):
-    def _create_model(self, java_model) -> _ForestModel:
-        return _ForestModel(java_model)
+# The deepest trees that MLlib grows, and its own number of thresholds to try on a feature.
+DEFAULT_DEPTH = 30
+DEFAULT_BINS = 32
 
 
 def random_forest(
-    trees: int, max_depth: int = DEFAULT_DEPTH, min_leaf: int = 1, seed: int = 0
+    trees: int,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    min_leaf: int = 1,
+    seed: int = 0,
 ) -> RandomForestClassifier:
     """A forest of Gini trees on bootstrap samples that try a square root of the features.
 
-    Each level of depth costs at least one more pass over the samples. MLlib allows up to 30.
+    Trees grow until their leaves are pure. Each level costs at least one pass over the samples.
     """
-    return _Forest(
+    return RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
+        maxBins=max_bins,
         minInstancesPerNode=min_leaf,
         seed=seed,
         featureSubsetStrategy="sqrt",
@@ -58,27 +47,32 @@ def random_forest(
 
 
 def build_pipeline(
-    classifier: Estimator, fleet: str | Fleet, columns: FeatureColumns, scale: bool = True
+    classifier: Estimator,
+    fleet: str | Fleet,
+    columns: FeatureColumns,
+    scale: bool = True,
+    max_categories: int = MAX_CATEGORIES,
 ) -> Pipeline:
     """Put any estimator that reads ``features`` and ``label`` behind the fleet's preprocessing."""
-    return Pipeline(stages=[FeatureEncoder.for_fleet(get_fleet(fleet), columns, scale), classifier])
+    encoder = FeatureEncoder.for_fleet(get_fleet(fleet), columns, scale, max_categories)
+    return Pipeline(stages=[encoder, classifier])
 
 
-def settle(samples: DataFrame, fleet: Fleet) -> DataFrame:
+def settle(samples: DataFrame, fleet: Fleet, *, allow_empty: bool = False) -> DataFrame:
     """Store the samples in the layout in which a learner should read them again and again.
 
-    The layout depends only on the samples themselves. A forest draws its bootstrap by partition
-    and row order, so it then comes out the same for any layout of the input files, any size of
-    cluster and any loss of executors.
+    The layout depends only on the samples and on ``LEARNING_PARTITIONS``. A forest draws its
+    bootstrap by partition and row order, so it then comes out the same for any layout of the input
+    files and any loss of executors.
     """
-    stored = materialize(samples)
-    size = stored.count()
-    if size == 0:
-        raise ValueError(f"there are no {fleet.name} samples to learn from")
-    tasks = _learning_tasks(size)
+    spark = samples.sparkSession
+    tasks = LEARNING_PARTITIONS.get(spark) or spark.sparkContext.defaultParallelism
     keys = (fleet.asset, *fleet.order)
-    identity = list(map(column, keys if set(keys) <= set(stored.columns) else stored.columns))
-    return materialize(stored.repartition(tasks, *identity).sortWithinPartitions(*identity))
+    identity = list(map(column, keys if set(keys) <= set(samples.columns) else samples.columns))
+    settled = materialize(samples.repartition(tasks, *identity).sortWithinPartitions(*identity))
+    if not allow_empty and settled.isEmpty():
+        raise ValueError(f"there are no {fleet.name} samples to learn from")
+    return settled
 
 
 def train(
@@ -89,6 +83,7 @@ def train(
     columns: FeatureColumns | None = None,
     scale: bool = True,
     balanced: bool = False,
+    max_categories: int = MAX_CATEGORIES,
 ) -> PipelineModel:
     """Fit preprocessing and classifier, as one unit, on samples that have been through ``settle``.
 
@@ -96,13 +91,14 @@ def train(
         columns: The features. By default, all columns that are not keys or outcomes.
         scale: Whether to scale the numbers after filling them.
         balanced: Whether to weight the classes inversely to their frequency.
+        max_categories: More distinct texts than this, over all columns, are refused.
     """
     require_columns(samples, ["label"])
     columns = columns or feature_columns(samples, fleet)
     if balanced:
         samples = add_balanced_weights(samples, fleet)
-        classifier = classifier.copy({classifier.weightCol: "weight"})
-    return build_pipeline(classifier, fleet, columns, scale).fit(samples)
+        classifier = classifier.copy({classifier.weightCol: WEIGHT})
+    return build_pipeline(classifier, fleet, columns, scale, max_categories).fit(samples)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -130,7 +126,7 @@ def decide(model: PipelineModel, rows: DataFrame, fleet: Fleet) -> DataFrame:
 
 def encoder_of(model: PipelineModel) -> FeatureEncoderModel:
     """The fitted preprocessing of a model that ``train`` returned."""
-    return model.stages[0]
+    return model.stages[-2]
 
 
 def describe_fit(model: PipelineModel, samples: DataFrame) -> DataFrame:
@@ -161,12 +157,6 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, rows, "feature string, observed bigint, importance double")
 
 
-def _learning_tasks(samples: int) -> int:
-    """Each task of a tree learner sends statistics for all open nodes, so none should be tiny."""
-    steps = math.ceil(samples / (_TASKS_PER_STEP * _MAX_TASK_SAMPLES))
-    return min(math.ceil(samples / _MIN_TASK_SAMPLES), steps * _TASKS_PER_STEP, _MAX_TASKS)
-
-
 def _apply(model: PipelineModel, rows: DataFrame, wanted: str) -> DataFrame:
     """Run the model, and keep only ``wanted`` of the columns that it adds."""
     scored = model.transform(rows)

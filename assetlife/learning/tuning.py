@@ -1,11 +1,11 @@
-"""Choosing a classifier's settings by cross-validated cost."""
+"""Choosing a classifier and its settings by cross-validated cost."""
 
 from __future__ import annotations
 
 import itertools
 import math
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from assetlife.concurrency import map_concurrently
 from assetlife.fleets import Fleet, get_fleet
+from assetlife.functions.values import column
 from assetlife.learning.features import FEATURES, FeatureEncoder
 from assetlife.learning.params import Persistable, declare
-from assetlife.learning.training import train
-from assetlife.operators.columns import feature_columns
-from assetlife.operators.metrics import predict_constant, score, total_cost
+from assetlife.learning.training import predict, train
+from assetlife.operators.columns import FOLD, feature_columns
+from assetlife.operators.frames import union_all
+from assetlife.operators.metrics import add_cost, predict_constant, total_cost
 from assetlife.workspace import materialize
 
 Settings = dict[str, object]
@@ -38,8 +40,9 @@ class FoldScore(NamedTuple):
 
 @dataclass(frozen=True)
 class SearchResult:
-    """All scores, the number of the ``best`` candidate, and its ``model`` over all samples."""
+    """How the candidates did, the number of the ``best``, and its ``model`` over all samples."""
 
+    predictions: DataFrame
     scores: list[FoldScore]
     best: int
     model: PipelineModel
@@ -80,55 +83,53 @@ def draw(options: Mapping[str, Sequence], count: int, seed: int = 0) -> list[Set
     return drawn
 
 
-def search(
-    samples: DataFrame,
-    fleet: Fleet,
-    make_classifier: Callable[..., Estimator],
-    candidates: Sequence[Settings],
-    folds: int,
-) -> SearchResult:
-    """Cross-validate the candidates and refit the cheapest, the first on a tie, on all samples.
+def search(samples: DataFrame, fleet: Fleet, candidates: Sequence[Estimator]) -> SearchResult:
+    """Cross-validate any classifiers and refit the cheapest, the first on a tie, on all samples.
 
-    The samples need a ``fold`` from 0 to ``folds - 1``, and should have been through ``settle``.
+    The samples need a ``FOLD``, and should have been through ``settle``.
     """
-    classifiers = [make_classifier(**settings) for settings in candidates]
-    scores = cross_validate(samples, fleet, classifiers, folds)
+    predictions = held_out_predictions(samples, fleet, candidates)
+    figures = F.count("cost"), F.sum("cost"), F.sum("baseline_cost")
+    per_fold = predictions.groupBy("candidate", FOLD).agg(*figures)
+    scores = sorted(FoldScore(*row) for row in per_fold.collect())
     costs = [0] * len(candidates)
     for fold_score in scores:
         costs[fold_score.candidate] += fold_score.total_cost
     best = costs.index(min(costs))
-    return SearchResult(scores, best, train(samples, fleet, classifiers[best]))
+    return SearchResult(predictions, scores, best, train(samples, fleet, candidates[best]))
 
 
-def cross_validate(
-    samples: DataFrame, fleet: Fleet, classifiers: Sequence[Estimator], folds: int
-) -> list[FoldScore]:
-    """Score each classifier on each non-empty fold after learning from the other folds.
+def held_out_predictions(
+    samples: DataFrame, fleet: Fleet, candidates: Sequence[Estimator]
+) -> DataFrame:
+    """Per sample and ``candidate`` number, the ``prediction`` learned from the other folds.
 
-    Preprocessing is fitted on those other folds only, once for all classifiers. A fold that holds
-    every sample leaves nothing to learn from and scores as the baseline.
+    Preprocessing is fitted on those other folds only, once for all candidates. A fold that holds
+    every sample leaves nothing to learn from and gets the baseline. Each row also has the sample's
+    keys, ``FOLD`` and ``label``, and the ``cost`` and ``baseline_cost``.
     """
     spark = samples.sparkSession
-    samples = samples.where(F.col("fold").between(0, folds - 1))
-    per_fold = score(predict_constant(samples), fleet, ["fold"])
-    baselines = {row.fold: row for row in per_fold.collect()}
+    folds = sorted(fold for (fold,) in samples.select(FOLD).dropna().distinct().collect())
     encoder = FeatureEncoder.for_fleet(fleet, feature_columns(samples, fleet))
+    keys = [name for name in (fleet.asset, *fleet.order) if name in samples.columns]
+    kept = [column(name) for name in (*keys, FOLD, "label")]
 
     def encode(fold: int) -> DataFrame:
-        fitted = encoder.fit(samples.where(F.col("fold") != fold))
-        return materialize(fitted.transform(samples).select("fold", "label", FEATURES))
+        fitted = encoder.fit(samples.where(F.col(FOLD) != fold))
+        return materialize(fitted.transform(samples).select(*kept, FEATURES))
 
-    learnable = sorted(baselines) if len(baselines) > 1 else []
+    learnable = folds if len(folds) > 1 else []
     encoded = dict(zip(learnable, map_concurrently(spark, encode, learnable)))
 
-    def run(trial: tuple[int, int]) -> FoldScore:
+    def run(trial: tuple[int, int]) -> DataFrame:
         candidate, fold = trial
-        cost = baseline_cost = baselines[fold].total_cost
+        held_out = F.col(FOLD) == fold
+        predicted = predict_constant(samples.where(held_out))
         if fold in encoded:
-            held_out = F.col("fold") == fold
-            model = classifiers[candidate].copy().fit(encoded[fold].where(~held_out))
-            cost = total_cost(model.transform(encoded[fold].where(held_out)), fleet.costs)
-        return FoldScore(candidate, fold, baselines[fold].scored, cost, baseline_cost)
+            model = candidates[candidate].copy().fit(encoded[fold].where(~held_out))
+            predicted = predict(model, encoded[fold].where(held_out))
+        numbered = predicted.select(F.lit(candidate).alias("candidate"), *kept, "prediction")
+        return materialize(numbered)
 
-    trials = itertools.product(range(len(classifiers)), sorted(baselines))
-    return map_concurrently(spark, run, trials)
+    trials = itertools.product(range(len(candidates)), folds)
+    return add_cost(union_all(map_concurrently(spark, run, trials)), fleet)

@@ -8,14 +8,19 @@ A job that is given an ``output`` folder leaves its model there, for ``SavedMode
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE
 from assetlife.learning import tuning
+from assetlife.learning.alarms import count_alarms, replay_alarms
 from assetlife.learning.backtest import monthly_backtest
 from assetlife.learning.boosting import OrdinalBoostedTrees
 from assetlife.learning.training import (
+    DEFAULT_BINS,
     DEFAULT_DEPTH,
     describe_fit,
     predict,
@@ -24,8 +29,10 @@ from assetlife.learning.training import (
     train,
 )
 from assetlife.operators import metrics
+from assetlife.operators.columns import FOLD
 from assetlife.operators.folds import add_asset_folds
 from assetlife.operators.frames import small_table
+from assetlife.operators.history import latest_readouts
 from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, class_counts
 from assetlife.plans._shared import (
     LARGE_FOREST,
@@ -34,8 +41,9 @@ from assetlife.plans._shared import (
     drive_samples,
     keep_model,
 )
+from assetlife.sources.exports import write_submission
 from assetlife.sources.reports import write_reports
-from assetlife.sources.schemas import TRAIN
+from assetlife.sources.schemas import TEST, TRAIN
 from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
 from assetlife.workspace import materialize, output_folder
@@ -49,6 +57,7 @@ def drive_horizon_train_and_evaluate(
     *,
     horizon_days: int = DEFAULT_HORIZON_DAYS,
     max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
     output: str | None = None,
 ) -> DataFrame:
     """Train a class-balanced forest on the days before failures; price it on validation and test.
@@ -57,8 +66,9 @@ def drive_horizon_train_and_evaluate(
     """
     tables = FleetTables(spark, sf_dir, DRIVE)
     samples = settle(drive_samples(tables, horizon_days), DRIVE)
-    forest = random_forest(LARGE_FOREST, max_depth)
+    forest = random_forest(LARGE_FOREST, max_depth, max_bins)
     model = train(samples, DRIVE, forest, scale=False, balanced=True)
+    keep_model(spark, model, output)
     return _evaluate(model, samples, drive_cases(tables), output)
 
 
@@ -72,6 +82,7 @@ def drive_boosted_trees(
     tables = FleetTables(spark, sf_dir, DRIVE)
     samples = settle(drive_samples(tables), DRIVE)
     model = train(samples, DRIVE, OrdinalBoostedTrees(), scale=False)
+    keep_model(spark, model, output)
     return _evaluate(model, samples, drive_cases(tables), output)
 
 
@@ -91,7 +102,7 @@ def drive_random_search(
     labelled = drive_samples(FleetTables(spark, sf_dir, DRIVE))
     samples = settle(add_asset_folds(labelled, DRIVE.asset, folds), DRIVE)
     candidates = tuning.draw(_SEARCH_SPACE, trials, seed)
-    found = tuning.search(samples, DRIVE, random_forest, candidates, folds)
+    found = tuning.search(samples, DRIVE, [random_forest(**settings) for settings in candidates])
     SavedModels(spark, output_folder(spark, output)).save(found.model)
 
     rows = []
@@ -106,19 +117,86 @@ def drive_random_search(
     return small_table(spark, rows, schema)
 
 
+def drive_model_selection(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    classifiers: Mapping[str, Estimator] | None = None,
+    trees: int = SMALL_FOREST,
+    boosting_steps: int = 20,
+    boosting_depths: Sequence[int] = (3, 6),
+    folds: int = 3,
+    output: str | None = None,
+) -> DataFrame:
+    """Choose between the forest and boosted trees by their cost, cross-validated over whole drives.
+
+    ``classifiers`` names any other candidates to try instead. The result has each one's held-out
+    prediction for every sample; of equally cheap ones, the first by name is the best. That one is
+    fitted again on all samples, reported on like ``drive_boosted_trees``, and its predictions for
+    the test cases go to ``<output>/submission`` as CSV.
+    """
+    classifiers = classifiers or {"forest": random_forest(trees)} | {
+        f"boosted_{depth}": OrdinalBoostedTrees(maxIter=boosting_steps, maxDepth=depth)
+        for depth in boosting_depths
+    }
+    names, folder = sorted(classifiers), output_folder(spark, output)
+    tables = FleetTables(spark, sf_dir, DRIVE)
+    samples = settle(add_asset_folds(drive_samples(tables), DRIVE.asset, folds), DRIVE)
+    found = tuning.search(samples, DRIVE, [classifiers[name] for name in names])
+
+    keep_model(spark, found.model, output)
+    _evaluate(found.model, samples, drive_cases(tables), folder)
+    tested = predict(found.model, latest_readouts(tables.readouts(TEST), DRIVE))
+    cases = tables.as_cases(tested.select("split", DRIVE.asset, "prediction"))
+    write_submission(cases, "id", f"{folder}/submission")
+
+    return found.predictions.select(
+        F.get(F.lit(names), "candidate").alias("candidate"),
+        "seq",
+        DRIVE.asset,
+        F.col(FOLD).alias("fold"),
+        "label",
+        "prediction",
+        "cost",
+        (F.col("candidate") == found.best).alias("best"),
+    )
+
+
+def drive_alarm_lead_times(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    folds: int = 3,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    output: str | None = None,
+) -> DataFrame:
+    """Show how early a forest that never saw a drive announces its failure, or falsely alarms.
+
+    Reports ``alarms``: the announced and missed failures, and the survivors with and without one.
+    """
+    readouts = FleetTables(spark, sf_dir, DRIVE).readouts(TRAIN)
+    drives = replay_alarms(readouts, DRIVE, random_forest(SMALL_FOREST, max_depth, max_bins), folds)
+    write_reports(spark, output_folder(spark, output), alarms=count_alarms(drives))
+    return drives
+
+
 def drive_rolling_backtest(
-    spark: SparkSession, sf_dir: str, *, max_depth: int = DEFAULT_DEPTH
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Retrain the drive forest at each month's start, and price its predictions for that month."""
     readouts = FleetTables(spark, sf_dir, DRIVE).readouts(TRAIN)
-    return monthly_backtest(readouts, DRIVE, random_forest(SMALL_FOREST, max_depth))
+    return monthly_backtest(readouts, DRIVE, random_forest(SMALL_FOREST, max_depth, max_bins))
 
 
 def _evaluate(
     model: PipelineModel, samples: DataFrame, cases: DataFrame, output: str | None
 ) -> DataFrame:
     spark = samples.sparkSession
-    keep_model(spark, model, output)
     priced = metrics.add_cost(predict(model, cases), DRIVE)
     scored = materialize(priced.select("split", "id", DRIVE.asset, "label", "prediction", "cost"))
     labelled = samples.select("split", "label").unionByName(scored.select("split", "label"))

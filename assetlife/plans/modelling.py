@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlife.concurrency import run_concurrently
-from assetlife.fleets import DRIVE, VEHICLE, Fleet
+from assetlife.concurrency import map_concurrently, run_concurrently
+from assetlife.fleets import DRIVE, RESULT_ASSET, VEHICLE, FailureFlag, Fleet
 from assetlife.functions.values import column
+from assetlife.learning.categorical import MAX_CATEGORIES
+from assetlife.learning.recipes import HistoryFeatures, Recipe, split_recipe
 from assetlife.learning.training import (
+    DEFAULT_BINS,
     DEFAULT_DEPTH,
     describe_fit,
     predict,
@@ -20,21 +26,36 @@ from assetlife.learning.training import (
     settle,
     train,
 )
-from assetlife.operators.datasets import labelled_trend_snapshot, trend_snapshot
-from assetlife.plans._shared import SMALL_FOREST, for_both_fleets
+from assetlife.operators import metrics
+from assetlife.operators.datasets import attach_all, label_snapshot
+from assetlife.operators.frames import union_tagged
+from assetlife.operators.history import latest_readouts
+from assetlife.operators.joins import look_up_in_split
+from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, failed_assets_only, horizon_samples
+from assetlife.operators.trends import DEFAULT_WINDOW
+from assetlife.plans._shared import SMALL_FOREST, dropped_as_null, for_both_fleets, keep_model
 from assetlife.sources.exports import write_submission
 from assetlife.sources.reports import write_reports
-from assetlife.sources.schemas import TEST, TRAIN
+from assetlife.sources.schemas import TEST, TRAIN, VALIDATION
 from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
-from assetlife.workspace import output_folder
+from assetlife.workspace import materialize, output_folder
+
+_RECIPES = {"plain": {"trends": False}, "trends": {}, "filled": {"window": 7, "forward_fill": True}}
 
 
 class FleetModel(NamedTuple):
-    """Preprocessing and classifier as one fitted unit, and what it predicts for its samples."""
+    """What the main job gives.
+
+    Attributes:
+        model: Recipe, preprocessing and classifier as one fitted unit.
+        predictions: The keys, ``label`` and ``prediction`` of each training sample.
+        scored: Those samples and any labelled validation assets, with features and ``prediction``.
+    """
 
     model: PipelineModel
     predictions: DataFrame
+    scored: DataFrame
 
 
 def train_and_predict(
@@ -43,48 +64,107 @@ def train_and_predict(
     fleet: str | Fleet,
     *,
     classifier: Estimator | None = None,
+    recipe: Recipe = Recipe(),
+    horizon_days: int | None = None,
+    max_categories: int = MAX_CATEGORIES,
     output: str | None = None,
 ) -> FleetModel:
-    """Fit a classifier, by default a 50-tree forest, on the trend snapshot of the training assets.
+    """Fit a classifier, by default a 50-tree forest, on the latest state of the training assets.
 
-    Features are filled, robustly scaled and encoded. The model is saved in ``output``, and the
-    report ``fit`` counts samples, features and dropped columns.
+    Features are derived by the recipe, then filled, robustly scaled and encoded. The report ``fit``
+    counts samples, features and dropped columns. ``scores`` has cost, accuracy and macro F1 on the
+    samples, and on the validation assets if the folder has labels for them.
 
     Args:
         fleet: A profile, or the name of a built-in one in any case.
+        horizon_days: For a fleet with a failure flag, learn instead from every readout within so
+            many days before a failure. Only those show the classes between safe and failed.
+        output: Where to save the model, and the reports. The classifier must then be saveable.
     """
     tables = FleetTables(spark, folder, fleet)
-    fleet = tables.fleet
-    labelled = labelled_trend_snapshot(tables.readouts(TRAIN), fleet, *tables.training_sides())
-    samples = settle(labelled, fleet)
-    model = train(samples, fleet, classifier or random_forest(SMALL_FOREST))
+    fleet, classifier = tables.fleet, classifier or random_forest(SMALL_FOREST)
+    if output and not isinstance(classifier, MLWritable):
+        raise ValueError(f"{type(classifier).__name__} cannot be saved, so it takes no output")
+
+    features = recipe.fit(tables.readouts(TRAIN), fleet)
+    samples = settle(_training_samples(tables, features, horizon_days), fleet)
+    learned = train(samples, fleet, classifier, max_categories=max_categories)
+    model = PipelineModel([features, *learned.stages])
 
-    output = output_folder(spark, output)
+    labelled = samples
+    with contextlib.suppress(FileNotFoundError):
+        labels = tables.asset_labels()
+        cases = look_up_in_split(labels, materialize(_latest(tables, features, VALIDATION)), fleet.asset)
+        labelled = samples.unionByName(cases, allowMissingColumns=True)
+    scored = materialize(predict(learned, labelled))
+
+    reports = {"fit": describe_fit(model, samples), "scores": metrics.score(scored, fleet, ["split"])}
     run_concurrently(
         spark,
-        lambda: SavedModels(spark, output).save(model),
-        lambda: write_reports(spark, output, fit=describe_fit(model, samples)),
+        lambda: keep_model(spark, model, output),
+        lambda: write_reports(spark, output_folder(spark, output), **reports),
     )
-    predictions = predict(model, samples).select(
-        column(fleet.asset).alias("asset_id"), *map(column, fleet.tiebreak), "label", "prediction"
+    predictions = scored.where(F.col("split") == TRAIN).select(
+        column(fleet.asset).alias(RESULT_ASSET), *map(column, fleet.tiebreak), "label", "prediction"
     )
-    return FleetModel(model, predictions)
+    return FleetModel(model, predictions, scored)
 
 
 def vehicle_train_and_predict(
-    spark: SparkSession, sf_dir: str, *, max_depth: int = DEFAULT_DEPTH, output: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    sensors: Sequence[str] | None = None,
+    window: int = DEFAULT_WINDOW,
+    forward_fill: bool = False,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    max_categories: int = MAX_CATEGORIES,
+    output: str | None = None,
 ) -> DataFrame:
-    """Train a forest on the vehicles' trend snapshot, and predict the class of each of them."""
-    forest = random_forest(SMALL_FOREST, max_depth)
-    return train_and_predict(spark, sf_dir, VEHICLE, classifier=forest, output=output).predictions
+    """Train a forest on the vehicles' trend snapshot, and predict the class of each of them.
+
+    Reports ``fit`` and, per split, ``scores``. The model is saved in ``output``, if one is named.
+    """
+    return train_and_predict(
+        spark,
+        sf_dir,
+        VEHICLE,
+        classifier=random_forest(SMALL_FOREST, max_depth, max_bins),
+        recipe=Recipe(sensors=sensors, window=window, forward_fill=forward_fill),
+        max_categories=max_categories,
+        output=output,
+    ).predictions
 
 
 def drive_train_and_predict(
-    spark: SparkSession, sf_dir: str, *, max_depth: int = DEFAULT_DEPTH, output: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    sensors: Sequence[str] | None = None,
+    window: int = DEFAULT_WINDOW,
+    forward_fill: bool = False,
+    horizon_days: int | None = None,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    max_categories: int = MAX_CATEGORIES,
+    output: str | None = None,
 ) -> DataFrame:
-    """Train a forest on the drives' trend snapshot, and predict the class of each of them."""
-    forest = random_forest(SMALL_FOREST, max_depth)
-    return train_and_predict(spark, sf_dir, DRIVE, classifier=forest, output=output).predictions
+    """Train a forest on the drives' trend snapshot, and predict the class of each of them.
+
+    With ``horizon_days``, the samples are instead the reports within so many days before a failure.
+    Reports ``fit`` and, per split, ``scores``. The model is saved in ``output``, if one is named.
+    """
+    return train_and_predict(
+        spark,
+        sf_dir,
+        DRIVE,
+        classifier=random_forest(SMALL_FOREST, max_depth, max_bins),
+        recipe=Recipe(sensors=sensors, window=window, forward_fill=forward_fill),
+        horizon_days=horizon_days,
+        max_categories=max_categories,
+        output=output,
+    ).predictions
 
 
 def score_fleet(
@@ -94,22 +174,64 @@ def score_fleet(
     fleet: str | Fleet = VEHICLE.name,
     split: str = TEST,
     trained: str | None = None,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
     output: str | None = None,
 ) -> DataFrame:
-    """Predict a class for every asset of a split with the main job's model, and export it as CSV.
+    """Predict a class for every case of a split, and export it to ``<output>/submission`` as CSV.
 
-    ``trained`` is the output folder of an earlier main job, whose model is used without any
-    training data. Without it, the main job runs first. The CSV goes to ``<output>/submission``.
+    ``trained`` is the output folder of an earlier job, whose model builds the features that it was
+    fitted on and needs no training data. Without it, the main job runs first; for drives, on the
+    days before their failures. A vehicle's ``id`` is its own, and a drive's that of ``drive_ids``.
     """
     tables, folder = FleetTables(spark, sf_dir, fleet), output_folder(spark, output)
-    fleet = tables.fleet
     if trained:
         model = SavedModels(spark, trained).load()
     else:
-        model = train_and_predict(spark, sf_dir, fleet, output=folder).model
-    identified = tables.readouts(split).where(column(fleet.asset).isNotNull())
-    assets = trend_snapshot(identified, fleet, *tables.feature_sides())
-    return write_submission(predict(model, assets), fleet.asset, f"{folder}/submission")
+        forest = random_forest(SMALL_FOREST, max_depth, max_bins)
+        days = DEFAULT_HORIZON_DAYS if isinstance(tables.fleet.outcome, FailureFlag) else None
+        model = train_and_predict(
+            spark, sf_dir, fleet, classifier=forest, horizon_days=days, output=output
+        ).model
+    features, learned = split_recipe(model)
+    predicted = predict(learned, _latest(tables, features, split))
+    cases = tables.as_cases(predicted.select("split", column(tables.fleet.asset), "prediction"))
+    return write_submission(cases, "id", f"{folder}/submission")
+
+
+def vehicle_feature_ablation(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    recipes: Mapping[str, Mapping] = _RECIPES,
+    shown: Sequence[str] = ("sensor_837_0_rolling_mean",),
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    output: str | None = None,
+) -> DataFrame:
+    """Show whether trends and forward filling pay, by running the main job under several recipes.
+
+    ``recipes`` has the settings of each ``Recipe`` by name. The result prices every training and
+    validation vehicle under each, beside the features ``shown``. Reports the ``scores`` per recipe
+    and split. With an ``output``, each model is saved with its recipe in ``<output>/<name>``.
+    """
+
+    def run(name: str) -> DataFrame:
+        scored = train_and_predict(
+            spark,
+            sf_dir,
+            VEHICLE,
+            classifier=random_forest(SMALL_FOREST, max_depth, max_bins),
+            recipe=Recipe(**recipes[name]),
+            output=output and f"{output}/{name}",
+        ).scored
+        features = dropped_as_null(scored, shown, "double")
+        return scored.select("split", VEHICLE.asset, "seq", *features, "label", "prediction")
+
+    pairs = union_tagged("recipe", dict(zip(recipes, map_concurrently(spark, run, recipes))))
+    scores = metrics.score(pairs, VEHICLE, ["recipe", "split"])
+    write_reports(spark, output_folder(spark, output), scores=scores)
+    return metrics.add_cost(pairs, VEHICLE).drop("baseline_cost")
 
 
 def plugin_classifier_fit(
@@ -121,17 +243,35 @@ def plugin_classifier_fit(
 ) -> DataFrame:
     """Run the main job of both fleets with any classifier, by default a single decision tree.
 
-    The classifier must read ``features`` and ``label`` and write ``prediction``. Each fleet's
-    model and report go to ``<output>/<fleet>``.
+    The classifier must read ``features`` and ``label`` and write ``prediction``. With an
+    ``output``, each fleet's model and reports go to ``<output>/<fleet>``.
     """
-    classifier = classifier or DecisionTreeClassifier(seed=0)
-    folder = output_folder(spark, output)
+    classifier = classifier or DecisionTreeClassifier(maxDepth=DEFAULT_DEPTH, seed=0)
 
     def fit(tables: FleetTables) -> DataFrame:
-        fleet = tables.fleet
+        folder = output and f"{output}/{tables.fleet.name}"
         fitted = train_and_predict(
-            spark, sf_dir, fleet, classifier=classifier.copy(), output=f"{folder}/{fleet.name}"
+            spark, sf_dir, tables.fleet, classifier=classifier.copy(), output=folder
         )
-        return fitted.predictions.withColumn("asset_id", F.col("asset_id").cast("string"))
+        return fitted.predictions.withColumn(RESULT_ASSET, F.col(RESULT_ASSET).cast("string"))
 
     return for_both_fleets(spark, sf_dir, fit)
+
+
+def _training_samples(
+    tables: FleetTables, features: HistoryFeatures, horizon_days: int | None
+) -> DataFrame:
+    readouts, fleet = tables.readouts(TRAIN), tables.fleet
+    if horizon_days is not None:
+        histories = materialize(failed_assets_only(readouts, fleet))
+        return horizon_samples(features.every_readout(histories), fleet, horizon_days)
+    latest = attach_all(features.transform(readouts), fleet, tables.training_sides())
+    return label_snapshot(latest, readouts, fleet)
+
+
+def _latest(tables: FleetTables, features: HistoryFeatures | None, split: str) -> DataFrame:
+    """Each asset of a split at its latest readout, with attributes and any derived features."""
+    fleet = tables.fleet
+    readouts = tables.readouts(split).where(column(fleet.asset).isNotNull())
+    latest = features.transform(readouts) if features else latest_readouts(readouts, fleet)
+    return attach_all(latest, fleet, tables.feature_sides())

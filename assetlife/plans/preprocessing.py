@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assetlife.concurrency import run_concurrently
 from assetlife.fleets import DRIVE, VEHICLE
 from assetlife.functions.values import reading, rows_of
-from assetlife.learning.categorical import CategoryEncoder, CategoryImputer
+from assetlife.learning.categorical import MAX_CATEGORIES, CategoryEncoder, CategoryImputer
 from assetlife.learning.features import FeatureEncoder
 from assetlife.learning.numeric import NumericPreprocessor
 from assetlife.operators.columns import drop_empty_columns, feature_columns
@@ -121,12 +121,18 @@ def vehicle_category_imputation(
     return filled.select(VEHICLE.asset, "split", *dropped_as_null(filled, attributes, "string"))
 
 
-def vehicle_one_hot(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+def vehicle_one_hot(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    max_categories: int = MAX_CATEGORIES,
+    output: str | None = None,
+) -> DataFrame:
     """Every vehicle's attributes as one indicator per training category, in long form."""
     tables = FleetTables(spark, sf_dir, VEHICLE)
     vehicles, attributes = tables.specifications(with_split=True), tables.attributes()
-    encoder = _fit_and_save(CategoryEncoder(inputCols=attributes), vehicles, output)
-    return encoder.indicator_rows(vehicles, [VEHICLE.asset])
+    encoder = CategoryEncoder(inputCols=attributes, maxCategories=max_categories)
+    return _fit_and_save(encoder, vehicles, output).indicator_rows(vehicles, [VEHICLE.asset])
 
 
 def vehicle_feature_matrix(

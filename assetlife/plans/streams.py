@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlife.fleets import DRIVE, LOAD_HISTOGRAM, VEHICLE
-from assetlife.learning.training import random_forest, settle, train
+from assetlife.learning.training import DEFAULT_BINS, DEFAULT_DEPTH, random_forest, settle, train
 from assetlife.operators.datasets import case_snapshot
 from assetlife.operators.frames import move_to_front
 from assetlife.operators.metrics import score
@@ -89,7 +89,12 @@ def stream_submission_cost(
 
 
 def stream_drive_scoring(
-    spark: SparkSession, sf_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    output: str | None = None,
 ) -> DataFrame:
     """Predict the urgency class of every arriving drive report outside the training split.
 
@@ -99,7 +104,8 @@ def stream_drive_scoring(
     tables, folder = FleetTables(spark, sf_dir, DRIVE), output_folder(spark, output)
     models = SavedModels(spark, folder)
     if not models.versions():
-        samples, forest = settle(drive_samples(tables), DRIVE), random_forest(SMALL_FOREST)
+        samples = settle(drive_samples(tables), DRIVE)
+        forest = random_forest(SMALL_FOREST, max_depth, max_bins)
         models.save(train(samples, DRIVE, forest, scale=False, balanced=True))
 
     incoming = stream_table(spark, sf_dir, "drive_readouts").where(F.col("split") != TRAIN)

@@ -1,4 +1,4 @@
-"""Tuning settings, read from the session. They change how a job runs, never what it returns."""
+"""Tuning settings, read from the session. They change no result but a forest's random draws."""
 
 from __future__ import annotations
 
@@ -34,3 +34,7 @@ PARALLEL_ACTIONS = Setting("spark.assetlife.parallelActions", 6)
 
 # The most files in one batch of a stream, so that a long backlog is worked off in resumable steps.
 FILES_PER_BATCH = Setting("spark.assetlife.filesPerBatch", 10_000)
+
+# The tasks in which a learner reads its samples; 0 means one per core of the cluster. A forest
+# draws its bootstrap per task, so it repeats exactly on another cluster only if this is fixed.
+LEARNING_PARTITIONS = Setting("spark.assetlife.learningPartitions", 0)

@@ -17,22 +17,24 @@ from assetlife.learning.linear import logistic_coefficients
 from assetlife.learning.training import (
     build_pipeline,
     decide,
+    encoder_of,
     predict,
     random_forest,
     settle,
     train,
 )
-from assetlife.operators.columns import feature_columns
-from tests.helpers import assert_same_rows, rows_of
+from assetlife.operators.columns import FOLD, feature_columns
+from assetlife.settings import LEARNING_PARTITIONS
+from tests.helpers import assert_same_rows, configured, rows_of
 
 
 @pytest.fixture(scope="module")
 def samples(spark):
     """Ninety samples whose class, 0 to 2, is told by ``wear`` alone."""
     rows = spark.range(90).selectExpr(
-        "id",
+        "id AS seq",
         "int(id % 3) AS label",
-        "int(id / 30) AS fold",
+        f"int(id / 30) AS {FOLD}",
         "id % 3 * 10 + id / 100 AS wear",
         "IF(id % 7 = 0, double('nan'), hash(id)) AS noise",
         "nullif(string(id % 4), '0') AS kind",
@@ -67,13 +69,39 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(samples):
     assert all(row.p3 == row.p4 == 0 for row in first)
 
 
+def test_a_forest_learns_a_rule_that_needs_deep_trees(spark):
+    rows = spark.range(1600).selectExpr("id AS seq", "int(id % 2) AS label", "string(id % 40) AS kind")
+    kinds = settle(rows, DRIVE)
+
+    def mistakes(forest) -> int:
+        return predict(train(kinds, DRIVE, forest), kinds).where("label <> prediction").count()
+
+    assert mistakes(random_forest(1)) == 0 < mistakes(random_forest(1, max_depth=8))
+
+
+def test_learners_use_every_core_unless_their_tasks_are_fixed(spark, samples):
+    assert samples.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    with configured(spark, {LEARNING_PARTITIONS.key: "3"}):
+        assert settle(samples, DRIVE).rdd.getNumPartitions() == 3
+
+
+def test_inputs_called_weight_fold_and_action_are_features(samples):
+    renamed = samples.withColumnsRenamed({"wear": "weight", "noise": "fold", "kind": "action"})
+    renamed = renamed.withColumn("weight", F.floor("weight"))
+    found = tuning.search(renamed, DRIVE, [DecisionTreeClassifier()])
+    assert all(score.total_cost == 0 for score in found.scores)
+    for model in (found.model, train(renamed, DRIVE, DecisionTreeClassifier(), balanced=True)):
+        assert set(encoder_of(model).sources) == {"weight", "fold", "action"}
+        assert predict(model, renamed).where("label <> prediction").isEmpty()
+
+
 def test_nothing_to_learn_from_is_refused(samples):
     with pytest.raises(ValueError, match="no drive samples"):
         settle(samples.limit(0), DRIVE)
 
 
 def test_without_features_the_logistic_intercepts_are_the_log_odds(samples):
-    blind = samples.withColumn("wear", F.lit(None)).withColumn("label", F.expr("IF(id < 30, 1, 4)"))
+    blind = samples.withColumns({"wear": F.lit(None), "label": F.expr("IF(seq < 30, 1, 4)")})
     result = logistic_coefficients(blind, VEHICLE, ["wear"], 0.005)
     intercepts = dict(rows_of(result, "label", "coefficient"))
     assert result.count() == 2 and intercepts[4] - intercepts[1] == pytest.approx(math.log(2))
@@ -85,22 +113,22 @@ def test_a_lone_class_gets_zero_coefficients(samples):
 
 
 def test_the_search_prefers_the_cheapest_and_then_the_first_candidate(samples):
-    candidates = tuning.grid({"maxDepth": [0, 2, 3]})
+    candidates = [DecisionTreeClassifier(maxDepth=depth) for depth in (0, 2, 3)]
     three_levels = samples.withColumn("wear", F.floor("wear"))
-    found = tuning.search(three_levels, DRIVE, DecisionTreeClassifier, candidates, folds=3)
+    found = tuning.search(three_levels, DRIVE, candidates)
     assert [score.total_cost for score in found.scores] == [190] * 3 + [0] * 6
     assert found.best == 1 and found.model.stages[-1].getMaxDepth() == 2
     assert [(score.held_out, score.baseline_cost) for score in found.scores] == [(30, 190)] * 9
 
 
 def test_a_fold_is_never_seen_in_its_own_training(samples):
-    class_per_fold = samples.withColumn("fold", F.col("label"))
-    scores = tuning.cross_validate(class_per_fold, DRIVE, [DecisionTreeClassifier()], folds=3)
+    class_per_fold = samples.withColumn(FOLD, F.col("label"))
+    scores = tuning.search(class_per_fold, DRIVE, [DecisionTreeClassifier()]).scores
     assert all(score.total_cost >= score.held_out for score in scores)
 
 
 def test_a_fold_with_all_samples_scores_as_the_baseline(samples):
-    [score] = tuning.cross_validate(samples.where("fold = 1"), DRIVE, [random_forest(2)], folds=3)
+    [score] = tuning.search(samples.where(F.col(FOLD) == 1), DRIVE, [random_forest(2)]).scores
     assert score == (0, 1, 30, 190, 190)
 
 

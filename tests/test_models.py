@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 
-from assetlife import DRIVE, VEHICLE
+from assetlife import DRIVE, VEHICLE, get_fleet
+from assetlife.learning.recipes import Recipe
 from assetlife.learning.training import encoder_of, predict
 from assetlife.plans import drive_models, modelling, sql, streams, vehicle_models
 from assetlife.sources.reports import read_reports
@@ -47,7 +50,12 @@ def test_main_job(spark, small_tables, tmp_path, fleet, numeric, categorical, dr
     assert_same_rows(rows.drop("prediction"), expected)
     assert lead_over_constant_guess(rows.collect()) > 0.1
 
-    fit = read_reports(spark, output)["fit"].first()
+    reports = read_reports(spark, output)
+    costs = dict(rows_of(reports["scores"], "split", "total_cost"))
+    matrix = get_fleet(fleet).costs
+    assert costs["train"] == sum(matrix[row.label][row.prediction] for row in rows.collect())
+    assert costs["validation"] > costs["train"]
+    fit = reports["fit"].first()
     assert fit[:4] == (len(expected), numeric, categorical, dropped)
     features = set(encoder_of(SavedModels(spark, output).load()).sources)
     allowed = ("sensor_", "spec_", "smart_", "capacity_bytes", "model")
@@ -67,6 +75,66 @@ def test_a_trained_model_scores_a_fleet_without_the_training_data(spark, small_t
     assert lead_over_constant_guess(pairs.collect()) > 0.1
 
 
+def test_scoring_builds_the_features_that_the_model_was_fitted_on(spark, small_tables, tmp_path):
+    recipe, trained = Recipe(sensors=["sensor_837_0"], window=7, forward_fill=True), str(tmp_path)
+    fitted = modelling.train_and_predict(spark, small_tables, VEHICLE, recipe=recipe, output=trained)
+    validated = fitted.scored.where("split = 'validation'")
+    readouts = FleetTables(spark, small_tables, VEHICLE).readouts("validation")
+    rebuilt = SavedModels(spark, trained).load().stages[0].transform(readouts)
+    rebuilt = rebuilt.join(validated.select("seq"), "seq")
+    assert "sensor_837_0_diff" in rebuilt.columns and "sensor_171_0_diff" not in rebuilt.columns
+    assert_same_rows(rebuilt, validated.select(rebuilt.columns).collect())
+
+    scored = modelling.score_fleet(spark, small_tables, split="validation", trained=trained)
+    assert set(rows_of(validated, "vehicle_id", "prediction")) <= set(rows_of(scored))
+
+
+def test_a_drive_submission_has_case_ids_and_all_three_classes(spark, small_tables):
+    submitted = modelling.score_fleet(spark, small_tables, fleet="drive")
+    labels = FleetTables(spark, small_tables, DRIVE).case_labels()
+    pairs = submitted.withColumnRenamed("label", "prediction").join(labels, "id").collect()
+    cases = stated(small_tables, "drive_evaluation_set", "id", "WHERE split = 'test'")
+    assert_same_rows([row[:1] for row in pairs], cases)
+    assert {row.prediction for row in pairs} == {0, 1, 2} and lead_over_constant_guess(pairs) > 0.1
+
+
+def test_feature_ablation(spark, small_tables):
+    result = modelling.vehicle_feature_ablation(spark, small_tables)
+    readouts = pd.read_parquet(f"{small_tables}/vehicle_readouts.parquet")
+    readouts = readouts.replace([np.inf, -np.inf], np.nan).sort_values(["time_step", "seq"])
+    readouts = readouts.set_index("seq")
+    wear, history = readouts.sensor_837_0, [readouts.split, readouts.vehicle_id]
+    filled = wear.groupby(history).ffill().fillna(wear[readouts.split == "train"].mean())
+    means = {
+        "plain": wear * np.nan,
+        "trends": wear.groupby(history).transform(lambda values: values.tail(5).mean()),
+        "filled": filled.groupby(history).transform(lambda values: values.tail(7).mean()),
+    }
+    groups = result.toArrow().to_pandas().groupby(["recipe", "split"])
+    assert len(groups) == 6
+    for (recipe, split), rows in groups:
+        job = "vehicle_training_set" if split == "train" else "vehicle_validation_set"
+        expected = stated(small_tables, job, "vehicle_id, label")
+        assert_same_rows(zip(rows.vehicle_id, rows.label), expected)
+        np.testing.assert_allclose(rows.sensor_837_0_rolling_mean, means[recipe][rows.seq])
+        assert np.array_equal(rows.cost, np.array(VEHICLE.costs)[rows.label, rows.prediction])
+        assert lead_over_constant_guess(list(rows.itertuples())) > 0.05
+
+
+def test_an_estimator_that_cannot_be_saved_predicts_all_the_same(spark, tiny_tables, tmp_path):
+    class AlwaysUrgent(Estimator, Transformer):
+        def _fit(self, dataset):
+            return self
+
+        def _transform(self, dataset):
+            return dataset.selectExpr("*", "2D AS prediction")
+
+    fit = functools.partial(modelling.plugin_classifier_fit, classifier=AlwaysUrgent())
+    assert set(rows_of(fit(spark, tiny_tables), "prediction")) == {(2,)}
+    with pytest.raises(ValueError, match="cannot be saved"):
+        fit(spark, tiny_tables, output=str(tmp_path))
+
+
 def test_the_main_job_refuses_an_unknown_fleet(spark, tiny_tables):
     with pytest.raises(ValueError, match="unknown fleet"):
         modelling.train_and_predict(spark, tiny_tables, "turbine")
@@ -221,6 +289,60 @@ def test_random_search(spark, small_tables):
     assert best.total_cost <= best.baseline_cost / 2
 
 
+def test_model_selection(spark, small_tables, tmp_path):
+    job = functools.partial(drive_models.drive_model_selection, trees=10, boosting_steps=2)
+    result = job(spark, small_tables, output=str(tmp_path))
+    samples = stated(small_tables, "drive_horizon_training_set", "seq, serial_number, label")
+    assert_same_rows(result.select("seq", "serial_number", "label"), samples * 3)
+
+    rows, matrix = result.toArrow().to_pandas(), np.array(DRIVE.costs)
+    drives = rows.groupby("fold").serial_number.nunique()
+    assert drives.sum() == rows.serial_number.nunique() and drives.max() - drives.min() <= 1
+    assert np.array_equal(rows.cost, matrix[rows.label, rows.prediction])
+    costs = rows.groupby("candidate").cost.sum()
+    assert list(costs.index) == ["boosted_3", "boosted_6", "forest"]
+    assert np.array_equal(rows.best, rows.candidate == costs.idxmin())
+    assert costs.max() < matrix[rows.label].sum(axis=0).min() / 3
+
+    submitted = dict(map(int, line.split(",")) for line in csv_lines(tmp_path / "submission"))
+    cases = stated(small_tables, "drive_evaluation_set", "id, label", "WHERE split = 'test'")
+    reported = dict(rows_of(read_reports(spark, str(tmp_path))["scores"], "split", "total_cost"))
+    assert reported["test"] == sum(matrix[label, submitted[case]] for case, label in cases)
+
+
+def test_of_equal_candidates_the_first_by_name_is_selected(spark, awkward_tables):
+    twins = {name: DecisionTreeClassifier(maxDepth=1, seed=0) for name in "ba"}
+    result = drive_models.drive_model_selection(spark, awkward_tables, classifiers=twins, folds=2)
+    assert set(rows_of(result, "candidate", "best")) == {("a", True), ("b", False)}
+
+
+def test_failures_are_announced_and_survivors_stay_quiet(spark, small_tables, tmp_path):
+    result = drive_models.drive_alarm_lead_times(spark, small_tables, output=str(tmp_path))
+    _, expected = run_sql(
+        small_tables,
+        "SELECT serial_number, failed, count(*) FILTER (failed IS NULL OR date <= failed) FROM ("
+        "SELECT *, max(date) FILTER (failure = 1) OVER (PARTITION BY serial_number) AS failed "
+        "FROM drive_readouts WHERE split = 'train' AND serial_number IS NOT NULL "
+        "AND date IS NOT NULL) GROUP BY ALL",
+    )
+    assert_same_rows(result.select("serial_number", "failure_date", "scored"), expected)
+
+    drives = result.toArrow().to_pandas()
+    failed, survivors = drives[drives.failure_date.notna()], drives[drives.failure_date.isna()]
+    assert np.ptp(drives.fold.value_counts()) <= 1
+    assert failed.lead_days.between(1, 30).mean() > 0.7 and (survivors.alarms == 0).mean() > 0.7
+    announced, alarmed = (failed.lead_days >= 1).sum(), (survivors.alarms > 0).sum()
+    counts = (announced, len(failed) - announced, alarmed, len(survivors) - alarmed)
+    assert rows_of(read_reports(spark, str(tmp_path))["alarms"]) == [counts]
+
+
+def test_without_a_failure_to_learn_from_no_alarm_is_raised(spark, tiny_tables, tmp_path):
+    healthy = FleetTables(spark, tiny_tables, DRIVE).readouts().where("failure = 0")
+    healthy.write.parquet(str(tmp_path / "drive_readouts.parquet"))
+    result = drive_models.drive_alarm_lead_times(spark, str(tmp_path))
+    assert set(rows_of(result, "alarms", "first_alarm", "lead_days")) == {(0, None, None)}
+
+
 def test_the_backtest_trains_only_on_what_was_known(spark, small_tables):
     rows = drive_models.drive_rolling_backtest(spark, small_tables).collect()
     figures = "date_trunc('month', date)::DATE, count(*), sum([0, 4, 15][label + 1])"
