@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -70,13 +70,14 @@ class HistoryFeatures(Transformer, Persistable):
             dataset = materialize(rows_behind_latest(dataset, self._fleet(), filled, count))
         return self._derive(dataset, latest_trends)
 
-    def _derive(self, readouts: DataFrame, with_trends) -> DataFrame:
+    def _derive(self, readouts: DataFrame, with_trends: Callable[..., DataFrame]) -> DataFrame:
         fleet = self._fleet()
         sensors, window, fills = map(self.getOrDefault, (self.sensors, self.window, self.fills))
         require_columns(readouts, [*sensors, *fills])
         if fills:
             readouts = forward_fill(readouts, fleet, list(fills), fills)
-        return add_histogram_centers(with_trends(readouts, fleet, sensors, window), *fleet.histograms)
+        trended = with_trends(readouts, fleet, sensors, window)
+        return add_histogram_centers(trended, *fleet.histograms)
 
     def _fleet(self) -> Fleet:
         asset, time, *tiebreak = self.getOrDefault(self.keys)

@@ -42,7 +42,8 @@ def key_columns(fleet: Fleet) -> list[str]:
 
 def outcome_columns(fleet: Fleet) -> list[str]:
     """The columns that tell the outcome, given or worked out. A model must never see them."""
-    life = ["rul"] if isinstance(fleet.outcome, StudyOutcome) else ["failure_date", "days_to_failure"]
+    is_study = isinstance(fleet.outcome, StudyOutcome)
+    life = ["rul"] if is_study else ["failure_date", "days_to_failure"]
     return [*fleet.outcome_columns, *life, "label"]
 
 

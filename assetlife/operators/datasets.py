@@ -59,7 +59,7 @@ def labelled_trend_snapshot(
 
 
 def label_snapshot(latest: DataFrame, readouts: DataFrame, fleet: Fleet) -> DataFrame:
-    """Add remaining life and class, from the outcome in ``latest`` or the failures in ``readouts``."""
+    """Add remaining life and class, from outcomes in ``latest`` or failures in ``readouts``."""
     if isinstance(fleet.outcome, FailureFlag):
         latest = attach(latest, failure_dates(readouts, fleet), fleet.asset, "left")
     return add_label(latest, fleet)

@@ -17,7 +17,7 @@ from assetlife.fleets import Fleet, get_fleet
 from assetlife.functions.costs import CostMatrix, matrix_cell, prediction_cost
 from assetlife.functions.values import column
 from assetlife.operators.joins import look_up, look_up_in_split
-from assetlife.operators.sequences import add_sum_before
+from assetlife.operators.sequences import SUM, accumulate
 from assetlife.workspace import materialize
 
 # Takes the true class, the prediction and the fleet's name; returns aggregates by metric name.
@@ -125,9 +125,9 @@ def compare_to_baseline(pairs: DataFrame, fleet: Fleet, by: Sequence[str] = ())
 def add_place(scores: DataFrame, merit: str) -> DataFrame:
     """Add a ``place``: 1 plus the number of rows of greater ``merit``, so ties share a place."""
     scores = materialize(scores.withColumn("_level", -column(merit)))
-    levels = scores.groupBy("_level").agg(F.count("*").alias("tied"))
-    ranked = add_sum_before(levels, ["_level"], "tied", "better")
-    places = ranked.select("_level", (F.col("better") + 1).cast("int").alias("place"))
+    levels = scores.groupBy("_level").agg(F.count("*").alias("tied"), F.lit(0).alias("table"))
+    ranked = accumulate(levels, "table", ["_level"], SUM, {"reached": F.col("tied")})
+    places = ranked.selectExpr("_level", "int(reached - tied + 1) AS place")
     return look_up(scores, places, "_level").drop("_level")
 
 

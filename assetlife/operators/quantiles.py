@@ -117,17 +117,20 @@ def values_at_ranks(
         return {}
     columns = list(dict.fromkeys(series.column for series in wanted))
     # Missing numbers need no masking, as they fall into no range.
-    numbers = F.array(*(F.expr(f"double({quoted(name)})") for name in columns))
-    values = rows.select(
-        *(column(name).alias(f"group_{index}") for index, name in enumerate(by)),
-        F.posexplode(numbers).alias("column", "value"),
-    )
+    numbers = [f"double({quoted(name)})" for name in columns]
+    groups = [f"{quoted(name)} AS group_{index}" for index, name in enumerate(by)]
+
+    def values_of(places: list[int]) -> DataFrame:
+        cells = f"posexplode(array({', '.join(numbers[place] for place in places)}))"
+        values = rows.selectExpr(*groups, f"{cells} AS (column, value)")
+        return values.withColumn("column", constant(places, "array<int>")[F.col("column")])
+
     keys = [(*series.group, columns.index(series.column)) for series in wanted]
     ranges = [
         _Range(index, series.low, series.high, 0, series.observed, sorted(set(ranks)))
         for index, (series, ranks) in enumerate(wanted.items())
     ]
-    return dict(zip(wanted, _search(values, keys, ranges)))
+    return dict(zip(wanted, _search(values_of, keys, ranges)))
 
 
 def integer_at_rank(rows: DataFrame, name: str, rank_among: Callable[[int], int]) -> int | None:
@@ -140,14 +143,16 @@ def integer_at_rank(rows: DataFrame, name: str, rank_among: Callable[[int], int]
     if not size:
         return None
     rank = rank_among(size)
-    return _search(values, [(0,)], [_Range(0, low, high, 0, size, [rank])])[0][rank]
+    return _search(lambda _: values, [(0,)], [_Range(0, low, high, 0, size, [rank])])[0][rank]
 
 
-def _search(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[dict[int, float]]:
+def _search(
+    values_of: Callable[[list[int]], DataFrame], keys: list[tuple], ranges: list[_Range]
+) -> list[dict[int, float]]:
     """Narrow the ranges until each holds one value.
 
-    ``values`` has the group columns, ``column`` and ``value``. ``keys[i]`` holds all but the last
-    of these for series ``i``.
+    ``values_of`` gives the group columns, ``column`` and ``value`` for some column numbers, so a
+    pass reads only the columns still open. ``keys[i]`` has the group and column of series ``i``.
     """
     found: list[dict[int, float]] = [{} for _ in keys]
     while True:
@@ -156,7 +161,8 @@ def _search(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[
         ranges = [span for span in ranges if span.low < span.high and span.ranks]
         if not ranges:
             return found
-        ranges = _narrow(values, keys, ranges)
+        still_open = sorted({keys[span.series][-1] for span in ranges})
+        ranges = _narrow(values_of(still_open), keys, ranges)
 
 
 def _narrow(values: DataFrame, keys: list[tuple], ranges: list[_Range]) -> list[_Range]:

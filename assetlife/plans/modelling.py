@@ -93,16 +93,16 @@ def train_and_predict(
 
     labelled = samples
     with contextlib.suppress(FileNotFoundError):
-        labels = tables.asset_labels()
-        cases = look_up_in_split(labels, materialize(_latest(tables, features, VALIDATION)), fleet.asset)
+        labels, assets = tables.asset_labels(), _latest(tables, features, VALIDATION)
+        cases = look_up_in_split(labels, materialize(assets), fleet.asset)
         labelled = samples.unionByName(cases, allowMissingColumns=True)
     scored = materialize(predict(learned, labelled))
 
-    reports = {"fit": describe_fit(model, samples), "scores": metrics.score(scored, fleet, ["split"])}
+    fit, scores = describe_fit(model, samples), metrics.score(scored, fleet, ["split"])
     run_concurrently(
         spark,
         lambda: keep_model(spark, model, output),
-        lambda: write_reports(spark, output_folder(spark, output), **reports),
+        lambda: write_reports(spark, output_folder(spark, output), fit=fit, scores=scores),
     )
     predictions = scored.where(F.col("split") == TRAIN).select(
         column(fleet.asset).alias(RESULT_ASSET), *map(column, fleet.tiebreak), "label", "prediction"

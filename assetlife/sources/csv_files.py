@@ -79,7 +79,8 @@ def sift_csv_files(
     for scan in map_concurrently(spark, partial(_marked_scan, spark), paths):
         absent = [name for name in required if name not in scan.columns]
         surplus = F.when(F.col(DEFECT).isNotNull(), _SURPLUS)
-        scans.append(scan.withColumn(DEFECT, F.lit(f"no column {absent[0]}") if absent else surplus))
+        defect = F.lit(f"no column {absent[0]}") if absent else surplus
+        scans.append(scan.withColumn(DEFECT, defect))
     return typed_table(scans, types, arrival)
 
 

@@ -51,12 +51,12 @@ def live_horizon_samples(
         .withColumn("_period", F.explode(F.array_distinct(periods)))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     )
-    enters, leaves = (days_between(time, date, time_type).between(0, horizon_days) for date in dates)
+    days_left, days_formerly = (days_between(time, date, time_type) for date in dates)
     concerned = [
         column(fleet.asset) == F.col("_asset"),
         period(time) == F.col("_period"),
         F.pmod(F.hash(*map(column, fleet.order)), F.lit(_SALTS)) == F.col("_salt"),
-        enters | leaves,
+        days_left.between(0, horizon_days) | days_formerly.between(0, horizon_days),
     ]
     pairs = keyed.join(moves, concerned).drop("_asset", "_former", "_period", "_salt")
 

@@ -53,4 +53,5 @@ def upserting(
         # An upsert may read its rows twice, and the state must advance only once.
         table.upsert(finish(materialize(batch)), number)
 
-    return LiveTable(resumable(updates, folder).outputMode("update").foreachBatch(update), table.read)
+    writer = resumable(updates, folder).outputMode("update").foreachBatch(update)
+    return LiveTable(writer, table.read)

@@ -77,7 +77,7 @@ def test_the_usual_spellings_of_a_missing_value_leave_a_column_numeric(spark, tm
 
 @pytest.mark.parametrize("multiline", ["false", "true"])
 @pytest.mark.parametrize("last_field", ["7", ""])
-def test_a_shifted_line_is_refused_whichever_columns_are_read(spark, tmp_path, multiline, last_field):
+def test_a_shifted_line_is_refused_whatever_is_read(spark, tmp_path, multiline, last_field):
     # A made-up file in which a healthy drive's capacity has an unquoted thousands separator.
     path = tmp_path / "drive_readouts.csv"
     path.write_text(

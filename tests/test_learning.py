@@ -70,8 +70,8 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(samples):
 
 
 def test_a_forest_learns_a_rule_that_needs_deep_trees(spark):
-    rows = spark.range(1600).selectExpr("id AS seq", "int(id % 2) AS label", "string(id % 40) AS kind")
-    kinds = settle(rows, DRIVE)
+    columns = ["id AS seq", "int(id % 2) AS label", "string(id % 40) AS kind"]
+    kinds = settle(spark.range(1600).selectExpr(*columns), DRIVE)
 
     def mistakes(forest) -> int:
         return predict(train(kinds, DRIVE, forest), kinds).where("label <> prediction").count()

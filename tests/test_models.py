@@ -76,8 +76,8 @@ def test_a_trained_model_scores_a_fleet_without_the_training_data(spark, small_t
 
 
 def test_scoring_builds_the_features_that_the_model_was_fitted_on(spark, small_tables, tmp_path):
-    recipe, trained = Recipe(sensors=["sensor_837_0"], window=7, forward_fill=True), str(tmp_path)
-    fitted = modelling.train_and_predict(spark, small_tables, VEHICLE, recipe=recipe, output=trained)
+    wide, trained = Recipe(sensors=["sensor_837_0"], window=7, forward_fill=True), str(tmp_path)
+    fitted = modelling.train_and_predict(spark, small_tables, VEHICLE, recipe=wide, output=trained)
     validated = fitted.scored.where("split = 'validation'")
     readouts = FleetTables(spark, small_tables, VEHICLE).readouts("validation")
     rebuilt = SavedModels(spark, trained).load().stages[0].transform(readouts)

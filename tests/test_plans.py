@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from assetlife import VEHICLE
+from assetlife.operators.filling import rows_behind_latest
 from assetlife.plans import features, labelling, snapshots
+from assetlife.sources.tables import FleetTables
 from tests.helpers import configured, plan_of
 
 
@@ -55,3 +58,22 @@ def test_split_and_failure_filters_reach_the_scan(plan):
 def test_latest_readouts_are_reduced_before_the_shuffle(plan):
     _, before_shuffle = plan(snapshots.vehicle_latest_readout).split("Exchange")
     assert "partial_max_by" in before_shuffle
+
+
+def test_the_rows_to_fill_are_reduced_before_their_only_shuffle(plan):
+    def needed(spark, folder):
+        tables = FleetTables(spark, folder, VEHICLE)
+        rows = rows_behind_latest(tables.readouts(), VEHICLE, tables.sensors(), 5)
+        assert rows.count() < tables.readouts().count() / 2
+        return rows
+
+    _, before_shuffle = plan(needed).split("Exchange")
+    assert re.search(r"WindowGroupLimit .*, 5, Partial", before_shuffle)
+
+
+@pytest.mark.parametrize("job", [features.vehicle_rolling_trends, features.vehicle_forward_fill])
+def test_when_histories_are_cut_all_rows_are_shuffled_once_and_by_segment(plan, as_if_large, job):
+    above_a_scan = r"Exchange hashpartitioning([^\n]*)((?:(?!Exchange).)*?)FileScan"
+    shuffles = re.findall(above_a_scan, plan(job), re.DOTALL)
+    [keys] = [keys for keys, below in shuffles if not re.search("Partial|partial_", below)]
+    assert "_segment" in keys
