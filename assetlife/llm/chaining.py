@@ -13,6 +13,8 @@ GAP_COST = 0.1
 # An extension is given up once it has fallen so many edits behind its best score.
 _DROP_EDITS = 4
 
+Words = list[bytes]
+
 # Consecutive seeds on one diagonal: where they begin in both texts, and over how many positions.
 Fragment = tuple[int, int, int]
 
@@ -58,14 +60,14 @@ def best_chains(fragments: Sequence[Fragment], seed_words: int) -> Iterator[list
 
 
 def align_chain(
-    a: list[str], b: list[str], chain: Sequence[Fragment], min_identity: float, reach: int
+    a: Words, b: Words, chain: Sequence[Fragment], min_identity: float, reach: int
 ) -> Iterator[Alignment]:
     """The stretches along a chain in which two lists of words agree by ``min_identity`` or more.
 
     Fragments and the gaps between them are aligned by edit distance. A stretch that agrees too
     little is split at its worst gap, and one that agrees is extended by up to ``reach`` words.
     """
-    points = [p for here, there, size in chain for p in ((here, there), (here + size, there + size))]
+    points = [(here + step, there + step) for here, there, size in chain for step in (0, size)]
     edits = [edit_distance(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(points)]
     stretches = [(0, len(edits))]
     while stretches:
@@ -86,7 +88,7 @@ def identity(words: int, other_words: int, edits: int) -> float:
     return 1 - edits / max(words, other_words)
 
 
-def edit_distance(a: list[str], b: list[str]) -> int:
+def edit_distance(a: Words, b: Words) -> int:
     """The fewest words to insert, delete or replace, by furthest-reaching diagonals."""
     if a == b:
         return 0
@@ -97,7 +99,7 @@ def edit_distance(a: list[str], b: list[str]) -> int:
         front = _after_one_edit(front, a, b)
 
 
-def _extend(a: list[str], b: list[str], min_identity: float) -> tuple[int, int, int]:
+def _extend(a: Words, b: Words, min_identity: float) -> tuple[int, int, int]:
     """The lengths and edits of the beginnings of both lists that most exceed the identity."""
     allowance = max(1 - min_identity, 1e-9)
     front, best = _slide({0: 0}, a, b), (0.0, 0, 0, 0)
@@ -110,7 +112,7 @@ def _extend(a: list[str], b: list[str], min_identity: float) -> tuple[int, int,
         front = _after_one_edit(front, a, b)
 
 
-def _after_one_edit(front: dict[int, int], a: list[str], b: list[str]) -> dict[int, int]:
+def _after_one_edit(front: dict[int, int], a: Words, b: Words) -> dict[int, int]:
     """A front says, for each shift of ``b`` against ``a``, how far into ``a`` one can get."""
     reached = {}
     for shift, i in front.items():
@@ -120,7 +122,7 @@ def _after_one_edit(front: dict[int, int], a: list[str], b: list[str]) -> dict[i
     return _slide(reached, a, b)
 
 
-def _slide(front: dict[int, int], a: list[str], b: list[str]) -> dict[int, int]:
+def _slide(front: dict[int, int], a: Words, b: Words) -> dict[int, int]:
     for shift, i in front.items():
         end = min(len(a), len(b) - shift)
         while i < end and a[i] == b[i + shift]:

@@ -93,7 +93,8 @@ def _summarise(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
         for chunk in text_chunks(batches):
             shingles, offsets = shingle_sets(chunk["text"], width)
             sizes = np.diff(offsets)
-            sums = [np.diff(np.insert(h.cumsum(), 0, 0)[offsets]) for h in (shingles, mix(shingles))]
+            running = [np.insert(hashes.cumsum(), 0, 0) for hashes in (shingles, mix(shingles))]
+            sums = [np.diff(totals[offsets]) for totals in running]
             least = [scheme.least_shared(sizes, step) for step in BAND_STEPS]
             pairs = 2 * np.arange(len(chunk) + 1)
             yield pa.record_batch(
@@ -258,8 +259,8 @@ def _open_pairs(sets: DataFrame, known: DataFrame, scheme: PartEnum, store: Stor
     hosts = rare.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("b")
     same_place = F.expr("a.signature = b.signature AND a.block = b.block")
     is_open = F.expr("a.component <> b.component AND (b.settled OR a.doc_id < b.doc_id)")
-    unequal_bits = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(_SKETCH_WORDS))
-    differences = F.greatest(F.expr(unequal_bits), F.expr("abs(a.size - b.size)"))
+    unequal_bits = [f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(_SKETCH_WORDS)]
+    differences = F.expr(f"greatest({' + '.join(unequal_bits)}, abs(a.size - b.size))")
     possible = _reaches(scheme, F.expr("a.size + b.size"), differences)
     pairs = visitors.join(hosts, same_place & is_open & possible)
     return pairs.selectExpr("b.doc_id", "a.doc_id AS other").distinct()

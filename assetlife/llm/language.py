@@ -195,7 +195,7 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _reference(texts: pa.Array, size: int) -> bytes:
-    """At most ``size`` bytes, in equal shares from the texts. What short ones leave is passed on."""
+    """At most ``size`` bytes, in equal shares from the texts. Short ones leave more to others."""
     whole = [_normalised(texts[row : row + 1])[0].tobytes() for row in range(len(texts))]
     reference = b""
     for done, text in enumerate(sorted(whole, key=lambda text: (len(text), text))):

@@ -30,7 +30,8 @@ from assetlife.workspace import materialize
 _PAGE_WORDS = 256
 _PAGE = re.compile(rf"(?:\s*+\S++){{1,{_PAGE_WORDS}}}", re.ASCII)
 
-_FRAGMENTS = "fragments array<array<int>>"
+_CHAINS = "doc_id long, chain int, source long, fragments array<array<int>>"
+_PAGES = "holder long, page long, start long, text string"
 _PASSAGES = (
     "doc_id long, source_doc_id long, start long, end long, source_start long, source_end long, "
     "n_words long, edits long, identity double"
@@ -94,7 +95,7 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents, with all rows and columns, without the passages that ``find_passages`` gave."""
+    """All rows and columns of the documents, without the passages that ``find_passages`` gave."""
     ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
     cuts = passages.groupBy("doc_id").agg(ordered.alias("cuts"))
 
@@ -146,7 +147,8 @@ def _seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
         return reduce(combine, (values[shift : shift + len(words)] for shift in range(window)))
 
     least = sliding(np.minimum, grams) * (places + span <= lengths[rows])
-    chosen = np.flatnonzero(sliding(np.maximum, np.pad(least, (window - 1, 0))) == grams[: len(words)])
+    greatest_least = sliding(np.maximum, np.pad(least, (window - 1, 0)))
+    chosen = np.flatnonzero(greatest_least == grams[: len(words)])
     # Of a row of equal k-mers, as in one word said over and over, one per window is enough.
     in_a_row = run_bounds(grams[chosen], chosen - np.arange(len(chosen)), rows[chosen])
     chosen = chosen[ranges(0, np.diff(in_a_row)) % window == 0]
@@ -175,7 +177,7 @@ def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
             yield doc_id, number, *found
 
     matched = matched.where(F.col("spread") >= search.least_spread).drop("spread")
-    return flat_map_rows(matched, chain, f"doc_id long, chain int, source long, {_FRAGMENTS}")
+    return flat_map_rows(matched, chain, _CHAINS)
 
 
 def _chain_document(
@@ -244,7 +246,7 @@ def _with_excerpts(
     requests = pages_of(0, "doc_id").union(pages_of(1, "source"))
     wanted = store(requests.groupBy("holder").agg(F.collect_set("page").alias("wanted")))
     holders = look_up(texts.toDF("holder", "text"), wanted, "holder")
-    pages = store(flat_map_rows(holders, paginate, "holder long, page long, start long, text string"))
+    pages = store(flat_map_rows(holders, paginate, _PAGES))
 
     def excerpt(side: int) -> list[Column]:
         page = F.when(F.col("side") == side, F.struct("page", "start", "text"))

@@ -174,7 +174,8 @@ def _co_train(
             label = (F.col(teacher) > 0).cast("double").alias("label")
             offered = odds.where(F.abs(teacher) >= sure).select("doc_id", label)
             seed = settings.seed + 2 * exchange + VIEWS.index(teacher) + 1
-            taught = store(draw_rows(offered, "doc_id", totals[teacher], settings.per_exchange, seed))
+            drawn = draw_rows(offered, "doc_id", totals[teacher], settings.per_exchange, seed)
+            taught = store(drawn)
             examples[pupil] += _fetch(features, taught)[pupil]
             used = used.union(taught.select("doc_id"))
 
@@ -189,8 +190,8 @@ def _calibrated(examples: _Examples, true_rows: int) -> np.ndarray:
     folds[np.argsort(truth, kind="stable")] = np.arange(true_rows) % _CALIBRATION_FOLDS
     held_out = np.empty(len(folds))
     for fold in range(_CALIBRATION_FOLDS):
-        weights = examples.fit(folds != fold)
-        held_out[folds == fold] = examples.features[folds == fold] @ weights[:-1] + weights[-1]
+        own = folds == fold
+        held_out[own] = _odds(examples.features[own], examples.fit(~own))
 
     good, bad = truth.sum(), true_rows - truth.sum()
     targets = np.where(truth, (good + 1) / (good + 2), 1 / (bad + 2))
@@ -212,11 +213,15 @@ def _log_odds(features: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = {view: _matrix(batch[view], view) @ w[:-1] + w[-1] for view, w in weights.items()}
+            odds = {view: _odds(_matrix(batch[view], view), weights[view]) for view in VIEWS}
             yield pa.record_batch({"doc_id": batch["doc_id"], "blank": batch["blank"], **odds})
 
     return features.mapInArrow(score, "doc_id long, blank boolean, content double, metadata double")
 
 
+def _odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return features @ weights[:-1] + weights[-1]
+
+
 def _matrix(packed: pa.Array, view: str) -> np.ndarray:
     return text_bytes(packed)[0].view(np.float16).reshape(-1, _WIDTHS[view])

@@ -33,7 +33,7 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key. Of several rows with one key, the greatest stands for all.
+    """One row per non-null key. Of several, the one whose JSON sorts last stands for all.
 
     The keys are counted first, so the other columns are shuffled only where a key repeats.
     """
@@ -41,8 +41,8 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
         return rows
-    greatest = F.max(F.struct("*")).alias("row")
-    chosen = look_up(rows, repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
+    last = F.max_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+    chosen = look_up(rows, repeated, key, "left_semi").groupBy(key).agg(last).select("row.*")
     return look_up(rows, repeated, key, "left_anti").unionByName(chosen)
 
 

@@ -92,7 +92,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         block = F.floor(F.col("anchor.message.turn") / _BLOCK_TURNS)
         ranked = add_rank(linked, F.col("message.conv_id"), block, "anchor", "message")
         shown = ["message.turn", "role", "n_calls", "n_answered", "problems", "json"]
-        return materialize(ranked.select("message.conv_id", F.col("rank").alias("position"), *shown))
+        return materialize(ranked.selectExpr("message.conv_id", "rank AS position", *shown))
 
 
 def conversation_records(linked: DataFrame, max_messages: int = 1000) -> DataFrame:
@@ -178,7 +178,7 @@ def _argument_problems(call: dict, tools: Mapping[str, Mapping]) -> Iterator[str
 
 
 def _links(prepared: DataFrame, store: Store) -> DataFrame:
-    """Per message that mentions an id: the call that it ``answers``, and what else the join shows."""
+    """Per message that mentions an id: the call that it ``answers``, and what the join shows."""
     mentions = prepared.select("message", F.inline("mentions")).where("id IS NOT NULL")
     mentions = mentions.withColumn("key", F.struct("message.conv_id", "id"))
     calls = mentions.where("kind = 'call'").groupBy("key")

@@ -50,8 +50,8 @@ def test_every_occurrence_is_found_in_texts_full_of_ties(spark, gram):
 def test_odd_texts_and_items_with_the_benchmark_shuffled(spark, as_if_large):
     item = "One two, three four5 fünf six seven eight nine ten"
     items = [(10, item), (10, item), (9, item), (2, "É"), (3, None), (4, "?!"), (None, "no id")]
-    texts = [None, "", "...", item.replace(" ", "_\n"), item[:-4], item.upper(), "é", "a É", "No ID"]
-    rows = check(spark, texts, items)
+    texts = [None, "", "...", item.replace(" ", "_\n"), item[:-4], item.upper()]
+    rows = check(spark, [*texts, "é", "a É", "No ID"], items)
     assert [row.n_hit for row in rows] == [0, 0, 0, 10, 0, 0, 0, 1, 2]
     assert rows[3].item_ids == ["10", "9"]
 

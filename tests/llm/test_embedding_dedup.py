@@ -27,7 +27,8 @@ def brute_force(vectors: np.ndarray) -> np.ndarray:
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(0)
     originals = units(chance.standard_normal((2000, 64)))
-    vectors = np.vstack([originals, 7 * turned(chance, originals, chance.uniform(0.94, 0.96, 2000))])
+    partners = turned(chance, originals, chance.uniform(0.94, 0.96, 2000))
+    vectors = np.vstack([originals, 7 * partners])
     found = embedding_components(table(spark, enumerate(vectors.tolist()), EMBEDDINGS))
     links = np.array([row.n_links for row in sorted(found.collect())])
     truth = brute_force(vectors).sum(axis=1)
@@ -43,7 +44,8 @@ def test_a_crowd_cut_into_many_tiles_is_counted_exactly(spark, as_if_large):
     linked = brute_force(vectors)
     components = smallest_ids(len(vectors), zip(*linked.nonzero()))
     expected = zip(range(len(vectors)), linked.sum(axis=1).tolist(), components)
-    assert_same_rows(embedding_components(rows, recall=1, sample_vectors=32, tile_vectors=60), expected)
+    found = embedding_components(rows, recall=1, sample_vectors=32, tile_vectors=60)
+    assert_same_rows(found, expected)
 
 
 def test_table_lookups_are_off_by_no_more_than_the_error_of_the_code():
@@ -63,5 +65,6 @@ def test_odd_vectors_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = table(spark, [*enumerate(unusable + usable), (12, [1, 2]), (None, [1, 2])], EMBEDDINGS)
     expected = [(vec_id, 0, vec_id) for vec_id in (*range(12), 15, 16)]
     expected += [(first + more, 2, first) for first in (12, 17) for more in range(3)]
-    assert_same_rows(embedding_components(with_clashes(rows, "digest", "list", "n_links")), expected)
+    found = embedding_components(with_clashes(rows, "digest", "list", "n_links"))
+    assert_same_rows(found, expected)
     assert embedding_components(rows.limit(0)).collect() == []

@@ -44,7 +44,9 @@ def families(seed: int) -> list[str]:
     return [" ".join(text) for text in texts]
 
 
-@pytest.mark.parametrize("percent, parts, left_out", [(80, 3, 1), (80, 5, 2), (50, 3, 1), (95, 4, 1)])
+@pytest.mark.parametrize(
+    "percent, parts, left_out", [(80, 3, 1), (80, 5, 2), (50, 3, 1), (95, 4, 1)]
+)
 def test_sets_right_at_the_threshold_share_the_promised_signatures(percent, parts, left_out):
     scheme, chance = PartEnum(Fraction(percent, 100), parts, left_out), np.random.default_rng(0)
     for union in range(100 // (100 - percent), 400):
@@ -84,6 +86,7 @@ def test_crowds_of_copies_and_odd_texts_with_every_join_shuffled(spark, as_if_la
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     given = [(-5, "a b"), (-5, "a b"), (1 << 62, "A B"), (2, None), (3, None), (None, "a b")]
     rows = with_clashes(table(spark, given, DOCUMENTS), "component_id", "size", "own", "row")
+    rows = rows.selectExpr("*", "map('a', 1) AS `a.map`")
     kept = drop_near_copies(rows)
     assert kept.columns == rows.columns
     assert_same_rows(kept.select("doc_id", "own"), [(doc_id, "own own") for doc_id in (-5, 2, 3)])

@@ -44,8 +44,8 @@ def test_held_out_documents_get_their_language(spark, small_tables):
 
 
 def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
-    known = [(1, "the cat", "en"), (1, "the cat", "en"), (2, "КОТ спит", "ru"), (3, "the cat", "sco")]
-    known += [(4, None, "fr"), (5, "123", "de"), (None, "zzz", None)]
+    known = [(1, "the cat", "en"), (1, "the cat", "en"), (2, "КОТ спит", "ru")]
+    known += [(3, "the cat", "sco"), (4, None, "fr"), (5, "123", "de"), (None, "zzz", None)]
     model = fit_languages(with_clashes(table(spark, known, LABELLED), "draw", "size"))
     assert [language for language, _, _ in model.automata] == ["en", "ru", "sco"]
 

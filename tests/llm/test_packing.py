@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows, table
 from tests.llm.corpora import DOCUMENTS, documents, with_clashes
 
 # Pieces of text at whose borders a byte-level tokenizer is easily got wrong.
-TRICKY = [*"ab Z.,\n\t'é1", "  ", "'s", " ", "\u0085", " ", "　", "漢", "😀", " the"]
+TRICKY = [*"ab Z.,\n\t'é1ßЖ×漢😀\u00a0\u0085\u2003\u3000", "  ", "'s", " the"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,7 +35,8 @@ def check_round_trip(pieces, texts, capacity, name=DEFAULT_TOKENIZER):
     for doc_id, text in enumerate(texts):
         assert ids[doc_id] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= capacity
     return sum(filled.values()) / (capacity * len(filled))
@@ -80,5 +81,6 @@ def test_sequences_are_padded_unless_they_end_at_a_power_of_two(spark):
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = table(spark, [(1, "a"), (1, "a"), (None, None)], DOCUMENTS)
     pieces = pack_documents(with_clashes(rows, "group", "ids", "length"))
-    assert_same_rows(pieces.select("doc_id", "length", "offset"), [(1, 2, 0), (1, 2, 2), (None, 1, 4)])
+    expected = [(1, 2, 0), (1, 2, 2), (None, 1, 4)]
+    assert_same_rows(pieces.select("doc_id", "length", "offset"), expected)
     assert pack_documents(rows.limit(0)).collect() == []

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from assetlife.llm.jobs import read_table
 from assetlife.llm.quality import CoTraining, fit_logistic, keep_good_documents, score_quality
 from tests.helpers import assert_same_rows, rows_of, table
 from tests.llm.corpora import with_clashes, words
@@ -21,7 +22,7 @@ def test_newtons_method_reaches_the_optimum():
 
 
 def test_scores_are_accurate_and_calibrated_on_held_out_labels(spark, small_tables):
-    corpus, labels = (spark.read.parquet(f"{small_tables}/{n}.parquet") for n in ("documents", "labels"))
+    corpus, labels = (read_table(spark, small_tables, name) for name in ("documents", "labels"))
     scores = score_quality(corpus, labels.where("doc_id % 2 = 0"))
     held_out = scores.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert scores.count() == corpus.count()
@@ -59,7 +60,8 @@ def test_odd_rows_and_labels_with_clashing_columns(spark, as_if_large):
 
 
 def test_without_both_classes_nothing_is_learned_and_every_text_stays(spark):
-    rows, labels = table(spark, [(1, "a", "x"), (2, "", "x")], PAGES), table(spark, [(1, 0)], LABELS)
+    rows = table(spark, [(1, "a", "x"), (2, "", "x")], PAGES)
+    labels = table(spark, [(1, 0)], LABELS)
     scores = score_quality(rows, labels).select("doc_id", "score", "kept")
     assert_same_rows(scores, [(1, 0.5, True), (2, 0.0, False)])
     assert score_quality(rows.limit(0), labels.limit(0)).collect() == []

@@ -17,11 +17,8 @@ from tests.llm.corpora import documents, with_clashes
 
 RANKS = {"password": 1, "dragon": 10, "horse": 1000}
 
-FIXED_SHAPES = [
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    (r"AKIA[A-Z0-9]+", 0, 20),
-    (r"[0-9a-f]+", 0, 24),
-]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+FIXED_SHAPES = [(ASSIGN, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24)]
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,8 @@ def test_equal_values_are_spelled_alike():
 
 
 @pytest.mark.parametrize(
-    "text", ["{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', pytest.param("[" * 10**5, id="deep")]
+    "text",
+    ["{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', pytest.param("[" * 10**5, id="deep")],
 )
 def test_text_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
@@ -115,13 +116,14 @@ def test_results_follow_their_calls_in_dependency_order(spark):
 
 
 def test_every_fault_is_named_and_no_message_is_lost(spark):
+    nameless = call(None, arguments=None)
     faults = [
         (asks(0, call("a", name="other")), ["unknown_tool a"]),
         (answers(1, "a"), []),
         (answers(2, "a"), ["duplicate_result a"]),
         (asks(3, call("a")), ["duplicate_call a"]),
         (asks(4, call("b", "a", arguments="{")), ["malformed_arguments b", "unanswered_call b"]),
-        (asks(5, call(None, arguments=None), None), ["invalid_arguments None $ required", "missing_id"]),
+        (asks(5, nameless, None), ["invalid_arguments None $ required", "missing_id"]),
         (asks(6, call("c", "d")), ["unanswered_call c", "unmet_dependency d"]),
         (asks(7, call("d", "d")), ["dependency_cycle d", "unanswered_call d"]),
         (answers(8, None), ["missing_id"]),
