@@ -58,7 +58,8 @@ def test_odd_texts_and_items_with_the_benchmark_shuffled(spark, as_if_large):
 
 def test_a_window_at_the_end_of_a_very_long_text(spark):
     long = words(random.Random(0), 200_000)
-    assert check(spark, [" ".join(long)], [(1, " ".join(long[-12:]))])[0].n_hit == 12
+    items = [(1, " ".join(long[-12:])), (2, " ".join(long[70:73]))]
+    assert check(spark, [" ".join(long)], items)[0].n_hit == 15
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
