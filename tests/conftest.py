@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
