@@ -3,22 +3,25 @@
 1. The seeds of a document are the minimizers among its k-mers of words.
 2. Each seed is joined to the first document that has it. A passage in a million documents thus
    makes a million matches, and not their square.
-3. The matches of a document are chained, separately for each source.
-4. The pages under each chain are fetched from both documents, and their words are aligned.
+3. Where a stretch is matched throughout but by no single source, every k-mer of passage length is
+   a further seed. Earlier documents with mere parts of a passage therefore cannot hide it.
+4. The matches of a document are chained, separately for each source.
+5. The pages under each chain are fetched from both documents, and their words are aligned.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlife.llm.batches import gram_hashes, ranges, run_bounds, text_chunks, word_hashes
@@ -30,6 +33,8 @@ from assetlife.workspace import materialize
 _PAGE_WORDS = 256
 _PAGE = re.compile(rf"(?:\s*+\S++){{1,{_PAGE_WORDS}}}", re.ASCII)
 
+_SEEDS = "seed long, doc_id long, at int, first boolean"
+_DOUBTS = "doc_id long, starts array<long>"
 _CHAINS = "doc_id long, chain int, source long, fragments array<array<int>>"
 _PAGES = "holder long, page long, start long, text string"
 _PASSAGES = (
@@ -75,9 +80,9 @@ class PassageSearch:
 def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of each document that repeat one of a document with a smaller id.
 
-    Words are separated by ASCII white space, and A-Z count as a-z. A passage is found if one of its
-    seeds first occurs in a document that holds the passage; an exact one always has seeds. Repeats
-    within one document do not count. Passages from different sources may overlap.
+    Words are separated by ASCII white space, and A-Z count as a-z. Every exact repeat is found, and
+    an altered one if some of its seeds are intact. Repeats within one document do not count.
+    Passages may overlap, but one that lies within another is left out.
 
     A null, empty or short text has no passages, and nor has a row without an id. A repeated row is
     one document. Other columns are ignored, and an empty table gives no rows.
@@ -88,10 +93,13 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
     """
     texts = one_per_id(id_and_text(documents), "doc_id")
     with scratch_tables(documents.sparkSession) as store:
-        chains = store(_chains(_matches(texts, search, store), search))
+        chains = store(_chains(texts, search, store))
         excerpts = _with_excerpts(chains, texts, search, store)
         aligned = flat_map_rows(excerpts, lambda *row: _aligned(*row, search), _PASSAGES)
-        return materialize(aligned.distinct())
+        order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *aligned.columns)
+        reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        widening = aligned.withColumn("reached", F.zeroifnull(reached)).where("end > reached")
+        return materialize(widening.drop("reached"))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -115,20 +123,48 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _matches(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """Each seed that an earlier document has: where it is ``at``, and where in its ``source``."""
-    seeds = texts.mapInArrow(
-        lambda batches: (_seeds(chunk, search) for chunk in text_chunks(batches)),
-        "seed long, doc_id long, at int, first boolean",
-    )
-    owners = seeds.where("first").groupBy("seed").agg(
+def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    def seeded(rows: DataFrame, make: Callable[..., pa.RecordBatch]) -> DataFrame:
+        return rows.mapInArrow(
+            lambda batches: (make(chunk, search) for chunk in text_chunks(batches)), _SEEDS
+        )
+
+    def doubt(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
+        if len(starts := _unexplained_starts(matches.reshape(-1, 3), search)):
+            yield doc_id, starts
+
+    def chain(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
+        matches = matches.reshape(-1, 3)
+        for number, found in enumerate(_chain_document(matches[matches[:, 1] < doc_id], search)):
+            yield doc_id, number, *found
+
+    together = F.sort_array(F.collect_set(F.array("at", "source", "source_at")))
+    spread = (F.max("at") - F.min("at")).alias("spread")
+    matched = _matches(seeded(texts, _seeds), store).groupBy("doc_id")
+    matched = matched.agg(together.alias("matches"), spread)
+    matched = store(matched.where(F.col("spread") >= search.least_spread).drop("spread"))
+
+    doubts = flat_map_rows(matched.select("doc_id", F.flatten("matches")), doubt, _DOUBTS)
+    long_seeds = store(seeded(look_up(texts, store(doubts), "doc_id"), _passage_seeds))
+    further = _as_short_matches(_matches(long_seeds, store).where("source < doc_id"), search)
+    further = further.groupBy("doc_id").agg(together.alias("further"))
+
+    both = F.sort_array(F.concat("matches", F.coalesce("further", F.array())))
+    every = matched.join(further, "doc_id", "left").select("doc_id", F.flatten(both))
+    return flat_map_rows(every, chain, _CHAINS)
+
+
+def _matches(seeds: DataFrame, store: Store) -> DataFrame:
+    """Each seed of several documents: where it is ``at``, and where in the first, ``source``."""
+    holders = seeds.where("first").groupBy("seed")
+    owners = holders.agg(
         F.min("doc_id").alias("source"),
         F.min_by("at", "doc_id").alias("source_at"),
         F.count("*").alias("holders"),
     )
     owners = store(owners.where("holders > 1").drop("holders"))
     # Both sides are shuffled for this join alone, so Spark splits the partition of a common seed.
-    return seeds.drop("first").join(owners, "seed").where("source < doc_id").drop("seed")
+    return seeds.drop("first").join(owners, "seed").drop("seed")
 
 
 def _seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
@@ -151,7 +187,9 @@ def _seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     chosen = np.flatnonzero(greatest_least == grams[: len(words)])
     # Of a row of equal k-mers, as in one word said over and over, one per window is enough.
     in_a_row = run_bounds(grams[chosen], chosen - np.arange(len(chosen)), rows[chosen])
-    chosen = chosen[ranges(0, np.diff(in_a_row)) % window == 0]
+    enough = ranges(0, np.diff(in_a_row)) % window == 0
+    enough[in_a_row[1:] - 1] = True
+    chosen = chosen[enough]
 
     keys = pd.Series(grams[chosen] + rows[chosen].view(np.uint64))
     recurrence = keys.groupby(keys, sort=False).cumcount().to_numpy().astype(np.uint64)
@@ -167,17 +205,63 @@ def _seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     )
 
 
-def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    ordered = F.sort_array(F.collect_set(F.array("at", "source", "source_at")))
-    spread = (F.max("at") - F.min("at")).alias("spread")
-    matched = matches.groupBy("doc_id").agg(F.flatten(ordered).alias("matches"), spread)
+def _unexplained_starts(matches: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Where a passage could begin that has a match in every window and lies in no one fragment."""
+    places, window = matches[:, 0], search.seed_window
+    last = search.min_words - search.seed_words
+    possible = np.zeros(places[-1] + 1, bool)
+    for first, end in pairwise(run_bounds(np.cumsum(np.diff(places, prepend=0) > window))):
+        earliest, beyond = places[first] - window + 1, places[end - 1] + window - last
+        possible[max(earliest, 0) : max(beyond, 0)] = True
+    for fragments in _fragments(matches, search).values():
+        for here, _, size in fragments:
+            possible[here : here + max(size - last, 0)] = False
+    return np.flatnonzero(possible)
 
-    def chain(doc_id: int, flat: np.ndarray) -> Iterator[tuple]:
-        for number, found in enumerate(_chain_document(flat.reshape(-1, 3), search)):
-            yield doc_id, number, *found
 
-    matched = matched.where(F.col("spread") >= search.least_spread).drop("spread")
-    return flat_map_rows(matched, chain, _CHAINS)
+def _passage_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """The k-mers of passage length that begin at the ``starts`` of each text."""
+    words, offsets = word_hashes(chunk["text"])
+    places = chunk["starts"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(chunk)), chunk["starts"].value_lengths())
+    fits = places + search.min_words <= np.diff(offsets)[rows]
+    rows, places = rows[fits], places[fits]
+    seeds = gram_hashes(words, search.min_words)[offsets[rows] + places].view(np.int64)
+    return pa.record_batch(
+        {
+            "seed": seeds,
+            "doc_id": chunk["doc_id"].take(rows),
+            "at": places.astype(np.int32),
+            "first": ~pd.Index(seeds + rows).duplicated(),
+        }
+    )
+
+
+def _as_short_matches(matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Matches of passage length as rows of ordinary ones.
+
+    Of those that begin within one passage length, the first and the last cover all the others.
+    """
+    match = F.struct("at", "source", "source_at")
+    blocks = matches.groupBy("doc_id", F.floor(F.col("at") / search.min_words))
+    outer = blocks.agg(F.array(F.min(match), F.max(match)).alias("outer"))
+    last = search.min_words - search.seed_words
+    steps = F.explode(F.lit([*range(0, last, search.seed_window), last]))
+    stepped = outer.select("doc_id", F.inline("outer")).withColumn("step", steps)
+    return stepped.withColumns({at: F.col(at) + F.col("step") for at in ("at", "source_at")})
+
+
+def _fragments(matches: np.ndarray, search: PassageSearch) -> dict[int, list[Fragment]]:
+    """Per source, the runs of matches that lie on one diagonal and at most a window apart."""
+    fragments, growing = defaultdict(list), {}
+    for here, source, there in matches.tolist():
+        last = growing.get((source, there - here))
+        if last and here - last[0] - last[2] < search.seed_window:
+            last[2] = here - last[0] + 1
+        else:
+            growing[source, there - here] = last = [here, there, 1]
+            fragments[source].append(last)
+    return fragments
 
 
 def _chain_document(
@@ -193,17 +277,8 @@ def _chain_document(
     spread = places[bounds[1:] - 1] - places[bounds[:-1]]
     matches = matches[np.repeat(spread >= search.least_spread, np.diff(bounds))]
 
-    fragments, growing = defaultdict(list), {}
-    for here, source, there in matches.tolist():
-        last = growing.get((source, there - here))
-        if last and here - last[0] - last[2] < search.seed_window:
-            last[2] = here - last[0] + 1
-        else:
-            growing[source, there - here] = last = [here, there, 1]
-            fragments[source].append(last)
-
     chains = []
-    for source, found in fragments.items():
+    for source, found in _fragments(matches, search).items():
         for chain in best_chains(found, search.seed_words):
             for last, (here, there, size) in zip([None, *chain], chain):
                 if not last or max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
@@ -214,7 +289,7 @@ def _chain_document(
     for source, chain in sorted(chains, key=lambda found: (found[1][0][0], -found[1][0][2])):
         if (end := chain[-1][0] + chain[-1][2]) > covered:
             yield source, chain
-            if max(size for _, _, size in chain) >= search.min_words:
+            if max(size for _, _, size in chain) + search.seed_words > search.min_words:
                 covered = end
 
 

@@ -74,6 +74,15 @@ def test_a_passage_in_most_documents_points_to_the_first_of_them(spark, as_if_la
     assert_same_rows(found, [(doc_id, 2, 70) for doc_id in range(3, 302)])
 
 
+def test_earlier_parts_of_a_passage_do_not_hide_it(spark):
+    chance, texts = random.Random(4), []
+    for size in range(50, 70):
+        passage = words(chance, size)
+        texts += [passage[:49], passage[-49:], passage, words(chance, size % 3) + passage]
+    found = find_passages(documents(spark, texts)).select("doc_id", "source_doc_id", "n_words")
+    assert_same_rows(found, [(4 * n + 3, 4 * n + 2, 50 + n) for n in range(20)])
+
+
 def test_repetitive_and_very_long_texts(spark):
     chance = random.Random(2)
     line, passage, long = words(chance, 12), words(chance, 60), words(chance, 100_000)
