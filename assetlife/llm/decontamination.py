@@ -4,12 +4,15 @@ Of the k-grams in each sliding window of words, winnowing keeps the one with the
 choice depends on nothing outside the window, so a document and an item that share a window share
 its fingerprint (Schleimer, Wilkerson and Aiken, 2003). Fingerprints are joined, and every hit is
 extended to the windows around it, which are compared word for word.
+
+Items shorter than a window are found through a second winnowing, whose window is the shortest item.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +48,19 @@ def find_contamination(
     require_columns(benchmark, ["item_id", "text"])
     texts = one_per_id(id_and_text(documents), "doc_id")
     windows = materialize(_item_windows(benchmark, window))
-    lengths = sorted({window, *windows.agg(F.collect_set(F.size("words"))).first()[0]})
-
-    item_marks = _winnow(windows, [F.size("words").alias("n_words")], lengths, gram)
-    wanted = item_marks.select("n_words", F.inline_outer("marks")).where("length = n_words")
-    wanted = materialize(wanted.select("fingerprint").distinct())
-    marks = _winnow(texts.select("doc_id", _words()), [F.col("doc_id")], lengths, gram)
+    lengths = set(windows.agg(F.collect_set(F.size("words"))).first()[0])
+    short = sorted(lengths - {window})
+    served = {window: [window]} | ({short[0]: short} if short else {})
+
+    sliding = F.when(F.size("words") == window, window).otherwise(min(served)).alias("sliding")
+    openings = windows.select(sliding, F.slice("words", 1, sliding).alias("words"))
+    item_marks = _winnow(openings, "sliding", served, gram).select("*", F.inline_outer("marks"))
+    wanted = materialize(item_marks.where("length = sliding").select("fingerprint").distinct())
+    marks = _winnow(texts.select("doc_id", _words()), "doc_id", served, gram)
     hits = look_up(marks.select("doc_id", F.inline_outer("marks")), wanted, "fingerprint")
     hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("length", "at")).alias("hits"))
 
-    around = _windows_around(look_up(texts, materialize(hits), "doc_id"), gram)
+    around = _windows_around(look_up(texts, materialize(hits), "doc_id"), served, gram)
     known = windows.select(F.array_join("words", " ").alias("window"), "item_id")
     occurrences = materialize(look_up(around, known.select("window").distinct(), "window"))
     items = look_up(occurrences.select("doc_id", "window").distinct(), known, "window")
@@ -93,62 +99,65 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.where(F.size("words") > 0).distinct()
 
 
-def _winnow(rows: DataFrame, kept: list[Column], lengths: Sequence[int], gram: int) -> DataFrame:
-    """The kept columns and ``marks``: for each window length, the fingerprints of ``words``.
+def _winnow(rows: DataFrame, kept: str, lengths: Iterable[int], gram: int) -> DataFrame:
+    """Column ``kept`` and ``marks``: for each window length, the fingerprints of ``words``.
 
     Each array is a column that the next step names twice. One that is named once would be folded
     into the loop that reads it and be computed again for every element.
     """
 
-    def over_runs(values: str, width: int, function) -> Column:
-        last = F.size(values) - width
-        return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), function)
+    def add_marks(rows: DataFrame, length: int) -> DataFrame:
+        width = min(gram, length)
 
-    def gram_hash(length: int, at: Column) -> Column:
-        words = [F.col("words")[at + place] for place in range(min(gram, length))]
-        return F.xxhash64(F.lit(length), *words)
+        def gram_hash(at: Column) -> Column:
+            return F.xxhash64(F.slice("words", at + 1, width))
 
-    def keys(length: int) -> Column:
-        # With the place below the hash, the least key is the leftmost smallest hash and its place.
         def key(at: Column) -> Column:
-            return F.shiftleft(gram_hash(length, at), 32).bitwiseOR(at.cast("long"))
+            # With its place below its hash, the least key is the leftmost k-gram of least hash.
+            return F.shiftleft(gram_hash(at), 32).bitwiseOR(at.cast("long"))
 
-        return over_runs("words", min(gram, length), key).alias(f"keys_{length}")
+        def mark(least: Column) -> Column:
+            at = least.bitwiseAND(0x7FFFFFFF).cast("int")
+            fingerprint = F.xxhash64(F.lit(length), gram_hash(at)).alias("fingerprint")
+            return F.struct(F.lit(length).alias("length"), at.alias("at"), fingerprint)
 
-    def marks(length: int) -> Column:
-        name, choices = f"keys_{length}", length - min(gram, length) + 1
+        places = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - width))
+        rows, covered = rows.withColumn("keys", F.transform(places, key)), 1
+        while step := min(covered, length - width + 1 - covered):
+            # The least of so many keys follows from those of two runs of half as many.
+            halves = (F.slice("keys", first, F.size("keys") - step) for first in (1, step + 1))
+            least = F.zip_with(*halves, lambda left, right: F.least(left, right))
+            rows, covered = rows.withColumn("keys", least), covered + step
+        marks = F.coalesce(F.transform(F.array_distinct("keys"), mark), F.array())
+        return rows.withColumn("marks", F.concat("marks", marks))
 
-        def least(start: Column) -> Column:
-            return F.array_min(F.slice(name, start + 1, choices)).bitwiseAND(0x7FFFFFFF).cast("int")
+    return reduce(add_marks, lengths, rows.withColumn("marks", F.array())).select(kept, "marks")
 
-        def mark(at: Column) -> Column:
-            fingerprint = gram_hash(length, at).alias("fingerprint")
-            return F.struct(F.lit(length).alias("length"), at.alias("at"), fingerprint)
 
-        chosen = F.array_distinct(over_runs(name, choices, least))
-        return F.coalesce(F.transform(chosen, mark), F.array())
-
-    keyed = rows.select("*", *map(keys, lengths))
-    return keyed.select(*kept, F.concat(*map(marks, lengths)).alias("marks"))
+def _windows_around(hit_texts: DataFrame, served: Mapping[int, list[int]], gram: int) -> DataFrame:
+    """Every stretch of a document that one of its ``hits`` may mark, with its words as one string.
 
+    ``served`` has, for each length of winnowing window, the lengths of the stretches it opens.
+    """
+    sizes = F.create_map(*(F.lit(part) for entry in served.items() for part in entry))
 
-def _windows_around(hit_texts: DataFrame, gram: int) -> DataFrame:
-    """Every window of a document that holds one of its ``hits``, with the words as one string."""
+    def stretch(start: Column, size: Column) -> Column:
+        spelled = F.array_join(F.slice("words", start + 1, size), " ").alias("window")
+        found = F.struct(start.alias("start"), size.alias("length"), spelled)
+        return F.when(start + size <= F.size("words"), found)
 
-    def holding(hit: Column) -> Column:
+    def stretches(hit: Column) -> Column:
         first = F.greatest(hit["at"] - F.greatest(hit["length"] - gram, F.lit(0)), F.lit(0))
-        last = F.least(hit["at"], F.size("words") - hit["length"])
-        return F.transform(
-            F.sequence(first, last),
-            lambda start: F.struct(start.alias("start"), hit["length"].alias("length")),
+        starts = F.sequence(first, hit["at"])
+        return F.flatten(
+            F.transform(
+                sizes[hit["length"]],
+                lambda size: F.transform(starts, lambda start: stretch(start, size)),
+            )
         )
 
-    def spelled(place: Column) -> Column:
-        words = F.slice("words", place["start"] + 1, place["length"])
-        return place.withField("window", F.array_join(words, " "))
-
-    windows = F.transform(F.flatten(F.transform("hits", holding)), spelled)
-    return hit_texts.select("doc_id", "hits", _words()).select("doc_id", F.inline(windows))
+    every = F.inline(F.flatten(F.transform("hits", stretches)))
+    return hit_texts.select("doc_id", "hits", _words()).select("doc_id", every)
 
 
 def _hit_spans(occurrences: DataFrame) -> DataFrame:
