@@ -6,6 +6,8 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assetlife.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from assetlife.llm.jobs import read_table, with_checksums
 from assetlife.llm.packing import pack_documents
 from assetlife.llm.quality import keep_good_documents
 from assetlife.llm.secret_scan import redact_secrets
+from assetlife.session import build_session
 from assetlife.workspace import output_folder
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="the folder under which each stage writes its result")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
