@@ -93,8 +93,9 @@ def train_and_predict(
 
     labelled = samples
     with contextlib.suppress(FileNotFoundError):
-        labels, assets = tables.asset_labels(), _latest(tables, features, VALIDATION)
-        cases = look_up_in_split(labels, materialize(assets), fleet.asset)
+        labels = tables.asset_labels().drop(*{"id"} - {fleet.asset})
+        assets = materialize(_latest(tables, features, VALIDATION))
+        cases = look_up_in_split(labels, assets, fleet.asset)
         labelled = samples.unionByName(cases, allowMissingColumns=True)
     scored = materialize(predict(learned, labelled))
 

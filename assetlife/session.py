@@ -18,7 +18,7 @@ DEFAULT_CONFIG = {
     ),
     # The JVM only interprets longer methods, which is slower than leaving wide stages unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The library ships no code to the executors, so they need no class loader per session.
+    # The library ships no JVM classes, so executors need no class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
