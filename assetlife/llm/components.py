@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assetlife.llm.tables import Store
 from assetlife.operators.joins import look_up
 
-# A task contracts the links of this many Arrow batches at a time.
+# A task merges the links of this many Arrow batches at a time.
 _BATCHES_AT_ONCE = 100
 
 

@@ -1,13 +1,14 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a reference text and its suffix automaton. A document is cut from left to right
-into the longest phrases that occur in the reference. The number of phrases, times the bits that
+Each language has a specimen text and its suffix automaton. A document is cut from left to right
+into the longest phrases that occur in the specimen. The number of phrases, times the bits that
 name one, estimates its cross-entropy under that language, and the language with the least wins.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -43,7 +44,7 @@ _LANE = 256
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language: its name, the bytes of its reference, and the edges of its automaton."""
+    """Per language: its name, the bytes of its specimen, and the edges of its automaton."""
 
     automata: tuple[tuple[str, int, bytes], ...]
 
@@ -69,37 +70,40 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, sample_documents: int = 256, reference_bytes: int = 65_536, seed: int = 0
+    labelled: DataFrame, sample_documents: int = 256, specimen_bytes: int = 65_536, seed: int = 0
 ) -> LanguageModel:
     """Build an automaton for every non-null ``lang`` that has a text with a letter.
 
     Args:
         sample_documents: The most documents of one language that are drawn. Copies count once.
-        reference_bytes: The most bytes of one reference, which the drawn documents share equally.
+        specimen_bytes: The most bytes of one specimen, which the drawn documents share equally.
+            Each gives a stretch from a random place in its text.
     """
     require_columns(labelled, ["doc_id", "text", "lang"])
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    start = 1 + F.pmod(draw, F.greatest(F.length("text") - specimen_bytes + 1, F.lit(1)))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-        F.substring(whole_text(), 1, reference_bytes).alias("text"),
+        draw.alias("draw"),
+        F.substring(whole_text(), start.cast("int"), specimen_bytes).alias("text"),
     )
 
     def build(sample: pa.Table) -> pa.Table:
-        reference = _reference(sample["text"].combine_chunks().unique(), reference_bytes)
-        edges = suffix_automaton(reference).tobytes()
-        return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
+        specimen = _specimen(sample["text"].combine_chunks().unique(), specimen_bytes)
+        edges = suffix_automaton(specimen).tobytes()
+        return pa.table({"lang": sample["lang"][:1], "size": [len(specimen)], "edges": [edges]})
 
     drawn = first_per_group(usable, "lang", sample_documents, "draw").groupBy("lang")
     automata = materialize(drawn.applyInArrow(build, "lang string, size long, edges binary"))
     if (automata.agg(F.sum(F.length("edges"))).first()[0] or 0) > MAX_MODEL_BYTES:
-        raise ValueError("there are too many languages for so many reference_bytes each")
+        raise ValueError("there are too many languages for so many specimen_bytes each")
     return LanguageModel(tuple(sorted(map(tuple, automata.collect()))))
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(specimen: bytes) -> np.ndarray:
     """The smallest automaton that reads every substring from state 0: rows of state, byte, next."""
     edges, link, longest, last = [{}], [-1], [0], 0
-    for byte in reference:
+    for byte in specimen:
         state, last = last, len(edges)
         edges.append({})
         link.append(0)
@@ -128,7 +132,7 @@ def count_phrases(
 ) -> np.ndarray:
     """For each automaton and each text in ``data``, the number of longest-match phrases.
 
-    A byte that the reference lacks is a phrase by itself.
+    A byte that the specimen lacks is a phrase by itself.
     """
     stream = np.insert(data, offsets[1:], _END)
     stream = np.append(stream, np.full(-len(stream) % _LANE, _END, np.uint8))
@@ -194,13 +198,15 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return select(data, offsets, keep)
 
 
-def _reference(texts: pa.Array, size: int) -> bytes:
+def _specimen(texts: pa.Array, size: int) -> bytes:
     """At most ``size`` bytes, in equal shares from the texts. Short ones leave more to others."""
     whole = [_normalised(texts[row : row + 1])[0].tobytes() for row in range(len(texts))]
-    reference = b""
+    specimen = b""
     for done, text in enumerate(sorted(whole, key=lambda text: (len(text), text))):
-        reference += text[: math.ceil((size - len(reference)) / (len(whole) - done))]
-    return reference
+        share = min(math.ceil((size - len(specimen)) / (len(whole) - done)), len(text))
+        start = zlib.crc32(text) % (len(text) - share + 1)
+        specimen += text[start : start + share]
+    return specimen
 
 
 def _identify(chunk: pa.RecordBatch, automata: Sequence[tuple]) -> pa.RecordBatch:
@@ -211,7 +217,7 @@ def _identify(chunk: pa.RecordBatch, automata: Sequence[tuple]) -> pa.RecordBatc
         languages, sizes, edges = zip(*automata)
         data, offsets = _normalised(chunk["text"].filter(lettered))
         edges = [np.frombuffer(rows, np.int32).reshape(-1, 3) for rows in edges]
-        # A phrase is named by its place in the reference, or is one of 256 single bytes.
+        # A phrase is named by its place in the specimen, or is one of 256 single bytes.
         phrase_bits = np.log2(np.array(sizes) + 256)[:, None]
         bits = count_phrases(data, offsets, edges) * phrase_bits / np.diff(offsets)
         least, *others = np.sort(bits, axis=0)

@@ -12,20 +12,23 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assetlife.llm.batches import gram_hashes, ranges, run_bounds, text_chunks, word_hashes
-from assetlife.llm.chaining import Fragment, align_chain, best_chains, identity
+from assetlife.llm.batches import text_chunks
+from assetlife.llm.chaining import align_chain, identity
+from assetlife.llm.seeds import (
+    SEEDS,
+    PassageSearch,
+    chain_document,
+    minimizer_seeds,
+    passage_seeds,
+    unexplained_starts,
+)
 from assetlife.llm.tables import Store, flat_map_rows, id_and_text, one_per_id, scratch_tables
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
@@ -33,7 +36,6 @@ from assetlife.workspace import materialize
 _PAGE_WORDS = 256
 _PAGE = re.compile(rf"(?:\s*+\S++){{1,{_PAGE_WORDS}}}", re.ASCII)
 
-_SEEDS = "seed long, doc_id long, at int, first boolean"
 _DOUBTS = "doc_id long, starts array<long>"
 _CHAINS = "doc_id long, chain int, source long, fragments array<array<int>>"
 _PAGES = "holder long, page long, start long, text string"
@@ -43,40 +45,6 @@ _PASSAGES = (
 )
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how it is looked for.
-
-    Attributes:
-        min_identity: One less the edits per word, at the least.
-        seed_words: The words of a k-mer.
-        seed_window: Of so many consecutive k-mers, at least one is a seed.
-        max_gap: The most words that a passage may go on beyond a seed without another one.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 10
-    max_gap: int = 64
-
-    def __post_init__(self) -> None:
-        if min(self.seed_words, self.seed_window) < 1 or self.max_gap < self.seed_window:
-            raise ValueError("seeds need a word and a window, and a gap must span a window")
-        if self.min_words < self.seed_words + self.seed_window - 1:
-            raise ValueError("a passage must be long enough to hold a window of seeds")
-
-    @property
-    def reach(self) -> int:
-        """How far an alignment may extend beyond the ends of its chain."""
-        return max(self.max_gap, self.min_words) + self.seed_words
-
-    @property
-    def least_spread(self) -> int:
-        """Half the distance that the first and last seed of an exact passage have at the least."""
-        return (self.min_words - self.seed_words - 2 * (self.seed_window - 1)) // 2
-
-
 def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of each document that repeat one of a document with a smaller id.
 
@@ -124,28 +92,30 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    """The numbered chains of each document, with their ``source`` and ``fragments``."""
+
     def seeded(rows: DataFrame, make: Callable[..., pa.RecordBatch]) -> DataFrame:
         return rows.mapInArrow(
-            lambda batches: (make(chunk, search) for chunk in text_chunks(batches)), _SEEDS
+            lambda batches: (make(chunk, search) for chunk in text_chunks(batches)), SEEDS
         )
 
     def doubt(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
-        if len(starts := _unexplained_starts(matches.reshape(-1, 3), search)):
+        if len(starts := unexplained_starts(matches.reshape(-1, 3), search)):
             yield doc_id, starts
 
     def chain(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
         matches = matches.reshape(-1, 3)
-        for number, found in enumerate(_chain_document(matches[matches[:, 1] < doc_id], search)):
+        for number, found in enumerate(chain_document(matches[matches[:, 1] < doc_id], search)):
             yield doc_id, number, *found
 
     together = F.sort_array(F.collect_set(F.array("at", "source", "source_at")))
     spread = (F.max("at") - F.min("at")).alias("spread")
-    matched = _matches(seeded(texts, _seeds), store).groupBy("doc_id")
+    matched = _matches(seeded(texts, minimizer_seeds), store).groupBy("doc_id")
     matched = matched.agg(together.alias("matches"), spread)
     matched = store(matched.where(F.col("spread") >= search.least_spread).drop("spread"))
 
     doubts = flat_map_rows(matched.select("doc_id", F.flatten("matches")), doubt, _DOUBTS)
-    long_seeds = store(seeded(look_up(texts, store(doubts), "doc_id"), _passage_seeds))
+    long_seeds = store(seeded(look_up(texts, store(doubts), "doc_id"), passage_seeds))
     further = _as_short_matches(_matches(long_seeds, store).where("source < doc_id"), search)
     further = further.groupBy("doc_id").agg(together.alias("further"))
 
@@ -167,76 +137,6 @@ def _matches(seeds: DataFrame, store: Store) -> DataFrame:
     return seeds.drop("first").join(owners, "seed").drop("seed")
 
 
-def _seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """The k-mers that have the smallest hash in some window, and at which word they begin.
-
-    A seed that recurs in its document is also given a hash of its own for each recurrence. Through
-    these, copies of a repetitive text match along their whole length.
-    """
-    words, offsets = word_hashes(chunk["text"])
-    window, lengths = search.seed_window, np.diff(offsets)
-    span = search.seed_words + window - 1
-    grams = gram_hashes(np.pad(words, (0, span - 1)), search.seed_words)
-    rows, places = np.repeat(np.arange(len(chunk)), lengths), ranges(0, lengths)
-
-    def sliding(combine, values: np.ndarray) -> np.ndarray:
-        return reduce(combine, (values[shift : shift + len(words)] for shift in range(window)))
-
-    least = sliding(np.minimum, grams) * (places + span <= lengths[rows])
-    greatest_least = sliding(np.maximum, np.pad(least, (window - 1, 0)))
-    chosen = np.flatnonzero(greatest_least == grams[: len(words)])
-    # Of a row of equal k-mers, as in one word said over and over, one per window is enough.
-    in_a_row = run_bounds(grams[chosen], chosen - np.arange(len(chosen)), rows[chosen])
-    enough = ranges(0, np.diff(in_a_row)) % window == 0
-    enough[in_a_row[1:] - 1] = True
-    chosen = chosen[enough]
-
-    keys = pd.Series(grams[chosen] + rows[chosen].view(np.uint64))
-    recurrence = keys.groupby(keys, sort=False).cumcount().to_numpy().astype(np.uint64)
-    again = recurrence > 0
-    every = np.append(chosen, chosen[again])
-    return pa.record_batch(
-        {
-            "seed": np.append(grams[chosen] + recurrence, grams[chosen[again]]).view(np.int64),
-            "doc_id": chunk["doc_id"].take(rows[every]),
-            "at": places[every].astype(np.int32),
-            "first": np.arange(len(every)) < len(chosen),
-        }
-    )
-
-
-def _unexplained_starts(matches: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Where a passage could begin that has a match in every window and lies in no one fragment."""
-    places, window = matches[:, 0], search.seed_window
-    last = search.min_words - search.seed_words
-    possible = np.zeros(places[-1] + 1, bool)
-    for first, end in pairwise(run_bounds(np.cumsum(np.diff(places, prepend=0) > window))):
-        earliest, beyond = places[first] - window + 1, places[end - 1] + window - last
-        possible[max(earliest, 0) : max(beyond, 0)] = True
-    for fragments in _fragments(matches, search).values():
-        for here, _, size in fragments:
-            possible[here : here + max(size - last, 0)] = False
-    return np.flatnonzero(possible)
-
-
-def _passage_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """The k-mers of passage length that begin at the ``starts`` of each text."""
-    words, offsets = word_hashes(chunk["text"])
-    places = chunk["starts"].flatten().to_numpy()
-    rows = np.repeat(np.arange(len(chunk)), chunk["starts"].value_lengths())
-    fits = places + search.min_words <= np.diff(offsets)[rows]
-    rows, places = rows[fits], places[fits]
-    seeds = gram_hashes(words, search.min_words)[offsets[rows] + places].view(np.int64)
-    return pa.record_batch(
-        {
-            "seed": seeds,
-            "doc_id": chunk["doc_id"].take(rows),
-            "at": places.astype(np.int32),
-            "first": ~pd.Index(seeds + rows).duplicated(),
-        }
-    )
-
-
 def _as_short_matches(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """Matches of passage length as rows of ordinary ones.
 
@@ -251,48 +151,6 @@ def _as_short_matches(matches: DataFrame, search: PassageSearch) -> DataFrame:
     return stepped.withColumns({at: F.col(at) + F.col("step") for at in ("at", "source_at")})
 
 
-def _fragments(matches: np.ndarray, search: PassageSearch) -> dict[int, list[Fragment]]:
-    """Per source, the runs of matches that lie on one diagonal and at most a window apart."""
-    fragments, growing = defaultdict(list), {}
-    for here, source, there in matches.tolist():
-        last = growing.get((source, there - here))
-        if last and here - last[0] - last[2] < search.seed_window:
-            last[2] = here - last[0] + 1
-        else:
-            growing[source, there - here] = last = [here, there, 1]
-            fragments[source].append(last)
-    return fragments
-
-
-def _chain_document(
-    matches: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, list[Fragment]]]:
-    """The source and fragments of each chain of a document that is worth aligning.
-
-    Lone matches are dropped, and so is a chain that lies within one of a certain passage. A chain
-    is cut where the alignments from both sides of a gap could not meet.
-    """
-    places = matches[:, 0]
-    bounds = run_bounds(np.cumsum(np.diff(places, prepend=0) > search.max_gap))
-    spread = places[bounds[1:] - 1] - places[bounds[:-1]]
-    matches = matches[np.repeat(spread >= search.least_spread, np.diff(bounds))]
-
-    chains = []
-    for source, found in _fragments(matches, search).items():
-        for chain in best_chains(found, search.seed_words):
-            for last, (here, there, size) in zip([None, *chain], chain):
-                if not last or max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
-                    chains.append((source, []))
-                chains[-1][1].append((here, there, size))
-
-    covered = 0
-    for source, chain in sorted(chains, key=lambda found: (found[1][0][0], -found[1][0][2])):
-        if (end := chain[-1][0] + chain[-1][2]) > covered:
-            yield source, chain
-            if max(size for _, _, size in chain) + search.seed_words > search.min_words:
-                covered = end
-
-
 def _with_excerpts(
     chains: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
 ) -> DataFrame:
@@ -349,6 +207,7 @@ def _aligned(
     source_text: str,
     search: PassageSearch,
 ) -> Iterator[tuple]:
+    """The passages along one chain, given both excerpts and where in their documents they begin."""
     chain = [(int(a) - first_word, int(b) - source_word, int(size)) for a, b, size in fragments]
     words = (excerpt.encode().lower().split() for excerpt in (text, source_text))
     for i, k, j, m, edits in align_chain(*words, chain, search.min_identity, search.reach):

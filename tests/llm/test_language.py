@@ -14,11 +14,11 @@ from tests.llm.corpora import DOCUMENTS, with_clashes
 LABELLED = "doc_id long, text string, lang string"
 
 
-def parse_by_search(text: bytes, reference: bytes) -> int:
+def parse_by_search(text: bytes, specimen: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -27,12 +27,12 @@ def parse_by_search(text: bytes, reference: bytes) -> int:
 @pytest.mark.parametrize("seed", range(5))
 def test_phrase_counts_are_those_of_a_plain_search(seed):
     chance = random.Random(seed)
-    references = [bytes(chance.choices(b"abc", k=size)) for size in (1, 9, 900)] + [b"a" * 7]
+    specimens = [bytes(chance.choices(b"abc", k=size)) for size in (1, 9, 900)] + [b"a" * 7]
     texts = [bytes(chance.choices(b"aabbcd", k=chance.randrange(700))) for _ in range(12)]
-    texts += [b"", b"a" * 3000, references[2] * 2]
+    texts += [b"", b"a" * 3000, specimens[2] * 2]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
-    counts = count_phrases(data, offsets, [suffix_automaton(text) for text in references])
-    assert counts.tolist() == [[parse_by_search(t, r) for t in texts] for r in references]
+    counts = count_phrases(data, offsets, [suffix_automaton(text) for text in specimens])
+    assert counts.tolist() == [[parse_by_search(t, s) for t in texts] for s in specimens]
 
 
 def test_held_out_documents_get_their_language(spark, small_tables):
@@ -58,11 +58,22 @@ def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
     assert model.predict(rows.limit(0)).collect() == []
 
 
+def test_a_header_that_all_languages_share_does_not_fill_the_specimens(spark):
+    known = [
+        (number, f"{'header ' * 50}{word * (100 + number)}", language)
+        for number in range(20)
+        for word, language in (("cat ", "en"), ("gato ", "es"))
+    ]
+    model = fit_languages(table(spark, known, LABELLED), specimen_bytes=300)
+    predicted = model.predict(table(spark, [(1, "cat cat"), (2, "gato gato")], DOCUMENTS))
+    assert_same_rows(predicted.select("doc_id", "lang_pred"), [(1, "en"), (2, "es")])
+
+
 def test_without_labelled_text_every_language_is_undetermined(spark):
     model = fit_languages(table(spark, [], LABELLED))
     assert rows_of(model.predict(table(spark, [(1, "cat")], DOCUMENTS))) == [(1, "und", 0, None)]
 
 
-def test_a_reference_stays_within_its_bound(spark):
+def test_a_specimen_stays_within_its_bound(spark):
     rows = table(spark, [(n, f"text {'abc' * n}", "en") for n in range(300)], LABELLED)
-    assert fit_languages(rows, sample_documents=20, reference_bytes=500).automata[0][1] == 500
+    assert fit_languages(rows, sample_documents=20, specimen_bytes=500).automata[0][1] == 500
