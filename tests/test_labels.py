@@ -9,6 +9,7 @@ import pytest
 
 from assetlife import DRIVE, VEHICLE
 from assetlife.operators import labels
+from assetlife.operators.columns import FOLD, WEIGHT
 from assetlife.operators.folds import add_asset_folds, deal_folds
 from assetlife.operators.survival import survival_curve
 from assetlife.plans.training_sets import drive_asset_folds
@@ -69,7 +70,7 @@ def test_the_horizon_includes_both_of_its_ends(spark):
 
 def test_balanced_weights_count_only_the_classes_that_occur(spark):
     samples = table(spark, enumerate([0, 0, 0, 1, 4, 4]), "seq long, label int")
-    weights = values_of(labels.add_balanced_weights(samples, VEHICLE), "weight")
+    weights = values_of(labels.add_balanced_weights(samples, VEHICLE), WEIGHT)
     assert weights == pytest.approx([2 / 3, 2 / 3, 2 / 3, 2, 1, 1])
 
 
@@ -100,7 +101,7 @@ def test_all_samples_of_an_asset_share_a_fold(spark):
     samples = spark.range(300).selectExpr("id % 30 AS asset", "int(id % 4) AS label")
     folded = add_asset_folds(samples, "asset", 3)
     assert folded.count() == 300
-    assert folded.select("asset", "fold").distinct().count() == 30
+    assert folded.select("asset", FOLD).distinct().count() == 30
 
 
 def test_a_censored_asset_is_at_risk_until_it_leaves(spark):
