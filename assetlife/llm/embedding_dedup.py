@@ -1,8 +1,10 @@
 """Near duplicates among embeddings, by a self-join through a product-quantised index.
 
-Every vector is indexed, and every vector probes its nearest lists for partners with a greater id.
-Table lookups on the codes rule out most of a list, and what is left is compared exactly. Each code
-comes with its own error, so the lookups lose no partner: only the choice of lists can.
+1. Every vector is indexed in its nearest list, and probes that and the next nearest lists.
+2. Within a list, table lookups on the codes show which members and probes may have a partner. Only
+   codes and one-byte copies of the probes are shuffled for this. Each comes with its own error, so
+   the lookups lose no partner: only the choice of lists can.
+3. The few that may have one are compared exactly, each probe with the members of a greater id.
 
 A list is worked in tiles of bounded size, and a tile reports counts and a spanning forest instead
 of pairs, so a crowd of near copies neither fills one task nor becomes rows by the square.
@@ -11,11 +13,11 @@ of pairs, so a crowd of near copies neither fills one task nor becomes rows by t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from assetlife.llm import quantisation
@@ -27,11 +29,19 @@ from assetlife.operators.frames import require_columns, small_table, union_all
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
 
+# The centroids of the lists, the codewords of each subspace, and the number of probes.
+Index = tuple[np.ndarray, np.ndarray, int]
+
+_CODED = (
+    "vec_id long, lists array<int>, code binary, code_error float, "
+    "rounded binary, scale float, rounding_error float"
+)
+_HOPEFUL = "vec_id long, list int, member boolean"
 _FOUND = "vec_id long, n_links long, root long"
 _SAMPLES_PER_LIST = 8
 
 # What single precision may add to a distance between unit vectors.
-_ROUNDING = 2e-3
+_SLACK = 2e-3
 
 
 def embedding_components(
@@ -62,43 +72,40 @@ def embedding_components(
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     require_columns(embeddings, ["vec_id", "embedding"])
-    spark = embeddings.sparkSession
-    given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    given = one_per_id(given, "vec_id")
+    given = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
+    given = one_per_id(given.toDF("vec_id", "embedding"), "vec_id")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = given.where(finite & F.exists("embedding", lambda value: value != 0))
-    digest = F.struct(*(F.xxhash64(F.lit(salt), "embedding") for salt in range(2)))
-    usable = usable.withColumn("digest", digest)
-
-    with scratch_tables(spark) as store:
-        distinct = usable.groupBy("digest", "embedding")
-        distinct = store(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-        found = [small_table(spark, [], _FOUND)]
-        for width, count in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect():
-            vectors = distinct.where(F.size("embedding") == width).drop("digest")
-            index = _fit_index(vectors, count, sample_vectors, threshold, recall, seed)
-            found.append(_search(vectors, index, threshold, tile_vectors, store))
-        found = store(union_all(found))
-
-        components = connected_components(found.select("vec_id", "root"), store)
-        counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-        classes = distinct.join(counts, "vec_id", "left")
-        classes = classes.join(components.toDF("vec_id", "component"), "vec_id", "left").selectExpr(
-            "digest",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
-            "coalesce(component, vec_id) AS component",
-        )
-        linked = look_up(usable.drop("embedding"), store(classes.where("n_links > 0")), "digest")
-        labelled = given.join(linked, "vec_id", "left").selectExpr(
-            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id"
+    hashes = [F.xxhash64(F.lit(salt), "embedding") for salt in range(2)]
+    digest = F.struct(F.size("embedding").alias("width"), *hashes).alias("digest")
+
+    with scratch_tables(embeddings.sparkSession) as store:
+        digests = store(usable.select("vec_id", digest))
+        first, copies = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+        classes = store(digests.groupBy("digest").agg(first, copies))
+        copied = classes.where("copies > 1").withColumnRenamed("vec_id", "first")
+        weights = look_up(digests, copied, "digest").selectExpr(
+            "vec_id", "IF(vec_id = first, copies, 0) AS copies"
         )
-        return materialize(labelled)
+        distinct = look_up(usable, store(weights), "vec_id", "left").fillna(1).where("copies > 0")
+
+        found = [small_table(embeddings.sparkSession, [], _FOUND)]
+        for width, count in classes.groupBy("digest.width").count().where("count > 1").collect():
+            vectors = distinct.where(F.size("embedding") == width)
+            index = _fit_index(vectors, count, sample_vectors, threshold, recall, seed)
+            hopeful = store(_screen(vectors, index, threshold, tile_vectors, store))
+            found.append(_rerank(vectors, hopeful, threshold, tile_vectors, store))
+
+        linked = store(_per_class(classes, store(union_all(found)), store))
+        labelled = given.join(look_up(digests, linked, "digest"), "vec_id", "left")
+        n_links = F.zeroifnull("n_links").alias("n_links")
+        component = F.coalesce("component", "vec_id").alias("component_id")
+        return materialize(labelled.select("vec_id", n_links, component))
 
 
 def _fit_index(
     vectors: DataFrame, count: int, limit: int, threshold: float, recall: float, seed: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The centroids, the codewords and the number of probes, from a sample of bounded size."""
+) -> Index:
     drawn = draw_rows(vectors, "vec_id", count, limit, seed).select("embedding").toArrow()
     sample, random = _units(drawn["embedding"].combine_chunks()), np.random.default_rng(seed)
     lists = math.ceil(min(2 * math.sqrt(count), len(sample) / _SAMPLES_PER_LIST))
@@ -107,95 +114,140 @@ def _fit_index(
     return centroids, codewords, probes
 
 
-def _search(vectors: DataFrame, index: tuple, threshold: float, tile: int, store: Store) -> DataFrame:
-    """Per tile and linked vector: the copies that it is linked to, and a ``root`` that it reaches."""
+def _screen(
+    vectors: DataFrame, index: Index, threshold: float, tile: int, store: Store
+) -> DataFrame:
+    """The lists in which each vector may have a partner, as a ``member`` or else as a probe."""
     shipped = vectors.sparkSession.sparkContext.broadcast(index)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids, codewords, probes = shipped.value
         for batch in filter(len, batches):
-            units, rows = _units(batch["embedding"]), np.arange(len(batch) + 1)
-            lists = quantisation.nearest(units, centroids, probes)
-            codes, errors = quantisation.encode(units - centroids[lists[:, 0]], codewords)
-            batch = batch.append_column("lists", list_array(lists.ravel(), rows * probes))
-            batch = batch.append_column("code", binary_array(codes.ravel(), rows * len(codewords)))
-            yield batch.append_column("error", pa.array(errors, pa.float32()))
-
-    def compare(members: pa.Table, probing: pa.Table) -> pa.Table:
-        return _compare_tile(members, probing, *shipped.value[:2], threshold)
-
-    carried = "vec_id long, copies long, embedding array<double>"
-    coded = vectors.select("vec_id", "copies", "embedding").mapInArrow(
-        encode, f"{carried}, lists array<int>, code binary, error float"
-    )
-    visits = store(coded).selectExpr("*", "posexplode(lists) AS (place, list)").drop("lists")
-    grids = visits.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("place") == 0) / tile).alias("rows"),
-        F.ceil(F.count("*") / tile).alias("columns"),
-    )
-    visits = look_up(visits, store(grids.where("rows > 0")), "list")
-    members = visits.toDF(*visits.columns).where("place = 0").selectExpr(
-        "*", "pmod(xxhash64(vec_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column"
-    )
-    probing = visits.selectExpr(
-        "vec_id",
-        "copies",
-        "embedding",
-        "list",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(xxhash64(vec_id), columns) AS column",
+            yield _encode(batch, *shipped.value)
+
+    def screen(members: pa.RecordBatch, probes: pa.RecordBatch) -> pa.Table:
+        centroids, codewords, _ = shipped.value
+        codes = text_bytes(members["code"])[0].reshape(len(members), -1)
+        rounded = text_bytes(probes["rounded"])[0].view(np.int8).reshape(len(probes), -1)
+        residuals = rounded * probes["scale"].to_numpy()[:, None]
+        residuals -= centroids[members["list"][0].as_py()]
+        radius = math.sqrt(2 - 2 * threshold) + probes["rounding_error"].to_numpy().max() + _SLACK
+        reach = (radius + members["code_error"].to_numpy()[:, None]) ** 2
+
+        hopeful = np.zeros(len(members) + len(probes), bool)
+        for block, ordered in _blocks(members, probes):
+            distances = quantisation.asymmetric_distances(residuals[block], codes, codewords)
+            near = ordered & (distances <= reach)
+            hopeful[: len(members)] |= near.any(axis=1)
+            hopeful[len(members) :][block] = near.any(axis=0)
+        both = {name: np.append(members[name], probes[name]) for name in ("vec_id", "list")}
+        return pa.table({**both, "member": np.arange(len(hopeful)) < len(members)}).filter(hopeful)
+
+    coded = store(vectors.select("vec_id", "embedding").mapInArrow(encode, _CODED))
+    members = coded.selectExpr("vec_id", "lists[0] AS list", "code", "code_error")
+    probes = coded.withColumn("list", F.explode("lists")).drop("lists", "code", "code_error")
+    return _in_tiles(members, probes, screen, _HOPEFUL, tile, store).distinct()
+
+
+def _encode(
+    batch: pa.RecordBatch, centroids: np.ndarray, codewords: np.ndarray, probes: int
+) -> pa.RecordBatch:
+    units, rows = _units(batch["embedding"]), np.arange(len(batch) + 1)
+    lists = quantisation.nearest(units, centroids, probes)
+    codes, errors = quantisation.encode(units - centroids[lists[:, 0]], codewords)
+    scales = np.abs(units).max(axis=1, keepdims=True) / 127
+    rounded = np.rint(units / scales).astype(np.int8)
+    return pa.record_batch(
+        {
+            "vec_id": batch["vec_id"],
+            "lists": list_array(lists.ravel(), rows * probes),
+            "code": binary_array(codes.ravel(), rows * codes.shape[1]),
+            "code_error": errors,
+            "rounded": binary_array(rounded.ravel(), rows * units.shape[1]),
+            "scale": scales.ravel(),
+            "rounding_error": np.linalg.norm(rounded * scales - units, axis=1),
+        }
     )
-    keys = ("list", "row", "column")
-    tiles = members.groupBy(*keys).cogroup(probing.toDF(*probing.columns).groupBy(*keys))
-    return tiles.applyInArrow(compare, _FOUND)
-
-
-def _compare_tile(
-    members: pa.Table,
-    probing: pa.Table,
-    centroids: np.ndarray,
-    codewords: np.ndarray,
-    threshold: float,
-) -> pa.Table:
-    ids = np.concatenate([members["vec_id"].to_numpy(), probing["vec_id"].to_numpy()])
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    if len(members) and len(probing):
-        copies = np.concatenate([members["copies"].to_numpy(), probing["copies"].to_numpy()])
-        for left, right in _close_pairs(members, probing, centroids, codewords, threshold):
-            right = right + len(members)
+
+
+def _rerank(
+    vectors: DataFrame, hopeful: DataFrame, threshold: float, tile: int, store: Store
+) -> DataFrame:
+    """Per tile and linked vector: the copies that it links to, and a ``root`` that it reaches."""
+
+    def compare(members: pa.RecordBatch, probes: pa.RecordBatch) -> pa.Table:
+        ids, copies = (np.append(members[name], probes[name]) for name in ("vec_id", "copies"))
+        ours, theirs = _matrix(members["embedding"]), _matrix(probes["embedding"])
+        our_squares, their_squares = (ours**2).sum(axis=1), (theirs**2).sum(axis=1)
+        links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for block, ordered in _blocks(members, probes):
+            cosines = ours @ theirs[block].T / np.sqrt(np.outer(our_squares, their_squares[block]))
+            left, right = np.nonzero(ordered & (cosines >= threshold))
+            right += len(members) + block.start
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             apart = roots[left] != roots[right]
             merged, into = smallest_reachable(roots[left[apart]], roots[right[apart]])
             roots[merged] = into
             roots = roots[roots]
-    return pa.table({"vec_id": ids, "n_links": links, "root": ids[roots]}).filter(links > 0)
-
-
-def _close_pairs(
-    members: pa.Table,
-    probing: pa.Table,
-    centroids: np.ndarray,
-    codewords: np.ndarray,
-    threshold: float,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the linked members and probes, a block at a time."""
-    codes = text_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
-    reach = (math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _ROUNDING) ** 2
-    residuals = _units(probing["embedding"].combine_chunks()) - centroids[members["list"][0].as_py()]
-    member_ids, probe_ids = members["vec_id"].to_numpy(), probing["vec_id"].to_numpy()
-    ours, theirs = (_matrix(side["embedding"].combine_chunks()) for side in (members, probing))
+        return pa.table({"vec_id": ids, "n_links": links, "root": ids[roots]}).filter(links > 0)
+
+    needed = look_up(vectors, hopeful.select("vec_id").distinct(), "vec_id", "left_semi")
+    visits = store(needed.join(hopeful, "vec_id"))
+    members, probes = visits.where("member"), visits.where("NOT member")
+    return _in_tiles(members, probes, compare, _FOUND, tile, store)
+
+
+def _in_tiles(
+    members: DataFrame,
+    probes: DataFrame,
+    work: Callable[[pa.RecordBatch, pa.RecordBatch], pa.Table],
+    schema: str,
+    tile: int,
+    store: Store,
+) -> DataFrame:
+    """Let each member of a list meet each of its probes once, about ``tile`` of both at a time."""
+
+    def slices(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("list").agg(F.ceil(F.count("*") / tile).alias(name))
 
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = look_up(side.toDF(*side.columns), grids, "list").selectExpr(
+            *side.columns,
+            f"pmod(xxhash64(vec_id), {own}s) AS {own}",
+            f"explode(sequence(0, {other}s - 1)) AS {other}",
+        )
+        return placed.groupBy("list", "row", "column")
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        if not len(ours) or not len(theirs):
+            return pa.table({})
+        return work(pa.concat_batches(ours.to_batches()), pa.concat_batches(theirs.to_batches()))
+
+    grids = store(slices(members, "rows").join(slices(probes, "columns"), "list"))
+    tiles = dealt(members, "row", "column").cogroup(dealt(probes, "column", "row"))
+    return tiles.applyInArrow(run, schema)
+
+
+def _blocks(members: pa.RecordBatch, probes: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+    """Slices of the probes, each with a matrix that says which members have a greater id."""
+    member_ids, probe_ids = members["vec_id"].to_numpy(), probes["vec_id"].to_numpy()
     step = max(quantisation.BLOCK_CELLS // len(members), 1)
-    for first in range(0, len(probing), step):
+    for first in range(0, len(probes), step):
         block = slice(first, first + step)
-        near = quantisation.asymmetric_distances(residuals[block], codes, codewords) <= reach[:, None]
-        near &= member_ids[:, None] > probe_ids[block]
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        a, b = ours[rows], theirs[first + columns]
-        cosines = a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
-        left, right = np.nonzero(near[np.ix_(rows, columns)] & (cosines >= threshold))
-        yield rows[left], first + columns[right]
+        yield block, member_ids[:, None] > probe_ids[block]
+
+
+def _per_class(classes: DataFrame, found: DataFrame, store: Store) -> DataFrame:
+    """For the ``digest`` of each class of equal vectors with a link: its links and component."""
+    components = connected_components(found.select("vec_id", "root"), store)
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    counted = classes.join(counts, "vec_id", "left")
+    labelled = counted.join(components.toDF("vec_id", "component"), "vec_id", "left").selectExpr(
+        "digest",
+        "coalesce(n_links, 0) + copies - 1 AS n_links",
+        "coalesce(component, vec_id) AS component",
+    )
+    return labelled.where("n_links > 0")
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
