@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from assetlife.llm.batches import CHUNK_BYTES, text_chunks
 from assetlife.llm.guessing import LONGEST_WORD, SHORTEST_WORD, guess_cost
 from assetlife.llm.tables import id_and_text, whole_text
+from assetlife.workspace import materialize
 
 FIXED_KINDS = ("assign", "access", "hex")
 KINDS = (*FIXED_KINDS, "credential")
@@ -50,6 +51,8 @@ _CONTEXT = re.compile(
 # Every match of the above holds one of these, so the texts without any are settled in one pass.
 _ANY_SIGN = rf"(?i:{_NAMED}|bearer|authorization)|://[^ :/@]+:|AKIA|[0-9a-f]{{24}}"
 
+_LEVELS_PER_DOUBLING = 8
+
 _FINDINGS = (
     "spans array<struct<kind string, start int, end int, log10_guesses double, patterns string>>, "
     "redacted string"
@@ -109,8 +112,16 @@ def rank_words(documents: DataFrame, size: int) -> dict[str, int]:
 
     counts = id_and_text(documents).select("text").mapInArrow(count, "word string, count long")
     counts = counts.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD))
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = [row.word for row in totals.orderBy(F.desc("count"), "word").limit(size).collect()]
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("count"))).alias("level")
+    totals = materialize(counts.groupBy("word").agg(F.sum("count").alias("count"), level))
+
+    # Every task would send its own top words, so a coarse histogram first rules out the rare ones.
+    lowest = above = 0
+    for level, words in sorted(totals.groupBy("level").count().collect(), reverse=True):
+        if above < size:
+            lowest, above = level, above + words
+    top = totals.where(F.col("level") >= lowest).orderBy(F.desc("count"), "word").limit(size)
+    frequent = [row.word for row in top.collect()]
     return {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_PASSWORDS + frequent), 1)}
 
 
