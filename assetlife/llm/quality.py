@@ -20,7 +20,7 @@ from assetlife.functions.values import column
 from assetlife.llm import quality_views
 from assetlife.llm.batches import binary_array, text_bytes, text_chunks
 from assetlife.llm.ranking import draw_rows
-from assetlife.llm.tables import Store, one_per_id, scratch_tables, whole_text
+from assetlife.llm.tables import Store, id_and_text, one_per_id, scratch_tables
 from assetlife.operators.frames import require_columns
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
@@ -129,15 +129,14 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> n
 
 def _features(documents: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Both views of each document, as half-precision numbers."""
-    require_columns(documents, ["doc_id", "text"])
     buckets = [
         F.pmod(F.xxhash64(F.lit(name), column(name).cast("string")), quality_views.CATEGORY_BUCKETS)
         for name in categories
         if name in documents.columns
     ]
     buckets = F.array(*buckets).cast("array<long>").alias("categories")
-    pages = documents.select(F.col("doc_id").cast("long"), whole_text(), buckets)
-    pages = one_per_id(pages, "doc_id").withColumn("blank", ~F.col("text").rlike(r"\S"))
+    pages = one_per_id(id_and_text(documents, buckets), "doc_id")
+    pages = pages.withColumn("blank", ~F.col("text").rlike(r"\S"))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from assetlife.llm.batches import CHUNK_BYTES
 from assetlife.operators.frames import require_columns
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize, output_folder
@@ -19,6 +20,7 @@ from assetlife.workspace import materialize, output_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _ROWS_AT_ONCE = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -26,10 +28,20 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    """Every row as ``doc_id`` and its whole text."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about a chunk at a time, unless the session sets a size itself.
+
+    A batch is held several times over outside the heap, and by default may be 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
+def id_and_text(documents: DataFrame, *further: Column) -> DataFrame:
+    """Every row as ``doc_id``, its whole text and any further columns."""
     require_columns(documents, ["doc_id", "text"])
-    return documents.select(F.col("doc_id").cast("long"), whole_text())
+    use_small_batches(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("long"), whole_text(), *further)
 
 
 def one_per_id(rows: DataFrame, key: str) -> DataFrame:
