@@ -15,10 +15,17 @@ CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
 
 
+def release_memory() -> None:
+    """Give back to the system what the earlier tasks of this Python worker have freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows, each with about ``limit`` bytes in its ``text`` column."""
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in pairwise(run_bounds(offsets_of(sizes + _ROW_BYTES)[:-1] // limit)):

@@ -3,6 +3,7 @@
 A document is cut into pieces that fill a sequence and one remainder. The pieces are dealt at random
 into groups of a fixed size, and each group is packed on its own: longest piece first, each into the
 first sequence with room, which a tournament tree over the free capacities finds in log time.
+Spark sorts the pieces and they stream past the tree, so no task holds the tokens of a group.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from assetlife.llm.batches import binary_array, offsets_of, ranges, text_bytes, text_chunks
+from assetlife.llm.batches import (
+    binary_array,
+    offsets_of,
+    ranges,
+    release_memory,
+    text_bytes,
+    text_chunks,
+)
 from assetlife.llm.tables import id_and_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -56,7 +64,7 @@ def pack_documents(
     Args:
         tokenizer_file: A file of the ``tokenizers`` library where the job is submitted. By default
             it is ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
-        group_pieces: About how many pieces are packed together, and so held by a task at once.
+        group_pieces: About how many pieces are packed together.
 
     Returns:
         A row per piece: ``doc_id``, ``start`` among the document's ``doc_tokens`` ids, ``length``,
@@ -82,17 +90,24 @@ def pack_documents(
     expected = F.sum(1 + F.floor(F.octet_length("text") / (_BYTES_PER_TOKEN * capacity)))
     groups = math.ceil((texts.agg(expected).first()[0] or 1) / group_pieces)
 
-    def pack(group: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        group = group.sort_by([*order, ("ids", "ascending")])
-        bins, offsets = first_fit(group["length"].to_pylist(), capacity)
-        sequence_ids = np.array(bins, np.int64) * groups + group["group"][0].as_py()
-        placed = group.drop_columns("group").append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [np.array(offsets, np.int64)])
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        current, bins = None, None
+        for batch in batches:
+            places = np.empty((2, len(batch)), np.int64)
+            pieces = zip(batch["group"].to_pylist(), batch["length"].to_pylist())
+            for row, (group, length) in enumerate(pieces):
+                if group != current:
+                    current, bins = group, FirstFit(capacity)
+                number, offset = bins.place(length)
+                places[:, row] = number * groups + group, offset
+            placed = batch.drop_columns("group").append_column("sequence_id", places[0])
+            yield placed.append_column("offset", places[1])
 
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups))
-    dealt = texts.mapInArrow(cut, _PIECES).withColumn("group", group).groupBy("group")
-    return dealt.applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+    dealt = texts.mapInArrow(cut, _PIECES).withColumn("group", group).repartition("group")
+    longest_first = dealt.sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "ids")
+    return longest_first.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -118,24 +133,34 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
-def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
-    """The bin of each item and its offset there, if each in turn takes the first bin with room.
+class FirstFit:
+    """Bins of one capacity, of which each item takes the first with room.
 
     The leaves of the tree are the free capacities of the bins; a node holds the greatest below it.
     """
-    leaves = 1 << max(len(lengths) - 1, 0).bit_length()
-    room = [capacity] * (2 * leaves)
-    bins, offsets = [], []
-    for length in lengths:
-        node = 1
+
+    def __init__(self, capacity: int) -> None:
+        self._capacity = capacity
+        self._room = [0, capacity]
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Put in an item that fits an empty bin, and return its bin and its offset there."""
+        if self._room[1] < length:
+            self._double()
+        room, leaves, node = self._room, len(self._room) // 2, 1
         while node < leaves:
             node = 2 * node + (room[2 * node] < length)
-        bins.append(node - leaves)
-        offsets.append(capacity - room[node])
+        place = node - leaves, self._capacity - room[node]
         room[node] -= length
         while node := node // 2:
             room[node] = max(room[2 * node], room[2 * node + 1])
-    return bins, offsets
+        return place
+
+    def _double(self) -> None:
+        leaves = len(self._room) // 2
+        self._room = room = [0] * 2 * leaves + self._room[leaves:] + [self._capacity] * leaves
+        for node in reversed(range(1, 2 * leaves)):
+            room[node] = max(room[2 * node], room[2 * node + 1])
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from assetlife.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, first_fit, pack_documents
+from assetlife.llm.packing import DEFAULT_TOKENIZER, FirstFit, assemble_sequences, pack_documents
 from tests.helpers import assert_same_rows, table
 from tests.llm.corpora import DOCUMENTS, documents, with_clashes
 
@@ -49,7 +49,7 @@ def test_the_tournament_tree_picks_the_bin_that_a_scan_would(lengths):
         first = next(number for number, taken in enumerate(used) if taken + length <= 20)
         expected.append((first, used[first]))
         used[first] += length
-    assert list(zip(*first_fit(lengths, 20))) == expected
+    assert list(map(FirstFit(20).place, lengths)) == expected
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
