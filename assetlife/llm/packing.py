@@ -40,11 +40,17 @@ _ID_TYPE = np.dtype("<u4")
 # Only the number of groups is estimated with this.
 _BYTES_PER_TOKEN = 3
 
-# A task remembers the ids of this many words, of at most this many bytes each.
-_CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 64
+# A task remembers the ids of the first so many short words, among which are the frequent ones.
+_CACHED_WORDS, _CACHED_WORD_BYTES = 170_000, 64
 
-# How a byte-level vocabulary writes a space. A space and ASCII letters need no further splitting.
-_BYTE_LEVEL_SPACE = "\u0120"
+# A byte-level vocabulary spells a byte as in Latin-1, or from U+0100 on if that is not visible.
+_INVISIBLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
+# Latin or Cyrillic letters after at most one space, which such a tokenizer never splits further.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+")
 
 
 def pack_documents(
@@ -202,16 +208,16 @@ def _encode(
     bounds = np.sort(np.append(offsets, _word_ends(data)), kind="stable") if by_word else offsets
     words = binary_array(data, bounds).dictionary_encode()
     model = tokenizer.model
-    if len(cache) > _CACHED_WORDS:
-        cache.clear()
 
     def encode(word: bytes) -> bytes:
-        if by_word and word[:1] == b" " and word[1:].isalpha():
-            ids = [token.id for token in model.tokenize(_BYTE_LEVEL_SPACE + word[1:].decode())]
+        text = word.decode()
+        if by_word and _PLAIN_WORD.fullmatch(text):
+            spelled = word.decode("latin-1").translate(_BYTE_SPELLINGS)
+            ids = [token.id for token in model.tokenize(spelled)]
         else:
-            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
         encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _CACHED_WORD_BYTES:
+        if len(cache) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
             cache[word] = encoded
         return encoded
 
