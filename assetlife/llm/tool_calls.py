@@ -75,24 +75,27 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         ),
     )
     digest = F.xxhash64(F.to_json(F.struct(*types))).alias("digest")
-    given = given.withColumn("text", F.make_valid_utf8("text")).distinct()
+    given = given.withColumn("text", F.make_valid_utf8("text"))
     given = given.select(F.struct("conv_id", "turn", digest).alias("message"), *types)
 
     with scratch_tables(messages.sparkSession) as store:
         prepared = store(flat_map_rows(given, lambda *row: [_prepare(*row, tools)], _PREPARED))
-        linked = prepared.join(store(_links(prepared, store)), "message", "left").selectExpr(
+        # Linking and ordering need no text, which joins in again only at the end.
+        outlines = store(prepared.drop("json").distinct())
+        linked = outlines.join(store(_links(outlines, store)), "message", "left").selectExpr(
             "message",
             "coalesce(answers, struct(message, -1 AS place)) AS anchor",
             "role",
             "size(filter(mentions, m -> m.kind = 'call')) AS n_calls",
             "int(coalesce(n_answered, 0)) AS n_answered",
             "sort_array(concat(problems, coalesce(link_problems, array()))) AS problems",
-            "json",
         )
         block = F.floor(F.col("anchor.message.turn") / _BLOCK_TURNS)
         ranked = add_rank(linked, F.col("message.conv_id"), block, "anchor", "message")
+        texts = prepared.select("message", "json").dropDuplicates(["message"])
         shown = ["message.turn", "role", "n_calls", "n_answered", "problems", "json"]
-        return materialize(ranked.selectExpr("message.conv_id", "rank AS position", *shown))
+        whole = ranked.join(texts, "message")
+        return materialize(whole.selectExpr("message.conv_id", "rank AS position", *shown))
 
 
 def conversation_records(linked: DataFrame, max_messages: int = 1000) -> DataFrame:
