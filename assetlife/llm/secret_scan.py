@@ -67,7 +67,7 @@ def scan_secrets(
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Within one kind,
     spans are leftmost and do not overlap.
 
-    - ``assign``: a name such as ``password`` together with its value of six or more characters.
+    - ``assign``: a value of six or more characters that is given to a name such as ``password``.
     - ``access``: ``AKIA`` and 16 or more capitals or digits.
     - ``hex``: 24 or more lower-case hexadecimal digits.
     - ``credential``: a value in a credential's place that costs ``min_log10_guesses`` or more.
@@ -149,7 +149,7 @@ def _spans(text: str, word_ranks: Mapping[str, int], least: float) -> Iterator[t
     for match in _ASSIGN.finditer(text):
         if len(match[1]) >= _SHORTEST_ASSIGNED:
             cost, patterns = guess_cost(match[1], word_ranks)
-            yield "assign", *match.span(), cost, "+".join(patterns)
+            yield "assign", *match.span(1), cost, "+".join(patterns)
     for kind, shape in _SHAPES.items():
         for match in shape.finditer(text):
             yield kind, *match.span(), None, None

@@ -38,9 +38,9 @@ def test_digests_of_secrets_and_shards(spark, tmp_path):
     rows = documents(spark, [text, None]).selectExpr("*", "'web' AS source")
     rows.write.parquet(str(tmp_path / "documents.parquet"))
 
-    fixed, none = (hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:44,hex:8:44", b""))
+    fixed, none = (hashlib.sha256(spans).hexdigest() for spans in (b"assign:8:44,hex:8:44", b""))
     report = [row[:6] for row in jobs.secret_report(spark, str(tmp_path)).collect()]
-    every = "assign:2:44,hex:8:44,credential:8:44"
+    every = "assign:8:44,hex:8:44,credential:8:44"
     assert_same_rows(report, [(0, 1, 0, 1, fixed, every), (1, 0, 0, 0, none, "")])
     manifest = jobs.shard_manifest(spark, str(tmp_path)).select("doc_id", "size", "text_crc32")
     assert_same_rows(manifest, [(0, 46, zlib.crc32(text.encode())), (1, 1, 0)])

@@ -67,7 +67,7 @@ def test_fixed_shapes_are_those_of_plain_matching(spark):
     texts.append("clean " * 200_000 + "secret: abcdef")
     for row in scan_secrets(documents(spark, texts)).collect():
         expected = [
-            (kind, *match.span())
+            (kind, *match.span(group))
             for kind, (pattern, group, least) in zip(FIXED_KINDS, FIXED_SHAPES)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
@@ -76,6 +76,15 @@ def test_fixed_shapes_are_those_of_plain_matching(spark):
         assert found == sorted(expected, key=lambda span: span[1])
 
 
+def test_spans_of_one_value_are_ordered_by_kind(spark):
+    texts = [f"token={'a' * 24}", f"api_key: 'AKIA{'A' * 16}'"]
+    rows = sorted(scan_secrets(documents(spark, texts)).collect())
+    assert [[span[:3] for span in row.spans] for row in rows] == [
+        [("assign", 6, 30), ("hex", 6, 30)],
+        [("assign", 10, 30), ("access", 10, 30)],
+    ]
+
+
 def test_only_values_that_are_hard_to_guess_are_credentials(spark):
     texts = {
         "pwd=x7#Lq9!vRm, then": ["x7#Lq9!vRm"],
@@ -96,7 +105,7 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     given = [(1, secret, 0), (1, secret, 0), (2, None, None), (None, "", 0), (3, "clean", 99)]
     rows = table(spark, given, "doc_id long, text string, n_chars long")
     rows = with_clashes(rows, "spans", "redacted")
-    masked = (1, "é [REDACTED] and pwd=[REDACTED]", 31)
+    masked = (1, "é token=[REDACTED] and pwd=[REDACTED]", 37)
     expected = [(*row, "own spans", "own redacted") for row in (masked, masked, *given[2:])]
     assert_same_rows(redact_secrets(rows), expected)
     assert sorted(len(row.spans) > 0 for row in scan_secrets(rows).collect()) == [0, 0, 0, 1, 1]
