@@ -11,8 +11,7 @@ Items shorter than a window are found through a second winnowing, whose window i
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,12 @@ from assetlife.operators.frames import require_columns
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one
+# by one, because Java tests such a class with one lookup, and one of ranges range by range.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
+# The windows that one row winnows. Many more would give code too long for the JVM to compile.
+_BLOCK_WINDOWS = 8
 
 
 def find_contamination(
@@ -54,11 +57,11 @@ def find_contamination(
 
     sliding = F.when(F.size("words") == window, window).otherwise(min(served)).alias("sliding")
     openings = windows.select(sliding, F.slice("words", 1, sliding).alias("words"))
-    item_marks = _winnow(openings, "sliding", served, gram).select("*", F.inline_outer("marks"))
+    item_marks = _winnow(openings, "sliding", list(served), gram)
     wanted = materialize(item_marks.where("length = sliding").select("fingerprint").distinct())
-    marks = _winnow(texts.select("doc_id", _words()), "doc_id", served, gram)
-    hits = look_up(marks.select("doc_id", F.inline_outer("marks")), wanted, "fingerprint")
-    hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("length", "at")).alias("hits"))
+    marks = _winnow(texts.select("doc_id", _words()), "doc_id", list(served), gram)
+    hits = look_up(marks, wanted, "fingerprint")
+    hits = hits.groupBy("doc_id").agg(F.collect_set(F.struct("length", "at")).alias("hits"))
 
     around = _windows_around(look_up(texts, materialize(hits), "doc_id"), served, gram)
     known = windows.select(F.array_join("words", " ").alias("window"), "item_id")
@@ -99,39 +102,48 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.where(F.size("words") > 0).distinct()
 
 
-def _winnow(rows: DataFrame, kept: str, lengths: Iterable[int], gram: int) -> DataFrame:
-    """Column ``kept`` and ``marks``: for each window length, the fingerprints of ``words``.
+def _winnow(rows: DataFrame, kept: str, lengths: Sequence[int], gram: int) -> DataFrame:
+    """Column ``kept`` with each ``fingerprint`` of ``words``, its place ``at`` and its ``length``.
 
-    Each array is a column that the next step names twice. One that is named once would be folded
-    into the loop that reads it and be computed again for every element.
+    ``length`` is that of the window that chose it. Spark interprets functions over arrays, so the
+    words are cut into short overlapping blocks, whose hashes and minima are plain columns that it
+    compiles. A fingerprint that two neighbouring blocks choose has two rows.
     """
-
-    def add_marks(rows: DataFrame, length: int) -> DataFrame:
+    span = _BLOCK_WINDOWS + max(lengths) - 1
+    bits = span.bit_length()
+    last = F.greatest(F.size("words") - min(lengths), F.lit(0))
+    firsts = F.sequence(F.lit(0), last, F.lit(_BLOCK_WINDOWS))
+    blocks = F.transform(firsts, lambda first: F.slice("words", first + 1, span))
+    hashes = {f"word_{at}": F.xxhash64(F.get("words", at)) for at in range(span)}
+
+    keys, minima, fresh = {}, {}, []
+    for length in lengths:
         width = min(gram, length)
-
-        def gram_hash(at: Column) -> Column:
-            return F.xxhash64(F.slice("words", at + 1, width))
-
-        def key(at: Column) -> Column:
+        names = [f"key_{length}_{at}" for at in range(_BLOCK_WINDOWS + length - width)]
+        for at, name in enumerate(names):
             # With its place below its hash, the least key is the leftmost k-gram of least hash.
-            return F.shiftleft(gram_hash(at), 32).bitwiseOR(at.cast("long"))
-
-        def mark(least: Column) -> Column:
-            at = least.bitwiseAND(0x7FFFFFFF).cast("int")
-            fingerprint = F.xxhash64(F.lit(length), gram_hash(at)).alias("fingerprint")
-            return F.struct(F.lit(length).alias("length"), at.alias("at"), fingerprint)
-
-        places = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - width))
-        rows, covered = rows.withColumn("keys", F.transform(places, key)), 1
-        while step := min(covered, length - width + 1 - covered):
-            # The least of so many keys follows from those of two runs of half as many.
-            halves = (F.slice("keys", first, F.size("keys") - step) for first in (1, step + 1))
-            least = F.zip_with(*halves, lambda left, right: F.least(left, right))
-            rows, covered = rows.withColumn("keys", least), covered + step
-        marks = F.coalesce(F.transform(F.array_distinct("keys"), mark), F.array())
-        return rows.withColumn("marks", F.concat("marks", marks))
-
-    return reduce(add_marks, lengths, rows.withColumn("marks", F.array())).select(kept, "marks")
+            gram_hash = F.xxhash64(F.lit(length), *list(hashes)[at : at + width])
+            keys[name] = F.shiftleft(gram_hash, bits).bitwiseOR(at)
+        for start in range(_BLOCK_WINDOWS):
+            inside, name = names[start : start + length - width + 1], f"least_{length}_{start}"
+            minima[name] = F.least(*inside) if len(inside) > 1 else F.col(inside[0])
+            is_new = F.col(name) != F.col(f"least_{length}_{start - 1}") if start else F.lit(True)
+            fresh.append(F.when(is_new & (F.col("size") >= start + length), F.col(name)))
+
+    chosen = (
+        rows.select(kept, F.posexplode_outer(blocks).alias("block", "words"))
+        .withColumns({"size": F.size("words"), **hashes})
+        .withColumns(keys)
+        .withColumns(minima)
+        .select(kept, "block", F.posexplode_outer(F.array(*fresh)).alias("number", "key"))
+    )
+    place = F.col("key").bitwiseAND((1 << bits) - 1).cast("int")
+    return chosen.where("key IS NOT NULL").select(
+        kept,
+        F.get(F.lit(list(lengths)), F.expr(f"int(number div {_BLOCK_WINDOWS})")).alias("length"),
+        (F.col("block") * _BLOCK_WINDOWS + place).alias("at"),
+        F.shiftright("key", bits).alias("fingerprint"),
+    )
 
 
 def _windows_around(hit_texts: DataFrame, served: Mapping[int, list[int]], gram: int) -> DataFrame:

@@ -56,6 +56,12 @@ def test_odd_texts_and_items_with_the_benchmark_shuffled(spark, as_if_large):
     assert rows[3].item_ids == ["10", "9"]
 
 
+def test_a_window_is_found_at_every_distance_from_both_ends_of_a_text(spark):
+    item = words(random.Random(3), 10)
+    texts = [" ".join(["x"] * a + item + ["y"] * b) for a in range(20) for b in range(20)]
+    assert {row.n_hit for row in check(spark, texts, [(1, " ".join(item))])} == {10}
+
+
 def test_a_window_at_the_end_of_a_very_long_text(spark):
     long = words(random.Random(0), 200_000)
     items = [(1, " ".join(long[-12:])), (2, " ".join(long[70:73]))]
