@@ -8,11 +8,8 @@ Spark sorts the pieces and they stream past the tree, so no task holds the token
 
 from __future__ import annotations
 
-import json
 import math
 import os
-import re
-import struct
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -20,17 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from assetlife.llm.batches import (
-    binary_array,
-    offsets_of,
-    ranges,
-    release_memory,
-    text_bytes,
-    text_chunks,
-)
+
+from assetlife.llm.batches import binary_array, offsets_of, ranges, release_memory, text_chunks
 from assetlife.llm.tables import id_and_text
+from assetlife.llm.token_ids import TextEncoder, TokenizerDefinition
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -40,18 +30,6 @@ _ID_TYPE = np.dtype("<u4")
 # Only the number of groups is estimated with this.
 _BYTES_PER_TOKEN = 3
 
-# A task remembers the ids of the first so many short words, among which are the frequent ones.
-_CACHED_WORDS, _CACHED_WORD_BYTES = 170_000, 64
-
-# A byte-level vocabulary spells a byte as in Latin-1, or from U+0100 on if that is not visible.
-_INVISIBLE = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-_BYTE_SPELLINGS = "".join(
-    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
-)
-
-# Latin or Cyrillic letters after at most one space, which such a tokenizer never splits further.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+")
-
 
 def pack_documents(
     documents: DataFrame,
@@ -79,17 +57,14 @@ def pack_documents(
     if capacity < 1 or group_pieces < 1:
         raise ValueError("a sequence needs room for a token, and a group for a piece")
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = Path(path).read_text(encoding="utf-8")
-    by_word = _encodes_words_alone(json.loads(definition))
+    definition = TokenizerDefinition.parse(Path(path).read_text(encoding="utf-8"))
     shipped = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cache = Tokenizer.from_str(shipped.value), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = TextEncoder(shipped.value)
         for chunk in text_chunks(batches):
-            ids, offsets = _encode(chunk["text"], tokenizer, by_word, cache)
-            ids = np.insert(ids, offsets[1:], end_id)
+            ids, offsets = encoder.encode(chunk["text"])
+            ids = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False)
             yield _pieces(chunk["doc_id"], ids, np.diff(offsets) + 1, capacity)
 
     texts = id_and_text(documents)
@@ -183,57 +158,3 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
             "ids": binary_array(ids, offsets_of(lengths)),
         }
     )
-
-
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether the tokenizer is a byte-level one that never looks beyond the end of a word."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and all(
-            re.fullmatch(r"<[\w|/]+>", token["content"]) and not token["rstrip"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, by_word: bool, cache: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and their offsets. With ``by_word``, a word is encoded only once."""
-    data, offsets = text_bytes(texts)
-    bounds = np.sort(np.append(offsets, _word_ends(data)), kind="stable") if by_word else offsets
-    words = binary_array(data, bounds).dictionary_encode()
-    model = tokenizer.model
-
-    def encode(word: bytes) -> bytes:
-        text = word.decode()
-        if by_word and _PLAIN_WORD.fullmatch(text):
-            spelled = word.decode("latin-1").translate(_BYTE_SPELLINGS)
-            ids = [token.id for token in model.tokenize(spelled)]
-        else:
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(cache) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-            cache[word] = encoded
-        return encoded
-
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    encoded = [cache.get(word) or encode(word) for word in distinct]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID_TYPE.itemsize
-    codes = words.indices.to_numpy()
-    ids = np.frombuffer(b"".join(encoded), _ID_TYPE)[ranges(offsets_of(sizes)[codes], sizes[codes])]
-    return ids, offsets_of(sizes[codes])[np.searchsorted(bounds, offsets)]
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces, commas and full stops that certainly begin a new token."""
-    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
-    # In UTF-8, white space beyond ASCII is two bytes led by C2, or three led by E1, E2 or E3.
-    doubtful = (data[spaces - 2] == 0xC2) | np.isin(data[spaces - 3], (0xE1, 0xE2, 0xE3))
-    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
-    after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
-    return np.append(spaces[(data[spaces - 1] > ord(" ")) & ~doubtful], stops[after_letter])

@@ -3,14 +3,17 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from assetlife.llm.packing import DEFAULT_TOKENIZER, FirstFit, assemble_sequences, pack_documents
+from assetlife.llm.token_ids import TextEncoder, TokenizerDefinition
 from tests.helpers import assert_same_rows, table
 from tests.llm.corpora import DOCUMENTS, documents, with_clashes
 
@@ -62,6 +65,21 @@ def test_odd_texts_come_back_as_the_tokenizer_encodes_them(spark, name):
     assert check_round_trip(pieces.collect(), texts, 64, name) > 0.95
 
 
+@pytest.mark.parametrize("cached_bytes", [1, 300, 1_000_000])
+def test_ids_depend_neither_on_neighbouring_texts_nor_on_the_cache(monkeypatch, cached_bytes):
+    monkeypatch.setattr("assetlife.llm.token_ids._CACHED_BYTES", cached_bytes)
+    source = Path(tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+    encoder, tokenizer = TextEncoder(TokenizerDefinition.parse(source)), Tokenizer.from_str(source)
+    chance, parts = random.Random(2), [*TRICKY, *"ÿ÷łз[\r\x00", "\n\n", "<|endoftext|>"]
+    batches = [[""], ["end\n\n", "Start"], ["..."], ["plain"]]
+    for _ in range(300):
+        batches.append(["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20)])
+    for texts in batches:
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_a_corpus_is_packed_tightly_however_it_is_partitioned(spark, small_tables):
     corpus = spark.read.parquet(f"{small_tables}/documents.parquet")
     pieces = pack_documents(corpus).collect()
