@@ -66,6 +66,7 @@ def pack_documents(
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False)
             yield _pieces(chunk["doc_id"], ids, np.diff(offsets) + 1, capacity)
+            release_memory()
 
     texts = id_and_text(documents)
     expected = F.sum(1 + F.floor(F.octet_length("text") / (_BYTES_PER_TOKEN * capacity)))

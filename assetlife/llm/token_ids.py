@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from assetlife.llm.batches import binary_array, list_array, text_bytes
 
 # A task remembers the ids of its first words, among which are the frequent ones, up to this size.
-_CACHED_BYTES = 2_500_000
+_CACHED_BYTES = 1_500_000
 
 _WORDS_PER_CALL = 16
 _IDS = pa.list_(pa.uint32())
