@@ -130,8 +130,8 @@ def chain_document(
 ) -> Iterator[tuple[int, list[Fragment]]]:
     """The source and fragments of each chain of a document that is worth aligning.
 
-    Lone matches are dropped, and so is a chain that lies within one of a certain passage. A chain
-    is cut where the alignments from both sides of a gap could not meet.
+    Lone matches are dropped, and so is a chain whose alignment could not reach beyond one longer
+    fragment. A chain is cut where the alignments from both sides of a gap could not meet.
     """
     places = matches[:, 0]
     bounds = run_bounds(np.cumsum(np.diff(places, prepend=0) > search.max_gap))
@@ -146,12 +146,17 @@ def chain_document(
                     chains.append((source, []))
                 chains[-1][1].append((here, there, size))
 
-    covered = 0
-    for source, chain in sorted(chains, key=lambda found: (found[1][0][0], -found[1][0][2])):
-        if (end := chain[-1][0] + chain[-1][2]) > covered:
+    covered = np.zeros(matches[:, 0].max(initial=0) + 1, int)
+    for here, _, size in (fragment for _, chain in chains for fragment in chain):
+        if size > 2 * search.reach:
+            start = here + search.reach
+            covered[start] = max(covered[start], here + size - search.reach)
+    covered = np.maximum.accumulate(covered)
+
+    for source, chain in chains:
+        start, end = chain[0][0], chain[-1][0] + chain[-1][2]
+        if end > covered[start]:
             yield source, chain
-            if max(size for _, _, size in chain) + search.seed_words > search.min_words:
-                covered = end
 
 
 def _fragments(matches: np.ndarray, search: PassageSearch) -> dict[int, list[Fragment]]:

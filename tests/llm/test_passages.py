@@ -83,6 +83,23 @@ def test_earlier_parts_of_a_passage_do_not_hide_it(spark):
     assert_same_rows(found, [(4 * n + 3, 4 * n + 2, 50 + n) for n in range(20)])
 
 
+def test_every_repeated_run_inside_a_shared_template_is_cut(spark):
+    chance, texts = random.Random(5), []
+    for size in range(50, 130, 5):
+        header, passage, footer = (words(chance, count) for count in (70, size, 30))
+        texts += [header + words(chance, size) + footer, passage, header + passage + footer]
+    rows = documents(spark, texts)
+    left = dict(cut_passages(rows, find_passages(rows)).collect())
+
+    earlier = set()
+    for doc_id, text in enumerate(texts):
+        runs = {at: tuple(text[at : at + 50]) for at in range(len(text) - 49)}
+        repeated = {at + step for at, run in runs.items() if run in earlier for step in range(50)}
+        own = {word for at, word in enumerate(text) if at not in repeated}
+        assert set(left[doc_id].split()) <= own
+        earlier.update(runs.values())
+
+
 def test_repetitive_and_very_long_texts(spark):
     chance = random.Random(2)
     line, passage, long = words(chance, 12), words(chance, 60), words(chance, 100_000)
