@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import count, pairwise, product
+
+import numpy as np
 
 # What a chain loses for each word that it skips in either text. A matched word gains 1.
 GAP_COST = 0.1
@@ -60,28 +62,53 @@ def best_chains(fragments: Sequence[Fragment], seed_words: int) -> Iterator[list
 
 
 def align_chain(
-    a: Words, b: Words, chain: Sequence[Fragment], min_identity: float, reach: int
-) -> Iterator[Alignment]:
-    """The stretches along a chain in which two lists of words agree by ``min_identity`` or more.
+    a: Words, b: Words, chain: Sequence[Fragment], min_words: int, min_identity: float, reach: int
+) -> list[Alignment]:
+    """The stretches along a chain where ``min_words`` or more of ``a`` agree by ``min_identity``.
 
-    Fragments and the gaps between them are aligned by edit distance. A stretch that agrees too
-    little is split at its worst gap, and one that agrees is extended by up to ``reach`` words.
+    Fragments and the gaps between them are aligned by edit distance. A stretch that agrees is
+    extended by up to ``reach`` words, and one that gives no passage is split at its worst gap.
+    An exact run through a fragment counts even if the chain leaves it for another diagonal.
     """
     points = [(here + step, there + step) for here, there, size in chain for step in (0, size)]
+    near = (x[max(i - reach, 0) : k + reach] for x, i, k in zip((a, b), points[0], points[-1]))
+    if not _share_enough_words(*near, min_words, min_identity):
+        return []
+
+    def sides(i: int, k: int, j: int, m: int) -> list[tuple[Words, Words]]:
+        behind = tuple(words[max(at - reach, 0) : at][::-1] for words, at in ((a, i), (b, j)))
+        return [behind, (a[k : k + reach], b[m : m + reach])]
+
+    def extended(i: int, k: int, j: int, m: int, total: int) -> Alignment | None:
+        if identity(k - i, m - j, total) < min_identity:
+            return None
+        back, on = (_extend(*side, min_identity) for side in sides(i, k, j, m))
+        if back[0] + k - i + on[0] >= min_words:
+            return i - back[0], k + on[0], j - back[1], m + on[1], total + back[2] + on[2]
+        # The best extension leaves out ends that agree less, which a short passage may need.
+        ends = product(*(_endings(*side, min_words, min_identity) for side in sides(i, k, j, m)))
+        options = ((i - x[0], k + y[0], j - x[1], m + y[1], total + x[2] + y[2]) for x, y in ends)
+        best = max((x for x in options if x[1] - x[0] >= min_words), key=_agreement, default=None)
+        return best if best and _agreement(best) >= min_identity else None
+
     edits = [edit_distance(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(points)]
-    stretches = [(0, len(edits))]
+    found, stretches = [], [(0, len(edits))]
     while stretches:
         first, last = stretches.pop()
-        (i, j), (k, m), total = points[first], points[last], sum(edits[first:last])
-        if identity(k - i, m - j, total) >= min_identity:
-            behind = (words[max(at - reach, 0) : at][::-1] for words, at in ((a, i), (b, j)))
-            back = _extend(*behind, min_identity)
-            on = _extend(a[k : k + reach], b[m : m + reach], min_identity)
-            yield i - back[0], k + on[0], j - back[1], m + on[1], total + back[2] + on[2]
+        (i, j), (k, m) = points[first], points[last]
+        if passage := extended(i, k, j, m, sum(edits[first:last])):
+            found.append(passage)
         elif gaps := range(first + 1, last, 2):
             worst = max(gaps, key=lambda gap: (edits[gap], -abs(2 * gap - first - last)))
             stretches += [(worst + 1, last), (first, worst)]
 
+    for (i, j), (k, m), unequal in zip(points[::2], points[1::2], edits[::2]):
+        back, on = (_slide({0: 0}, *side)[0] for side in sides(i, k, j, m))
+        i, k, j, m = i - back, k + on, j - back, m + on
+        if not unequal and k - i >= min_words and not any(x[0] <= i and k <= x[1] for x in found):
+            found.append((i, k, j, m, 0))
+    return found
+
 
 def identity(words: int, other_words: int, edits: int) -> float:
     """The share of the longer stretch that needs no edit."""
@@ -99,6 +126,33 @@ def edit_distance(a: Words, b: Words) -> int:
         front = _after_one_edit(front, a, b)
 
 
+def _agreement(alignment: Alignment) -> float:
+    i, k, j, m, edits = alignment
+    return identity(k - i, m - j, edits)
+
+
+def _share_enough_words(a: Words, b: Words, min_words: int, min_identity: float) -> bool:
+    """Whether ``b`` has, in any order, the words that a passage within ``a`` would need."""
+    held = np.fromiter(map(set(b).__contains__, a), bool, len(a))
+    surplus = np.append(0, np.cumsum(held - min_identity))
+    return (surplus[min_words:] - np.minimum.accumulate(surplus[:-min_words]) > -1e-6).any()
+
+
+def _endings(a: Words, b: Words, min_words: int, min_identity: float) -> list[tuple[int, int, int]]:
+    """The lengths and edits of the beginnings of both lists that end in the same word.
+
+    A path is given up once it lacks more than all the edits that a shortest passage may have.
+    """
+    allowance, front, found = 1 - min_identity, _slide({0: 0}, a, b), [(0, 0, 0)]
+    for edits in count():
+        ends = ((i, i + shift) for shift, i in front.items())
+        found += [(i, j, edits) for i, j in ends if i and j and a[i - 1] == b[j - 1]]
+        front = {s: i for s, i in front.items() if edits < allowance * (max(i, i + s) + min_words)}
+        if not front:
+            return found
+        front = _after_one_edit(front, a, b)
+
+
 def _extend(a: Words, b: Words, min_identity: float) -> tuple[int, int, int]:
     """The lengths and edits of the beginnings of both lists that most exceed the identity."""
     allowance = max(1 - min_identity, 1e-9)

@@ -1,12 +1,14 @@
 """Finding and cutting passages that repeat, exactly or nearly, by seed, chain and align.
 
-1. The seeds of a document are the minimizers among its k-mers of words.
+1. The seeds of a document are the minimizers among its k-mers of words, so short and so dense
+   that no passage can lose them all to its edits.
 2. Each seed is joined to the first document that has it. A passage in a million documents thus
    makes a million matches, and not their square.
 3. Where a stretch is matched throughout but by no single source, every k-mer of passage length is
    a further seed. Earlier documents with mere parts of a passage therefore cannot hide it.
 4. The matches of a document are chained, separately for each source.
-5. The pages under each chain are fetched from both documents, and their words are aligned.
+5. A chain is dropped if the texts within its reach share fewer word pairs than any passage does.
+6. The pages under each chain are fetched from both documents, and their words are aligned.
 """
 
 from __future__ import annotations
@@ -21,23 +23,27 @@ from pyspark.sql import functions as F
 
 from assetlife.llm.batches import text_chunks
 from assetlife.llm.chaining import align_chain, identity
+from assetlife.llm.holders import PACKS, SEEDS_PER_BUCKET, first_holders, pack_seeds
 from assetlife.llm.seeds import (
-    SEEDS,
     PassageSearch,
     chain_document,
     minimizer_seeds,
     passage_seeds,
+    share_enough_pairs,
     unexplained_starts,
+    word_prints,
 )
 from assetlife.llm.tables import Store, flat_map_rows, id_and_text, one_per_id, scratch_tables
 from assetlife.operators.joins import look_up
 from assetlife.workspace import materialize
 
+_BYTES_PER_WORD = 3
 _PAGE_WORDS = 256
 _PAGE = re.compile(rf"(?:\s*+\S++){{1,{_PAGE_WORDS}}}", re.ASCII)
 
 _DOUBTS = "doc_id long, starts array<long>"
 _CHAINS = "doc_id long, chain int, source long, fragments array<array<int>>"
+_PRINTS = "holder long, prints binary"
 _PAGES = "holder long, page long, start long, text string"
 _PASSAGES = (
     "doc_id long, source_doc_id long, start long, end long, source_start long, source_end long, "
@@ -62,6 +68,7 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
     texts = one_per_id(id_and_text(documents), "doc_id")
     with scratch_tables(documents.sparkSession) as store:
         chains = store(_chains(texts, search, store))
+        chains = store(_screened(chains, texts, search, store))
         excerpts = _with_excerpts(chains, texts, search, store)
         aligned = flat_map_rows(excerpts, lambda *row: _aligned(*row, search), _PASSAGES)
         order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *aligned.columns)
@@ -93,11 +100,14 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """The numbered chains of each document, with their ``source`` and ``fragments``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // (_BYTES_PER_WORD * SEEDS_PER_BUCKET) + 1
 
-    def seeded(rows: DataFrame, make: Callable[..., pa.RecordBatch]) -> DataFrame:
-        return rows.mapInArrow(
-            lambda batches: (make(chunk, search) for chunk in text_chunks(batches)), SEEDS
-        )
+    def match(rows: DataFrame, make: Callable[..., pa.RecordBatch]) -> DataFrame:
+        def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pack_seeds(make(chunk, search), buckets) for chunk in text_chunks(batches))
+
+        return first_holders(rows.mapInArrow(packs, PACKS), buckets)
 
     def doubt(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
         if len(starts := unexplained_starts(matches.reshape(-1, 3), search)):
@@ -108,15 +118,13 @@ def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
         for number, found in enumerate(chain_document(matches[matches[:, 1] < doc_id], search)):
             yield doc_id, number, *found
 
-    together = F.sort_array(F.collect_set(F.array("at", "source", "source_at")))
-    spread = (F.max("at") - F.min("at")).alias("spread")
-    matched = _matches(seeded(texts, minimizer_seeds), store).groupBy("doc_id")
-    matched = matched.agg(together.alias("matches"), spread)
-    matched = store(matched.where(F.col("spread") >= search.least_spread).drop("spread"))
+    together = F.sort_array(F.collect_list(F.array("at", "source", "source_at")))
+    matched = match(texts, minimizer_seeds).repartition("doc_id").groupBy("doc_id")
+    matched = store(matched.agg(together.alias("matches")))
 
     doubts = flat_map_rows(matched.select("doc_id", F.flatten("matches")), doubt, _DOUBTS)
-    long_seeds = store(seeded(look_up(texts, store(doubts), "doc_id"), passage_seeds))
-    further = _as_short_matches(_matches(long_seeds, store).where("source < doc_id"), search)
+    long_matches = match(look_up(texts, store(doubts), "doc_id"), passage_seeds)
+    further = _as_short_matches(long_matches.where("source < doc_id"), search)
     further = further.groupBy("doc_id").agg(together.alias("further"))
 
     both = F.sort_array(F.concat("matches", F.coalesce("further", F.array())))
@@ -124,19 +132,6 @@ def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     return flat_map_rows(every, chain, _CHAINS)
 
 
-def _matches(seeds: DataFrame, store: Store) -> DataFrame:
-    """Each seed of several documents: where it is ``at``, and where in the first, ``source``."""
-    holders = seeds.where("first").groupBy("seed")
-    owners = holders.agg(
-        F.min("doc_id").alias("source"),
-        F.min_by("at", "doc_id").alias("source_at"),
-        F.count("*").alias("holders"),
-    )
-    owners = store(owners.where("holders > 1").drop("holders"))
-    # Both sides are shuffled for this join alone, so Spark splits the partition of a common seed.
-    return seeds.drop("first").join(owners, "seed").drop("seed")
-
-
 def _as_short_matches(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """Matches of passage length as rows of ordinary ones.
 
@@ -146,11 +141,33 @@ def _as_short_matches(matches: DataFrame, search: PassageSearch) -> DataFrame:
     blocks = matches.groupBy("doc_id", F.floor(F.col("at") / search.min_words))
     outer = blocks.agg(F.array(F.min(match), F.max(match)).alias("outer"))
     last = search.min_words - search.seed_words
-    steps = F.explode(F.lit([*range(0, last, search.seed_window), last]))
+    steps = F.explode(F.lit([*range(0, last, search.stride), last]))
     stepped = outer.select("doc_id", F.inline("outer")).withColumn("step", steps)
     return stepped.withColumns({at: F.col(at) + F.col("step") for at in ("at", "source_at")})
 
 
+def _screened(
+    chains: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """The chains that could give a passage, judged by a byte for each word within their reach."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            possible = share_enough_pairs(batch["near_0"], batch["near_1"], search)
+            yield batch.drop_columns(["near_0", "near_1"]).filter(possible)
+
+    prints = texts.mapInArrow(lambda batches: map(word_prints, text_chunks(batches)), _PRINTS)
+    prints = store(prints).hint("merge")
+    for side, holder in ((1, "source"), (0, "doc_id")):
+        tail = F.element_at("fragments", -1)
+        start = F.greatest(F.col("fragments")[0][side] - search.reach, F.lit(0))
+        near = F.substring("prints", start + 1, tail[side] + tail[2] + search.reach - start)
+        chains = chains.join(prints.withColumnRenamed("holder", holder), holder)
+        chains = chains.withColumn(f"near_{side}", near).drop("prints")
+    ordered = chains.select("doc_id", "chain", "source", "fragments", "near_0", "near_1")
+    return ordered.mapInArrow(screen, _CHAINS)
+
+
 def _with_excerpts(
     chains: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
 ) -> DataFrame:
@@ -210,11 +227,11 @@ def _aligned(
     """The passages along one chain, given both excerpts and where in their documents they begin."""
     chain = [(int(a) - first_word, int(b) - source_word, int(size)) for a, b, size in fragments]
     words = (excerpt.encode().lower().split() for excerpt in (text, source_text))
-    for i, k, j, m, edits in align_chain(*words, chain, search.min_identity, search.reach):
-        if k - i >= search.min_words:
-            here = (first_character + place for place in _characters(text, i, k))
-            there = (source_character + place for place in _characters(source_text, j, m))
-            yield doc_id, source, *here, *there, k - i, edits, identity(k - i, m - j, edits)
+    found = align_chain(*words, chain, search.min_words, search.min_identity, search.reach)
+    for i, k, j, m, edits in found:
+        here = (first_character + place for place in _characters(text, i, k))
+        there = (source_character + place for place in _characters(source_text, j, m))
+        yield doc_id, source, *here, *there, k - i, edits, identity(k - i, m - j, edits)
 
 
 def _characters(text: str, first: int, end: int) -> tuple[int, int]:

@@ -5,20 +5,29 @@ Matches are rows of where a seed is, its source document, and where it is there,
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from assetlife.llm.batches import gram_hashes, ranges, run_bounds, word_hashes
+from assetlife.llm.batches import (
+    binary_array,
+    gram_hashes,
+    ranges,
+    run_bounds,
+    text_bytes,
+    word_hashes,
+)
 from assetlife.llm.chaining import Fragment, best_chains
 
-SEEDS = "seed long, doc_id long, at int, first boolean"
+# Longer seeds and wider windows would save little more.
+_MOST_SEED_WORDS, _WIDEST_WINDOW = 8, 8
 
 
 @dataclass(frozen=True)
@@ -28,17 +37,26 @@ class PassageSearch:
     Attributes:
         min_identity: One less the edits per word, at the least.
         seed_words: The words of a k-mer.
-        seed_window: Of so many consecutive k-mers, at least one is a seed.
+        seed_window: Of so many consecutive k-mers, at least one is a seed. By default, this and
+            ``seed_words`` are such that every passage keeps a seed, wherever its edits fall.
         max_gap: The most words that a passage may go on beyond a seed without another one.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 10
+    seed_words: int | None = None
+    seed_window: int | None = None
     max_gap: int = 64
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("an identity must be above 0 and at most 1")
+        intact = sum(self.intact_runs(run) > 0 for run in range(1, self.min_words + 1))
+        if self.seed_words is None:
+            object.__setattr__(self, "seed_words", min(intact, _MOST_SEED_WORDS))
+        if self.seed_window is None:
+            window = min(max(intact - self.seed_words + 1, 1), _WIDEST_WINDOW)
+            object.__setattr__(self, "seed_window", window)
         if min(self.seed_words, self.seed_window) < 1 or self.max_gap < self.seed_window:
             raise ValueError("seeds need a word and a window, and a gap must span a window")
         if self.min_words < self.seed_words + self.seed_window - 1:
@@ -49,10 +67,23 @@ class PassageSearch:
         """How far an alignment may extend beyond the ends of its chain."""
         return max(self.max_gap, self.min_words) + self.seed_words
 
-    @property
-    def least_spread(self) -> int:
-        """Half the distance that the first and last seed of an exact passage have at the least."""
-        return (self.min_words - self.seed_words - 2 * (self.seed_window - 1)) // 2
+    @cached_property
+    def stride(self) -> int:
+        """How far apart the matches of one fragment may be."""
+        return max(self.seed_words, self.seed_window)
+
+    @cached_property
+    def least_seeds(self) -> int:
+        """So many seeds of any passage are in its source too."""
+        windows = self.intact_runs(self.seed_words + self.seed_window - 1)
+        return math.ceil(windows / self.seed_window)
+
+    def intact_runs(self, run: int) -> int:
+        """The fewest runs of so many words that a passage keeps. An edit spoils ``run`` of them."""
+        return min(
+            size - run + 1 - run * math.floor(size * (1 - self.min_identity) + 1e-9)
+            for size in range(self.min_words, 2 * self.min_words + 1)
+        )
 
 
 def minimizer_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
@@ -80,15 +111,14 @@ def minimizer_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBa
     chosen = chosen[enough]
 
     keys = pd.Series(grams[chosen] + rows[chosen].view(np.uint64))
-    recurrence = keys.groupby(keys, sort=False).cumcount().to_numpy().astype(np.uint64)
-    again = recurrence > 0
+    again, recurrence = keys.duplicated().to_numpy(), np.zeros(len(keys), np.uint64)
+    recurrence[again] = keys[again].groupby(keys[again], sort=False).cumcount() + 1
     every = np.append(chosen, chosen[again])
     return pa.record_batch(
         {
             "seed": np.append(grams[chosen] + recurrence, grams[chosen[again]]).view(np.int64),
             "doc_id": chunk["doc_id"].take(rows[every]),
             "at": places[every].astype(np.int32),
-            "first": np.arange(len(every)) < len(chosen),
         }
     )
 
@@ -99,7 +129,8 @@ def unexplained_starts(matches: np.ndarray, search: PassageSearch) -> np.ndarray
     last = search.min_words - search.seed_words
     possible = np.zeros(places[-1] + 1, bool)
     for first, end in pairwise(run_bounds(np.cumsum(np.diff(places, prepend=0) > window))):
-        earliest, beyond = places[first] - window + 1, places[end - 1] + window - last
+        # The first k-mer of one word said over and over may be the only one without a match.
+        earliest, beyond = places[first] - window, places[end - 1] + window - last
         possible[max(earliest, 0) : max(beyond, 0)] = True
     for fragments in _fragments(matches, search).values():
         for here, _, size in fragments:
@@ -120,7 +151,6 @@ def passage_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
             "seed": seeds,
             "doc_id": chunk["doc_id"].take(rows),
             "at": places.astype(np.int32),
-            "first": ~pd.Index(seeds + rows).duplicated(),
         }
     )
 
@@ -130,22 +160,25 @@ def chain_document(
 ) -> Iterator[tuple[int, list[Fragment]]]:
     """The source and fragments of each chain of a document that is worth aligning.
 
-    Lone matches are dropped, and so is a chain whose alignment could not reach beyond one longer
-    fragment. A chain is cut where the alignments from both sides of a gap could not meet.
+    A lone match is enough, unless too few seeds within its reach could be in its source to make a
+    passage. A chain whose alignment could not reach beyond one longer fragment is dropped. A chain
+    is cut where the alignments from both sides of a gap could not meet.
     """
-    places = matches[:, 0]
-    bounds = run_bounds(np.cumsum(np.diff(places, prepend=0) > search.max_gap))
-    spread = places[bounds[1:] - 1] - places[bounds[:-1]]
-    matches = matches[np.repeat(spread >= search.least_spread, np.diff(bounds))]
-
     chains = []
     for source, found in _fragments(matches, search).items():
-        for chain in best_chains(found, search.seed_words):
+        for chain in best_chains(_tiled(found, search), search.seed_words):
             for last, (here, there, size) in zip([None, *chain], chain):
                 if not last or max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
                     chains.append((source, []))
                 chains[-1][1].append((here, there, size))
 
+    places, sources = np.ascontiguousarray(matches.T[:2])
+
+    def has_seeds(source: int, start: int, end: int) -> bool:
+        # A seed that is matched to an earlier document may be in this source as well.
+        near = sources[slice(*places.searchsorted((start, end)))]
+        return np.count_nonzero(near <= source) >= search.least_seeds
+
     covered = np.zeros(matches[:, 0].max(initial=0) + 1, int)
     for here, _, size in (fragment for _, chain in chains for fragment in chain):
         if size > 2 * search.reach:
@@ -155,16 +188,50 @@ def chain_document(
 
     for source, chain in chains:
         start, end = chain[0][0], chain[-1][0] + chain[-1][2]
-        if end > covered[start]:
+        if end > covered[start] and has_seeds(source, start - search.reach, end + search.reach):
             yield source, chain
 
 
+def word_prints(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text as one byte for each word."""
+    words, offsets = word_hashes(chunk["text"])
+    prints = binary_array(words.astype(np.uint8), offsets)
+    return pa.record_batch({"holder": chunk["doc_id"], "prints": prints})
+
+
+def share_enough_pairs(here: pa.Array, there: pa.Array, search: PassageSearch) -> np.ndarray:
+    """Per row of word prints, whether both have as many word pairs in common as any passage has."""
+
+    def pairs(prints: pa.Array) -> np.ndarray:
+        codes, offsets = text_bytes(prints)
+        rows = np.repeat(np.arange(len(prints)), np.diff(offsets))
+        return ((rows[1:] * 256 + codes[1:]) * 256 + codes[:-1])[rows[1:] == rows[:-1]]
+
+    own = pairs(here)
+    shared = own[pd.Index(own).isin(pairs(there))]
+    return np.bincount(shared >> 16, minlength=len(here)) >= search.intact_runs(2)
+
+
+def _tiled(fragments: list[Fragment], search: PassageSearch) -> list[Fragment]:
+    """Of a fragment that recurs at every word: the first, the last, and one per passage length."""
+    following = {}
+    for here, there, size in reversed(fragments):
+        following[here, there, size] = following.get((here + 1, there, size), -1) + 1
+    return [
+        (here, there, size)
+        for (here, there, size), count in reversed(following.items())
+        if not count
+        or (here - 1, there, size) not in following
+        or (count + size + search.seed_words - 1) % search.min_words == 0
+    ]
+
+
 def _fragments(matches: np.ndarray, search: PassageSearch) -> dict[int, list[Fragment]]:
-    """Per source, the runs of matches that lie on one diagonal and at most a window apart."""
+    """Per source, the runs of matches that lie on one diagonal and at most a stride apart."""
     fragments, growing = defaultdict(list), {}
     for here, source, there in matches.tolist():
         last = growing.get((source, there - here))
-        if last and here - last[0] - last[2] < search.seed_window:
+        if last and here - last[0] - last[2] < search.stride:
             last[2] = here - last[0] + 1
         else:
             growing[source, there - here] = last = [here, there, 1]

@@ -66,6 +66,26 @@ def test_planted_passages_are_found_and_clean_documents_are_not(spark):
         assert row.n_words > 200 or row.edits == full_edit_distance(here.split(), there.split())
 
 
+@pytest.mark.parametrize("size", [50, 60, 100])
+def test_short_passages_are_found_down_to_the_least_identity(spark, size):
+    # The passages and their alterations are made up for the test.
+    chance, texts = random.Random(size), []
+    layouts = [chance.sample(range(1, size - 1), size * n // 100) for n in (10, 15, 20) * 50]
+    for replaced in [*layouts, range(3, size, 5), range(3, size, 4)[: size // 5]]:
+        passage = words(chance, size)
+        copy = ["other" if place in replaced else word for place, word in enumerate(passage)]
+        texts += [words(chance, 20) + text + words(chance, 20) for text in (passage, copy)]
+
+    found = find_passages(documents(spark, texts)).collect()
+    pairs = {(row.doc_id, row.source_doc_id) for row in found}
+    assert pairs == {(n + 1, n) for n in range(0, len(texts), 2)}
+    for row in found:
+        here = " ".join(texts[row.doc_id])[row.start : row.end].split()
+        there = " ".join(texts[row.source_doc_id])[row.source_start : row.source_end].split()
+        assert len(here) >= 50 and row.identity >= 0.8
+        assert row.edits == full_edit_distance(here, there)
+
+
 def test_a_passage_in_most_documents_points_to_the_first_of_them(spark, as_if_large):
     chance = random.Random(1)
     passage = words(chance, 70)
