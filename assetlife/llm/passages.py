@@ -6,6 +6,7 @@
    makes a million matches, and not their square.
 3. Where a stretch is matched throughout but by no single source, every k-mer of passage length is
    a further seed. Earlier documents with mere parts of a passage therefore cannot hide it.
+   For altered copies, matches to different sources are linked into further seeds.
 4. The matches of a document are chained, separately for each source.
 5. A chain is dropped if the texts within its reach share fewer word pairs than any passage does.
 6. The pages under each chain are fetched from both documents, and their words are aligned.
@@ -27,6 +28,7 @@ from assetlife.llm.holders import PACKS, SEEDS_PER_BUCKET, first_holders, pack_s
 from assetlife.llm.seeds import (
     PassageSearch,
     chain_document,
+    linked_seeds,
     minimizer_seeds,
     passage_seeds,
     share_enough_pairs,
@@ -54,8 +56,9 @@ _PASSAGES = (
 def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of each document that repeat one of a document with a smaller id.
 
-    Words are separated by ASCII white space, and A-Z count as a-z. Every exact repeat is found, and
-    an altered one if some of its seeds are intact. Repeats within one document do not count.
+    Words are separated by ASCII white space, and A-Z count as a-z. Every exact repeat is found. An
+    altered one always shares a seed with its source; if still earlier documents hold all such
+    seeds, it needs an intact linked seed too. Repeats within one document do not count.
     Passages may overlap, but one that lies within another is left out.
 
     A null, empty or short text has no passages, and nor has a row without an id. A repeated row is
@@ -103,9 +106,9 @@ def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // (_BYTES_PER_WORD * SEEDS_PER_BUCKET) + 1
 
-    def match(rows: DataFrame, make: Callable[..., pa.RecordBatch]) -> DataFrame:
+    def match(rows: DataFrame, make: Callable, chunks: Callable = text_chunks) -> DataFrame:
         def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pack_seeds(make(chunk, search), buckets) for chunk in text_chunks(batches))
+            return (pack_seeds(make(chunk, search), buckets) for chunk in chunks(batches))
 
         return first_holders(rows.mapInArrow(packs, PACKS), buckets)
 
@@ -122,9 +125,11 @@ def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     matched = match(texts, minimizer_seeds).repartition("doc_id").groupBy("doc_id")
     matched = store(matched.agg(together.alias("matches")))
 
-    doubts = flat_map_rows(matched.select("doc_id", F.flatten("matches")), doubt, _DOUBTS)
-    long_matches = match(look_up(texts, store(doubts), "doc_id"), passage_seeds)
+    flat = matched.select("doc_id", F.flatten("matches").alias("matches"))
+    doubts = store(flat_map_rows(flat, doubt, _DOUBTS))
+    long_matches = match(look_up(texts, doubts, "doc_id"), passage_seeds)
     further = _as_short_matches(long_matches.where("source < doc_id"), search)
+    further = further.drop("step").unionByName(match(flat, linked_seeds, iter))
     further = further.groupBy("doc_id").agg(together.alias("further"))
 
     both = F.sort_array(F.concat("matches", F.coalesce("further", F.array())))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from assetlife.llm.batches import (
     binary_array,
     gram_hashes,
+    mix,
     ranges,
     run_bounds,
     text_bytes,
@@ -155,6 +156,77 @@ def passage_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     )
 
 
+def linked_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """Seeds made of two or more of a document's ``matches`` that no one source has together.
+
+    Each match outside an exact passage is linked to a later one, that to another, and so on over
+    the length of a passage. It is also paired with distant ones directly. A link is chosen by hash,
+    so a text and its altered copy choose alike unless an edit hits the choice. A text with only
+    some of the linked parts lacks the seed.
+    """
+    sizes, step = [], max(search.min_words // 3, search.seed_window)
+    parts = [np.empty((0, 4), np.int64)]
+    for matches in chunk["matches"].to_numpy(zero_copy_only=False):
+        matches = matches.reshape(-1, 3)
+        doubtful = np.ones(matches[-1, 0] + 1, bool)
+        for fragments in _fragments(matches, search).values():
+            for here, _, size in fragments:
+                if size + search.seed_words > search.min_words:
+                    doubtful[here : here + size] = False
+        matches = matches[run_bounds(matches[:, 0])[:-1]]
+        parts.append(np.column_stack((matches, doubtful[matches[:, 0]])))
+        sizes.append(len(matches))
+
+    at, source, there, doubtful = np.concatenate(parts).T
+    rows = np.repeat(np.arange(len(chunk)), sizes)
+    places, shift = (rows << 32) + at, there - at
+    # A k-mer is known by the place where it first was.
+    names = mix(mix(source.astype(np.uint64)) + there.astype(np.uint64))
+
+    def link(seed: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        salt = mix(seed + 1)
+        chosen, seed = low, mix(salt + names[low])
+        for offset in range(1, (high - low).max(initial=0)):
+            other = np.minimum(low + offset, high - 1)
+            linked = mix(salt + names[other])
+            chosen, seed = np.where(linked < seed, other, chosen), np.minimum(linked, seed)
+        return chosen, seed
+
+    def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (source[one] != source[other]) | (shift[one] != shift[other])
+
+    first = last = np.flatnonzero(doubtful)
+    seeds, starts = [names[:0]], [first[:0]]
+    for near, far in pairwise(range(search.min_words // 2, search.reach, 2 * search.stride)):
+        low, high = (places.searchsorted(places[first] + distance) for distance in (near, far))
+        start, low, high = (values[low < high] for values in (first, low, high))
+        end, seed = link(names[start], low, high)
+        mixed = apart(start, end)
+        seeds.append(seed[mixed])
+        starts.append(start[mixed])
+
+    seed, mixed = names[first], np.zeros(len(first), bool)
+    while len(first):
+        low = places.searchsorted(places[last] + search.seed_words)
+        nearest = places[np.minimum(low, len(places) - 1)]
+        goes_on = (low < len(places)) & (nearest - places[last] <= search.max_gap)
+        goes_on &= places[last] - places[first] + search.seed_words < search.min_words
+        first, seed, mixed, low = (values[goes_on] for values in (first, seed, mixed, low))
+        last, seed = link(seed, low, places.searchsorted(places[low] + step))
+        mixed |= apart(first, last)
+        seeds.append(seed[mixed])
+        starts.append(first[mixed])
+
+    starts = np.concatenate(starts)
+    return pa.record_batch(
+        {
+            "seed": np.concatenate(seeds).view(np.int64),
+            "doc_id": chunk["doc_id"].take(rows[starts]),
+            "at": at[starts].astype(np.int32),
+        }
+    )
+
+
 def chain_document(
     matches: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, list[Fragment]]]:

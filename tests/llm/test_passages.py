@@ -103,6 +103,20 @@ def test_earlier_parts_of_a_passage_do_not_hide_it(spark):
     assert_same_rows(found, [(4 * n + 3, 4 * n + 2, 50 + n) for n in range(20)])
 
 
+def test_earlier_parts_of_a_passage_do_not_hide_its_altered_copy(spark):
+    # The passages and their alterations are made up for the test.
+    chance, texts, expected = random.Random(6), [], []
+    for replaced in [(30,), (9, 30, 52)] * 10:
+        passage = words(chance, 60)
+        lines = [passage[at : at + 24] for at in range(0, 48, 12)]
+        parts = chance.choice([[passage[:49], passage[-49:]], lines])
+        copy = ["other" if place in replaced else word for place, word in enumerate(passage)]
+        texts += [words(chance, 30) + text for text in (*parts * 5, passage, copy)]
+        expected.append((len(texts) - 1, len(texts) - 2, 60, len(replaced)))
+    found = find_passages(documents(spark, texts))
+    assert_same_rows(found.select("doc_id", "source_doc_id", "n_words", "edits"), expected)
+
+
 def test_every_repeated_run_inside_a_shared_template_is_cut(spark):
     chance, texts = random.Random(5), []
     for size in range(50, 130, 5):
