@@ -38,14 +38,28 @@ def test_digests_of_secrets_and_shards(spark, tmp_path):
     rows = documents(spark, [text, None]).selectExpr("*", "'web' AS source")
     rows.write.parquet(str(tmp_path / "documents.parquet"))
 
-    fixed, none = (hashlib.sha256(spans).hexdigest() for spans in (b"assign:8:44,hex:8:44", b""))
+    fixed, none = (hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:44,hex:8:44", b""))
     report = [row[:6] for row in jobs.secret_report(spark, str(tmp_path)).collect()]
-    every = "assign:8:44,hex:8:44,credential:8:44"
+    every = "assign:2:44,hex:8:44,credential:8:44"
     assert_same_rows(report, [(0, 1, 0, 1, fixed, every), (1, 0, 0, 0, none, "")])
     manifest = jobs.shard_manifest(spark, str(tmp_path)).select("doc_id", "size", "text_crc32")
     assert_same_rows(manifest, [(0, 46, zlib.crc32(text.encode())), (1, 1, 0)])
 
 
+def test_assignments_are_reported_and_ordered_from_their_names(spark, tmp_path):
+    # The secrets are made up for the test.
+    expected = {
+        "😀 Password' : 'aaaaaa'": "assign:2:21",
+        f"{'0' * 23}apikey=aaaaaa": "hex:0:24,assign:23:36",
+        f"secret=-{'a' * 24}": "assign:0:32,hex:8:32",
+        "token=short": "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.secret_report(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(expected.values())
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in rows)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # Made-up documents: clean ones, junk with "!!" after each word, and one with a fake secret.
     chance = random.Random(0)
