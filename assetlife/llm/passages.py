@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,13 @@ from assetlife.llm.seeds import (
     word_prints,
 )
 from assetlife.llm.tables import Store, flat_map_rows, id_and_text, one_per_id, scratch_tables
+from assetlife.operators.frames import union_all
 from assetlife.operators.joins import look_up
-from assetlife.workspace import materialize
+from assetlife.settings import TURN_TEXT_BYTES
+from assetlife.workspace import materialize, short_lived_shuffles
+
+# Every turn hashes all words again. With this many, the seeds are no longer the largest shuffle.
+_MOST_TURNS = 3
 
 _BYTES_PER_WORD = 3
 _PAGE_WORDS = 256
@@ -68,9 +74,10 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
         A row per passage: ``doc_id``, ``source_doc_id``, ``start`` and exclusive ``end`` in code
         points, ``source_start``, ``source_end``, ``n_words``, ``edits`` and ``identity``.
     """
-    texts = one_per_id(id_and_text(documents), "doc_id")
-    with scratch_tables(documents.sparkSession) as store:
-        chains = store(_chains(texts, search, store))
+    spark = documents.sparkSession
+    with short_lived_shuffles(spark), scratch_tables(spark) as store:
+        texts = one_per_id(id_and_text(documents), "doc_id")
+        chains = _chains(texts, search, store)
         chains = store(_screened(chains, texts, search, store))
         excerpts = _with_excerpts(chains, texts, search, store)
         aligned = flat_map_rows(excerpts, lambda *row: _aligned(*row, search), _PASSAGES)
@@ -102,9 +109,14 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """The numbered chains of each document, with their ``source`` and ``fragments``."""
+    """The numbered chains of each document, stored, with their ``source`` and ``fragments``.
+
+    Seeds and matches take more room than the texts, so a large corpus shuffles them in turns.
+    """
+    spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // (_BYTES_PER_WORD * SEEDS_PER_BUCKET) + 1
+    turns = min(size // TURN_TEXT_BYTES.get(spark) + 1, _MOST_TURNS)
+    buckets = turns * (size // (turns * _BYTES_PER_WORD * SEEDS_PER_BUCKET) + 1)
 
     def match(rows: DataFrame, make: Callable, chunks: Callable = text_chunks) -> DataFrame:
         def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,29 +124,43 @@ def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
 
         return first_holders(rows.mapInArrow(packs, PACKS), buckets)
 
+    def seeds_of(turn: int, chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+        seeds = minimizer_seeds(chunk, search)
+        return seeds.filter(seeds["seed"].to_numpy() % turns == turn)
+
+    def by_document(matches: DataFrame, name: str) -> DataFrame:
+        together = F.sort_array(F.collect_list(F.array("at", "source", "source_at")))
+        return matches.repartition("doc_id").groupBy("doc_id").agg(F.flatten(together).alias(name))
+
     def doubt(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
         if len(starts := unexplained_starts(matches.reshape(-1, 3), search)):
             yield doc_id, starts
 
     def chain(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
         matches = matches.reshape(-1, 3)
-        for number, found in enumerate(chain_document(matches[matches[:, 1] < doc_id], search)):
+        matches = matches[matches[:, 1] < doc_id]
+        matches = matches[np.lexsort(matches.T[::-1])]
+        for number, found in enumerate(chain_document(matches, search)):
             yield doc_id, number, *found
 
-    together = F.sort_array(F.collect_list(F.array("at", "source", "source_at")))
-    matched = match(texts, minimizer_seeds).repartition("doc_id").groupBy("doc_id")
-    matched = store(matched.agg(together.alias("matches")))
-
-    flat = matched.select("doc_id", F.flatten("matches").alias("matches"))
-    doubts = store(flat_map_rows(flat, doubt, _DOUBTS))
-    long_matches = match(look_up(texts, doubts, "doc_id"), passage_seeds)
-    further = _as_short_matches(long_matches.where("source < doc_id"), search)
-    further = further.drop("step").unionByName(match(flat, linked_seeds, iter))
-    further = further.groupBy("doc_id").agg(together.alias("further"))
-
-    both = F.sort_array(F.concat("matches", F.coalesce("further", F.array())))
-    every = matched.join(further, "doc_id", "left").select("doc_id", F.flatten(both))
-    return flat_map_rows(every, chain, _CHAINS)
+    with scratch_tables(spark) as until_chained:
+        with scratch_tables(spark) as until_grouped:
+            parts = [until_grouped(match(texts, partial(seeds_of, turn))) for turn in range(turns)]
+            matched = until_chained(by_document(union_all(parts), "matches"))
+
+        doubts = until_chained(flat_map_rows(matched, doubt, _DOUBTS))
+        long_matches = match(look_up(texts, doubts, "doc_id"), passage_seeds)
+        exact = _as_short_matches(long_matches.where("source < doc_id"), search).drop("step")
+        linked = match(matched, linked_seeds, iter).where("source < doc_id")
+        further = until_chained(exact).unionByName(until_chained(linked))
+
+        chains, both = [], F.concat("matches", F.coalesce("further", F.array()))
+        for turn in range(turns):
+            is_due = F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn
+            added = by_document(further.where(is_due), "further")
+            every = matched.where(is_due).join(added, "doc_id", "left").select("doc_id", both)
+            chains.append(store(flat_map_rows(every, chain, _CHAINS)))
+        return union_all(chains)
 
 
 def _as_short_matches(matches: DataFrame, search: PassageSearch) -> DataFrame:

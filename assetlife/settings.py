@@ -35,6 +35,9 @@ PARALLEL_ACTIONS = Setting("spark.assetlife.parallelActions", 6)
 # The most files in one batch of a stream, so that a long backlog is worked off in resumable steps.
 FILES_PER_BATCH = Setting("spark.assetlife.filesPerBatch", 10_000)
 
+# A corpus with more text than this has the seeds of its passages shuffled in turns, to save disk.
+TURN_TEXT_BYTES = Setting("spark.assetlife.turnTextBytes", 256 * 1024 * 1024)
+
 # The tasks in which a learner reads its samples; 0 means one per core of the cluster. A forest
 # draws its bootstrap per task, so it repeats exactly on another cluster only if this is fixed.
 LEARNING_PARTITIONS = Setting("spark.assetlife.learningPartitions", 0)

@@ -6,10 +6,14 @@ executor.
 
 from __future__ import annotations
 
+import contextlib
 import logging
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,10 @@ log = logging.getLogger(__name__)
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_blocks: Counter[SparkSession] = Counter()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -47,3 +55,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     if current is None or urlsplit(folder).path not in current:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops the shuffle files of an action as soon as the action ends.
+
+    Otherwise they stay until the JVM happens to collect its garbage, and those of consecutive steps
+    add up. Blocks may overlap in several threads. A session that makes its own choice keeps it.
+    """
+    with _cleanup_lock:
+        chosen = spark not in _cleanup_blocks and spark.conf.get(_SHUFFLE_CLEANUP, None)
+        if not chosen:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            _cleanup_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        if not chosen:
+            with _cleanup_lock:
+                _cleanup_blocks[spark] -= 1
+                if not _cleanup_blocks[spark]:
+                    del _cleanup_blocks[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)

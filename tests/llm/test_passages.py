@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assetlife.llm.chaining import GAP_COST, best_chains, edit_distance
+from assetlife.llm.holders import first_holders
 from assetlife.llm.passages import cut_passages, find_passages
-from tests.helpers import assert_same_rows, table
+from assetlife.settings import TURN_TEXT_BYTES
+from tests.helpers import assert_same_rows, configured, table
 from tests.llm.corpora import DOCUMENTS, documents, edited, with_clashes, words
 
 
@@ -154,3 +158,38 @@ def test_cutting_odd_rows_with_clashing_columns_and_an_empty_table(spark):
     assert cut.columns == rows.columns
     assert_same_rows(cut.select("doc_id", "text"), [*given[:2], (2, "é😀  end"), *given[3:]])
     assert find_passages(rows.limit(0)).collect() == []
+
+
+def test_turns_shuffle_a_part_of_the_seeds_each_and_find_the_same(spark, monkeypatch):
+    # The passages and their alterations are made up for the test.
+    chance, shuffled = random.Random(0), []
+    originals = [words(chance, 200) for _ in range(10)]
+    copies = [[*original[:100], "changed", *original[101:]] for original in originals]
+    corpus = documents(spark, [" ".join(text) for text in originals + copies])
+
+    def measured(packs, buckets):
+        shuffled.append(packs.selectExpr("sum(length(seed))").first()[0] or 0)
+        return first_holders(packs, buckets)
+
+    monkeypatch.setattr("assetlife.llm.passages.first_holders", measured)
+    at_once, whole = find_passages(corpus).collect(), max(shuffled)
+    shuffled.clear()
+    with configured(spark, {TURN_TEXT_BYTES.key: "1"}):
+        assert_same_rows(find_passages(corpus), at_once)
+    assert len(at_once) == 10 and max(shuffled) < whole / 2
+
+
+def test_a_search_leaves_no_shuffle_files_behind(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    corpus = documents(spark, [" ".join(words(random.Random(0), 200))] * 2).localCheckpoint()
+    before = files()
+    assert len(find_passages(corpus).collect()) == 1
+    deadline = time.monotonic() + 10
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
