@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from assetlife.functions.costs import least_cost_class, likeliest_class
 from assetlife.functions.values import column
 from assetlife.learning.categorical import MAX_CATEGORIES
 from assetlife.learning.features import FeatureEncoder, FeatureEncoderModel
+from assetlife.learning.forest import RandomForest
 from assetlife.operators.columns import WEIGHT, FeatureColumns, feature_columns
 from assetlife.operators.frames import require_columns, small_table
 from assetlife.operators.labels import add_balanced_weights
@@ -30,19 +30,17 @@ def random_forest(
     max_bins: int = DEFAULT_BINS,
     min_leaf: int = 1,
     seed: int = 0,
-) -> RandomForestClassifier:
+) -> RandomForest:
     """A forest of Gini trees on bootstrap samples that try a square root of the features.
 
-    Trees grow until their leaves are pure. Each level costs at least one pass over the samples.
+    Trees grow until their leaves are pure. They are kept as a table in the shared folder.
     """
-    return RandomForestClassifier(
+    return RandomForest(
         numTrees=trees,
         maxDepth=max_depth,
         maxBins=max_bins,
         minInstancesPerNode=min_leaf,
         seed=seed,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
     )
 
 

@@ -41,3 +41,6 @@ TURN_TEXT_BYTES = Setting("spark.assetlife.turnTextBytes", 256 * 1024 * 1024)
 # The tasks in which a learner reads its samples; 0 means one per core of the cluster. A forest
 # draws its bootstrap per task, so it repeats exactly on another cluster only if this is fixed.
 LEARNING_PARTITIONS = Setting("spark.assetlife.learningPartitions", 0)
+
+# The most samples under a node of a tree that one task finishes. All tasks split a larger node.
+SUBTREE_SAMPLES = Setting("spark.assetlife.subtreeSamples", 400_000)
