@@ -65,6 +65,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition.source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache outlives it, so a reused worker would keep one for every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

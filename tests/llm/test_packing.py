@@ -6,6 +6,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import psutil
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -102,3 +103,13 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     expected = [(1, 2, 0), (1, 2, 2), (None, 1, 4)]
     assert_same_rows(pieces.select("doc_id", "length", "offset"), expected)
     assert pack_documents(rows.limit(0)).collect() == []
+
+
+def test_encoders_of_finished_tasks_leave_no_memory_behind():
+    source = Path(tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+    definition, chance, held = TokenizerDefinition.parse(source), random.Random(0), []
+    text = " ".join("".join(chance.choices("bcdfgjkqvwxz", k=8)) for _ in range(100_000))
+    for _ in range(9):
+        TextEncoder(definition).encode(pa.array([text]))
+        held.append(psutil.Process().memory_info().rss)
+    assert held[-1] - held[2] < 50_000_000
