@@ -252,7 +252,8 @@ def _open_pairs(sets: DataFrame, known: DataFrame, scheme: PartEnum, store: Stor
         "component = largest AS settled",
         f"ceil(holders / {_BLOCK_SETS}) AS blocks",
     )
-    rare = look_up(store(rare), sets.select("doc_id", "size", "sketch"), "doc_id")
+    rare = _one_per_holder_set(store(rare), store)
+    rare = look_up(rare, sets.select("doc_id", "size", "sketch"), "doc_id")
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     visitors = rare.where("NOT settled").withColumn("block", every_block).alias("a")
@@ -266,6 +267,17 @@ def _open_pairs(sets: DataFrame, known: DataFrame, scheme: PartEnum, store: Stor
     return pairs.selectExpr("b.doc_id", "a.doc_id AS other").distinct()
 
 
+def _one_per_holder_set(held: DataFrame, store: Store) -> DataFrame:
+    """The rows of one signature among all that have the same holders, and so give the same pairs.
+
+    Long texts with a part in common share hundreds of signatures. Holders are compared by digest.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "doc_id", "settled")) for half in range(2))
+    digests = held.groupBy("signature").agg(F.array(*halves).alias("digest"), F.expr("count(*) n"))
+    kept = digests.where("n > 1").groupBy("digest").agg(F.min("signature").alias("signature"))
+    return look_up(held, store(kept.select("signature")), "signature", "left_semi")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Those pairs of ``doc_id`` and ``other`` that reach the threshold."""
     shingles = sets.select("doc_id", "shingles")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from assetlife.llm.components import connected_components
-from assetlife.llm.jaccard import drop_near_copies, jaccard_components
+from assetlife.llm.jaccard import _one_per_holder_set, drop_near_copies, jaccard_components
 from assetlife.llm.partenum import BAND_STEPS, PartEnum
 from assetlife.llm.tables import scratch_tables
 from tests.helpers import assert_same_rows, configured, table
@@ -100,3 +100,12 @@ def test_a_long_path_that_no_task_sees_whole_is_one_component(spark):
     with configured(spark, apart), scratch_tables(spark) as store:
         found = connected_components(links, store).collect()
     assert_same_rows(found, [*((node, 0) for node in range(1, 200)), (301, 300)])
+
+
+def test_signatures_with_the_same_holders_are_joined_only_once(spark):
+    holders = dict.fromkeys(range(100), (1, 2)) | {100: (1, 2, 3), 101: (2, 3), 102: (4,)}
+    rows = [(signature, doc_id, False) for signature, ids in holders.items() for doc_id in ids]
+    held = table(spark, rows, "signature long, doc_id long, settled boolean")
+    with scratch_tables(spark) as store:
+        kept = _one_per_holder_set(held, store)
+        assert_same_rows(kept, [row for row in rows if row[0] in (0, 100, 101)])
