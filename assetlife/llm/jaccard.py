@@ -7,7 +7,8 @@ That keeps the work on a large group of copies in proportion to its size.
 2. All sets are signed. One with too few signatures that any other set has can have no partner.
 3. Each remaining set is compared with one likely partner, which connects most groups of copies.
 4. Sets of different components that share one of their rarer signatures are compared. No link
-   can escape this step, whatever the one before it found.
+   can escape this step, whatever the one before it found. They meet once for all signatures
+   around one component, and in a crowd only where their rarest shingles leave room for a link.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _BUCKET_SIGNATURES = 1_000_000
 # The signatures per band by which a set looks for its likely partner.
 _PROBES = 24
 
+# Up to so many sets from outside a component are simply paired with all sets around it.
+_FEW_VISITORS = 4
+
 # The holders of one signature are spread over tasks in blocks of about this many.
 _BLOCK_SETS = 2048
 
@@ -219,9 +223,30 @@ def _likely_pairs(sets: DataFrame, store: Store) -> DataFrame:
 def _open_pairs(sets: DataFrame, known: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
     """The pairs of sets in different components that may still be similar.
 
-    Such a pair shares ``least_shared`` signatures that occur in several components, so each set can
-    ignore one less than that many, and ignores the most common. Of the holders of a signature,
-    those of the largest component are paired only with the others.
+    Where sets meet, those of the largest component are ``settled``, and paired only with others.
+    """
+    met = _meetings(_rare_signatures(sets, known, store), sets, scheme, store)
+    met = look_up(met, sets.select("doc_id", "size", "sketch"), "doc_id")
+
+    blocks = F.ceil(F.col("holders") / _BLOCK_SETS)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    visitors = met.where("NOT settled").withColumn("block", every_block).alias("a")
+    hosts = met.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).alias("b")
+    same_place = F.expr("a.signature = b.signature AND a.block = b.block")
+    is_open = F.expr("a.component <> b.component AND (b.settled OR a.doc_id < b.doc_id)")
+    fits = F.expr("(a.size > b.room OR b.size > a.room) IS NOT TRUE")
+    unequal_bits = [f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(_SKETCH_WORDS)]
+    differences = F.expr(f"greatest({' + '.join(unequal_bits)}, abs(a.size - b.size))")
+    possible = _reaches(scheme, F.expr("a.size + b.size"), differences)
+    pairs = visitors.join(hosts, same_place & is_open & fits & possible)
+    return pairs.selectExpr("b.doc_id", "a.doc_id AS other").distinct()
+
+
+def _rare_signatures(sets: DataFrame, known: DataFrame, store: Store) -> DataFrame:
+    """The signatures by which different components meet, and the ``largest`` that has each.
+
+    A similar pair shares ``least_shared`` signatures that occur in several components, so each set
+    can ignore one less than that many, and ignores the most common.
     """
     weights = store(known.groupBy("component").agg(F.count("*").alias("weight")))
     labelled = look_up(sets, known.toDF("doc_id", "component"), "doc_id", "left")
@@ -236,35 +261,74 @@ def _open_pairs(sets: DataFrame, known: DataFrame, scheme: PartEnum, store: Stor
         "least_shared[step] AS least_shared",
         "explode(signatures) AS signature",
     )
+    commonest_first = Window.partitionBy("doc_id", "step").orderBy(F.desc("holders"), "signature")
+    rare = _contested(held, store).withColumn("place", F.row_number().over(commonest_first))
+    rare = rare.where("place >= least_shared").drop("step", "least_shared", "holders", "place")
+    return _one_per_holder_set(store(rare), store)
+
+
+def _contested(held: DataFrame, store: Store) -> DataFrame:
+    """The rows of signatures that several components have, ``settled`` in the ``largest`` one."""
+    precedence = F.shiftleft("weight", 24) + F.shiftrightunsigned(F.xxhash64("component"), 40)
     contested = held.groupBy("signature").agg(
         F.count("*").alias("holders"),
-        F.max_by("component", "weight").alias("largest"),
+        F.max_by("component", precedence).alias("largest"),
         (F.min("component") < F.max("component")).alias("contested"),
     )
     held = look_up(held, store(contested.where("contested").drop("contested")), "signature")
+    return held.withColumn("settled", F.expr("component = largest"))
 
-    commonest_first = Window.partitionBy("doc_id", "step").orderBy(F.desc("holders"), "signature")
-    rare = held.withColumn("place", F.row_number().over(commonest_first))
-    rare = rare.where("place >= least_shared").selectExpr(
-        "doc_id",
-        "signature",
-        "component",
-        "component = largest AS settled",
-        f"ceil(holders / {_BLOCK_SETS}) AS blocks",
-    )
-    rare = _one_per_holder_set(store(rare), store)
-    rare = look_up(rare, sets.select("doc_id", "size", "sketch"), "doc_id")
 
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    visitors = rare.where("NOT settled").withColumn("block", every_block).alias("a")
-    hosts = rare.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("b")
-    same_place = F.expr("a.signature = b.signature AND a.block = b.block")
-    is_open = F.expr("a.component <> b.component AND (b.settled OR a.doc_id < b.doc_id)")
-    unequal_bits = [f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(_SKETCH_WORDS)]
-    differences = F.expr(f"greatest({' + '.join(unequal_bits)}, abs(a.size - b.size))")
-    possible = _reaches(scheme, F.expr("a.size + b.size"), differences)
-    pairs = visitors.join(hosts, same_place & is_open & possible)
-    return pairs.selectExpr("b.doc_id", "a.doc_id AS other").distinct()
+def _meetings(rare: DataFrame, sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
+    """A row per set and ``signature`` under which it meets others, of at most the size ``room``.
+
+    Altered copies share hundreds of signatures, each with slightly different holders. All that have
+    the same largest component count as one, so that their holders meet once. With few visitors,
+    that makes a few pairs per set. Any other meeting is a crowd, and is thinned out first.
+    """
+    member = ["doc_id", "component", "weight"]
+    visits = store(rare.selectExpr(*member, "settled", "largest AS signature").distinct())
+    counts = F.count("*").alias("holders"), F.count_if(~F.col("settled")).alias("visitors")
+    visits = look_up(visits, store(visits.groupBy("signature").agg(*counts)), "signature")
+
+    met = visits.where(F.col("visitors").between(1, _FEW_VISITORS))
+    met = met.selectExpr(*member, "signature", "settled", "holders", "bigint(NULL) AS room")
+    crowded = visits.where(F.col("visitors") > _FEW_VISITORS).select(*member)
+    if crowded.isEmpty():
+        return met
+    crowd = look_up(sets.select("doc_id", "size", "shingles"), store(crowded.distinct()), "doc_id")
+    return met.union(_thinned(crowd, scheme, store).select(met.columns))
+
+
+def _thinned(crowd: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
+    """The sets of a crowd under each shingle that could be the rarest they share with a partner.
+
+    A set shares none of its shingles before that one, which bounds the size of the partner: that is
+    its ``room``. Where no holder on the other side is so small, it meets nobody. Texts that have
+    much in common and too much of their own thus never make a pair.
+    """
+    above, below = scheme.threshold.as_integer_ratio()
+    held = crowd.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    repeated = store(held.groupBy("shingle").count().where("count > 1"))
+    # The rarer sort first, so of those with the same holders, the one with the most room is kept.
+    by_rarity = F.expr("shiftleft(floor(log2(count)), 57) | shiftrightunsigned(shingle, 7)")
+    held = look_up(held, repeated, "shingle").withColumn("signature", by_rarity)
+    most_shared = F.count("*").over(Window.partitionBy("doc_id").orderBy(F.desc("signature")))
+    held = held.drop("shingle", "count").withColumn("shared", most_shared)
+    held = held.where(f"shared * {below} >= size * {above}")
+    held = held.withColumn("room", F.expr(f"shared * {above + below} div {above} - size"))
+    held = _contested(store(held.drop("shared")), store)
+
+    limits = held.groupBy("signature").agg(
+        F.min("size").alias("least_size"),
+        F.max("room").alias("most_room"),
+        F.expr("min(size) FILTER (WHERE NOT settled) AS least_visitor_size"),
+        F.expr("max(room) FILTER (WHERE NOT settled) AS most_visitor_room"),
+    )
+    held = look_up(held, store(limits), "signature")
+    held = held.where("room >= IF(settled, least_visitor_size, least_size)")
+    held = held.where("size <= IF(settled, most_visitor_room, most_room)")
+    return _one_per_holder_set(held, store)
 
 
 def _one_per_holder_set(held: DataFrame, store: Store) -> DataFrame:

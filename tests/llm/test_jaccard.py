@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from assetlife.llm import jaccard
 from assetlife.llm.components import connected_components
 from assetlife.llm.jaccard import _one_per_holder_set, drop_near_copies, jaccard_components
 from assetlife.llm.partenum import BAND_STEPS, PartEnum
@@ -109,3 +110,38 @@ def test_signatures_with_the_same_holders_are_joined_only_once(spark):
     with scratch_tables(spark) as store:
         kept = _one_per_holder_set(held, store)
         assert_same_rows(kept, [row for row in rows if row[0] in (0, 100, 101)])
+
+
+def test_a_crowd_just_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    notice, compared, similar = " ".join(words(random.Random(5), 180)), [], jaccard._similar
+    texts = [" ".join([notice, *(f"own{row}x{at}" for at in range(23))]) for row in range(150)]
+
+    def counting(pairs, sets, scheme):
+        compared.append(pairs.count())
+        return similar(pairs, sets, scheme)
+
+    monkeypatch.setattr(jaccard, "_similar", counting)
+    assert_same_rows(jaccard_components(documents(spark, texts)), brute_force(texts))
+    assert sum(compared) <= len(texts)
+
+
+def test_thinning_out_a_crowd_loses_no_similar_pair(spark):
+    chance, scheme = random.Random(6), PartEnum(Fraction(4, 5))
+    originals = [words(chance, size) for size in (30, 60, 120)]
+    texts = [edited(chance, chance.choice(originals), chance.randrange(4)) for _ in range(240)]
+    texts = sorted({" ".join(text[chance.randrange(8) :]) for text in texts})
+    rows = documents(spark, texts).selectExpr("doc_id", "text", "0D AS own")
+    with scratch_tables(spark) as store:
+        summary = jaccard._summarise(rows, scheme, 5)
+        sets = store(jaccard._describe(rows.join(store(summary), "doc_id"), scheme, 5))
+        component = [min(number, number % 7 or number) for number in range(len(texts))]
+        links = [link for link in enumerate(component) if link[0] != link[1]]
+        known = table(spark, links, "node long, component long")
+        found = set(map(frozenset, jaccard._open_pairs(sets, known, scheme, store).collect()))
+        shingles = {row.doc_id: set(row.shingles) for row in sets.collect()}
+    similar = {
+        frozenset((i, j))
+        for (i, a), (j, b) in combinations(shingles.items(), 2)
+        if component[i] != component[j] and 5 * len(a & b) >= 4 * len(a | b)
+    }
+    assert len(similar) > 100 and similar <= found
