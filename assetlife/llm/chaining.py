@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise, product
+from itertools import accumulate, count, pairwise, product
 
 import numpy as np
 
@@ -82,6 +82,8 @@ def align_chain(
     def extended(i: int, k: int, j: int, m: int, total: int) -> Alignment | None:
         if identity(k - i, m - j, total) < min_identity:
             return None
+        if k - i < min_words and not _can_grow(k - i, *sides(i, k, j, m), min_words, min_identity):
+            return None
         back, on = (_extend(*side, min_identity) for side in sides(i, k, j, m))
         if back[0] + k - i + on[0] >= min_words:
             return i - back[0], k + on[0], j - back[1], m + on[1], total + back[2] + on[2]
@@ -138,6 +140,39 @@ def _share_enough_words(a: Words, b: Words, min_words: int, min_identity: float)
     return (surplus[min_words:] - np.minimum.accumulate(surplus[:-min_words]) > -1e-6).any()
 
 
+def _can_grow(
+    size: int,
+    behind: tuple[Words, Words],
+    ahead: tuple[Words, Words],
+    min_words: int,
+    min_identity: float,
+) -> bool:
+    """Whether a short stretch has, in order, the equal words around it that a passage needs."""
+    back, on = (_surpluses(*side, min_identity) for side in (behind, ahead))
+    from_here_on, missing = list(accumulate(reversed(on), max))[::-1], min_words - size
+    least = -size * (1 - min_identity) - 1e-6
+    lengths = range(max(missing - len(on) + 1, 0), len(back))
+    return any(back[n] + from_here_on[max(missing - n, 0)] > least for n in lengths)
+
+
+def _surpluses(a: Words, b: Words, min_identity: float) -> list[float]:
+    """Per length of a beginning of ``a``: the most words that can match, less those that must.
+
+    The longest common subsequence is counted by bit vectors (Crochemore et al., 2001).
+    """
+    places = {}
+    for place, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << place
+    unused = every = (1 << len(b)) - 1
+    common, surpluses = 0, [0.0]
+    for length, word in enumerate(a, 1):
+        if equal := unused & places.get(word, 0):
+            unused = (unused + equal | unused - equal) & every
+            common = len(b) - unused.bit_count()
+        surpluses.append(common - min_identity * length)
+    return surpluses
+
+
 def _endings(a: Words, b: Words, min_words: int, min_identity: float) -> list[tuple[int, int, int]]:
     """The lengths and edits of the beginnings of both lists that end in the same word.
 
@@ -168,18 +203,22 @@ def _extend(a: Words, b: Words, min_identity: float) -> tuple[int, int, int]:
 
 def _after_one_edit(front: dict[int, int], a: Words, b: Words) -> dict[int, int]:
     """A front says, for each shift of ``b`` against ``a``, how far into ``a`` one can get."""
-    reached = {}
+    reached, rows, columns = {}, len(a), len(b)
     for shift, i in front.items():
-        for moved, start in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
-            if reached.get(moved, -1) < start <= min(len(a), len(b) - moved):
-                reached[moved] = start
+        left = columns - shift - i
+        if i < rows:
+            if left and reached.get(shift, -1) <= i:
+                reached[shift] = i + 1
+            if reached.get(shift - 1, -1) <= i:
+                reached[shift - 1] = i + 1
+        if left and reached.get(shift + 1, -1) < i:
+            reached[shift + 1] = i
     return _slide(reached, a, b)
 
 
 def _slide(front: dict[int, int], a: Words, b: Words) -> dict[int, int]:
+    rows, columns = len(a), len(b)
     for shift, i in front.items():
-        end = min(len(a), len(b) - shift)
-        while i < end and a[i] == b[i + shift]:
-            i += 1
-        front[shift] = i
+        while i < rows and i + shift < columns and a[i] == b[i + shift]:
+            front[shift] = i = i + 1
     return front

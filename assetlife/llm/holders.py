@@ -29,7 +29,9 @@ _TYPES = {"seed": np.int64, "doc_id": np.int64, "at": np.int32}
 def pack_seeds(seeds: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """Per bucket, a row with the earliest place of each seed and a row with all its ``repeats``."""
     seed, doc_id, at = (seeds[name].to_numpy() for name in _TYPES)
-    order = np.lexsort((at, doc_id))
+    runs = run_bounds(doc_id)
+    ranks = np.repeat(np.unique(doc_id[runs[:-1]], return_inverse=True)[1], np.diff(runs))
+    order = np.argsort(ranks << 32 | at, kind="stable")
     packs = 2 * (seed[order] % buckets) + pd.Index(seed[order]).duplicated()
     by_pack = np.argsort(packs.astype(np.min_scalar_type(2 * buckets)), kind="stable")
     order, packs = order[by_pack], packs[by_pack]
@@ -54,15 +56,25 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts if repeats else [pa.concat_batches(list(parts))]:
             seed, doc_id, at = (_unpack(part[name], kind) for name, kind in _TYPES.items())
             if not repeats:
-                order = np.argsort(doc_id, kind="stable")
-                first = order[~pd.Index(seed[order]).duplicated()]
-                known, sources, places = pd.Index(seed[first]), doc_id[first], at[first]
-            found = known.get_indexer(seed)
+                first, found = _earliest(seed, doc_id)
+                known, sources, places = seed[first], doc_id[first], at[first]
+            else:
+                found = known.searchsorted(seed)
             source, source_at = sources[found], places[found]
             matches = {"doc_id": doc_id, "at": at, "source": source, "source_at": source_at}
             yield pa.record_batch(matches).filter((source != doc_id) | (source_at != at))
 
 
+def _earliest(seed: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the first holder of each seed, by rising seed, and each row's number there."""
+    by_holder = np.argsort(doc_id, kind="stable")
+    order = np.argsort(seed[by_holder])
+    rows, numbers = by_holder[order], np.empty(len(seed), np.intp)
+    runs = run_bounds(seed[rows])
+    numbers[rows] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return by_holder[np.minimum.reduceat(order, runs[:-1])], numbers
+
+
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each segment as the first bytes of all its values, then the second: that compresses well."""
     packed = np.empty(values.nbytes, np.uint8)

@@ -6,6 +6,7 @@ Matches are rows of where a seed is, its source document, and where it is there,
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -128,14 +129,18 @@ def unexplained_starts(matches: np.ndarray, search: PassageSearch) -> np.ndarray
     """Where a passage could begin that has a match in every window and lies in no one fragment."""
     places, window = matches[:, 0], search.seed_window
     last = search.min_words - search.seed_words
+    gaps = np.flatnonzero(places[1:] - places[:-1] > window)
+    # The first k-mer of one word said over and over may be the only one without a match.
+    earliest = np.maximum(np.concatenate((places[:1], places[gaps + 1])) - window, 0)
+    beyond = np.concatenate((places[gaps], places[-1:])) + (window - last)
+    if not len(long := np.flatnonzero(earliest < beyond)):
+        return long
     possible = np.zeros(places[-1] + 1, bool)
-    for first, end in pairwise(run_bounds(np.cumsum(np.diff(places, prepend=0) > window))):
-        # The first k-mer of one word said over and over may be the only one without a match.
-        earliest, beyond = places[first] - window, places[end - 1] + window - last
-        possible[max(earliest, 0) : max(beyond, 0)] = True
-    for fragments in _fragments(matches, search).values():
-        for here, _, size in fragments:
-            possible[here : here + max(size - last, 0)] = False
+    for run in long:
+        possible[earliest[run] : beyond[run]] = True
+    fragments = _fragments(matches, search)
+    for here, _, _, size in fragments[fragments[:, 3] > last].tolist():
+        possible[here : here + size - last] = False
     return np.flatnonzero(possible)
 
 
@@ -164,32 +169,29 @@ def linked_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch
     so a text and its altered copy choose alike unless an edit hits the choice. A text with only
     some of the linked parts lacks the seed.
     """
-    sizes, step = [], max(search.min_words // 3, search.seed_window)
-    parts = [np.empty((0, 4), np.int64)]
-    for matches in chunk["matches"].to_numpy(zero_copy_only=False):
-        matches = matches.reshape(-1, 3)
-        doubtful = np.ones(matches[-1, 0] + 1, bool)
-        for fragments in _fragments(matches, search).values():
-            for here, _, size in fragments:
-                if size + search.seed_words > search.min_words:
-                    doubtful[here : here + size] = False
-        matches = matches[run_bounds(matches[:, 0])[:-1]]
-        parts.append(np.column_stack((matches, doubtful[matches[:, 0]])))
-        sizes.append(len(matches))
-
-    at, source, there, doubtful = np.concatenate(parts).T
-    rows = np.repeat(np.arange(len(chunk)), sizes)
-    places, shift = (rows << 32) + at, there - at
+    step = max(search.min_words // 3, search.seed_window)
+    at, source, there = chunk["matches"].flatten().to_numpy().reshape(-1, 3).T
+    rows = np.repeat(np.arange(len(chunk)), chunk["matches"].value_lengths().to_numpy() // 3)
+    places = (rows << 32) + at
+    fragments = _fragments(np.column_stack((places, source, there)), search)
+    exact, _, _, sizes = fragments[fragments[:, 3] + search.seed_words > search.min_words].T
+
+    distinct = run_bounds(places)[:-1]
+    at, source, there, rows, places = (x[distinct] for x in (at, source, there, rows, places))
+    reached = np.maximum.accumulate(np.append(0, exact + sizes))
+    doubtful, shift = places >= reached[exact.searchsorted(places, "right")], there - at
     # A k-mer is known by the place where it first was.
     names = mix(mix(source.astype(np.uint64)) + there.astype(np.uint64))
 
     def link(seed: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         salt = mix(seed + 1)
-        chosen, seed = low, mix(salt + names[low])
-        for offset in range(1, (high - low).max(initial=0)):
-            other = np.minimum(low + offset, high - 1)
-            linked = mix(salt + names[other])
-            chosen, seed = np.where(linked < seed, other, chosen), np.minimum(linked, seed)
+        chosen, seed, choosing = low.copy(), mix(salt + names[low]), np.arange(len(low))
+        for offset in range(1, (choices := high - low).max(initial=0)):
+            choosing = choosing[choices[choosing] > offset]
+            linked = mix(salt[choosing] + names[low[choosing] + offset])
+            better = np.flatnonzero(linked < seed[choosing])
+            changed = choosing[better]
+            chosen[changed], seed[changed] = low[changed] + offset, linked[better]
         return chosen, seed
 
     def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -236,20 +238,25 @@ def chain_document(
     passage. A chain whose alignment could not reach beyond one longer fragment is dropped. A chain
     is cut where the alignments from both sides of a gap could not meet.
     """
-    chains = []
-    for source, found in _fragments(matches, search).items():
+    chains, by_source = [], defaultdict(list)
+    for here, source, there, size in _fragments(matches, search).tolist():
+        by_source[source].append((here, there, size))
+    for source, found in by_source.items():
+        if len(found) == 1:
+            chains.append((source, found))
+            continue
         for chain in best_chains(_tiled(found, search), search.seed_words):
             for last, (here, there, size) in zip([None, *chain], chain):
                 if not last or max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
                     chains.append((source, []))
                 chains[-1][1].append((here, there, size))
 
-    places, sources = np.ascontiguousarray(matches.T[:2])
+    places, sources = matches[:, 0].tolist(), matches[:, 1].copy()
 
     def has_seeds(source: int, start: int, end: int) -> bool:
         # A seed that is matched to an earlier document may be in this source as well.
-        near = sources[slice(*places.searchsorted((start, end)))]
-        return np.count_nonzero(near <= source) >= search.least_seeds
+        low, high, least = bisect_left(places, start), bisect_left(places, end), search.least_seeds
+        return high - low >= least and np.count_nonzero(sources[low:high] <= source) >= least
 
     covered = np.zeros(matches[:, 0].max(initial=0) + 1, int)
     for here, _, size in (fragment for _, chain in chains for fragment in chain):
@@ -298,14 +305,17 @@ def _tiled(fragments: list[Fragment], search: PassageSearch) -> list[Fragment]:
     ]
 
 
-def _fragments(matches: np.ndarray, search: PassageSearch) -> dict[int, list[Fragment]]:
-    """Per source, the runs of matches that lie on one diagonal and at most a stride apart."""
-    fragments, growing = defaultdict(list), {}
-    for here, source, there in matches.tolist():
-        last = growing.get((source, there - here))
-        if last and here - last[0] - last[2] < search.stride:
-            last[2] = here - last[0] + 1
-        else:
-            growing[source, there - here] = last = [here, there, 1]
-            fragments[source].append(last)
-    return fragments
+def _fragments(matches: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The runs of matches that lie on one diagonal of a source and at most a stride apart.
+
+    Each is a row of its first match and its size, in the order of the matches.
+    """
+    here, source, there = matches.T
+    order = np.lexsort((shift := there - here, source))
+    here, source, shift = here[order], source[order], shift[order]
+    begins = np.ones(len(order) + 1, bool)
+    begins[1:-1] = (source[1:] != source[:-1]) | (shift[1:] != shift[:-1])
+    begins[1:-1] |= here[1:] - here[:-1] > search.stride
+    sizes = np.zeros(len(order), np.int64)
+    sizes[order[begins[:-1]]] = here[begins[1:]] - here[begins[:-1]] + 1
+    return np.column_stack((matches, sizes))[sizes > 0]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assetlife.llm.chaining import GAP_COST, best_chains, edit_distance
+from assetlife.llm.chaining import GAP_COST, align_chain, best_chains, edit_distance
 from assetlife.llm.holders import first_holders
 from assetlife.llm.passages import cut_passages, find_passages
 from assetlife.settings import TURN_TEXT_BYTES
@@ -193,3 +193,23 @@ def test_a_search_leaves_no_shuffle_files_behind(spark):
     while files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not files() - before
+
+
+def test_a_short_match_with_too_little_in_order_around_it_is_not_extended(monkeypatch):
+    text = [b"w%d" % number for number in range(140)]
+    reordered = text[:60][::-1] + text[60:80] + text[80:][::-1]
+    monkeypatch.setattr("assetlife.llm.chaining._after_one_edit", lambda *_: pytest.fail("edited"))
+    assert align_chain(text, reordered, [(60, 60, 17)], 50, 0.8, 68) == []
+
+
+def test_giving_up_short_matches_early_loses_no_passage(monkeypatch):
+    chance, cases = random.Random(11), []
+    for _ in range(300):
+        before, core, after = (words(chance, chance.randrange(12, 35)) for _ in range(3))
+        start, end = (edited(chance, side, chance.randrange(11)) for side in (before, after))
+        chain = [(len(before), len(start), len(core) - 3)]
+        cases.append((before + core + after, start + core + end, chain, 50, 0.8, 68))
+    found = [align_chain(*case) for case in cases]
+    monkeypatch.setattr("assetlife.llm.chaining._can_grow", lambda *_: True)
+    assert found == [align_chain(*case) for case in cases]
+    assert any(found) and not all(found)
