@@ -1,20 +1,32 @@
-"""Collinear chaining of the matches between two texts, and alignment along a chain."""
+"""Collinear chaining of the matches between two texts, and alignment along a chain.
+
+Many chains are aligned side by side, so that each step is one array operation for all of them.
+Their words are numbers in one array. ``pairs`` has a column for every two stretches to compare:
+the start and size of one, then of the other. A ``front`` has the same columns and a row for each
+shift of the second stretch against the first; it says how far into the first one can get, or -1.
+"""
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count, pairwise, product
+from itertools import count, pairwise
 
 import numpy as np
 
+from assetlife.llm.batches import offsets_of, ranges, run_bounds
+
 # What a chain loses for each word that it skips in either text. A matched word gains 1.
 GAP_COST = 0.1
 
 # An extension is given up once it has fallen so many edits behind its best score.
 _DROP_EDITS = 4
 
+# So many combinations of a beginning and an ending are weighed at a time.
+_COMBINATIONS = 1 << 16
+
 Words = list[bytes]
 
 # Consecutive seeds on one diagonal: where they begin in both texts, and over how many positions.
@@ -61,164 +73,303 @@ def best_chains(fragments: Sequence[Fragment], seed_words: int) -> Iterator[list
             yield chain[::-1]
 
 
-def align_chain(
-    a: Words, b: Words, chain: Sequence[Fragment], min_words: int, min_identity: float, reach: int
-) -> list[Alignment]:
-    """The stretches along a chain where ``min_words`` or more of ``a`` agree by ``min_identity``.
+def align_chains(
+    words: np.ndarray,
+    bounds: np.ndarray,
+    fragments: np.ndarray,
+    lengths: np.ndarray,
+    min_words: int,
+    min_identity: float,
+    reach: int,
+) -> np.ndarray:
+    """The stretches along the chains where ``min_words`` or more agree by ``min_identity``.
 
     Fragments and the gaps between them are aligned by edit distance. A stretch that agrees is
     extended by up to ``reach`` words, and one that gives no passage is split at its worst gap.
     An exact run through a fragment counts even if the chain leaves it for another diagonal.
+
+    Args:
+        words: The numbered words of all texts. No two chains share a place among them.
+        bounds: A column per chain: the start and end of its text, then those of its source.
+        fragments: A column per ``Fragment``, with its places among the words.
+        lengths: How many consecutive fragments each chain has.
+
+    Returns:
+        A column per passage: the number of its chain, then its ``Alignment``.
     """
-    points = [(here + step, there + step) for here, there, size in chain for step in (0, size)]
-    near = (x[max(i - reach, 0) : k + reach] for x, i, k in zip((a, b), points[0], points[-1]))
-    if not _share_enough_words(*near, min_words, min_identity):
-        return []
-
-    def sides(i: int, k: int, j: int, m: int) -> list[tuple[Words, Words]]:
-        behind = tuple(words[max(at - reach, 0) : at][::-1] for words, at in ((a, i), (b, j)))
-        return [behind, (a[k : k + reach], b[m : m + reach])]
-
-    def extended(i: int, k: int, j: int, m: int, total: int) -> Alignment | None:
-        if identity(k - i, m - j, total) < min_identity:
-            return None
-        if k - i < min_words and not _can_grow(k - i, *sides(i, k, j, m), min_words, min_identity):
-            return None
-        back, on = (_extend(*side, min_identity) for side in sides(i, k, j, m))
-        if back[0] + k - i + on[0] >= min_words:
-            return i - back[0], k + on[0], j - back[1], m + on[1], total + back[2] + on[2]
+    # Going back from a place is going on from its mirror image.
+    words, mirror = np.append(words, words[::-1]), 2 * len(words)
+    here, there, size = fragments
+    chain, offsets = np.repeat(np.arange(len(lengths)), lengths), offsets_of(lengths)
+    inner = _edit_distances(words, np.stack((here, size, there, size)))
+    pieces = np.stack((chain, here, here + size, there, there + size, inner))
+    followed, gaps = np.flatnonzero(chain[1:] == chain[:-1]), np.zeros_like(inner)
+    k, m = pieces[2, followed], pieces[4, followed]
+    between = np.stack((k, here[followed + 1] - k, m, there[followed + 1] - m))
+    gaps[followed] = _edit_distances(words, between)
+    edits_before = offsets_of(inner + gaps)
+
+    def sides(stretches: np.ndarray) -> np.ndarray:
+        number, i, k, j, m, _ = stretches
+        start, end, source_start, source_end = bounds[:, number]
+        behind = mirror - i, i - start, mirror - j, j - source_start
+        pairs = np.hstack((behind, (k, end - k, m, source_end - m)))
+        pairs[1::2] = np.minimum(pairs[1::2], reach)
+        return pairs
+
+    def extended(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = stretches[2] - stretches[1]
+        hopeful = sizes >= min_words
+        around = sides(stretches[:, ~hopeful])
+        hopeful[~hopeful] = _can_grow(sizes[~hopeful], words, around, min_words, min_identity)
+        passages, chosen = stretches.copy(), stretches[:, hopeful]
+        back, on = np.hsplit(_extend(words, sides(chosen), min_identity), 2)
+        passages[:, hopeful] = _widened(chosen, back, on)
         # The best extension leaves out ends that agree less, which a short passage may need.
-        ends = product(*(_endings(*side, min_words, min_identity) for side in sides(i, k, j, m)))
-        options = ((i - x[0], k + y[0], j - x[1], m + y[1], total + x[2] + y[2]) for x, y in ends)
-        best = max((x for x in options if x[1] - x[0] >= min_words), key=_agreement, default=None)
-        return best if best and _agreement(best) >= min_identity else None
-
-    edits = [edit_distance(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise(points)]
-    found, stretches = [], [(0, len(edits))]
-    while stretches:
-        first, last = stretches.pop()
-        (i, j), (k, m) = points[first], points[last]
-        if passage := extended(i, k, j, m, sum(edits[first:last])):
-            found.append(passage)
-        elif gaps := range(first + 1, last, 2):
-            worst = max(gaps, key=lambda gap: (edits[gap], -abs(2 * gap - first - last)))
-            stretches += [(worst + 1, last), (first, worst)]
-
-    for (i, j), (k, m), unequal in zip(points[::2], points[1::2], edits[::2]):
-        back, on = (_slide({0: 0}, *side)[0] for side in sides(i, k, j, m))
-        i, k, j, m = i - back, k + on, j - back, m + on
-        if not unequal and k - i >= min_words and not any(x[0] <= i and k <= x[1] for x in found):
-            found.append((i, k, j, m, 0))
-    return found
-
-
-def identity(words: int, other_words: int, edits: int) -> float:
+        short = np.flatnonzero(hopeful & (passages[2] - passages[1] < min_words))
+        ends = _endings(words, sides(stretches[:, short]), min_words, min_identity)
+        passages[:, short], agreement = _best_endings(stretches[:, short], *ends, min_words)
+        hopeful[short] = agreement >= min_identity
+        return hopeful, passages[:, hopeful]
+
+    found, first, last = [pieces[:, :0]], offsets[:-1], offsets[1:] - 1
+    while len(first):
+        stretches = pieces[:, last]
+        stretches[1], stretches[3] = here[first], there[first]
+        stretches[5] += edits_before[last] - edits_before[first]
+        waiting = _agreement(stretches) >= min_identity
+        split = ~waiting & (first < last)
+        # Those that agree wait for the others to be split, and are then extended all at once.
+        if not split.any():
+            gave, passages = extended(stretches[:, waiting])
+            found.append(passages)
+            split[waiting] = ~gave & (first < last)[waiting]
+            waiting[:] = False
+        worst = _worst_gaps(gaps, first[split], last[split])
+        first = np.concatenate((first[waiting], first[split], worst + 1))
+        last = np.concatenate((last[waiting], worst, last[split]))
+
+    exact = pieces[:, inner == 0]
+    runs = _widened(exact, *np.hsplit(_first_front(words, sides(exact)) * [[1], [1], [0]], 2))
+    return _with_uncovered(np.hstack(found), runs[:, runs[2] - runs[1] >= min_words])
+
+
+def align_chain(
+    a: Words, b: Words, chain: Sequence[Fragment], min_words: int, min_identity: float, reach: int
+) -> list[Alignment]:
+    """What ``align_chains`` finds along one chain between two lists of words."""
+    bounds = np.array([[0], [len(a)], [len(a)], [len(a) + len(b)]])
+    fragments, lengths = np.add(chain, (0, len(a), 0)).T, np.array([len(chain)])
+    rules = min_words, min_identity, reach
+    found = align_chains(_numbered(a, b), bounds, fragments, lengths, *rules)
+    return sorted((i, k, j - len(a), m - len(a), n) for _, i, k, j, m, n in found.T.tolist())
+
+
+def identity(words: np.ndarray, other_words: np.ndarray, edits: np.ndarray) -> np.ndarray:
     """The share of the longer stretch that needs no edit."""
-    return 1 - edits / max(words, other_words)
+    return 1 - edits / np.maximum(words, other_words)
 
 
 def edit_distance(a: Words, b: Words) -> int:
-    """The fewest words to insert, delete or replace, by furthest-reaching diagonals."""
-    if a == b:
-        return 0
-    front = _slide({0: 0}, a, b)
-    for edits in count():
-        if front.get(len(b) - len(a)) == len(a):
-            return edits
-        front = _after_one_edit(front, a, b)
+    """The fewest words to insert, delete or replace."""
+    return _edit_distances(_numbered(a, b), np.array([[0], [len(a)], [len(a)], [len(b)]])).item()
+
 
+def _numbered(a: Words, b: Words) -> np.ndarray:
+    """A number for each word of both lists, and one beyond them, so that there always is one."""
+    numbers = {}
+    return np.array([numbers.setdefault(word, len(numbers)) for word in (*a, *b, None)], np.int32)
 
-def _agreement(alignment: Alignment) -> float:
-    i, k, j, m, edits = alignment
+
+def _agreement(stretches: np.ndarray) -> np.ndarray:
+    _, i, k, j, m, edits = stretches
     return identity(k - i, m - j, edits)
 
 
-def _share_enough_words(a: Words, b: Words, min_words: int, min_identity: float) -> bool:
-    """Whether ``b`` has, in any order, the words that a passage within ``a`` would need."""
-    held = np.fromiter(map(set(b).__contains__, a), bool, len(a))
-    surplus = np.append(0, np.cumsum(held - min_identity))
-    return (surplus[min_words:] - np.minimum.accumulate(surplus[:-min_words]) > -1e-6).any()
+def _widened(stretches: np.ndarray, back: np.ndarray, on: np.ndarray) -> np.ndarray:
+    """The stretches with so many more words of either text, and so many edits, on each side."""
+    chain, i, k, j, m, edits = stretches
+    places = i - back[0], k + on[0], j - back[1], m + on[1]
+    return np.stack((chain, *places, edits + back[2] + on[2]))
+
+
+def _worst_gaps(gaps: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Per run of fragments, the one before the gap with most edits; of equals, the middlemost."""
+    inside, run = ranges(first, last - first), np.repeat(np.arange(len(first)), last - first)
+    off_centre = np.abs(4 * inside + 1 - 2 * (first + last)[run])
+    return inside[np.lexsort((off_centre, -gaps[inside], run))[offsets_of(last - first)[:-1]]]
+
+
+def _with_uncovered(passages: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The passages, and each run that lies neither within one of them nor within an earlier run."""
+    passages = passages[:, np.argsort(passages[1])]
+    reached = np.maximum.accumulate(np.append(0, passages[2]))
+    runs = runs[:, runs[2] > reached[passages[1].searchsorted(runs[1], "right")]]
+    kept, earlier = [], defaultdict(list)
+    for number, (chain, i, k) in enumerate(runs[:3].T.tolist()):
+        if not any(start <= i and k <= end for start, end in earlier[chain]):
+            earlier[chain].append((i, k))
+            kept.append(number)
+    return np.hstack((passages, runs[:, kept]))
+
+
+def _edit_distances(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The fewest edits between the stretches of each pair, by furthest-reaching diagonals."""
+    distances, going = np.zeros(pairs.shape[1], np.int64), np.arange(pairs.shape[1])
+    front = _first_front(words, pairs)
+    for edits in count():
+        distances[going] = edits
+        unfinished = ~((front == pairs[1]) & (_shifts(front) == pairs[3] - pairs[1])).any(axis=0)
+        if not unfinished.any():
+            return distances
+        going, pairs, front = (x.compress(unfinished, axis=-1) for x in (going, pairs, front))
+        front = _after_one_edit(front, words, pairs)
 
 
 def _can_grow(
-    size: int,
-    behind: tuple[Words, Words],
-    ahead: tuple[Words, Words],
-    min_words: int,
-    min_identity: float,
-) -> bool:
-    """Whether a short stretch has, in order, the equal words around it that a passage needs."""
-    back, on = (_surpluses(*side, min_identity) for side in (behind, ahead))
-    from_here_on, missing = list(accumulate(reversed(on), max))[::-1], min_words - size
-    least = -size * (1 - min_identity) - 1e-6
-    lengths = range(max(missing - len(on) + 1, 0), len(back))
-    return any(back[n] + from_here_on[max(missing - n, 0)] > least for n in lengths)
+    sizes: np.ndarray, words: np.ndarray, sides: np.ndarray, min_words: int, min_identity: float
+) -> np.ndarray:
+    """Whether each short stretch has, in order, the equal words around it that a passage needs."""
+    back, on = np.hsplit(_surpluses(words, sides, min_identity), 2)
+    from_here_on = np.maximum.accumulate(on[::-1])[::-1]
+    missing = np.clip(min_words - sizes - np.arange(len(on))[:, None], 0, len(on) - 1)
+    surplus = back + np.take_along_axis(from_here_on, missing, axis=0)
+    return surplus.max(axis=0) > -sizes * (1 - min_identity) - 1e-6
 
 
-def _surpluses(a: Words, b: Words, min_identity: float) -> list[float]:
-    """Per length of a beginning of ``a``: the most words that can match, less those that must.
+def _surpluses(words: np.ndarray, pairs: np.ndarray, min_identity: float) -> np.ndarray:
+    """Per length of a beginning of the first stretch: the words that can match, less those needed.
 
-    The longest common subsequence is counted by bit vectors (Crochemore et al., 2001).
+    The longest common subsequence is counted by bit vectors (Crochemore et al., 2001). Lengths
+    beyond the stretch, of which the last row is always one, have minus infinity.
     """
-    places = {}
-    for place, word in enumerate(b):
-        places[word] = places.get(word, 0) | 1 << place
-    unused = every = (1 << len(b)) - 1
-    common, surpluses = 0, [0.0]
-    for length, word in enumerate(a, 1):
-        if equal := unused & places.get(word, 0):
-            unused = (unused + equal | unused - equal) & every
-            common = len(b) - unused.bit_count()
-        surpluses.append(common - min_identity * length)
-    return surpluses
-
-
-def _endings(a: Words, b: Words, min_words: int, min_identity: float) -> list[tuple[int, int, int]]:
-    """The lengths and edits of the beginnings of both lists that end in the same word.
+    a, rows, b, columns = pairs
+    steps = np.arange(columns.max(initial=1))
+    others = np.where(steps < columns[:, None], words.take(b[:, None] + steps, mode="clip"), -1)
+    limbs = -(-len(steps) // 64)
+    equal, unused = np.zeros((len(a), 64 * limbs), bool), ~np.zeros((limbs, len(a)), np.uint64)
+    common = np.zeros((rows.max(initial=0) + 2, len(a)), np.int32)
+    for at in range(len(common) - 2):
+        np.equal(others, words.take(a + at, mode="clip")[:, None], out=equal[:, : len(steps)])
+        places, carry = np.packbits(equal, bitorder="little").view("<u8"), False
+        for limb, bits in enumerate(unused):
+            hits = bits & places[limb::limbs]
+            total = bits + hits + carry
+            carry = (total < bits) | (carry & (total == bits))
+            bits[:] = total | (bits - hits)
+            common[at + 1] += np.bitwise_count(~bits)
+    lengths = np.arange(len(common))[:, None]
+    return np.where(lengths <= rows, common - min_identity * lengths, -np.inf)
+
+
+def _endings(
+    words: np.ndarray, pairs: np.ndarray, min_words: int, min_identity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and edits of beginnings that end in the same word, and their offsets by pair.
 
     A path is given up once it lacks more than all the edits that a shortest passage may have.
+    Those of a pair are ordered by their edits, and then by the ``_moves`` that lead to their shift.
     """
-    allowance, front, found = 1 - min_identity, _slide({0: 0}, a, b), [(0, 0, 0)]
+    allowance, going = 1 - min_identity, np.arange(pairs.shape[1])
+    front, ranks = _first_front(words, pairs), np.zeros((1, len(going)), np.int64)
+    found = [going * [[1], [0], [0], [0], [0]]]
     for edits in count():
-        ends = ((i, i + shift) for shift, i in front.items())
-        found += [(i, j, edits) for i, j in ends if i and j and a[i - 1] == b[j - 1]]
-        front = {s: i for s, i in front.items() if edits < allowance * (max(i, i + s) + min_words)}
-        if not front:
-            return found
-        front = _after_one_edit(front, a, b)
-
-
-def _extend(a: Words, b: Words, min_identity: float) -> tuple[int, int, int]:
-    """The lengths and edits of the beginnings of both lists that most exceed the identity."""
-    allowance = max(1 - min_identity, 1e-9)
-    front, best = _slide({0: 0}, a, b), (0.0, 0, 0, 0)
+        other = front + _shifts(front)
+        lasts = (words.take(at - 1, mode="clip") for at in (pairs[0] + front, pairs[2] + other))
+        ends = np.nonzero((front > 0) & (other > 0) & np.equal(*lasts))
+        spent = np.full(len(ends[1]), edits)
+        found.append(np.stack((going[ends[1]], front[ends], other[ends], spent, ranks[ends])))
+        front = np.where(edits < allowance * (np.maximum(front, other) + min_words), front, -1)
+        if not (alive := front.max(axis=0) >= 0).any():
+            break
+        going, pairs, front, ranks = (x.compress(alive, -1) for x in (going, pairs, front, ranks))
+        # A rank gains a digit with each edit, and is renumbered before it could overflow.
+        before = 3 * (ranks.argsort(axis=0).argsort(axis=0) if edits % 25 == 24 else ranks)
+        ranks = np.full((len(front) + 2, len(going)), 1 << 61)
+        for digit, (rows, _, possible) in enumerate(_moves(front, pairs)):
+            np.minimum(ranks[rows], np.where(possible, before + digit, 1 << 61), out=ranks[rows])
+        front = _after_one_edit(front, words, pairs)
+    found = np.hstack(found)
+    return found[1:4, np.lexsort(found[[4, 3, 0]])], offsets_of(np.bincount(found[0]))
+
+
+def _best_endings(
+    stretches: np.ndarray, endings: np.ndarray, offsets: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each stretch between the first endings that make it long enough and agree best; how well."""
+    best, agreements = stretches.copy(), np.zeros(stretches.shape[1])
+    (behind, ahead), (backs, ons) = np.split(offsets[:-1], 2), np.split(np.diff(offsets), 2)
+    counts = backs * ons
+    for first, end in pairwise(run_bounds(offsets_of(counts)[:-1] // _COMBINATIONS)):
+        sizes = counts[first:end]
+        own, starts = np.repeat(np.arange(first, end), sizes), offsets_of(sizes)[:-1]
+        back, on = np.divmod(ranges(0, sizes), ons[own])
+        back, on = (endings.take(x, axis=1) for x in (behind[own] + back, ahead[own] + on))
+        options = _widened(stretches.take(own, axis=1), back, on)
+        agreement = np.where(options[2] - options[1] >= min_words, _agreement(options), -np.inf)
+        agreements[first:end] = np.maximum.reduceat(agreement, starts)
+        hits = np.flatnonzero(agreement == agreements[own])
+        best[:, first:end] = options[:, hits[hits.searchsorted(starts)]]
+    return best, agreements
+
+
+def _extend(words: np.ndarray, pairs: np.ndarray, min_identity: float) -> np.ndarray:
+    """Per pair, the lengths and edits of the beginnings that most exceed the identity."""
+    allowance, going = max(1 - min_identity, 1e-9), np.arange(pairs.shape[1])
+    front, base = _first_front(words, pairs), pairs[3].max(initial=0) + 1
+    best, (lengths, spent) = np.zeros(len(going)), np.zeros((2, len(going)), np.int64)
     for edits in count():
-        scores = {shift: allowance * min(i, i + shift) - edits for shift, i in front.items()}
-        best = max([best, *((scores[shift], i, i + shift, edits) for shift, i in front.items())])
-        front = {shift: i for shift, i in front.items() if scores[shift] > best[0] - _DROP_EDITS}
-        if not front:
-            return best[1:]
-        front = _after_one_edit(front, a, b)
-
-
-def _after_one_edit(front: dict[int, int], a: Words, b: Words) -> dict[int, int]:
-    """A front says, for each shift of ``b`` against ``a``, how far into ``a`` one can get."""
-    reached, rows, columns = {}, len(a), len(b)
-    for shift, i in front.items():
-        left = columns - shift - i
-        if i < rows:
-            if left and reached.get(shift, -1) <= i:
-                reached[shift] = i + 1
-            if reached.get(shift - 1, -1) <= i:
-                reached[shift - 1] = i + 1
-        if left and reached.get(shift + 1, -1) < i:
-            reached[shift + 1] = i
-    return _slide(reached, a, b)
-
-
-def _slide(front: dict[int, int], a: Words, b: Words) -> dict[int, int]:
-    rows, columns = len(a), len(b)
-    for shift, i in front.items():
-        while i < rows and i + shift < columns and a[i] == b[i + shift]:
-            front[shift] = i = i + 1
+        other = front + _shifts(front)
+        scores = np.where(front >= 0, allowance * np.minimum(front, other) - edits, -np.inf)
+        top = scores.max(axis=0)
+        longest = np.where(scores == top, front * base + other, -1).max(axis=0)
+        better = (top > best[going]) | ((top == best[going]) & (longest >= lengths[going]))
+        changed = going[better]
+        best[changed], lengths[changed], spent[changed] = top[better], longest[better], edits
+        front = np.where(scores > best[going] - _DROP_EDITS, front, -1)
+        if not (alive := front.max(axis=0) >= 0).any():
+            return np.stack((*np.divmod(lengths, base), spent))
+        going, pairs, front = (x.compress(alive, axis=-1) for x in (going, pairs, front))
+        front = _after_one_edit(front, words, pairs)
+
+
+def _shifts(front: np.ndarray) -> np.ndarray:
+    return np.arange(len(front), dtype=np.int32)[:, None] - len(front) // 2
+
+
+def _moves(front: np.ndarray, pairs: np.ndarray) -> list[tuple[slice, int, np.ndarray]]:
+    """Replacing, deleting and inserting: their rows in the next front, step, and where they fit."""
+    delete = (front >= 0) & (front < pairs[1])
+    insert = (front >= 0) & (front + _shifts(front) < pairs[3])
+    return [(np.s_[1:-1], 1, delete & insert), (np.s_[:-2], 1, delete), (np.s_[2:], 0, insert)]
+
+
+def _first_front(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    return _slide(np.zeros((1, pairs.shape[1]), np.int32), words, pairs)
+
+
+def _after_one_edit(front: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    reached = np.full((len(front) + 2, front.shape[1]), -1, np.int32)
+    for rows, step, possible in _moves(front, pairs):
+        np.maximum(reached[rows], (front + (step + 1)) * possible - 1, out=reached[rows])
+    return _slide(reached, words, pairs)
+
+
+def _slide(front: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Move the front on over equal words, comparing ever more of them at a time."""
+    a, rows, b, columns = pairs
+    here, there = a + front, b + (front + _shifts(front))
+    cells = np.flatnonzero(words.take(here, mode="clip") == words.take(there, mode="clip"))
+    cells, width = cells[front.take(cells) >= 0], 4
+    here, there, pair = here.take(cells), there.take(cells), cells % front.shape[1]
+    room = np.minimum((a + rows)[pair] - here, (b + columns)[pair] - there)
+    while len(cells):
+        steps, equal = np.arange(width), np.zeros((len(cells), width + 1), bool)
+        one, other = (words.take(at[:, None] + steps, mode="clip") for at in (here, there))
+        equal[:, :width] = one == other
+        moved = np.minimum(equal.argmin(axis=1), room)
+        front.ravel()[cells] += moved
+        on = np.flatnonzero(moved == width)
+        cells, here, there, room = cells[on], here[on] + width, there[on] + width, room[on] - width
+        width = min(4 * width, 1024)
     return front

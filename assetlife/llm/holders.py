@@ -1,12 +1,13 @@
 """Matching every seed to its first holder.
 
 There may be a seed for every word, and most occur only once. They are therefore shuffled in packs,
-by bucket of their hash, and only those that match become rows.
+by bucket of their hash. Their matches travel on in packs too, by bucket of their document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -15,7 +16,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from assetlife.llm.batches import binary_array, ranges, release_memory, run_bounds, text_bytes
+from assetlife.llm.batches import (
+    binary_array,
+    list_array,
+    mix,
+    offsets_of,
+    release_memory,
+    run_bounds,
+    text_bytes,
+)
 
 PACKS = "bucket long, repeats boolean, seed binary, doc_id binary, at binary"
 
@@ -25,6 +34,10 @@ SEEDS_PER_BUCKET = 1 << 20
 _MATCHES = "doc_id long, at int, source long, source_at int"
 _TYPES = {"seed": np.int64, "doc_id": np.int64, "at": np.int32}
 
+_MATCH_PACKS = "bucket long, doc_id binary, at binary, source binary, source_at binary"
+_MATCH_TYPES = {"doc_id": np.int64, "at": np.int32, "source": np.int64, "source_at": np.int32}
+_RECORD = np.dtype([("at", "<i4"), ("source_at", "<i4"), ("source", "<i8")])
+
 
 def pack_seeds(seeds: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """Per bucket, a row with the earliest place of each seed and a row with all its ``repeats``."""
@@ -32,7 +45,8 @@ def pack_seeds(seeds: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     runs = run_bounds(doc_id)
     ranks = np.repeat(np.unique(doc_id[runs[:-1]], return_inverse=True)[1], np.diff(runs))
     order = np.argsort(ranks << 32 | at, kind="stable")
-    packs = 2 * (seed[order] % buckets) + pd.Index(seed[order]).duplicated()
+    seed = seed.take(order)
+    packs = 2 * (seed - seed // buckets * buckets) + pd.Series(seed).duplicated().to_numpy()
     by_pack = np.argsort(packs.astype(np.min_scalar_type(2 * buckets)), kind="stable")
     order, packs = order[by_pack], packs[by_pack]
     bounds = run_bounds(packs)
@@ -42,16 +56,92 @@ def pack_seeds(seeds: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
 
 
 def first_holders(packs: DataFrame, buckets: int) -> DataFrame:
-    """Each seed that came before: where it is ``at``, and where it first was, in ``source``."""
+    """In packs, each seed that came before: where it is ``at``, and where in ``source`` it was."""
+
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed_matches(_match(batches), buckets)
+
+    spread = _by_bucket(packs, buckets).sortWithinPartitions("bucket", "repeats")
+    return spread.mapInArrow(match, _MATCH_PACKS)
+
+
+def pack_matches(matches: DataFrame, buckets: int) -> DataFrame:
+    """Rows of matches in packs like those of ``first_holders``."""
+    return matches.mapInArrow(partial(_packed_matches, buckets=buckets), _MATCH_PACKS)
+
+
+def unpack_matches(packs: DataFrame) -> DataFrame:
+    """A row for each match in the packs."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(_unpacked_matches(batch)) for batch in batches)
+
+    return packs.mapInArrow(unpack, _MATCHES)
+
+
+def by_document(packs: DataFrame, buckets: int) -> DataFrame:
+    """Per document, its ``bucket`` and its sorted ``matches`` as records of a fixed size."""
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        for (bucket,), group in groupby(_slices(batches, "bucket"), itemgetter(0)):
+            matches = _unpacked_matches(pa.concat_batches([part for _, part in group]))
+            yield _documents(bucket, **matches)
+
+    spread = _by_bucket(packs, buckets).sortWithinPartitions("bucket")
+    return spread.mapInArrow(gather, "bucket long, doc_id long, matches binary")
+
+
+def listed_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each document as a flat list of ``at``, ``source`` and ``source_at``."""
+    for batch in batches:
+        data, offsets = text_bytes(batch["matches"])
+        records = data.view(_RECORD)
+        flat = np.column_stack([records[name] for name in ("at", "source", "source_at")]).ravel()
+        matches = list_array(flat, offsets // _RECORD.itemsize * 3)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "matches": matches})
+
+
+def _by_bucket(packs: DataFrame, buckets: int) -> DataFrame:
     tasks = max(buckets // 8, packs.sparkSession.sparkContext.defaultParallelism)
-    spread = packs.repartition(tasks, "bucket").sortWithinPartitions("bucket", "repeats")
-    return spread.mapInArrow(_match, _MATCHES)
+    return packs.repartition(tasks, "bucket")
+
+
+def _packed_matches(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        values = {name: np.asarray(batch[name], kind) for name, kind in _MATCH_TYPES.items()}
+        bucket = (mix(values["doc_id"].view(np.uint64)) % buckets).view(np.int64)
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        bounds = run_bounds(bucket.take(order))
+        packed = {name: _pack(column.take(order), bounds) for name, column in values.items()}
+        yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **packed})
+
+
+def _unpacked_matches(packs: pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {name: _unpack(packs[name], kind) for name, kind in _MATCH_TYPES.items()}
+
+
+def _documents(
+    bucket: int, doc_id: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray
+) -> pa.RecordBatch:
+    rows, ids = pd.factorize(doc_id)
+    places = rows << 32 | at
+    order = np.argsort(places)
+    sizes = np.diff(run_bounds(places.take(order)))
+    is_tied = np.repeat(sizes > 1, sizes)
+    tied = order[is_tied]
+    order[is_tied] = tied[np.lexsort((source_at[tied], source[tied], places[tied]))]
+    records = np.empty(len(order), _RECORD)
+    records["at"], records["source"], records["source_at"] = at, source, source_at
+    offsets = offsets_of(np.bincount(rows)) * _RECORD.itemsize
+    matches = binary_array(records.take(order).view(np.uint8), offsets)
+    return pa.record_batch({"bucket": np.full(len(ids), bucket), "doc_id": ids, "matches": matches})
 
 
 def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats pass through a batch at a time, so a very common seed is never held whole."""
     release_memory()
-    for (_, repeats), group in groupby(_slices(batches), itemgetter(0)):
+    for (_, repeats), group in groupby(_slices(batches, "bucket", "repeats"), itemgetter(0)):
         parts = (part for _, part in group)
         for part in parts if repeats else [pa.concat_batches(list(parts))]:
             seed, doc_id, at = (_unpack(part[name], kind) for name, kind in _TYPES.items())
@@ -67,38 +157,50 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _earliest(seed: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row of the first holder of each seed, by rising seed, and each row's number there."""
-    by_holder = np.argsort(doc_id, kind="stable")
-    order = np.argsort(seed[by_holder])
-    rows, numbers = by_holder[order], np.empty(len(seed), np.intp)
-    runs = run_bounds(seed[rows])
-    numbers[rows] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-    return by_holder[np.minimum.reduceat(order, runs[:-1])], numbers
+    # Sorting values is far quicker than sorting indices, so each row rides in its seed's low bits.
+    # That leaves next to nothing out of order for the second sort.
+    low = (1 << len(seed).bit_length()) - 1
+    rows = np.sort(seed & ~low | np.arange(len(seed))) & low
+    ordered = seed.take(rows)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(ordered, kind="stable")
+        rows, ordered = rows.take(order), ordered.take(order)
+    begins = np.append(True, ordered[1:] != ordered[:-1])
+    runs, holders, numbers = begins.cumsum() - 1, doc_id.take(rows), np.empty(len(seed), np.intp)
+    numbers[rows] = runs
+    first, least, later = rows[begins], holders[begins], np.flatnonzero(~begins)
+    np.minimum.at(least, runs[later], holders[later])
+    earlier = later[holders[later] == least[runs[later]]]
+    first[runs[earlier]] = rows[earlier]
+    return first, numbers
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each segment as the first bytes of all its values, then the second: that compresses well."""
-    packed = np.empty(values.nbytes, np.uint8)
-    for byte, places in enumerate(_byte_places(bounds, values.itemsize)):
-        packed[places] = values.view(np.uint8)[byte :: values.itemsize]
-    return binary_array(packed, bounds * values.itemsize)
+    width = values.itemsize
+    planes = values.view(np.uint8).reshape(-1, width).T.ravel()
+    return binary_array(_by_column(planes, np.tile(np.diff(bounds), (width, 1))), bounds * width)
 
 
 def _unpack(packs: pa.Array, kind: type) -> np.ndarray:
     packed, offsets = text_bytes(packs)
     width, values = np.dtype(kind).itemsize, np.empty_like(packed)
-    for byte, places in enumerate(_byte_places(offsets // width, width)):
-        values[byte::width] = packed[places]
+    planes = _by_column(packed, np.tile(np.diff(offsets) // width, (width, 1)).T)
+    for byte, plane in enumerate(planes.reshape(width, -1)):
+        values[byte::width] = plane
     return values.view(kind)
 
 
-def _byte_places(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    sizes = np.diff(bounds)
-    first, step = ranges(bounds[:-1] * width, sizes), np.repeat(sizes, sizes)
-    return (first + byte * step for byte in range(width))
+def _by_column(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of bytes that lie row by row in a table of their sizes, put column by column."""
+    order = np.arange(sizes.size).reshape(sizes.shape).T.ravel()
+    return text_bytes(binary_array(data, offsets_of(sizes.ravel())).take(order))[0]
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _slices(
+    batches: Iterable[pa.RecordBatch], *names: str
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
-        bucket, repeats = (np.asarray(batch[name]) for name in ("bucket", "repeats"))
-        for first, end in pairwise(run_bounds(bucket, repeats)):
-            yield (bucket[first], repeats[first]), batch.slice(first, end - first)
+        keys = [np.asarray(batch[name]) for name in names]
+        for first, end in pairwise(run_bounds(*keys)):
+            yield tuple(key[first] for key in keys), batch.slice(first, end - first)

@@ -23,12 +23,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assetlife.llm.batches import text_chunks
-from assetlife.llm.chaining import align_chain, identity
-from assetlife.llm.holders import PACKS, SEEDS_PER_BUCKET, first_holders, pack_seeds
+from assetlife.llm.batches import list_array, offsets_of, text_chunks
+from assetlife.llm.excerpts import aligned_passages
+from assetlife.llm.holders import (
+    PACKS,
+    SEEDS_PER_BUCKET,
+    by_document,
+    first_holders,
+    listed_matches,
+    pack_matches,
+    pack_seeds,
+    unpack_matches,
+)
 from assetlife.llm.seeds import (
     PassageSearch,
-    chain_document,
+    chain_documents,
     linked_seeds,
     minimizer_seeds,
     passage_seeds,
@@ -80,7 +89,7 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
         chains = _chains(texts, search, store)
         chains = store(_screened(chains, texts, search, store))
         excerpts = _with_excerpts(chains, texts, search, store)
-        aligned = flat_map_rows(excerpts, lambda *row: _aligned(*row, search), _PASSAGES)
+        aligned = excerpts.mapInArrow(partial(aligned_passages, search=search), _PASSAGES)
         order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *aligned.columns)
         reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
         widening = aligned.withColumn("reached", F.zeroifnull(reached)).where("end > reached")
@@ -124,42 +133,41 @@ def _chains(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
 
         return first_holders(rows.mapInArrow(packs, PACKS), buckets)
 
-    def seeds_of(turn: int, chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-        seeds = minimizer_seeds(chunk, search)
-        return seeds.filter(seeds["seed"].to_numpy() % turns == turn)
-
-    def by_document(matches: DataFrame, name: str) -> DataFrame:
-        together = F.sort_array(F.collect_list(F.array("at", "source", "source_at")))
-        return matches.repartition("doc_id").groupBy("doc_id").agg(F.flatten(together).alias(name))
+    def seeds_of(turn: int) -> Callable:
+        return partial(minimizer_seeds, turn=turn, turns=turns)
 
-    def doubt(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
-        if len(starts := unexplained_starts(matches.reshape(-1, 3), search)):
-            yield doc_id, starts
+    def doubt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in listed_matches(filter(len, batches)):
+            every = batch["matches"].to_numpy(zero_copy_only=False)
+            starts = [unexplained_starts(matches.reshape(-1, 3), search) for matches in every]
+            sizes = np.fromiter(map(len, starts), np.int64)
+            listed = list_array(np.concatenate(starts), offsets_of(sizes))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "starts": listed}).filter(sizes > 0)
 
-    def chain(doc_id: int, matches: np.ndarray) -> Iterator[tuple]:
-        matches = matches.reshape(-1, 3)
-        matches = matches[matches[:, 1] < doc_id]
-        matches = matches[np.lexsort(matches.T[::-1])]
-        for number, found in enumerate(chain_document(matches, search)):
-            yield doc_id, number, *found
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (chain_documents(batch, search) for batch in listed_matches(batches))
 
     with scratch_tables(spark) as until_chained:
         with scratch_tables(spark) as until_grouped:
-            parts = [until_grouped(match(texts, partial(seeds_of, turn))) for turn in range(turns)]
-            matched = until_chained(by_document(union_all(parts), "matches"))
-
-        doubts = until_chained(flat_map_rows(matched, doubt, _DOUBTS))
-        long_matches = match(look_up(texts, doubts, "doc_id"), passage_seeds)
-        exact = _as_short_matches(long_matches.where("source < doc_id"), search).drop("step")
-        linked = match(matched, linked_seeds, iter).where("source < doc_id")
-        further = until_chained(exact).unionByName(until_chained(linked))
-
-        chains, both = [], F.concat("matches", F.coalesce("further", F.array()))
+            parts = [until_grouped(match(texts, seeds_of(turn))) for turn in range(turns)]
+            matched = until_chained(by_document(union_all(parts), buckets))
+
+        doubts = until_chained(matched.mapInArrow(doubt, _DOUBTS))
+        # Matching and unpacking in one stage would take two Python workers for each task.
+        long_packs = until_chained(match(look_up(texts, doubts, "doc_id"), passage_seeds))
+        long_matches = unpack_matches(long_packs).where("source < doc_id")
+        exact = _as_short_matches(long_matches, search).drop("step")
+        linked = match(matched, linked_seeds, listed_matches)
+        further = until_chained(pack_matches(exact, buckets)).unionByName(until_chained(linked))
+
+        chains, both = [], F.concat("matches", F.coalesce("further", F.lit(b"")))
         for turn in range(turns):
-            is_due = F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn
-            added = by_document(further.where(is_due), "further")
-            every = matched.where(is_due).join(added, "doc_id", "left").select("doc_id", both)
-            chains.append(store(flat_map_rows(every, chain, _CHAINS)))
+            is_due = F.col("bucket") % turns == turn
+            added = by_document(further.where(is_due), buckets // turns)
+            added = added.select("doc_id", F.col("matches").alias("further"))
+            every = matched.where(is_due).join(added.hint("merge"), "doc_id", "left")
+            every = every.select("doc_id", both.alias("matches"))
+            chains.append(store(every.mapInArrow(chain, _CHAINS)))
         return union_all(chains)
 
 
@@ -241,32 +249,3 @@ def _with_excerpts(
     fetched = requests.join(pages, ["holder", "page"]).repartition("doc_id", "chain")
     excerpts = fetched.groupBy("doc_id", "chain").agg(*excerpt(0), *excerpt(1))
     return chains.join(excerpts, ["doc_id", "chain"]).drop("chain")
-
-
-def _aligned(
-    doc_id: int,
-    source: int,
-    fragments: np.ndarray,
-    first_word: int,
-    first_character: int,
-    text: str,
-    source_word: int,
-    source_character: int,
-    source_text: str,
-    search: PassageSearch,
-) -> Iterator[tuple]:
-    """The passages along one chain, given both excerpts and where in their documents they begin."""
-    chain = [(int(a) - first_word, int(b) - source_word, int(size)) for a, b, size in fragments]
-    words = (excerpt.encode().lower().split() for excerpt in (text, source_text))
-    found = align_chain(*words, chain, search.min_words, search.min_identity, search.reach)
-    for i, k, j, m, edits in found:
-        here = (first_character + place for place in _characters(text, i, k))
-        there = (source_character + place for place in _characters(source_text, j, m))
-        yield doc_id, source, *here, *there, k - i, edits, identity(k - i, m - j, edits)
-
-
-def _characters(text: str, first: int, end: int) -> tuple[int, int]:
-    """Where the words from ``first`` up to ``end`` begin and end, in code points."""
-    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-    edges = np.flatnonzero(np.diff((codes == ord(" ")) | ((codes >= 0x09) & (codes <= 0x0D))))
-    return int(edges[2 * first]), int(edges[2 * end - 1])

@@ -6,8 +6,6 @@ Matches are rows of where a seed is, its source document, and where it is there,
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -20,17 +18,22 @@ import pyarrow as pa
 from assetlife.llm.batches import (
     binary_array,
     gram_hashes,
+    list_array,
     mix,
+    offsets_of,
     ranges,
     run_bounds,
     text_bytes,
-    word_hashes,
 )
 from assetlife.llm.chaining import Fragment, best_chains
+from assetlife.llm.words import SplitTexts
 
 # Longer seeds and wider windows would save little more.
 _MOST_SEED_WORDS, _WIDEST_WINDOW = 8, 8
 
+# The word pairs of so many rows are marked in one table, which then fits a processor's cache.
+_MARKED_ROWS = 16
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -88,39 +91,50 @@ class PassageSearch:
         )
 
 
-def minimizer_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+def minimizer_seeds(
+    chunk: pa.RecordBatch, search: PassageSearch, turn: int = 0, turns: int = 1
+) -> pa.RecordBatch:
     """The k-mers that have the smallest hash in some window, and at which word they begin.
 
     A seed that recurs in its document is also given a hash of its own for each recurrence. Through
-    these, copies of a repetitive text match along their whole length.
+    these, copies of a repetitive text match along their whole length. Each seed belongs to one of
+    the ``turns``, and only those of ``turn`` are made.
     """
-    words, offsets = word_hashes(chunk["text"])
+    texts = SplitTexts.of(chunk["text"])
+    words, offsets = texts.hashes(), texts.offsets
     window, lengths = search.seed_window, np.diff(offsets)
     span = search.seed_words + window - 1
     grams = gram_hashes(np.pad(words, (0, span - 1)), search.seed_words)
-    rows, places = np.repeat(np.arange(len(chunk)), lengths), ranges(0, lengths)
+    is_seed, tails = np.ones(len(words), bool), np.minimum(lengths, span - 1)
+    is_seed[ranges(offsets[1:] - tails, tails)] = False
 
     def sliding(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         return reduce(combine, (values[shift : shift + len(words)] for shift in range(window)))
 
-    least = sliding(np.minimum, grams) * (places + span <= lengths[rows])
-    greatest_least = sliding(np.maximum, np.pad(least, (window - 1, 0)))
-    chosen = np.flatnonzero(greatest_least == grams[: len(words)])
-    # Of a row of equal k-mers, as in one word said over and over, one per window is enough.
-    in_a_row = run_bounds(grams[chosen], chosen - np.arange(len(chosen)), rows[chosen])
-    enough = ranges(0, np.diff(in_a_row)) % window == 0
-    enough[in_a_row[1:] - 1] = True
-    chosen = chosen[enough]
-
-    keys = pd.Series(grams[chosen] + rows[chosen].view(np.uint64))
-    again, recurrence = keys.duplicated().to_numpy(), np.zeros(len(keys), np.uint64)
-    recurrence[again] = keys[again].groupby(keys[again], sort=False).cumcount() + 1
-    every = np.append(chosen, chosen[again])
+    if window > 1:
+        least = sliding(np.minimum, grams) * is_seed
+        is_seed = sliding(np.maximum, np.pad(least, (window - 1, 0))) == grams[: len(words)]
+    grams = grams[: len(words)].view(np.int64)
+    chosen = np.flatnonzero(is_seed & (grams - grams // turns * turns == turn))
+    grams = grams.take(chosen)
+    rows = np.repeat(np.arange(len(chunk)), np.diff(chosen.searchsorted(offsets)))
+    if window > 1:
+        # Of a row of equal k-mers, as in one word said over and over, one per window is enough.
+        in_a_row = run_bounds(grams, chosen - np.arange(len(chosen)), rows)
+        enough = ranges(0, np.diff(in_a_row)) % window == 0
+        enough[in_a_row[1:] - 1] = True
+        chosen, grams, rows = chosen[enough], grams[enough], rows[enough]
+
+    keys = pd.Series(grams + rows)
+    again, own = np.flatnonzero(keys.duplicated()), grams.copy()
+    recurring = keys.iloc[again]
+    own[again] += turns * (recurring.groupby(recurring, sort=False).cumcount().to_numpy() + 1)
+    places = (chosen - offsets[rows]).astype(np.int32)
     return pa.record_batch(
         {
-            "seed": np.append(grams[chosen] + recurrence, grams[chosen[again]]).view(np.int64),
-            "doc_id": chunk["doc_id"].take(rows[every]),
-            "at": places[every].astype(np.int32),
+            "seed": np.append(own, grams[again]),
+            "doc_id": chunk["doc_id"].take(np.append(rows, rows[again])),
+            "at": np.append(places, places[again]),
         }
     )
 
@@ -146,7 +160,8 @@ def unexplained_starts(matches: np.ndarray, search: PassageSearch) -> np.ndarray
 
 def passage_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """The k-mers of passage length that begin at the ``starts`` of each text."""
-    words, offsets = word_hashes(chunk["text"])
+    texts = SplitTexts.of(chunk["text"])
+    words, offsets = texts.hashes(), texts.offsets
     places = chunk["starts"].flatten().to_numpy()
     rows = np.repeat(np.arange(len(chunk)), chunk["starts"].value_lengths())
     fits = places + search.min_words <= np.diff(offsets)[rows]
@@ -183,15 +198,26 @@ def linked_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch
     # A k-mer is known by the place where it first was.
     names = mix(mix(source.astype(np.uint64)) + there.astype(np.uint64))
 
+    gaps = np.minimum(np.diff(places, prepend=-1), search.reach)
+    slots = gaps.cumsum() - 1
+    from_slot = np.arange(len(places) + 1, dtype=np.int32).repeat(np.append(gaps, search.reach))
+
+    def beyond(matches: np.ndarray, distance: int) -> np.ndarray:
+        return from_slot[distance:].take(slots.take(matches)).astype(np.intp)
+
     def link(seed: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        salt = mix(seed + 1)
-        chosen, seed, choosing = low.copy(), mix(salt + names[low]), np.arange(len(low))
-        for offset in range(1, (choices := high - low).max(initial=0)):
-            choosing = choosing[choices[choosing] > offset]
-            linked = mix(salt[choosing] + names[low[choosing] + offset])
-            better = np.flatnonzero(linked < seed[choosing])
-            changed = choosing[better]
-            chosen[changed], seed[changed] = low[changed] + offset, linked[better]
+        # With those that have the most choices last, the ones still choosing are always a slice.
+        most = (high - low).max(initial=0)
+        order = np.argsort((high - low).astype(np.min_scalar_type(most)), kind="stable")
+        choices, low, salt = (high - low).take(order), low.take(order), mix(seed.take(order) + 1)
+        least, steps = mix(salt + names.take(low)), np.zeros(len(low), np.min_scalar_type(most))
+        for offset in np.arange(1, most, dtype=steps.dtype):
+            rest = np.s_[choices.searchsorted(int(offset), "right") :]
+            linked = mix(salt[rest] + names[offset:].take(low[rest]))
+            np.maximum(steps[rest], (linked < least[rest]) * offset, out=steps[rest])
+            np.minimum(least[rest], linked, out=least[rest])
+        chosen, seed = np.empty_like(low), np.empty_like(least)
+        chosen[order], seed[order] = low + steps, least
         return chosen, seed
 
     def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -200,7 +226,7 @@ def linked_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch
     first = last = np.flatnonzero(doubtful)
     seeds, starts = [names[:0]], [first[:0]]
     for near, far in pairwise(range(search.min_words // 2, search.reach, 2 * search.stride)):
-        low, high = (places.searchsorted(places[first] + distance) for distance in (near, far))
+        low, high = beyond(first, near), beyond(first, far)
         start, low, high = (values[low < high] for values in (first, low, high))
         end, seed = link(names[start], low, high)
         mixed = apart(start, end)
@@ -209,12 +235,12 @@ def linked_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch
 
     seed, mixed = names[first], np.zeros(len(first), bool)
     while len(first):
-        low = places.searchsorted(places[last] + search.seed_words)
+        low = beyond(last, search.seed_words)
         nearest = places[np.minimum(low, len(places) - 1)]
         goes_on = (low < len(places)) & (nearest - places[last] <= search.max_gap)
         goes_on &= places[last] - places[first] + search.seed_words < search.min_words
         first, seed, mixed, low = (values[goes_on] for values in (first, seed, mixed, low))
-        last, seed = link(seed, low, places.searchsorted(places[low] + step))
+        last, seed = link(seed, low, beyond(low, step))
         mixed |= apart(first, last)
         seeds.append(seed[mixed])
         starts.append(first[mixed])
@@ -229,66 +255,126 @@ def linked_seeds(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch
     )
 
 
-def chain_document(
-    matches: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, list[Fragment]]]:
-    """The source and fragments of each chain of a document that is worth aligning.
+def chain_documents(chunk: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """The numbered chains among each document's ``matches`` that are worth aligning.
 
     A lone match is enough, unless too few seeds within its reach could be in its source to make a
     passage. A chain whose alignment could not reach beyond one longer fragment is dropped. A chain
     is cut where the alignments from both sides of a gap could not meet.
     """
-    chains, by_source = [], defaultdict(list)
-    for here, source, there, size in _fragments(matches, search).tolist():
-        by_source[source].append((here, there, size))
-    for source, found in by_source.items():
-        if len(found) == 1:
-            chains.append((source, found))
-            continue
-        for chain in best_chains(_tiled(found, search), search.seed_words):
-            for last, (here, there, size) in zip([None, *chain], chain):
-                if not last or max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
-                    chains.append((source, []))
-                chains[-1][1].append((here, there, size))
-
-    places, sources = matches[:, 0].tolist(), matches[:, 1].copy()
-
-    def has_seeds(source: int, start: int, end: int) -> bool:
-        # A seed that is matched to an earlier document may be in this source as well.
-        low, high, least = bisect_left(places, start), bisect_left(places, end), search.least_seeds
-        return high - low >= least and np.count_nonzero(sources[low:high] <= source) >= least
-
-    covered = np.zeros(matches[:, 0].max(initial=0) + 1, int)
-    for here, _, size in (fragment for _, chain in chains for fragment in chain):
-        if size > 2 * search.reach:
-            start = here + search.reach
-            covered[start] = max(covered[start], here + size - search.reach)
-    covered = np.maximum.accumulate(covered)
-
-    for source, chain in chains:
-        start, end = chain[0][0], chain[-1][0] + chain[-1][2]
-        if end > covered[start] and has_seeds(source, start - search.reach, end + search.reach):
-            yield source, chain
+    at, source, there = chunk["matches"].flatten().to_numpy().reshape(-1, 3).T
+    rows = np.repeat(np.arange(len(chunk)), chunk["matches"].value_lengths().to_numpy() // 3)
+    places, earlier = (rows << 32) + at, np.flatnonzero(source < chunk["doc_id"].to_numpy()[rows])
+    earlier = earlier[np.argsort(places[earlier], kind="stable")]
+    places, source, there = (values[earlier] for values in (places, source, there))
+    found = _fragments(np.column_stack((places, source, there)), search)
+    sources, lengths, fragments = _chained(found, search)
+
+    offsets, (here, _, size) = offsets_of(lengths), fragments.T
+    starts, ends = here[offsets[:-1]], (here + size)[offsets[1:] - 1]
+    long = np.flatnonzero(size > 2 * search.reach)
+    long = long[np.argsort(here[long])]
+    covered = np.maximum.accumulate(np.append(0, here[long] + size[long] - search.reach))
+    kept = np.flatnonzero(ends > covered[here[long].searchsorted(starts - search.reach, "right")])
+    kept = kept[np.argsort(starts[kept], kind="stable")]
+    low, high = places.searchsorted([starts[kept] - search.reach, ends[kept] + search.reach])
+    # A seed that is matched to an earlier document may be in this source as well.
+    kept = kept[_holds_enough(source, low, high, sources[kept], search.least_seeds)]
+
+    rows, fragments = starts[kept] >> 32, fragments[ranges(offsets[kept], lengths[kept])]
+    fragments = (fragments & 0xFFFFFFFF).astype(np.int32)
+    triples = list_array(fragments.ravel(), np.arange(0, fragments.size + 1, 3))
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"].take(rows),
+            "chain": ranges(0, np.bincount(rows)).astype(np.int32),
+            "source": sources[kept],
+            "fragments": list_array(triples, offsets_of(lengths[kept])),
+        }
+    )
 
 
 def word_prints(chunk: pa.RecordBatch) -> pa.RecordBatch:
     """Each text as one byte for each word."""
-    words, offsets = word_hashes(chunk["text"])
-    prints = binary_array(words.astype(np.uint8), offsets)
+    texts = SplitTexts.of(chunk["text"])
+    prints = binary_array(texts.hashes().astype(np.uint8), texts.offsets)
     return pa.record_batch({"holder": chunk["doc_id"], "prints": prints})
 
 
 def share_enough_pairs(here: pa.Array, there: pa.Array, search: PassageSearch) -> np.ndarray:
     """Per row of word prints, whether both have as many word pairs in common as any passage has."""
 
-    def pairs(prints: pa.Array) -> np.ndarray:
+    def pairs(prints: pa.Array, no_pair: int) -> tuple[np.ndarray, np.ndarray]:
         codes, offsets = text_bytes(prints)
-        rows = np.repeat(np.arange(len(prints)), np.diff(offsets))
-        return ((rows[1:] * 256 + codes[1:]) * 256 + codes[:-1])[rows[1:] == rows[:-1]]
+        keys = np.repeat(np.arange(len(prints)) % _MARKED_ROWS << 16, np.diff(offsets))
+        keys[:-1] += codes[1:].astype(np.uint16) << 8 | codes[:-1]
+        keys[offsets[offsets > 0] - 1] = no_pair
+        return keys, offsets
+
+    (own, offsets), (other, other_offsets) = pairs(here, -1), pairs(there, -2)
+    marked, shared = np.zeros((_MARKED_ROWS << 16) + 2, bool), np.empty(len(own), bool)
+    for first, end in pairwise([*range(0, len(here), _MARKED_ROWS), len(here)]):
+        held = other[other_offsets[first] : other_offsets[end]]
+        marked[held] = True
+        shared[offsets[first] : offsets[end]] = marked.take(own[offsets[first] : offsets[end]])
+        marked[held] = False
+    return np.diff(np.flatnonzero(shared).searchsorted(offsets)) >= search.intact_runs(2)
+
+
+def _chained(found: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, ...]:
+    """The source of each chain, the number of its fragments, and all those fragments as rows."""
+    found = found[np.argsort(found[:, 1], kind="stable")]
+    (here, source, there, size), fragments = found.T, found[:, [0, 2, 3]]
+    bounds = run_bounds(source, here >> 32)
+    counts = np.diff(bounds)
+    here_gap, there_gap = (at[1:] - (at + size)[:-1] for at in (here, there))
+    # Most fragments are too far from all others of their source to be chained to any of them.
+    close = np.append(here_gap <= 2 * search.reach, False)
+    twos = bounds[:-1][counts == 2]
+    close[twos] &= (there_gap[twos] >= 0) & (there_gap[twos] <= 2 * search.reach)
+    close[bounds[1:] - 1] = False
+    crowded = np.diff(offsets_of(close)[bounds]) > 0
+    alone = ~crowded.repeat(counts)
+
+    firsts, lengths, chained = [], [], []
+    for first, end in zip(bounds[:-1][crowded].tolist(), bounds[1:][crowded].tolist()):
+        for chain in _cut_chains(sorted(map(tuple, fragments[first:end].tolist())), search):
+            firsts.append(first)
+            lengths.append(len(chain))
+            chained += chain
+    return (
+        np.append(source[alone], source[firsts]),
+        np.append(np.ones(alone.sum(), np.int64), np.array(lengths, np.int64)),
+        np.vstack((fragments[alone], np.array(chained, np.int64).reshape(-1, 3))),
+    )
+
 
-    own = pairs(here)
-    shared = own[pd.Index(own).isin(pairs(there))]
-    return np.bincount(shared >> 16, minlength=len(here)) >= search.intact_runs(2)
+def _cut_chains(fragments: list[Fragment], search: PassageSearch) -> Iterator[list[Fragment]]:
+    """The chains among the fragments of one source, cut at gaps that no alignment could bridge."""
+    row = fragments[0][0] >> 32 << 32
+    fragments = [(here - row, there, size) for here, there, size in fragments]
+    for chain in best_chains(_tiled(fragments, search), search.seed_words):
+        part = []
+        for last, (here, there, size) in zip([None, *chain], chain):
+            if last and max(here - last[0], there - last[1]) - last[2] > 2 * search.reach:
+                yield part
+                part = []
+            part.append((here + row, there, size))
+        yield part
+
+
+def _holds_enough(
+    values: np.ndarray, low: np.ndarray, high: np.ndarray, limits: np.ndarray, least: int
+) -> np.ndarray:
+    """Per range of the values, whether at least ``least`` of them are no greater than its limit."""
+    counts, going = np.zeros(len(low), np.int64), np.flatnonzero(high - low >= least)
+    steps = np.arange(8)[:, None]
+    while len(going):
+        places = low[going] + steps
+        fits = (values.take(places, mode="clip") <= limits[going]) & (places < high[going])
+        counts[going] += fits.sum(axis=0, dtype=np.uint8)
+        going, steps = going[(counts[going] < least) & (places[-1] + 1 < high[going])], steps + 8
+    return counts >= least
 
 
 def _tiled(fragments: list[Fragment], search: PassageSearch) -> list[Fragment]:

@@ -3,15 +3,21 @@ from __future__ import annotations
 import random
 import time
 from itertools import combinations, pairwise
+from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from assetlife.llm import chaining
 from assetlife.llm.chaining import GAP_COST, align_chain, best_chains, edit_distance
-from assetlife.llm.holders import first_holders
+from assetlife.llm.holders import by_document, first_holders, listed_matches, pack_matches
 from assetlife.llm.passages import cut_passages, find_passages
+from assetlife.llm.seeds import PassageSearch, minimizer_seeds
+from assetlife.llm.words import SplitTexts
 from assetlife.settings import TURN_TEXT_BYTES
 from tests.helpers import assert_same_rows, configured, table
 from tests.llm.corpora import DOCUMENTS, documents, edited, with_clashes, words
@@ -213,3 +219,58 @@ def test_giving_up_short_matches_early_loses_no_passage(monkeypatch):
     monkeypatch.setattr("assetlife.llm.chaining._can_grow", lambda *_: True)
     assert found == [align_chain(*case) for case in cases]
     assert any(found) and not all(found)
+
+
+def test_many_chains_take_no_more_steps_than_one(monkeypatch):
+    text, steps, step = np.arange(60), [], chaining._after_one_edit
+    both = np.append(text, np.where(text % 10 == 5, 99, text))
+    monkeypatch.setattr(chaining, "_after_one_edit", lambda *given: steps.append(1) or step(*given))
+
+    def steps_for(count: int) -> int:
+        steps.clear()
+        starts, lengths = 120 * np.arange(count), np.ones(count, int)
+        bounds = starts + [[0], [60], [60], [120]]
+        fragments = np.stack((starts + 26, starts + 86, 6 * lengths))
+        found = chaining.align_chains(np.tile(both, count), bounds, fragments, lengths, 50, 0.8, 68)
+        assert found.tolist() == [list(range(count)), *bounds.tolist(), [6] * count]
+        return len(steps)
+
+    assert steps_for(500) == steps_for(1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "\0", " ", "\n", "b" * 8, "c" * 31]))))
+def test_only_equal_words_share_a_hash_or_a_number(pieces):
+    texts = ["".join(text) for text in pieces]
+    split = SplitTexts.of(pa.array(texts, pa.string()))
+    expected = [text.encode().lower().split() for text in texts]
+    assert np.diff(split.offsets).tolist() == list(map(len, expected))
+    every = [word for text in expected for word in text]
+    for names in (split.hashes(), split.numbers(np.arange(len(every)))):
+        assert len(set(zip(every, names, strict=True))) == len(set(every)) == len(set(names))
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(min_identity=0.95)])
+def test_each_turn_makes_only_its_own_seeds(search):
+    texts = [" ".join(words(random.Random(0), 300) * 2), "", "ha " * 40]
+    chunk = pa.record_batch({"doc_id": [0, 1, 2], "text": texts})
+    whole = minimizer_seeds(chunk, search).to_pylist()
+    turns = [minimizer_seeds(chunk, search, turn, 3).to_pylist() for turn in range(3)]
+    assert [{row["seed"] % 3 for row in rows} for rows in turns] == [{0}, {1}, {2}]
+    place = itemgetter("doc_id", "at")
+    assert sorted(place(row) for rows in turns for row in rows) == sorted(map(place, whole))
+
+
+def test_matches_travel_in_packs_and_reach_their_documents_in_order(spark):
+    chance = random.Random(7)
+    given = [tuple(chance.randrange(-3, 9) for _ in range(4)) for _ in range(900)]
+    given = [(doc_id << 40, abs(at), source << 40, abs(to)) for doc_id, at, source, to in given]
+    rows = table(spark, given, "doc_id long, at int, source long, source_at int")
+    packs = pack_matches(rows.repartition(2), 3)
+    assert packs.count() <= 6
+    expected = {}
+    for doc_id, *match in sorted(given):
+        expected.setdefault(doc_id, []).extend(match)
+    listed = listed_matches(by_document(packs, 3).toArrow().to_batches())
+    found = [tuple(row.values()) for batch in listed for row in batch.to_pylist()]
+    assert sorted(found) == list(expected.items())
