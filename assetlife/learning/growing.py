@@ -192,17 +192,61 @@ def _members(
                 draws = _DRAWS.take((bits.random_raw(len(labels)) >> 48).view(np.int64))
             samples = Samples(bins, labels, weights, draws)
             walked, reached = (), [np.flatnonzero((draws > 0) & (weights > 0))]
+            sides = {}
             for number, branch in own:
                 while walked != branch.path[: len(walked)]:
                     walked, reached = walked[:-1], reached[:-1]
                 for feature, cut, side in branch.path[len(walked) :]:
-                    above = bins[feature].take(reached[-1]) > cut
-                    reached.append(reached[-1].compress(above if side else ~above))
-                walked = branch.path
+                    if walked not in sides:
+                        sides[walked] = bins[feature].take(reached[-1]) > cut
+                    reached.append(reached[-1].compress(sides[walked] if side else ~sides[walked]))
+                    walked = (*walked, (feature, cut, side))
                 if len(reached[-1]):
                     yield number, samples, reached[-1]
 
 
+def _class_weights(samples: Samples, rules: Rules) -> np.ndarray | None:
+    """The weight of each class, if all samples of a class weigh the same."""
+    weights = np.zeros(rules.classes)
+    weights[samples.labels] = samples.weights
+    return weights if (weights.take(samples.labels) == samples.weights).all() else None
+
+
+def _add_histograms(
+    sums: np.ndarray,
+    samples: Samples,
+    rows: np.ndarray,
+    features: np.ndarray,
+    class_weights: np.ndarray | None,
+) -> None:
+    """Add the rows to the weights per class, feature and bin. A last row counts the draws.
+
+    With ``class_weights`` one count of the draws gives both, and where the rows outnumber the
+    pairs of bins it serves two features.
+    """
+    classes, width = len(sums) - 1, sums.shape[-1]
+    draws, labels = samples.draws.take(rows).astype(float), samples.labels.take(rows)
+    columns = [samples.bins[feature].take(rows) for feature in features]
+    if class_weights is None:
+        weights, keys = samples.weights.take(rows) * draws, labels.astype(np.intp) * width
+        for slot, bins in enumerate(columns):
+            sums[:-1, slot] += np.bincount(keys + bins, weights, classes * width).reshape(-1, width)
+            sums[-1, slot] += np.bincount(bins, draws, width)
+        return
+
+    counts, cells = np.empty((len(columns), classes, width)), classes * width * width
+    keys, ones = labels.astype(np.min_scalar_type(-cells - 1)) * width, np.ones(width)
+    paired = len(columns) // 2 * 2 if len(rows) > cells else 0
+    for slot in range(0, paired, 2):
+        both = np.bincount((keys + columns[slot]) * width + columns[slot + 1], draws, cells)
+        both = both.reshape(classes, width, width)
+        counts[slot], counts[slot + 1] = both @ ones, ones @ both
+    for slot in range(paired, len(columns)):
+        counts[slot] = np.bincount(keys + columns[slot], draws, classes * width).reshape(-1, width)
+    sums[:-1, : len(columns)] += counts.swapaxes(0, 1) * class_weights[:, None, None]
+    sums[-1, : len(columns)] += counts.sum(axis=1)
+
+
 def _split(
     blocks: DataFrame, branches: list[Branch], rules: Rules, bootstrap: bool
 ) -> list[Branch]:
@@ -210,17 +254,12 @@ def _split(
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         candidates = [branch.candidates(rules) for branch in branches]
-        # Below the weights of each class, a last row counts the draws.
         sums = defaultdict(lambda: np.zeros((rules.classes + 1, rules.tried, rules.bins)))
+        block = by_class = None
         for number, samples, rows in _members(batches, branches, rules, bootstrap):
-            draws = samples.draws.take(rows).astype(float)
-            weights = samples.weights.take(rows) * draws
-            class_keys = samples.labels.take(rows).astype(np.intp) * rules.bins
-            for slot, feature in enumerate(candidates[number]):
-                bins = samples.bins[feature].take(rows).astype(np.intp)
-                by_class = np.bincount(class_keys + bins, weights, rules.classes * rules.bins)
-                sums[number][:-1, slot] += by_class.reshape(rules.classes, -1)
-                sums[number][-1, slot] += np.bincount(bins, draws, rules.bins)
+            if samples.bins is not block:
+                block, by_class = samples.bins, _class_weights(samples, rules)
+            _add_histograms(sums[number], samples, rows, candidates[number], by_class)
         for number, histograms in sums.items():
             yield pa.record_batch({"branch": [number], "sums": [pack_arrays([histograms])]})
 

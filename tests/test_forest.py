@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from assetlife.learning import growing
 from assetlife.learning.subtrees import Rules, Samples, grow
 from assetlife.learning.training import random_forest
 from assetlife.settings import SUBTREE_SAMPLES
@@ -81,3 +82,25 @@ def test_every_tree_votes_once_on_every_row(forest, grid):
 def test_a_label_that_is_no_class_is_refused(grid, label):
     with pytest.raises(ValueError, match="labels"):
         random_forest(1).fit(grid.withColumn("label", F.expr(f"IF(id = 7, {label}, label)")))
+
+
+@pytest.mark.parametrize(
+    ("size", "width", "by_class", "passes"),
+    [(20, 4, True, 5), (7000, 32, True, 3), (900, 300, True, 5), (7000, 32, False, 10)],
+)
+def test_a_large_node_is_counted_exactly_in_few_passes(monkeypatch, size, width, by_class, passes):
+    chance = np.random.default_rng(size)
+    bins = chance.integers(0, width, (5, size), np.min_scalar_type(width - 1))
+    labels, draws, others = chance.integers(0, 3, (3, size), np.uint8)
+    weights = np.float32([5, 1 << 24, 77])[labels if by_class else others]
+    samples, rows = Samples(bins, labels, weights, draws), np.arange(0, size, 2)
+    sums, expected = np.zeros((2, 4, 5, width))
+    for row in rows:
+        expected[labels[row], range(5), bins[:, row]] += float(weights[row]) * int(draws[row])
+        expected[-1, range(5), bins[:, row]] += draws[row]
+
+    calls, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: calls.append(1) or count(*given))
+    rules = Rules(features=5, bins=width, classes=3, max_depth=1, min_leaf=1, seed=0)
+    growing._add_histograms(sums, samples, rows, range(5), growing._class_weights(samples, rules))
+    assert (sums == expected).all() and len(calls) == passes
