@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from assetlife.learning import growing
-from assetlife.learning.subtrees import Rules, Samples, grow
+from assetlife.learning.subtrees import Packing, Rules, Samples, grow
 from assetlife.learning.training import random_forest
 from assetlife.settings import SUBTREE_SAMPLES
 from tests.helpers import configured
@@ -104,3 +107,26 @@ def test_a_large_node_is_counted_exactly_in_few_passes(monkeypatch, size, width,
     rules = Rules(features=5, bins=width, classes=3, max_depth=1, min_leaf=1, seed=0)
     growing._add_histograms(sums, samples, rows, range(5), growing._class_weights(samples, rules))
     assert (sums == expected).all() and len(calls) == passes
+
+
+@pytest.mark.parametrize(("sizes", "words"), [((32,) * 31 + (2,) * 74, 4), ((300, 1, 2, 3, 40), 1)])
+def test_indicators_share_words_with_numbers_and_the_tree_stays_the_same(sizes, words):
+    chance = np.random.default_rng(0)
+    bins = chance.integers(0, sizes, (500, len(sizes)), np.min_scalar_type(max(sizes))).T
+    samples = Samples(bins, chance.integers(0, 3, 500), *chance.integers(1, 4, (2, 500)))
+    loose = Rules(len(sizes), max(sizes), classes=3, max_depth=30, min_leaf=1, seed=0)
+    tight = replace(loose, sizes=sizes)
+    assert Packing(tight).pack(bins).shape == (words, 500)
+
+    one, other = (grow(samples, rules, 30, np.random.default_rng(1))[0] for rules in (loose, tight))
+    assert all(map(np.array_equal, one, other))
+    assert (other.votes(bins, np.arange(500)).argmax(axis=1) == samples.labels).all()
+
+
+@pytest.mark.parametrize(("count", "searches"), [(0, 0), (1, 0), (31, 0), (300, 1)])
+def test_few_thresholds_give_the_same_bins_without_a_search(monkeypatch, count, searches):
+    between, values = [*map(float, range(count))], [-np.inf, 0, 0.5, 30, 299, 1e9, np.inf, np.nan]
+    calls, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *given: calls.append(1) or search(*given))
+    bins = growing.to_bins(pa.array([[value] for value in values]), [between])
+    assert bins.tolist() == [search(between, values).tolist()] and len(calls) == searches
