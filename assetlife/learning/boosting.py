@@ -2,25 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasMaxIter, HasSeed, HasStepSize, HasWeightCol
+from pyspark.ml.param.shared import (
+    HasInputCols,
+    HasMaxIter,
+    HasOutputCols,
+    HasSeed,
+    HasStepSize,
+    HasWeightCol,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlife.concurrency import map_concurrently
 from assetlife.functions.costs import likeliest_class
+from assetlife.learning import ensembles, growing
+from assetlife.learning.features import FEATURES
 from assetlife.learning.params import Persistable, declare
 from assetlife.operators.labels import occurring_classes
+from assetlife.settings import BOOSTED_SAMPLES
+
+# A task goes through the trees once for so many rows times features.
+_SCORED_CELLS = 1 << 22
+
+_CHANCES = "_chances"
 
 
 class OrdinalBoostedTrees(Estimator, HasMaxIter, HasStepSize, HasSeed, HasWeightCol, Persistable):
-    """Learns ordered classes with MLlib's boosting, which by itself knows only two.
+    """Learns ordered classes with boosting, which by itself knows only two.
 
     For each class but the lowest, one ensemble estimates the chance of at least that class. That
-    is one ensemble fewer than one-versus-rest needs, and scoring stays inside the JVM.
+    is one ensemble fewer than one-versus-rest needs. MLlib fits up to ``BOOSTED_SAMPLES`` samples.
+    More are fitted in blocks by the same rules, but on the bins that a forest would use.
     """
 
     maxDepth = declare("maxDepth", "the depth of each tree", TypeConverters.toInt)
@@ -31,17 +51,63 @@ class OrdinalBoostedTrees(Estimator, HasMaxIter, HasStepSize, HasSeed, HasWeight
         self._set(**settings)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        classes = occurring_classes(dataset)
+        classes, spark = occurring_classes(dataset), dataset.sparkSession
+        outputs = {least: f"_at_least_{least}" for least in classes[1:]}
 
         def fit_threshold(least: int) -> GBTClassificationModel:
             reached = dataset.withColumn("label", (F.col("label") >= least).cast("double"))
             model = self._copyValues(GBTClassifier()).fit(reached)
             model.setRawPredictionCol("").setPredictionCol("")
-            return model.setProbabilityCol(f"_at_least_{least}")
+            return model.setProbabilityCol(outputs[least])
+
+        if outputs and dataset.count() > BOOSTED_SAMPLES.get(spark):
+            fitted = [self._fit_in_blocks(dataset, outputs)]
+        else:
+            fitted = map_concurrently(spark, fit_threshold, outputs)
+        return PipelineModel([*fitted, OrdinalVote(inputCols=[*outputs.values()], classes=classes)])
+
+    def _fit_in_blocks(self, dataset: DataFrame, outputs: dict[int, str]) -> BoostedEnsembles:
+        steps, rate, depth = map(self.getOrDefault, (self.maxIter, self.stepSize, self.maxDepth))
+        if steps < 1 or depth < 0 or not 0 < rate <= 1:
+            raise ValueError("boosting needs a step, a depth from 0 and a step size in (0, 1]")
+        rank = sum((F.col("label") >= least).cast("int") for least in outputs)
+        weighted = self.getWeightCol() if self.isDefined(self.weightCol) else None
+        limits = GBTClassifier().getMaxBins(), depth, 1, self.getSeed()
+        binned = growing.bin_samples(dataset.withColumn("label", rank), weighted, *limits)
+        return BoostedEnsembles(
+            trees=ensembles.boost(binned, steps, rate),
+            thresholds=binned.thresholds,
+            outputCols=[*outputs.values()],
+        )
+
+
+class BoostedEnsembles(Model, HasOutputCols, Persistable):
+    """Adds, in ``outputCols``, each ensemble's vector of the chances against and for its class."""
+
+    trees = declare("trees", "per step and ensemble, the splits and values of a tree")
+    thresholds = declare("thresholds", "per feature, the values between its bins")
+
+    def __init__(self, **settings) -> None:
+        super().__init__()
+        self._set(**settings)
 
-        ensembles = map_concurrently(dataset.sparkSession, fit_threshold, classes[1:])
-        outputs = [ensemble.getProbabilityCol() for ensemble in ensembles]
-        return PipelineModel([*ensembles, OrdinalVote(inputCols=outputs, classes=classes)])
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees, thresholds = map(self.getOrDefault, (self.trees, self.thresholds))
+
+        def estimate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            binned = ([growing.to_bins(features, thresholds)] for features in batches)
+            for (bins,) in growing.gathered(binned, _SCORED_CELLS):
+                chances = ensembles.chances(trees, bins)
+                bounds = np.arange(0, chances.size + 1, len(chances), dtype=np.int32)
+                yield pa.ListArray.from_arrays(bounds, chances.T.ravel())
+
+        features, chance = vector_to_array(F.col(FEATURES)), F.col(_CHANCES)
+        outputs = {
+            name: array_to_vector(F.array(1 - chance[index], chance[index]))
+            for index, name in enumerate(self.getOutputCols())
+        }
+        estimated = dataset.withColumn(_CHANCES, F.arrow_udf(estimate, "array<double>")(features))
+        return estimated.withColumns(outputs).drop(_CHANCES)
 
 
 class OrdinalVote(Transformer, HasInputCols, Persistable):
