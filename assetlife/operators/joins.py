@@ -22,9 +22,13 @@ _SLOT_BYTES = 8
 
 
 def attach(snapshot: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a side table to a table that itself has few rows per key. Null matches nothing."""
+    """Join a side table to a table that itself has few rows per key. Null matches nothing.
+
+    Both grow with the fleet, so neither is broadcast. Spark would go by the size of their files,
+    and a few compressed megabytes of attributes take hundreds in the application's own process.
+    """
     _check_columns(snapshot, side, key, how)
-    return snapshot.join(side, key, how)
+    return snapshot.join(side.hint("merge"), key, how)
 
 
 def look_up(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -39,7 +39,7 @@ from assetlife.sources.reports import write_reports
 from assetlife.sources.schemas import TEST, TRAIN, VALIDATION
 from assetlife.sources.stored import SavedModels
 from assetlife.sources.tables import FleetTables
-from assetlife.workspace import materialize, output_folder
+from assetlife.workspace import compiled_stages, materialize, output_folder
 
 _RECIPES = {"plain": {"trends": False}, "trends": {}, "filled": {"window": 7, "forward_fill": True}}
 
@@ -97,7 +97,8 @@ def train_and_predict(
         assets = materialize(_latest(tables, features, VALIDATION))
         cases = look_up_in_split(labels, assets, fleet.asset)
         labelled = samples.unionByName(cases, allowMissingColumns=True)
-    scored = materialize(predict(learned, labelled))
+    with compiled_stages(spark):
+        scored = materialize(predict(learned, labelled))
 
     fit, scores = describe_fit(model, samples), metrics.score(scored, fleet, ["split"])
     run_concurrently(
@@ -197,7 +198,8 @@ def score_fleet(
     features, learned = split_recipe(model)
     predicted = predict(learned, _latest(tables, features, split))
     cases = tables.as_cases(predicted.select("split", column(tables.fleet.asset), "prediction"))
-    return write_submission(cases, "id", f"{folder}/submission")
+    with compiled_stages(spark):
+        return write_submission(cases, "id", f"{folder}/submission")
 
 
 def vehicle_feature_ablation(

@@ -77,3 +77,9 @@ def test_when_histories_are_cut_all_rows_are_shuffled_once_and_by_segment(plan,
     shuffles = re.findall(above_a_scan, plan(job), re.DOTALL)
     [keys] = [keys for keys, below in shuffles if not re.search("Partial|partial_", below)]
     assert "_segment" in keys
+
+
+def test_attributes_are_not_broadcast_however_small_their_files(spark, tiny_tables):
+    vehicles = snapshots.vehicle_trend_snapshot(spark, tiny_tables)
+    assert vehicles.collect()
+    assert "Broadcast" not in plan_of(vehicles)
