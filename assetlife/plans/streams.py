@@ -26,7 +26,7 @@ from assetlife.streaming.failures import live_horizon_samples, live_weekly_failu
 from assetlife.streaming.scoring import live_costs, live_predictions
 from assetlife.streaming.snapshots import live_latest_readouts, live_trend_snapshot
 from assetlife.streaming.uploads import live_upload_ledger
-from assetlife.workspace import output_folder
+from assetlife.workspace import compiled_stages, output_folder
 
 
 def stream_upload_ingest(
@@ -109,7 +109,8 @@ def stream_drive_scoring(
         models.save(train(samples, DRIVE, forest, scale=False, balanced=True))
 
     incoming = stream_table(spark, sf_dir, "drive_readouts").where(F.col("split") != TRAIN)
-    predictions = live_predictions(incoming, DRIVE, models.load(), folder).catch_up()
+    with compiled_stages(spark):
+        predictions = live_predictions(incoming, DRIVE, models.load(), folder).catch_up()
     latest = case_snapshot(predictions, DRIVE, tables.asset_labels())
     write_reports(spark, folder, scores=score(latest, DRIVE))
     return predictions
