@@ -16,7 +16,7 @@ from assetlife.operators.folds import add_asset_folds
 from assetlife.operators.frames import union_all
 from assetlife.operators.labels import DEFAULT_HORIZON_DAYS, label_by_failure, within_horizon
 from assetlife.operators.metrics import predict_constant
-from assetlife.workspace import materialize
+from assetlife.workspace import compiled_stages, materialize
 
 
 def replay_alarms(
@@ -57,7 +57,8 @@ def replay_alarms(
             )
         )
 
-    replayed = union_all(map_concurrently(readouts.sparkSession, replay, range(folds)))
+    with compiled_stages(readouts.sparkSession):
+        replayed = union_all(map_concurrently(readouts.sparkSession, replay, range(folds)))
     time_type = readouts.schema[fleet.time].dataType
     lead = days_between(F.col("first_alarm"), F.col("failure_date"), time_type)
     return replayed.withColumn("lead_days", lead)
