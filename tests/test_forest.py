@@ -113,7 +113,7 @@ def test_a_large_node_is_counted_exactly_in_few_passes(monkeypatch, size, width,
 def test_indicators_share_words_with_numbers_and_the_tree_stays_the_same(sizes, words):
     chance = np.random.default_rng(0)
     bins = chance.integers(0, sizes, (500, len(sizes)), np.min_scalar_type(max(sizes))).T
-    samples = Samples(bins, chance.integers(0, 3, 500), *chance.integers(1, 4, (2, 500)))
+    samples = Samples(bins, bins.sum(axis=0) % 3, *chance.integers(1, 4, (2, 500)))
     loose = Rules(len(sizes), max(sizes), classes=3, max_depth=30, min_leaf=1, seed=0)
     tight = replace(loose, sizes=sizes)
     assert Packing(tight).pack(bins).shape == (words, 500)
